@@ -1,0 +1,89 @@
+"""Cells of landed files that are too large to hold in memory, through Spark's streaming readers.
+
+Such files are few, so each one's header is looked at first. Files with the same layout then share
+one scan, in which Parquet and ORC files are also split between tasks.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampType
+
+from vigilake.functions.sqltext import literal, literals, quote
+from vigilake.functions.times import instant_to_utc
+from vigilake.schemas import TEXT
+from vigilake.sources import readers
+from vigilake.sources.cells import CELL_COLUMNS, KEYS
+from vigilake.sources.landing import STORED_NAME
+from vigilake.storage import files
+
+STREAMED_EXTENSIONS = ("csv", "xml", "parquet", "orc")
+
+# Spark's error classes for a damaged file. Other failures, such as a lost cluster, are raised.
+_DAMAGE = ("CANNOT_READ_FILE_FOOTER", "MALFORMED_RECORD_IN_PARSING", "Malformed records")
+
+
+def large_file_cells(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:
+    """One DataFrame of cells per layout among the named files, and one for the unreadable ones."""
+    layouts, unreadable = defaultdict(list), []
+    for name in names:
+        extension, path = name.rpartition(".")[2].lower(), files.verbatim(f"{folder}/{name}")
+        columns = _columns(spark, path, extension)
+        if columns is None:
+            unreadable.append((name, "unreadable"))
+        else:
+            layouts[extension, tuple(columns)].append(path)
+    parts = [_cells(spark, paths, *layout) for layout, paths in layouts.items()]
+    return [*parts, spark.createDataFrame(unreadable, "stored_name string, kind string")]
+
+
+def _columns(spark: SparkSession, path: str, extension: str) -> list[StructField] | None:
+    try:
+        if extension == "csv":
+            return [StructField(name, TEXT) for name in readers.csv_header(spark, path)] or None
+        options = {"inferSchema": False} if extension == "xml" else {}
+        return readers.READERS[extension](spark, path, **options).schema.fields
+    except (PySparkException, Py4JJavaError) as error:
+        if any(sign in str(error) for sign in _DAMAGE):
+            return None
+        raise
+
+
+def _cells(
+    spark: SparkSession, paths: list[str], extension: str, columns: Sequence[StructField]
+) -> DataFrame:
+    names = f"array({literals(column.name for column in columns)}) AS names"
+    if extension == "csv":
+        columns = [StructField(f"_cell_{number}", TEXT) for number in range(len(columns))]
+        schema = StructType([*columns, StructField("_raw", TEXT)])
+        reader = spark.read.options(**readers.CSV_OPTIONS, columnNameOfCorruptRecord="_raw")
+        rows, raw = reader.csv(paths, schema, header=True), "_raw"
+    else:
+        rows = readers.READERS[extension](spark, paths, schema=StructType(list(columns)))
+        raw = "string(NULL)"
+    cells = ", ".join(_as_text(spark, column, extension) for column in columns)
+    # Spark checks a CSV row's width only if all its cells are read, which the generator ensures.
+    body = rows.selectExpr(
+        STORED_NAME,
+        "_metadata.file_block_start + 0 AS block_start",
+        "monotonically_increasing_id() AS row_no",
+        f"inline(array(struct(array({cells}) AS cells, {raw} AS raw)))",
+    ).selectExpr("*", "if(raw IS NULL, 'row', 'malformed') AS kind")
+    if extension != "xml":
+        headers = spark.read.load(paths, "binaryFile").selectExpr(STORED_NAME, "'header' AS kind")
+        body = body.unionByName(headers, allowMissingColumns=True)
+    return body.selectExpr("*", names).selectExpr("*", KEYS).selectExpr(*CELL_COLUMNS)
+
+
+def _as_text(spark: SparkSession, column: StructField, extension: str) -> str:
+    value = quote(column.name)
+    if column.dataType != TimestampType():
+        return f"string({value})"
+    if extension == "orc":
+        # ORC's timestamps are zone-free, and Spark places them in the zone of the JVM.
+        zone = spark._jvm.java.util.TimeZone.getDefault().getID()
+        return f"string(convert_timezone('Z', {literal(zone)}, {instant_to_utc(value)}))"
+    return f"string({instant_to_utc(value)}) || 'Z'"
