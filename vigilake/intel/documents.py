@@ -13,6 +13,8 @@ from vigilake.operators.documents import parse_documents
 
 FETCH_ORDER = ["fetched_at", "response_id", "position"]
 
+HEADER_MEMBERS = [n for n in schemas.EVENT.names if n not in ("Org", "Orgc", "Attribute", "Object")]
+
 # Stored event columns that are not the document's member of the same name.
 _EVENT_SOURCES = {"feed_id": "Feed.id", "event_date": "date", "event_timestamp": "timestamp"}
 

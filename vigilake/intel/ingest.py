@@ -30,16 +30,14 @@ REJECTED_ELEMENTS = "intel/rejected_elements"
 
 class _EventPart(NamedTuple):
     flatten: Callable[[DataFrame], DataFrame]
-    members: set[str]
+    members: Sequence[str]
 
 
 _EVENT_PARTS = {
-    EVENTS: _EventPart(
-        documents.event_headers, set(schemas.EVENT.names) - {"Org", "Orgc", "Attribute", "Object"}
-    ),
-    OWNERS: _EventPart(documents.event_orgs, {"id", "Org"}),
-    CREATORS: _EventPart(documents.event_creator_orgs, {"id", "Orgc"}),
-    ATTRIBUTES: _EventPart(documents.event_attributes, {"id", "Attribute"}),
+    EVENTS: _EventPart(documents.event_headers, documents.HEADER_MEMBERS),
+    OWNERS: _EventPart(documents.event_orgs, ["id", "Org"]),
+    CREATORS: _EventPart(documents.event_creator_orgs, ["id", "Orgc"]),
+    ATTRIBUTES: _EventPart(documents.event_attributes, ["id", "Attribute"]),
 }
 EVENT_TABLES = tuple(_EVENT_PARTS)
 

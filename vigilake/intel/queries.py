@@ -26,6 +26,11 @@ def _ingest_events(
     return [table.read() for table in tables]
 
 
+def _fetched_events(spark: SparkSession, data_dir: str, members: Sequence[str]) -> DataFrame:
+    responses = load_documents(spark, data_dir, "event_responses")
+    return documents.parse_events(responses, schemas.only(schemas.EVENT, members))
+
+
 def _events_and_attributes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "intel_events"), load(spark, data_dir, "intel_attributes")
 
@@ -72,11 +77,25 @@ def validate_intel_responses(
     return health.drop("fetched_at", "body")
 
 
+def feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten every poll of the feed list, to show how feeds appear, change and vanish."""
+    responses = load_documents(spark, data_dir, "feed_responses")
+    return documents.feed_catalog(documents.parse_feed_lists(responses))
+
+
+def event_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten every fetch of every event, including those that a later fetch replaces."""
+    return documents.event_headers(_fetched_events(spark, data_dir, documents.HEADER_MEMBERS))
+
+
+def event_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the attributes of every fetch, repeated and unidentified ones included."""
+    return documents.event_attributes(_fetched_events(spark, data_dir, ["id", "Attribute"]))
+
+
 def event_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feeds named inside each fetched event."""
-    responses = load_documents(spark, data_dir, "event_responses")
-    events = documents.parse_events(responses, schemas.only(schemas.EVENT, ["id", "Feed"]))
-    return documents.event_feeds(events).selectExpr(
+    return documents.event_feeds(_fetched_events(spark, data_dir, ["id", "Feed"])).selectExpr(
         "response_id", "position AS feed_position", "event_id", *schemas.EVENT_FEED.names
     )
 

@@ -9,11 +9,12 @@ from pyspark.sql.types import StructField, StructType
 from vigilake.functions.names import clean_name
 from vigilake.functions.sqltext import exprs, literal, quote
 from vigilake.operators.joins import skew_safe_join
-from vigilake.operators.keyed import dedupe_by_key
+from vigilake.operators.keyed import conform, dedupe_by_key
 from vigilake.operators.layout import rebalance
 from vigilake.operators.normalize import normalize_export
 from vigilake.schemas import EXPORT_HEADER, EXPORT_LINE, LOG_LINE
-from vigilake.sources.readers import CSV_OPTIONS, scan_by_extension
+from vigilake.sources.landing import extension_glob
+from vigilake.sources.readers import CONNECTORS, CSV_OPTIONS, scan_by_extension
 from vigilake.sources.typed_cells import retype
 from vigilake.storage import files
 from vigilake.storage.loads import save_or_merge
@@ -73,6 +74,27 @@ def write_csv_exports(lines: DataFrame, folder: str) -> list[str]:
     return [f"{target}/{name}" for name in names]
 
 
+def read_log_export(spark: SparkSession, path: str, **read_options) -> DataFrame:
+    """One export in any format, with exactly the log table's columns; those it lacks are null."""
+    export = normalize_export(scan_by_extension(spark, path, **read_options))
+    return conform(retype(export, LOG_LINE), LOG_LINE, fill_missing=True)
+
+
+def read_connector_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder's Avro, Delta and binary spreadsheet exports, by ``file_name``.
+
+    An export whose connector is not installed raises an error that names the package it needs.
+    """
+    nothing = spark.createDataFrame([], LOG_LINE).selectExpr("'' AS file_name", "*")
+    exports = (
+        read_log_export(spark, files.verbatim(path)).selectExpr(
+            f"{literal(path.rpartition('/')[2])} AS file_name", "*"
+        )
+        for path in files.matching(spark, f"{files.verbatim(folder)}/{extension_glob(CONNECTORS)}")
+    )
+    return reduce(DataFrame.union, exports, nothing)
+
+
 def ingest_syslog(
     spark: SparkSession,
     path: str,

@@ -13,6 +13,7 @@ from vigilake.logs.activity import activity_table
 from vigilake.logs.exports import LOAD_ORDER, LOG_TABLE
 from vigilake.logs.landed_files import archive_landed_files, upsert_landed_files
 from vigilake.operators.keyed import change_feed, collapse_repeats, conform, dedupe_by_key
+from vigilake.operators.normalize import normalize_export
 from vigilake.operators.profile import profile_columns
 from vigilake.operators.sampling import stratified_sample
 from vigilake.schemas import LOG_LINE, LONG, TEXT, struct
@@ -41,6 +42,11 @@ def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.as_log_lines(load(spark, data_dir, "syslog_exports"))
 
 
+def normalized_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the export lines as a load sees them: under cleaned names and with times in UTC."""
+    return normalize_export(exports.with_export_header(load(spark, data_dir, "syslog_exports")))
+
+
 def ingest_syslog_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the landed CSV, JSON, XML, spreadsheet, Parquet and ORC files into the log table."""
     root = output_root(spark, root)

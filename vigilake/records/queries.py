@@ -3,9 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.records import health, incidents
+from vigilake.records.decode import decode_records
 from vigilake.sources.dataset import load, load_documents
 
 
+def flattened_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the delivered messages in one batch: every record with its whole envelope."""
+    return decode_records(load_documents(spark, data_dir, "hub_messages"))
+
+
+def distinct_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the record types that occur, with the table that each is routed to."""
+    messages = load_documents(spark, data_dir, "hub_messages")
+    return health.distinct_types(decode_records(messages, ["Type"]))
+
+
 def record_type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the record types and the table that each is routed to, showing those that share one."""
     return health.type_catalog(load_documents(spark, data_dir, "hub_messages"))

@@ -24,7 +24,7 @@ from vigilake.functions.text import is_blank, matches
 from vigilake.operators.documents import compute_once
 from vigilake.schemas import TEXT_MAP
 from vigilake.sources.decoders import CHUNK_SCHEMA, decode_files
-from vigilake.sources.landing import STORED_NAME, reader_for
+from vigilake.sources.landing import STORED_NAME, extension_glob
 
 CELL_COLUMNS = ("stored_name", "kind", "block_start", "row_no", "names", "keys", "cells", "raw")
 KEYS = f"transform(names, name -> lower({cleaned('name')})) AS keys"
@@ -41,7 +41,7 @@ def whole_files(
 ) -> DataFrame:
     """The bytes of the files whose ``_metadata`` satisfies ``where``; others are not opened."""
     return (
-        reader_for(spark, extensions)
+        spark.read.option("pathGlobFilter", extension_glob(extensions))
         .load(path, format="binaryFile")
         .where(where)
         .selectExpr(STORED_NAME, f"{file_extension('path')} AS extension", "content")
@@ -53,7 +53,7 @@ def file_lines(
 ) -> DataFrame:
     """The lines of those files. A large file is split into blocks that are read in parallel."""
     return (
-        reader_for(spark, extensions)
+        spark.read.option("pathGlobFilter", extension_glob(extensions))
         .text(path, lineSep="\n")
         .where(where)
         .selectExpr(

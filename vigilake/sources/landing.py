@@ -3,13 +3,13 @@
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.functions.names import file_extension
 from vigilake.functions.times import instant_to_utc
@@ -90,7 +90,7 @@ def list_landed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def reader_for(spark: SparkSession, extensions: Sequence[str]) -> DataFrameReader:
-    """A reader that sees only files with one of the extensions, in any case."""
+def extension_glob(extensions: Iterable[str]) -> str:
+    """A glob for the names that end in one of the extensions, in any case."""
     patterns = ("".join(f"[{c.lower()}{c.upper()}]" for c in name) for name in extensions)
-    return spark.read.option("pathGlobFilter", "*.{" + ",".join(patterns) + "}")
+    return "*.{" + ",".join(patterns) + "}"

@@ -1,16 +1,19 @@
-"""Queries that land a dataset's export files and look into them.
+"""Queries that look into a dataset's tables and export files.
 
-Each takes an optional ``root`` under which the landing folder and any tables are kept.
+Those that land files take a ``root`` under which the landing folder and any tables are kept.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.functions.names import file_extension
 from vigilake.functions.sqltext import literal
 from vigilake.operators.joins import skew_safe_join
+from vigilake.operators.profile import row_count
 from vigilake.schemas import LOG_LINE
 from vigilake.sources.csv_schemas import describe_csv_columns
-from vigilake.sources.dataset import load
+from vigilake.sources.dataset import DATASET_TABLES, load
 from vigilake.sources.landed import file_status, parse_files, read_cells
 from vigilake.sources.landing import land_files, list_landed
 from vigilake.sources.text_logs import numbered_lines, parse_syslog_lines
@@ -28,6 +31,15 @@ def land_export_files(
     return land_files(uploads, f"{output_root(spark, root)}/_landing/files")
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each of the dataset's tables, which also shows that all can be read."""
+    counts = (
+        row_count(load(spark, data_dir, name)).selectExpr(f"{literal(name)} AS table_name", "*")
+        for name in DATASET_TABLES
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def landed_file_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Check every landed file: its format, whether it can be read, and how many rows it holds."""
     return file_status(spark, land_export_files(spark, data_dir, root))

@@ -38,6 +38,12 @@ def children(spark: SparkSession, folder: str) -> dict[str, bool]:
     return dict(sorted((entry.getPath().getName(), entry.isDirectory()) for entry in entries))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
