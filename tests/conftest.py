@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.hostile_data import hostile_tables
+from tests.support import write_dataset
 from vigilake.session import create_session
 
 
@@ -25,6 +27,19 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def tuned_session(spark):
+    """Make a session with other SQL settings, leaving the shared one as it is."""
+
+    def make(settings: dict[str, str]):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return session
+
+    return make
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -35,6 +50,11 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1))
+
+
 @pytest.fixture
 def root(tmp_path) -> str:
     """An empty table root. Its name has a space, which Spark reports percent-encoded."""

@@ -1,15 +1,45 @@
-"""Every query whose result SQL can state returns exactly that."""
+"""Every query whose result SQL can state returns exactly that, and all survive empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, tuples, write_dataset
 from vigilake.catalog import all_queries
 from vigilake.crosscheck import crosscheck_sql
 
-CHECKED = {name: query for name, query in all_queries().items() if crosscheck_sql(query)}
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if crosscheck_sql(query)]
+CASES = [
+    *(("sample", name) for name in STATED),
+    *(("hostile", name) for name in QUERIES),
+    *(("empty", name) for name in QUERIES),
+]
+
+
+def check(spark, data_dir: str, name: str) -> None:
+    query = QUERIES[name]
+    result = query(spark, data_dir)
+    if name in STATED:
+        assert_matches_sql(result, data_dir, crosscheck_sql(query))
+    else:
+        tuples(result)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir, hostile_dir, tmp_path_factory):
+    """The selected cases, run several at a time because one small query leaves most cores idle."""
+    empty_dir = write_dataset(tmp_path_factory.mktemp("empty"))
+    folders = {"sample": data_dir, "hostile": hostile_dir, "empty": empty_dir}
+    selected = (item.callspec.params for item in request.session.items if item.parent is request.node)
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["data"], case["name"]): pool.submit(check, spark, folders[case["data"]], case["name"])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", CHECKED)
-def test_on_sample_data(spark, data_dir, name):
-    query = CHECKED[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, crosscheck_sql(query))
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_query(checks, data, name):
+    checks[data, name].result()

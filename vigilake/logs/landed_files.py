@@ -15,6 +15,7 @@ from vigilake.logs.exports import LOG_TABLE, merge_survivors
 from vigilake.operators.joins import skew_safe_join
 from vigilake.schemas import LOG_LINE
 from vigilake.session import run_together
+from vigilake.sources.cells import FILE_ORDER
 from vigilake.sources.landed import ParsedFiles, parse_files, read_cells
 from vigilake.sources.landing import list_landed
 from vigilake.storage import files
@@ -25,7 +26,7 @@ ARCHIVE_TABLE = "syslog_archive"
 MAX_NEW_COLUMNS = 500
 
 _FILE_IDENTITY = ["folder", "file_name", "bytes"]
-_ROW_ORDER = ["landed_at", "file_id", "stored_name", "block_start", "row_no"]
+_ROW_ORDER = ["landed_at", "file_id", "stored_name", *FILE_ORDER]
 _UNUSABLE = """CASE WHEN extension = 'txt' THEN 'not_tabular'
                     WHEN status != 'ok' THEN status
                     WHEN clashes THEN 'clashing_names' END"""

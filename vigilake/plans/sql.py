@@ -5,6 +5,7 @@ rights of the session, so it has to come from someone who is trusted with those.
 """
 
 import re
+import threading
 from collections.abc import Mapping
 from typing import Any
 
@@ -36,6 +37,9 @@ SQL_FUNCTIONS = {
     "json_list": ("text string", f"{parse_exact('text', TEXT_LIST)}[0]"),
 }
 
+# Views belong to the whole session, so a statement is resolved before another may rename them.
+_NAMING = threading.Lock()
+
 
 def view_name(table_name: str) -> str:
     """The name by which SQL addresses a stored table: ``intel/events`` is ``intel_events``."""
@@ -52,15 +56,16 @@ def run_sql(
     spark: SparkSession, text: str, tables: Tables | None = None, args: Values | None = None
 ) -> DataFrame:
     """Run one statement, with ``tables`` as views and ``args`` bound to ``:name`` or ``?``."""
-    for name, rows in (tables or {}).items():
-        rows.createOrReplaceTempView(name)
-    for name, (parameters, body) in SQL_FUNCTIONS.items():
-        if name in text.lower():
-            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURN {body}")
-    try:
-        return spark.sql(text, args or None)
-    except AnalysisException as error:
-        raise StatementError(error.getMessage() or str(error)) from error
+    with _NAMING:
+        for name, rows in (tables or {}).items():
+            rows.createOrReplaceTempView(name)
+        for name, (inputs, body) in SQL_FUNCTIONS.items():
+            if name in text.lower():
+                spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({inputs}) RETURN {body}")
+        try:
+            return spark.sql(text, args or None)
+        except AnalysisException as error:
+            raise StatementError(error.getMessage() or str(error)) from error
 
 
 def sql_page(

@@ -4,7 +4,7 @@ The number of scans depends on the formats, not on the files. Every format gives
 
 * ``stored_name``: the file.
 * ``kind``: ``header``, ``row``, ``malformed`` (a row), or ``unreadable`` (the whole file).
-* ``block_start``, ``row_no``: the order within the file.
+* ``block_start``, ``row_no``, ``item_no``: the order within the file; a line may list many items.
 * ``names``, ``keys``: the cells' names as written, and cleaned and lower-cased.
 * ``cells``: the values as text.
 * ``raw``: the text of a malformed row.
@@ -26,7 +26,8 @@ from vigilake.schemas import TEXT_MAP
 from vigilake.sources.decoders import CHUNK_SCHEMA, decode_files
 from vigilake.sources.landing import STORED_NAME, extension_glob
 
-CELL_COLUMNS = ("stored_name", "kind", "block_start", "row_no", "names", "keys", "cells", "raw")
+FILE_ORDER = ("block_start", "row_no", "item_no")
+CELL_COLUMNS = ("stored_name", "kind", *FILE_ORDER, "names", "keys", "cells", "raw")
 KEYS = f"transform(names, name -> lower({cleaned('name')})) AS keys"
 
 # A quote is special only at the start of a cell. Possessive repeats keep the matching linear.
@@ -84,6 +85,7 @@ def csv_cells(contents: DataFrame) -> DataFrame:
                 ELSE 'malformed' END AS kind""",
         "0L AS block_start",
         "bigint(row_no) AS row_no",
+        "0 AS item_no",
         "names",
         "keys",
         "if(row_no > 0, cells, NULL) AS cells",
@@ -108,9 +110,9 @@ def json_cells(lines: DataFrame) -> DataFrame:
         "objects",
         rf"if(line RLIKE r'\A\s*\[', {as_list}, {parse_exact('line', TEXT_MAP)})",
     )
-    sound = "forall(objects, item -> item IS NOT NULL)"
+    items = "if(forall(objects, item -> item IS NOT NULL), objects, array(NULL))"
     return (
-        parsed.selectExpr("*", f"explode(if({sound}, objects, array(NULL))) AS members")
+        parsed.selectExpr("*", f"posexplode({items}) AS (item_no, members)")
         .selectExpr(
             "*",
             """CASE WHEN NOT is_valid_utf8(line) THEN 'unreadable'
@@ -133,7 +135,7 @@ def decoded_cells(contents: DataFrame, time_columns: Collection[str]) -> DataFra
     decode = partial(decode_files, lambda name: clean_name(name).lower() in time_columns)
     return (
         contents.mapInArrow(decode, from_arrow_schema(CHUNK_SCHEMA))
-        .selectExpr("*", KEYS, "0L AS block_start", "string(NULL) AS raw")
+        .selectExpr("*", KEYS, "0L AS block_start", "0 AS item_no", "string(NULL) AS raw")
         .selectExpr("*", "inline_outer(rows)")
         .selectExpr(*CELL_COLUMNS)
     )

@@ -73,12 +73,17 @@ def _decode(
 
 
 def _xml_rows(content: bytes) -> tuple[list[str], NumberedRows]:
-    records = [
-        {cell.tag: cell.text for cell in reversed(record)}
-        for record in ElementTree.fromstring(content).iter(XML_ROW_TAG)
-    ]
-    names = sorted({name for record in records for name in record})
-    return names, enumerate(([record.get(name) for name in names] for record in records), start=1)
+    """A first pass finds the names and any damage, so that the rows need not be held."""
+    names = sorted({name for record in _xml_records(content) for name in record})
+    rows = ([record.get(name) for name in names] for record in _xml_records(content))
+    return names, enumerate(rows, start=1)
+
+
+def _xml_records(content: bytes) -> Iterator[dict[str, str | None]]:
+    for _, element in ElementTree.iterparse(io.BytesIO(content)):
+        if element.tag == XML_ROW_TAG:
+            yield {cell.tag: cell.text for cell in reversed(element)}
+            element.clear()
 
 
 def _column_text(column: pa.ChunkedArray) -> list[str | None]:

@@ -9,7 +9,14 @@ from pyspark.sql.types import StructType
 
 from vigilake.functions.sqltext import exprs, literals
 from vigilake.schemas import LOG_LINE
-from vigilake.sources.cells import csv_cells, decoded_cells, file_lines, json_cells, whole_files
+from vigilake.sources.cells import (
+    FILE_ORDER,
+    csv_cells,
+    decoded_cells,
+    file_lines,
+    json_cells,
+    whole_files,
+)
 from vigilake.sources.landing import list_landed
 from vigilake.sources.large_files import STREAMED_EXTENSIONS, large_file_cells
 from vigilake.sources.readers import CONNECTORS
@@ -27,8 +34,8 @@ class ParsedFiles(NamedTuple):
     Attributes:
         files: The listing with ``status``, ``good_rows``, ``malformed_rows``, ``header`` (cleaned
             and lower-cased, null for formats without one) and ``clashes``.
-        rows: Typed rows ordered by ``block_start`` and ``row_no``, with the cells that the schema
-            does not know in ``extras``. Only those of files whose status is ``ok`` count.
+        rows: Typed rows with the columns of ``FILE_ORDER``, and the cells that the schema does
+            not know in ``extras``. Only those of files whose status is ``ok`` count.
         malformed: The ``raw`` text of each malformed row.
     """
 
@@ -47,25 +54,27 @@ def read_cells(
 ) -> DataFrame:
     """Rows of text cells from the files whose ``_metadata`` satisfies ``where``.
 
-    Small files are read whole, many to a task. Larger ones are streamed.
+    Small files are read whole, many to a task. Large CSV, Parquet and ORC files are streamed.
     """
     path = files.verbatim(folder)
-    large = f"_metadata.file_size > {max_whole_file_bytes}"
+    streamed = f"""(_metadata.file_size > {max_whole_file_bytes} AND
+                    {file_extension("_metadata.file_name")} IN ({literals(STREAMED_EXTENSIONS)}))"""
+    whole = f"({where}) AND NOT {streamed}"
 
     def among(*formats: str) -> list[str]:
         return [extension for extension in formats if extension in extensions]
 
     parts = []
-    if among("csv"):
-        parts.append(csv_cells(whole_files(spark, path, ["csv"], f"({where}) AND NOT {large}")))
+    if formats := among("csv"):
+        parts.append(csv_cells(whole_files(spark, path, formats, whole)))
     if formats := among("json", "jsonl"):
         parts.append(json_cells(file_lines(spark, path, formats, where)))
     if formats := among("xml", "xlsx", "parquet", "orc"):
-        fits = f"({where}) AND (NOT {large} OR _metadata.file_name ILIKE '%.xlsx')"
-        parts.append(decoded_cells(whole_files(spark, path, formats, fits), time_columns(schema)))
-    if (formats := among(*STREAMED_EXTENSIONS)) and files.size(spark, folder) > max_whole_file_bytes:
-        found = whole_files(spark, path, formats, f"({where}) AND {large}").select("stored_name")
-        parts += large_file_cells(spark, folder, [row.stored_name for row in found.collect()])
+        parts.append(decoded_cells(whole_files(spark, path, formats, whole), time_columns(schema)))
+    if files.size(spark, folder) > max_whole_file_bytes:
+        large = whole_files(spark, path, extensions, f"({where}) AND {streamed}")
+        names = [row.stored_name for row in large.select("stored_name").collect()]
+        parts += large_file_cells(spark, folder, names)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
@@ -75,7 +84,7 @@ def parse_files(listing: DataFrame, cells: DataFrame, schema: StructType = LOG_L
     extras = f"""transform(array_except(keys, array({known})), key -> struct(
                      key AS name,
                      nullif(get(cells, int(array_position(keys, key)) - 1), '') AS cell))"""
-    keep = ["stored_name", "kind", "block_start", "row_no", "raw", f"{extras} AS extras"]
+    keep = ["stored_name", "kind", *FILE_ORDER, "raw", f"{extras} AS extras"]
     parsed = materialize(
         select_typed(cells, schema, [*keep, "if(kind = 'header', keys, NULL) AS keys"])
     )

@@ -23,13 +23,15 @@ _ARRIVALS = "_arrivals"
 _ARRIVAL_SCHEMA = "file_id bigint, file_name string, landed_at timestamp_ntz, stored_name string"
 
 # What would take a file out of the folder, break a path, or hide the file from Spark's listing.
-_UNSAFE_IN_NAME = re.compile(r"^[._]|_\Z|[%/\\:\x00-\x1f]")
+_UNSAFE_IN_NAME = re.compile(r"_\Z|[%/\\:\x00-\x1f]")
 _MAX_NAME_BYTES = 240
 
 
 def safe_name(file_name: str) -> str:
     """The name under which a file is stored: its own, unless that has to be escaped."""
     name = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", file_name)
+    if name.startswith((".", "_")):
+        name = f"%{name}"
     if 0 < len(name.encode()) <= _MAX_NAME_BYTES:
         return name
     return f"%%{hashlib.sha256(file_name.encode()).hexdigest()}{name[-32:]}"

@@ -4,6 +4,8 @@ Such files are few, so each one's header is looked at first. Files with the same
 one scan, in which Parquet and ORC files are also split between tasks.
 """
 
+import csv
+import io
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -15,40 +17,42 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from vigilake.functions.sqltext import literal, literals, quote
 from vigilake.functions.times import instant_to_utc
 from vigilake.schemas import TEXT
-from vigilake.sources import readers
 from vigilake.sources.cells import CELL_COLUMNS, KEYS
 from vigilake.sources.landing import STORED_NAME
+from vigilake.sources.readers import CSV_OPTIONS
 from vigilake.storage import files
 
-STREAMED_EXTENSIONS = ("csv", "xml", "parquet", "orc")
+STREAMED_EXTENSIONS = ("csv", "parquet", "orc")
 
-# Spark's error classes for a damaged file. Other failures, such as a lost cluster, are raised.
-_DAMAGE = ("CANNOT_READ_FILE_FOOTER", "MALFORMED_RECORD_IN_PARSING", "Malformed records")
+# How the readers report a damaged file. Other failures, such as a lost cluster, are raised.
+_DAMAGE = ("CANNOT_READ_FILE_FOOTER", "InvalidProtocolBufferException")
+_MAX_HEADER_BYTES = 100_000
 
 
 def large_file_cells(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:
     """One DataFrame of cells per layout among the named files, and one for the unreadable ones."""
     layouts, unreadable = defaultdict(list), []
     for name in names:
-        extension, path = name.rpartition(".")[2].lower(), files.verbatim(f"{folder}/{name}")
-        columns = _columns(spark, path, extension)
-        if columns is None:
-            unreadable.append((name, "unreadable"))
+        extension, path = name.rpartition(".")[2].lower(), f"{folder}/{name}"
+        if columns := _columns(spark, path, extension):
+            layouts[extension, tuple(columns)].append(files.verbatim(path))
         else:
-            layouts[extension, tuple(columns)].append(path)
+            unreadable.append((name, "unreadable"))
     parts = [_cells(spark, paths, *layout) for layout, paths in layouts.items()]
     return [*parts, spark.createDataFrame(unreadable, "stored_name string, kind string")]
 
 
-def _columns(spark: SparkSession, path: str, extension: str) -> list[StructField] | None:
+def _columns(spark: SparkSession, path: str, extension: str) -> list[StructField]:
+    """A file's columns, or none if it is damaged."""
+    if extension == "csv":
+        start = files.read_start(spark, path, _MAX_HEADER_BYTES).decode("utf-8-sig", "replace")
+        header = next(filter(None, csv.reader(io.StringIO(start, newline=""))), [])
+        return [StructField(name, TEXT) for name in header]
     try:
-        if extension == "csv":
-            return [StructField(name, TEXT) for name in readers.csv_header(spark, path)] or None
-        options = {"inferSchema": False} if extension == "xml" else {}
-        return readers.READERS[extension](spark, path, **options).schema.fields
+        return spark.read.load(files.verbatim(path), extension).schema.fields
     except (PySparkException, Py4JJavaError) as error:
         if any(sign in str(error) for sign in _DAMAGE):
-            return None
+            return []
         raise
 
 
@@ -59,23 +63,22 @@ def _cells(
     if extension == "csv":
         columns = [StructField(f"_cell_{number}", TEXT) for number in range(len(columns))]
         schema = StructType([*columns, StructField("_raw", TEXT)])
-        reader = spark.read.options(**readers.CSV_OPTIONS, columnNameOfCorruptRecord="_raw")
+        reader = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord="_raw")
         rows, raw = reader.csv(paths, schema, header=True), "_raw"
     else:
-        rows = readers.READERS[extension](spark, paths, schema=StructType(list(columns)))
-        raw = "string(NULL)"
+        rows, raw = spark.read.load(paths, extension, StructType(list(columns))), "string(NULL)"
     cells = ", ".join(_as_text(spark, column, extension) for column in columns)
     # Spark checks a CSV row's width only if all its cells are read, which the generator ensures.
     body = rows.selectExpr(
         STORED_NAME,
         "_metadata.file_block_start + 0 AS block_start",
         "monotonically_increasing_id() AS row_no",
+        "0 AS item_no",
         f"inline(array(struct(array({cells}) AS cells, {raw} AS raw)))",
     ).selectExpr("*", "if(raw IS NULL, 'row', 'malformed') AS kind")
-    if extension != "xml":
-        headers = spark.read.load(paths, "binaryFile").selectExpr(STORED_NAME, "'header' AS kind")
-        body = body.unionByName(headers, allowMissingColumns=True)
-    return body.selectExpr("*", names).selectExpr("*", KEYS).selectExpr(*CELL_COLUMNS)
+    headers = spark.read.load(paths, "binaryFile").selectExpr(STORED_NAME, "'header' AS kind")
+    named = body.unionByName(headers, allowMissingColumns=True).selectExpr("*", names)
+    return named.selectExpr("*", KEYS).selectExpr(*CELL_COLUMNS)
 
 
 def _as_text(spark: SparkSession, column: StructField, extension: str) -> str:

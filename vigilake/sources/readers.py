@@ -12,9 +12,9 @@ from pyspark.sql.types import StructField, StructType
 from vigilake.errors import MissingConnectorError, UnsupportedFormatError
 from vigilake.functions.names import LOCAL_TIME_LABELS
 from vigilake.functions.sqltext import quote
-from vigilake.functions.times import utc_time
+from vigilake.functions.times import instant_to_utc, utc_time
 from vigilake.operators.normalize import require_distinct_names
-from vigilake.schemas import LOG_LINE, TEXT
+from vigilake.schemas import LOG_LINE, RESPONSE, TEXT
 from vigilake.sources.cells import decoded_cells, whole_files
 from vigilake.sources.decoders import XML_ROW_TAG
 from vigilake.sources.typed_cells import select_typed, time_columns
@@ -121,6 +121,20 @@ def scan_connector(spark: SparkSession, path: Paths, file_format: str, **options
     raise MissingConnectorError(f"reading {file_format} needs {package} in spark.jars.packages")
 
 
+def scan_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Read fetched responses from a Parquet table of them, or from files that each hold one.
+
+    A file counts as fetched when it was last modified.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return scan_parquet(spark, path, schema=RESPONSE)
+    return spark.read.load(path, "binaryFile").selectExpr(
+        "xxhash64(path, modificationTime) AS response_id",
+        f"{instant_to_utc('modificationTime')} AS fetched_at",
+        "string(content) AS body",
+    )
+
+
 READERS: dict[str, Callable[..., DataFrame]] = {
     "csv": scan_csv,
     "json": scan_json,

@@ -21,21 +21,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     The table of one record type is named ``records/<type>``, and ``records`` is all of them.
     """
+    family, _, member = name.partition("/")
+    if family == RECORD_TABLES and member:
+        return _record_table(spark, root, member)
     table = Table(spark, root, name)
     if table.exists():
         return table.read()
     for path in (f"{table.path}.parquet", table.path):
         if files.exists(spark, path) and _holds_table(spark, path):
             return spark.read.parquet(files.verbatim(path))
-    family, _, member = name.partition("/")
-    if family == RECORD_TABLES and member:
-        own_folder = f"table_folder = {table_folder(literal(member))}"
-        records = read_table(spark, root, family).where(own_folder)
-        if not records.isEmpty():
-            return records.drop("table_folder", "table_name")
     raise TableNotFoundError(f"there is no table {name!r} under {root}")
 
 
+def _record_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    own_folder = f"table_folder = {table_folder(literal(name))}"
+    records = read_table(spark, root, RECORD_TABLES).where(own_folder)
+    if records.isEmpty():
+        raise TableNotFoundError(f"no records were routed to {name!r} under {root}")
+    return records.drop("table_folder", "table_name")
+
+
 def list_tables(spark: SparkSession, root: str) -> list[str]:
     """The relative names of all tables under ``root``."""
     names = []

@@ -4,6 +4,7 @@ import itertools
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,24 +59,25 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def read_start(spark: SparkSession, path: str, max_bytes: int) -> bytes:
+    """A file's first bytes."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(max_bytes))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file so that readers see all of it or nothing. An existing file is an error."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 

@@ -10,7 +10,7 @@ from vigilake.schemas import RECORD, only
 from vigilake.session import run_together
 from vigilake.storage.catalog import RECORD_TABLES
 from vigilake.storage.table import Mark, Table
-from vigilake.streaming.running import checkpoint_folder, run_bounded
+from vigilake.streaming.running import advance_state_if_stored, checkpoint_folder, run_bounded
 
 ROUTING_QUARANTINE = "unrouted_messages"
 
@@ -52,6 +52,7 @@ def append_stream(rows: DataFrame, root: str, name: str, seconds: float | None =
     table = Table(rows.sparkSession, root, name)
 
     def store(batch: DataFrame, mark: Mark) -> None:
+        advance_state_if_stored(batch, table, mark)
         table.append(batch, mark=mark)
 
     run_bounded(rows, store, checkpoint_folder(root, name), seconds)
