@@ -7,11 +7,6 @@ from vigilake.functions.sqltext import literal, literals
 WORD_CHARACTER = r"[^ \t\r\n]"
 
 
-def message_words(message: str) -> str:
-    """The message's runs of characters other than space, tab and line breaks."""
-    return f"regexp_extract_all({message}, {literal(WORD_CHARACTER + '+')}, 0)"
-
-
 def message_action(message: str) -> str:
     """The message's first word, or empty text if it has none."""
     return f"regexp_extract({message}, {literal(WORD_CHARACTER + '+')}, 0)"

@@ -51,11 +51,6 @@ def utc_time(text: str, zone: str = "UTC") -> str:
         ELSE {to_utc(wall_clock, zone)} END END"""
 
 
-def from_epoch_seconds(seconds: str) -> str:
-    """The UTC time of a count of seconds since 1970."""
-    return f"({_EPOCH} + {duration(1)} * {seconds})"
-
-
 def instant_to_utc(instant: str) -> str:
     """The UTC time of a session-zoned ``timestamp``."""
     return f"({_EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({instant}))"
