@@ -123,7 +123,7 @@ def test_a_redelivery_is_recognised_after_a_restart(spark, inbox, root):
 def test_a_timed_run_stops_by_itself_and_loses_nothing(spark, inbox, root):
     inbox.deliver("first", frame(spark, "hub_messages", [message(n, "T") for n in range(9)]), 3)
     start = time.monotonic()
-    ingest_stream(inbox.stream(), root, seconds=1.5)
+    ingest_stream(inbox.stream(batches=3), root, seconds=1.5)
     assert time.monotonic() - start >= 1.5 and not spark.streams.active
     assert ingest_stream(inbox.stream(), root).read().count() == 9
 

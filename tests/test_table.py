@@ -18,7 +18,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, root):
-    return Table(spark, root, "t", rewrite_all_files=0)
+    return Table(spark, root, "t", small_bytes=0)
 
 
 def test_the_state_of_the_table_chooses_the_action(table, rows):

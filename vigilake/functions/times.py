@@ -5,6 +5,8 @@ Times are ``timestamp_ntz`` values that mean UTC. ``date_trunc``, ``date_format`
 daylight-saving gap. The expressions here never do.
 """
 
+import re
+
 from vigilake.functions.sqltext import literal
 from vigilake.functions.text import matches
 
@@ -12,8 +14,8 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-DATE_TEXT = r"(?!0000)\d{4}-\d\d-\d\d"
-TIME_TEXT = DATE_TEXT + r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_TIME_TEXT = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?" + f"(?:Z|{_OFFSET})?"
 
 # A Monday midnight before every real time: slots counted from it are never negative, and weeks
 # counted from it start on Monday.
@@ -32,23 +34,26 @@ def time_literal(moment: object) -> str:
 
 
 def to_utc(wall_clock: str, zone: str) -> str:
-    """The UTC time at which clocks in ``zone`` show a zone-free timestamp."""
+    """The UTC time at which clocks in ``zone``, an offset or a region, show a zone-free time."""
     if zone == "UTC":
         return wall_clock
+    if re.fullmatch(_OFFSET, zone):
+        return f"({wall_clock} - INTERVAL '{zone}' HOUR TO MINUTE)"
     return f"convert_timezone({literal(zone)}, 'Z', {wall_clock})"
 
 
 def utc_time(text: str, zone: str = "UTC") -> str:
     """Read ISO time text as UTC, or as null if it names no real time.
 
-    Text that ends in ``Z`` or an offset is shifted by that alone; other text is in ``zone``.
+    Text that ends in ``Z`` or an offset is shifted by that alone; other text is in ``zone``. The
+    ending is cut off before the cast, which would otherwise look up a zone for every row.
     """
-    wall_clock = f"try_cast({text} AS timestamp_ntz)"
-    return f"""CASE WHEN {matches(text, TIME_TEXT)} THEN CASE
-        WHEN endswith({text}, 'Z') THEN {wall_clock}
+    return f"""CASE WHEN {matches(text, _TIME_TEXT)} THEN CASE
+        WHEN endswith({text}, 'Z') THEN try_cast(substring_index({text}, 'Z', 1) AS timestamp_ntz)
         WHEN substr({text}, -6, 1) IN ('+', '-')
-            THEN convert_timezone(substr({text}, -6), 'Z', {wall_clock})
-        ELSE {to_utc(wall_clock, zone)} END END"""
+            THEN try_cast(left({text}, length({text}) - 6) AS timestamp_ntz)
+                 - try_cast(substr({text}, -6) AS interval hour to minute)
+        ELSE {to_utc(f"try_cast({text} AS timestamp_ntz)", zone)} END END"""
 
 
 def instant_to_utc(instant: str) -> str:

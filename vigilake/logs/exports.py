@@ -8,7 +8,6 @@ from pyspark.sql.types import StructField, StructType
 
 from vigilake.functions.names import clean_name
 from vigilake.functions.sqltext import exprs, literal, quote
-from vigilake.operators.joins import skew_safe_join
 from vigilake.operators.keyed import conform, dedupe_by_key
 from vigilake.operators.layout import rebalance
 from vigilake.operators.normalize import normalize_export
@@ -139,31 +138,38 @@ def load_and_report(exports: Mapping[int, DataFrame], table: Table, key: str) ->
     Each export has a ``line_id`` that orders it. The counts come from the table's versions before
     and after the load, so retried tasks cannot distort them.
     """
-    tallies = []
+    keys = []
     for number, lines in sorted(exports.items()):
         before = table.read() if table.exists() else lines.limit(0)
         action = save_or_merge(lines, table, [key], ["line_id"])
-        survivors = lines.select(key).distinct() if action == "merge" else lines.select(key)
-        counted = {
-            "lines": lines,
-            "survivors": survivors,
-            "updated": skew_safe_join(before.select(key), survivors, [key], "left_semi").distinct(),
-            "rows_after": table.read(),
-        }
         load = [f"{number} AS export_no", f"{literal(action)} AS load_action"]
-        tallies += [df.selectExpr(*load, f"'{what}' AS what") for what, df in counted.items()]
-    if not tallies:
+        keys += [
+            lines.selectExpr(*load, "'export' AS side", f"{quote(key)} AS key"),
+            before.selectExpr(*load, "'before'", quote(key)),
+            table.read().selectExpr(*load, "'after'", "NULL"),
+        ]
+    if not keys:
         return table.spark.createDataFrame([], _REPORT_SCHEMA)
+    survivors = "sum(if(load_action = 'merge', least(incoming, 1), incoming))"
+    updated = "count_if(incoming > 0 AND known AND key IS NOT NULL)"
     return (
-        reduce(DataFrame.union, tallies)
+        reduce(DataFrame.union, keys)
+        .groupBy("export_no", "load_action", "key")
+        .agg(
+            *exprs(
+                "count_if(side = 'export') AS incoming",
+                "any(side = 'before') AS known",
+                "count_if(side = 'after') AS stored",
+            )
+        )
         .groupBy("export_no", "load_action")
         .agg(
             *exprs(
-                "count_if(what = 'lines') AS lines",
-                "count_if(what = 'lines') - count_if(what = 'survivors') AS dropped",
-                "count_if(what = 'survivors') - count_if(what = 'updated') AS inserted",
-                "count_if(what = 'updated') AS updated",
-                "count_if(what = 'rows_after') AS rows_after",
+                "sum(incoming) AS lines",
+                f"sum(incoming) - {survivors} AS dropped",
+                f"{survivors} - {updated} AS inserted",
+                f"{updated} AS updated",
+                "sum(stored) AS rows_after",
             )
         )
     )

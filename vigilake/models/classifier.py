@@ -11,25 +11,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.errors import VigilakeError
 from vigilake.functions.sqltext import literals
 
 FEATURES = 1 << 14
-MAX_LABELS = 1000
+MAX_LABELS = 256
 
 
 def train_classifier(examples: DataFrame, smoothing: float = 0.1) -> PipelineModel | None:
-    """Learn ``label`` from ``terms``. Without a labelled example there is no model."""
-    examples = examples.where("label IS NOT NULL")
-    labels = sorted(row.label for row in examples.select("label").distinct().take(MAX_LABELS + 1))
+    """Learn the commonest labels from ``terms``. Without a labelled example there is no model."""
+    usage = examples.where("label IS NOT NULL").groupBy("label").count()
+    labels = [row.label for row in usage.orderBy(F.desc("count"), "label").take(MAX_LABELS)]
     if not labels:
         return None
-    if len(labels) > MAX_LABELS:
-        raise VigilakeError(f"the examples have more than {MAX_LABELS} different labels")
     hashing = HashingTF(inputCol="terms", outputCol="_features", numFeatures=FEATURES, binary=True)
     numbered = examples.selectExpr(
         "terms", f"array_position(array({literals(labels)}), label) - 1D AS label"
-    )
+    ).where("label >= 0")
     bayes = NaiveBayes(
         smoothing=smoothing,
         featuresCol="_features",

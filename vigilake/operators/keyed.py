@@ -44,6 +44,21 @@ def conform(df: DataFrame, schema: StructType, fill_missing: bool = False) -> Da
     return df.select([value(f.name).cast(f.dataType).alias(f.name) for f in schema.toNullable()])
 
 
+def with_keys(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
+) -> DataFrame:
+    """The rows of ``target`` whose key is in ``source``.
+
+    The range of the first key column is pushed into the scan of ``target``. Where keys grow with
+    time, as log ids do, that skips all but the newest files.
+    """
+    wanted = source.select(*map(quote, keys)).distinct()
+    lead = F.col(quote(keys[0]))
+    in_range = lead.between(wanted.agg(F.min(lead)).scalar(), wanted.agg(F.max(lead)).scalar())
+    candidates = target.where(in_range | lead.isNull() if null_safe else in_range)
+    return skew_safe_join(candidates, wanted, keys, "left_semi", null_safe)
+
+
 def without_keys(
     target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
 ) -> DataFrame:

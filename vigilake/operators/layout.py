@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilake.storage import files
-
-# Compressed input per task. With less, starting a task costs more than it gains; with more, a
-# Parquet file has several row groups and is split by the scan itself.
-_MIN_TASK_BYTES = 128 * 1024
-_MAX_TASK_BYTES = 128 * 1024 * 1024
+# Stored input per task. With less, starting a task costs more than it gains; with more, a Parquet
+# file has several row groups and is split by the scan itself.
+_MIN_TASK_BYTES = 1 << 20
+_MAX_TASK_BYTES = 128 << 20
+# Stored JSON is about this many times smaller than the text that has to be parsed.
+_DOCUMENT_COMPRESSION = 8
 
 
 def rebalance(df: DataFrame, partitions: int | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -22,20 +22,12 @@ def rebalance(df: DataFrame, partitions: int | None = None, by: Sequence[str] =
 
 
 def worthwhile_tasks(spark: SparkSession, input_bytes: int) -> int:
-    """How many tasks should share costly work on this much compressed input."""
+    """How many tasks should share costly work on this much stored input."""
     cores = spark.sparkContext.defaultParallelism
     return max(1, min(cores, input_bytes // _MIN_TASK_BYTES), input_bytes // _MAX_TASK_BYTES)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Let all cores share costly per-row work on input that is stored in a few small files.
-
-    Larger input already scans in parallel and is returned as it is.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = files.input_paths(df)
-    if len(paths) >= cores:
-        return df
-    tasks = worthwhile_tasks(spark, sum(files.size(spark, path) for path in paths))
-    return df.repartition(tasks) if 0 < len(paths) < tasks <= cores else df
+def spread(documents: DataFrame, stored_bytes: int) -> DataFrame:
+    """Let all cores share the parsing of a table too small to be scanned in parallel."""
+    tasks = worthwhile_tasks(documents.sparkSession, stored_bytes * _DOCUMENT_COMPRESSION)
+    return documents.repartition(tasks) if tasks > 1 and stored_bytes < _MAX_TASK_BYTES else documents

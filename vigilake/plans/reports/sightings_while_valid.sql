@@ -44,11 +44,20 @@ mentions AS (
         WHERE eventtime_utc IS NOT NULL)
 ),
 -- Matching on the hash as well gives a join its own shuffle, in which Spark can split a hot key.
-visits AS (
-  SELECT m.address, grains, at, count(*) AS lines, int(computer IS NOT NULL) AS hosts,
-         lag(at, 1, 0) OVER (PARTITION BY m.address, computer ORDER BY at) AS before
+daily_visits AS (
+  SELECT m.address, grains, computer, at, count(*) AS lines,
+         lag(at) OVER same_day AS earlier, lead(at) OVER same_day AS later
   FROM mentions m JOIN addresses a ON m.address = a.address AND hash(m.address) = hash(a.address)
   GROUP BY m.address, grains, computer, at
+  WINDOW same_day AS (PARTITION BY m.address, computer, at DIV 86400000000L ORDER BY at)
+),
+-- Of a busy host, only each day's first and last visit meet in one task.
+visits AS (
+  SELECT address, grains, at, lines, int(computer IS NOT NULL) AS hosts,
+         coalesce(earlier, lag(at, 1, 0) OVER (
+           PARTITION BY address, computer, if(earlier IS NULL OR later IS NULL, NULL, at)
+           ORDER BY at)) AS before
+  FROM daily_visits
 ),
 cells AS (
   SELECT address, g.width, h.width AS before_width,

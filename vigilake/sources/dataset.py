@@ -51,7 +51,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of few, large rows that are costly to parse, spread over all cores."""
-    return spread(load(spark, data_dir, name))
+    return spread(load(spark, data_dir, name), files.size(spark, dataset_path(data_dir, name)))
 
 
 def starting_table(spark: SparkSession, data_dir: str, root: str, name: str) -> Table:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from vigilake.functions.names import file_extension
 from vigilake.functions.sqltext import exprs, literals
+from vigilake.operators.layout import worthwhile_tasks
 from vigilake.schemas import LOG_LINE
 from vigilake.sources.cells import (
     FILE_ORDER,
@@ -72,7 +73,10 @@ def read_cells(
         parts.append(json_cells(file_lines(spark, path, formats, where)))
     if formats := among("xml", "xlsx", "parquet", "orc"):
         parts.append(decoded_cells(whole_files(spark, path, formats, whole), time_columns(schema)))
-    if files.size(spark, folder) > max_whole_file_bytes:
+    # Spark would start a task for every 32 files, however tiny they are.
+    size = files.size(spark, folder)
+    parts = [part.coalesce(worthwhile_tasks(spark, size)) for part in parts]
+    if size > max_whole_file_bytes:
         large = whole_files(spark, path, extensions, f"({where}) AND {streamed}")
         names = [row.stored_name for row in large.select("stored_name").collect()]
         parts += large_file_cells(spark, folder, names)

@@ -58,15 +58,25 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         names = [safe_name(name) for name in batch["file_name"].to_pylist()]
         for name, content in zip(names, batch["content"]):
-            # A hidden draft is renamed when whole, so a lost or repeated task leaves no stub.
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            file_system.move(draft, f"{folder}/{name}")
+            _write_file(file_system, folder, name, content.as_buffer())
         arrived = batch.select(["file_id", "file_name", "landed_at"])
         yield arrived.append_column("stored_name", pa.array(names, pa.string()))
 
 
+def _write_file(file_system: FileSystem, folder: str, name: str, content: pa.Buffer) -> None:
+    """Write a hidden draft and rename it, so that a lost task leaves no partial file."""
+    existing = file_system.get_file_info(f"{folder}/{name}")
+    if existing.is_file:
+        with file_system.open_input_file(existing.path) as stream:
+            if stream.read_buffer() != content:
+                raise FileExistsError(f"{existing.path} exists with other content")
+        return
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    file_system.move(draft, existing.path)
+
+
 def list_landed(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, without reading any.
 

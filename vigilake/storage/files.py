@@ -97,9 +97,14 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
             return path
 
 
+def plain_path(uri: str) -> str:
+    """A file's path as :func:`qualified` writes it, from the encoded form that scans report."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def input_paths(df: DataFrame) -> list[str]:
-    """The plain paths of the files that a DataFrame scans."""
-    return sorted(unquote(uri) for uri in df.inputFiles())
+    """The paths of the files that a DataFrame scans."""
+    return sorted(map(plain_path, df.inputFiles()))
 
 
 def verbatim(path: str) -> str:

@@ -14,18 +14,23 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vigilake.errors import ConcurrentWriteError, SchemaMismatchError, TableNotFoundError
+from vigilake.errors import (
+    ConcurrentWriteError,
+    SchemaMismatchError,
+    TableNotFoundError,
+    VigilakeError,
+)
 from vigilake.functions.sqltext import quote
-from vigilake.operators.joins import skew_safe_join
-from vigilake.operators.keyed import conform, widen, without_keys
+from vigilake.operators.keyed import conform, widen, with_keys, without_keys
+from vigilake.operators.layout import rebalance
 from vigilake.storage import files
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -60,16 +65,16 @@ class Table:
     """The table stored under a relative ``name`` in the folder ``root``.
 
     Changes by key or condition rewrite only the files that hold affected rows. A table of at most
-    ``rewrite_all_files`` files is rewritten whole, which is cheaper than searching it first.
+    ``small_bytes`` is rewritten whole, which is cheaper than searching it first.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, rewrite_all_files: int = 32):
+    def __init__(self, spark: SparkSession, root: str, name: str, small_bytes: int = 128 << 20):
         if {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"a table name must be a path inside the root, not {name!r}")
         self.spark = spark
         self.name = name
         self.path = files.qualified(spark, f"{root}/{name}")
-        self._rewrite_all_files = rewrite_all_files
+        self._small_bytes = small_bytes
         self._newest = Version()
 
     def version(self) -> Version:
@@ -200,6 +205,11 @@ class Table:
             paths.append(self._write(current, kept))
         self._publish(current, paths, mark)
 
+    def compact(self) -> None:
+        """Rewrite the many small files that frequent writes leave into evenly sized ones."""
+        folders = self._existing().partition_by
+        self.overwrite(rebalance(self.read(), by=folders), partition_by=folders)
+
     def truncate(self, schema: StructType) -> None:
         """Leave the table empty with the given columns, creating it if needed."""
         self._publish(replace(self.version(), schema=schema, positions={}), [], None)
@@ -248,14 +258,20 @@ class Table:
 
     def _split(self, version: Version, affected_rows: Transform) -> tuple[list[str], list[str]]:
         """Divide the table into the paths that have to be rewritten and those that can stay."""
-        stored = self._open(version, version.paths)
-        uris = {_path_part(uri): unquote(uri) for uri in stored.inputFiles()}
-        if len(uris) <= self._rewrite_all_files:
+        sizes = accumulate(files.size(self.spark, path) for path in version.paths)
+        if all(total <= self._small_bytes for total in sizes):
             return list(version.paths), []
-        located = affected_rows(stored.selectExpr("*", "_metadata.file_path AS _file"))
-        hits = located.select("_file").distinct().collect()
-        affected = [uris.pop(_path_part(hit["_file"])) for hit in hits]
-        return sorted(affected), sorted(uris.values())
+        stored = self._open(version, version.paths).selectExpr("*", "_metadata.file_path AS _file")
+        hits = affected_rows(stored).select("_file").distinct().collect()
+        affected = {files.plain_path(hit["_file"]) for hit in hits}
+        # A folder without an affected file stays listed as a whole.
+        holders = {path for file in affected for path in _with_parents(file)}
+        opened = self._open(version, [path for path in version.paths if path in holders])
+        neighbours = set(files.input_paths(opened))
+        if not affected <= neighbours:
+            raise VigilakeError(f"{self.path} does not list {min(affected - neighbours)}")
+        unopened = [path for path in version.paths if path not in holders]
+        return sorted(affected), unopened + sorted(neighbours - affected)
 
     def _write(self, version: Version, df: DataFrame) -> str:
         folder = f"{self.path}/data/write=w{uuid.uuid4().hex}"
@@ -283,16 +299,12 @@ class Table:
 
 
 def _rows_of(source: DataFrame, keys: Sequence[str], null_safe: bool) -> Transform:
-    def select(stored: DataFrame) -> DataFrame:
-        wanted = source.select(*map(quote, keys)).distinct()
-        return skew_safe_join(stored, wanted, keys, "left_semi", null_safe)
-
-    return select
+    return lambda stored: with_keys(stored, source, keys, null_safe)
 
 
 def _typed_names(schema: StructType) -> set[str]:
     return {f"{column.name.lower()} {column.dataType.simpleString()}" for column in schema}
 
 
-def _path_part(uri: str) -> str:
-    return unquote(urlsplit(uri).path)
+def _with_parents(path: str) -> Iterator[str]:
+    return accumulate(path.split("/"), lambda folder, name: f"{folder}/{name}")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from vigilake.logs.exports import LOAD_ORDER, LOG_TABLE, as_log_lines
-from vigilake.operators.joins import skew_safe_join
-from vigilake.operators.keyed import dedupe_by_key
+from vigilake.operators.keyed import dedupe_by_key, with_keys
 from vigilake.session import run_together
 from vigilake.storage.table import Mark, Table
 from vigilake.streaming.running import checkpoint_folder, run_bounded
@@ -25,8 +24,7 @@ def merge_export_stream(
         candidates = batch.where("record_id IS NOT NULL")
         if "line_id" in table.version().schema.names:
             merged_before = table.read().where("line_id IS NOT NULL")
-            keys = candidates.select("record_id").distinct()
-            rivals = skew_safe_join(merged_before, keys, ["record_id"], "left_semi")
+            rivals = with_keys(merged_before, candidates, ["record_id"])
             candidates = candidates.unionByName(rivals, allowMissingColumns=True)
         winners = dedupe_by_key(candidates, ["record_id"], LOAD_ORDER)
         table.upsert(winners, ["record_id"], merge_schema=True, mark=mark)

@@ -10,7 +10,7 @@ from vigilake.functions.times import instant_to_utc
 from vigilake.operators.keyed import conform
 from vigilake.operators.layout import worthwhile_tasks
 from vigilake.schemas import ENVELOPE, only
-from vigilake.sources.dataset import DATASET_TABLES, dataset_path, load
+from vigilake.sources.dataset import dataset_path, load
 from vigilake.storage import files
 
 FILE_FORMATS = ("parquet", "orc", "json")
@@ -53,30 +53,25 @@ def to_envelope(messages: DataFrame) -> DataFrame:
 class Inbox:
     """A folder into which rows are delivered as Parquet files, to be read as a stream."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, batch_files: int = 1):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self._spark = spark
         self._folder = folder
         self._schema = schema
-        self._batch_files = batch_files
 
-    def deliver(self, name: str, rows: DataFrame, batches: int = 1) -> None:
-        """Add rows as a number of batches. A delivery that was made before is not repeated."""
-        parts = rows.selectExpr(*self._schema.names).repartition(batches * self._batch_files)
-        files.write_once(self._spark, f"{self._folder}/{name}", parts.write.parquet)
+    def deliver(self, name: str, rows: DataFrame, pieces: int = 1) -> None:
+        """Add rows in at least ``pieces`` files. A delivery that was made before is not repeated."""
 
-    def stream(self) -> DataFrame:
-        deliveries = f"{files.verbatim(self._folder)}/*/*"
-        return _file_stream(self._spark, deliveries, self._schema, self._batch_files)
+        def write(path: str) -> None:
+            piece_rows = math.ceil(rows.count() / pieces) if pieces > 1 else 0
+            writer = rows.selectExpr(*self._schema.names).write
+            writer.option("maxRecordsPerFile", piece_rows).parquet(path)
 
+        files.write_once(self._spark, f"{self._folder}/{name}", write)
 
-def dataset_inbox(
-    spark: SparkSession, data_dir: str, name: str, folder: str, columns: Sequence[str] = ()
-) -> Inbox:
-    """An empty inbox for some columns of a dataset table, with batches sized to that table."""
-    schema = DATASET_TABLES[name]
-    size = files.size(spark, dataset_path(data_dir, name))
-    batch_files = worthwhile_tasks(spark, size // REPLAY_BATCHES)
-    return Inbox(spark, folder, only(schema, columns or schema.names), batch_files)
+    def stream(self, batches: int = 1) -> DataFrame:
+        """A stream that would take about ``batches`` batches to read all deliveries so far."""
+        deliveries = f"{files.verbatim(self._folder)}/*/*"
+        return _file_stream(self._spark, deliveries, self._schema, batches)
 
 
 def replay(
@@ -84,17 +79,19 @@ def replay(
 ) -> DataFrame:
     """Read a dataset table as a stream of several batches, as a backfill does.
 
-    A table of enough files is streamed where it lies. Another is first cut up into ``folder``.
+    A table of enough files is streamed where it lies. Of another, the ``columns`` needed are first
+    cut up into ``folder``.
     """
-    rows = load(spark, data_dir, name)
-    file_count = len(rows.inputFiles())
-    if file_count >= REPLAY_BATCHES:
-        path = files.verbatim(dataset_path(data_dir, name))
-        return _file_stream(spark, path, rows.schema, math.ceil(file_count / REPLAY_BATCHES))
-    inbox = dataset_inbox(spark, data_dir, name, folder, columns)
-    inbox.deliver("all", rows, REPLAY_BATCHES)
-    return inbox.stream()
-
-
-def _file_stream(spark: SparkSession, path: str, schema: StructType, batch_files: int) -> DataFrame:
+    rows, path = load(spark, data_dir, name), dataset_path(data_dir, name)
+    if len(rows.inputFiles()) >= REPLAY_BATCHES:
+        return _file_stream(spark, files.verbatim(path), rows.schema, REPLAY_BATCHES)
+    inbox = Inbox(spark, folder, only(rows.schema, columns or rows.columns))
+    batch_files = worthwhile_tasks(spark, files.size(spark, path) // REPLAY_BATCHES)
+    inbox.deliver("all", rows, REPLAY_BATCHES * batch_files)
+    return inbox.stream(REPLAY_BATCHES)
+
+
+def _file_stream(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
+    file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
+    batch_files = max(math.ceil(file_count / batches), 1)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files).parquet(path)

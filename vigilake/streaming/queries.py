@@ -14,11 +14,11 @@ from vigilake.functions.times import time_literal
 from vigilake.logs.exports import LOG_TABLE
 from vigilake.records.decode import MESSAGE_KEY
 from vigilake.schemas import LOG_LINE, RECORD
-from vigilake.sources.dataset import load, starting_table
+from vigilake.sources.dataset import load, load_documents, starting_table
 from vigilake.storage.scratch import output_root
 from vigilake.streaming import alerts, indicators, messages
 from vigilake.streaming.exports import merge_export_stream
-from vigilake.streaming.inputs import dataset_inbox, replay
+from vigilake.streaming.inputs import Inbox, replay
 
 RESTART_TIME = datetime(2024, 3, 15)
 
@@ -61,8 +61,8 @@ def resume_security_stream(
 ) -> DataFrame:
     """Load the messages before a time, stop, load the rest from saved progress, and count both."""
     root = output_root(spark, None)
-    delivered = load(spark, data_dir, "hub_messages")
-    inbox = dataset_inbox(spark, data_dir, "hub_messages", f"{root}/_landing/hub_messages")
+    delivered = load_documents(spark, data_dir, "hub_messages")
+    inbox = Inbox(spark, f"{root}/_landing/hub_messages", delivered.schema)
     stored = []
     for run, comparison in (("first", "<"), ("second", ">=")):
         inbox.deliver(run, delivered.where(f"enqueued_time {comparison} {time_literal(restart_at)}"))

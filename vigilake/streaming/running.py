@@ -51,7 +51,10 @@ def resume_stream(
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
     if drain:
         writer = writer.trigger(availableNow=True)
-    unset = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+    # The number of state stores is fixed at the first start, and Spark cannot adapt it later.
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
+    unset = {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
     with session_settings(spark, unset):
         return writer.start(checkpointLocation=checkpoint)
 
