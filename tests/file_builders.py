@@ -49,11 +49,12 @@ def xlsx_bytes(rows_xml: str, shared_xml: str = "", settings: str = "") -> bytes
     spaces = 'xmlns="urn:sheet" xmlns:r="urn:links"'
     sheets = '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
     links = '<L Id="a" Target="worksheets/sheet1.xml"/><L Id="b" Target="/xl/worksheets/log.xml"/>'
+    data = f"<sheetData>{rows_xml}</sheetData>"
     parts = {
         "xl/workbook.xml": f"<workbook {spaces}>{settings}{sheets}</workbook>",
         "xl/_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
         "xl/worksheets/sheet1.xml": f"<worksheet {spaces}/>",
-        "xl/worksheets/log.xml": f"<worksheet {spaces}><sheetData>{rows_xml}</sheetData></worksheet>",
+        "xl/worksheets/log.xml": f"<worksheet {spaces}>{data}</worksheet>",
     }
     if shared_xml:
         parts["xl/sharedStrings.xml"] = f"<sst {spaces}>{shared_xml}</sst>"

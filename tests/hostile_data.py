@@ -18,18 +18,24 @@ USERS = ["root"] * 3 + ["ann", "Ann", "bo", "ü", ""]
 NAMES = ["bad.test", "x.bad.test", "A.X.Bad.Test.", "xbad.test", "bad.test..", ".", "ok", "a..b"]
 HASHES = ["ab12", "AB12", "cd34", "ef56", "0000", "1111", ""]
 ACTIONS = ["login_ok", "login_failed", "login_failed", "session_open", "session_close"]
-ACTIONS += ["conn_allow", "conn_deny", "dns_query", "http_get", "file_exec", "LOGIN_OK", "conn_denyx"]
+ACTIONS += [
+    "conn_allow", "conn_deny", "dns_query", "http_get", "file_exec", "LOGIN_OK", "conn_denyx"
+]
 FREE_TEXT = [None, "", " ", 'say "hi",\r\nthen\\', "\ufeffa\0b\r", "xsrc=1 login_ok", "<*> job 7"]
 TIME_TEXTS = [None, "", "soon", "2024-02-30 00:00:00", "2024-03-10", " 2024-03-10 02:30:00"]
 TIME_TEXTS += ["2024-03-10 02:30:00\n", "2024-03-10T02:30:00.1234567", "2024-03-10 24:00:00"]
 VALUES = [*ADDRESSES, *NAMES, *HASHES, f" {HOT_ADDRESS} ", "240.1.2.9/24", "240.1.2.0/25"]
-VALUES += ["0.0.0.0/0", "10.0.0.4/32", "10.0.0.0/08", "HxXp://A[.]b/X", "a|10.0.0.1|c", None, "\tok"]
+VALUES += [
+    "0.0.0.0/0", "10.0.0.4/32", "10.0.0.0/08", "HxXp://A[.]b/X", "a|10.0.0.1|c", None, "\tok"
+]
 TYPES = ["ip-src", "ip-dst", "ip-dst", "domain", "hostname", "url", "sha256", "md5", "text", None]
 TYPES += ["domain|ip", "ip-dst|port", "md5|sha256", "IP-SRC"]
 FLAGS = [True, True, True, False, None]
 JSON_FLAGS = [True, True, False, None, "true", 1, [], {"a": 1}]
 BROKEN_BODIES = [None, "", " \r\n", "null", "7", "[]", "{}", "{'records': []}", "<html>"]
-BROKEN_BODIES += ['{"records": [{}]', '{"records": [{}]} x', '{"records": []},{}', '{"records": {}}']
+BROKEN_BODIES += [
+    '{"records": [{}]', '{"records": [{}]} x', '{"records": []},{}', '{"records": {}}'
+]
 BROKEN_BODIES += ['{"Records": [{}]}', '{"records": []}', '{"Event": {"id": null}}', '{"Event": 3}']
 BROKEN_BODIES += ['[{"Event": {"id": "1"}}]', '{"Feed": {"id": "1"}}', '{"Event": {"id": "1"}}}']
 LISTED_DOMAINS = [
@@ -49,7 +55,9 @@ class _Generator(random.Random):
         messages = [self.message(n) for n in range(150)]
         return {
             "syslog_stored": stored,
-            "syslog_exports": [self.export_line(n, stored) for n in self.sample(range(-9, 900), 400)],
+            "syslog_exports": [
+                self.export_line(n, stored) for n in self.sample(range(-9, 900), 400)
+            ],
             "export_files": [self.text_file(n) for n in range(4)],
             "feed_responses": [self.response(n, self.feed_list()) for n in range(40)],
             "event_responses": [self.response(n, self.event_document()) for n in range(120)],
@@ -80,7 +88,9 @@ class _Generator(random.Random):
     def time_text(self) -> str | None:
         if self.random() < 0.15:
             return self.choice(TIME_TEXTS)
-        return self.time().isoformat(self.choice(" T")) + self.choice(["", "", "Z", "+04:00", "-00:30"])
+        return self.time().isoformat(self.choice(" T")) + self.choice(
+            ["", "", "Z", "+04:00", "-00:30"]
+        )
 
     def log_message(self) -> str | None:
         if self.random() < 0.1:
@@ -151,7 +161,12 @@ class _Generator(random.Random):
 
         lines = [self.choice([line(), line(), "", "junk"]) for _ in range(number * 60)]
         content = "\n".join(lines).encode()
-        return {"file_id": number, "file_name": f"{number}.TxT", "landed_at": self.time(), "content": content}
+        return {
+            "file_id": number,
+            "file_name": f"{number}.TxT",
+            "landed_at": self.time(),
+            "content": content,
+        }
 
     def body(self, document) -> str | None:
         if self.random() < 0.25:
@@ -195,7 +210,9 @@ class _Generator(random.Random):
 
     def event_document(self) -> dict:
         def organisation():
-            org = self.members(id=self.identifier(5), local=self.choice(JSON_FLAGS), name=self.random())
+            org = self.members(
+                id=self.identifier(5), local=self.choice(JSON_FLAGS), name=self.random()
+            )
             return self.choice([org, org, org, None, "org", [org]])
 
         def holder() -> dict:
@@ -232,7 +249,9 @@ class _Generator(random.Random):
             "event_timestamp": self.choice(stamps),
             "publish_timestamp": self.choice(stamps),
             "disable_correlation": self.choice([False] * 5 + [True, None]),
-            "extends_uuid": chained if number > 38 else self.choice([chained] * 5 + ["", "x", None]),
+            "extends_uuid": chained if number > 38 else self.choice(
+                [chained] * 5 + ["", "x", None]
+            ),
             "event_creator_email": self.choice(["a@b@C.test", "a@", "none", None]),
         }
 
@@ -285,5 +304,7 @@ class _Generator(random.Random):
             "message_offset": str(number),
             "sequence_number": self.choice([sequence] * 9 + [f"{number + 1}000000"]),
             "enqueued_time": self.time(),
-            "properties": self.choice([{"region": "east"}, {"region": None, "schema": "1"}, {}, None]),
+            "properties": self.choice(
+                [{"region": "east"}, {"region": None, "schema": "1"}, {}, None]
+            ),
         }

@@ -23,7 +23,9 @@ def test_logs_are_loaded_queried_and_hunted(run, tmp_path, root):
 
     assert run("ingest-export", tmp_path / "a.csv", root) == [{"syslog": "create"}]
     assert run("ingest-files", folder, root) == [{"outcome": "loaded", "count": 1}]
-    assert run("preview", root, "syslog", "--rows", 1)[0]["TimeGenerated_UTC"] == "2024-03-10T02:30:00"
+    assert run("preview", root, "syslog", "--rows", 1)[0][
+        "TimeGenerated_UTC"
+    ] == "2024-03-10T02:30:00"
     text = "SELECT record_id AS id FROM syslog WHERE computer = :host ORDER BY id"
     page = run("sql", root, text, "--value", "host=gw", "--page", 2, "--page-size", 2)
     assert page == [{"row_no": 3, "id": 3}]
@@ -43,7 +45,9 @@ def test_response_files_are_loaded_and_bad_ones_quarantined(run, tmp_path, root)
     assert set(created.values()) == {"create"}
     assert merged == {**dict.fromkeys(created, "merge"), "intel/orgcs": "append"}
     assert "intel/feeds" not in run("tables", root)[0]["tables"]
-    assert run("sql", root, "SELECT status FROM intel_rejected_responses") == [{"status": "malformed"}]
+    assert run("sql", root, "SELECT status FROM intel_rejected_responses") == [
+        {"status": "malformed"}
+    ]
     assert run("sql", root, "SELECT position FROM intel_rejected_elements") == [{"position": 1}]
 
 

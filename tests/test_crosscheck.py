@@ -31,7 +31,9 @@ def checks(request, spark, data_dir, hostile_dir, tmp_path_factory):
     """The selected cases, run several at a time because one small query leaves most cores idle."""
     empty_dir = write_dataset(tmp_path_factory.mktemp("empty"))
     folders = {"sample": data_dir, "hostile": hostile_dir, "empty": empty_dir}
-    selected = (item.callspec.params for item in request.session.items if item.parent is request.node)
+    selected = (
+        item.callspec.params for item in request.session.items if item.parent is request.node
+    )
     pool = ThreadPoolExecutor(6)
     yield {
         (case["data"], case["name"]): pool.submit(check, spark, folders[case["data"]], case["name"])

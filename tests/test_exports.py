@@ -56,7 +56,9 @@ def test_each_local_column_is_shifted_on_its_own_and_only_once(spark):
 
 def test_other_labels_may_name_a_region(spark):
     df = spark.range(1).selectExpr("'2024-07-01 12:00:00' AS `At [Paris]`")
-    assert tuples(normalize_export(df, {"[Paris]": "Europe/Paris"})) == [(datetime(2024, 7, 1, 10),)]
+    assert tuples(normalize_export(df, {"[Paris]": "Europe/Paris"})) == [
+        (datetime(2024, 7, 1, 10),)
+    ]
 
 
 @pytest.mark.parametrize("extension", ["CSV", "json", "jsonl", "parquet", "orc", "xlsx", "xml"])
@@ -115,7 +117,9 @@ def test_the_key_may_be_given_by_its_raw_names(spark, export, root):
 def test_a_failed_load_leaves_the_table_as_it_was(spark, export, root):
     ingest_syslog(spark, export("1.csv", csv_bytes([line(1, "a")])), root)
     with pytest.raises(ColumnClashError):
-        ingest_syslog(spark, export("2.csv", csv_bytes([[*line(1), 1]], [*HEADER, "Computer"])), root)
+        ingest_syslog(
+            spark, export("2.csv", csv_bytes([[*line(1), 1]], [*HEADER, "Computer"])), root
+        )
     with pytest.raises(SchemaMismatchError):
         ingest_syslog(spark, export("3.csv", csv_bytes([line(1)[:-1]], HEADER[:-1])), root)
     # The damaged workbook is made up for this test.
@@ -127,4 +131,6 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, export, root):
 def test_overwriting_with_new_columns_needs_permission(spark, data_dir, root):
     with pytest.raises(SchemaMismatchError):
         queries.overwrite_syslog_table(spark, data_dir, root, overwrite_schema=False)
-    assert_same_rows(read_table(spark, root, "syslog"), read_table(spark, data_dir, "syslog_stored"))
+    assert_same_rows(
+        read_table(spark, root, "syslog"), read_table(spark, data_dir, "syslog_stored")
+    )

@@ -9,7 +9,15 @@ from datetime import datetime, timezone
 import pytest
 
 from tests import plain_files
-from tests.file_builders import HEADER, columnar_bytes, csv_bytes, line, sheet_rows, uploads, xlsx_bytes
+from tests.file_builders import (
+    HEADER,
+    columnar_bytes,
+    csv_bytes,
+    line,
+    sheet_rows,
+    uploads,
+    xlsx_bytes,
+)
 from tests.support import assert_same_rows, frame, read_rows, tuples, write_dataset
 from vigilake.logs import queries as logs
 from vigilake.logs.landed_files import archive_landed_files, upsert_landed_files
@@ -28,7 +36,9 @@ UTC_TIME = datetime(2024, 3, 10, 2, 30)
 @pytest.fixture(scope="module")
 def sheets(data_dir):
     """The readable tabular sample files in landing order, as (id, extension, sheet)."""
-    files = sorted(read_rows(data_dir, "export_files"), key=lambda f: (f["landed_at"], f["file_id"]))
+    files = sorted(
+        read_rows(data_dir, "export_files"), key=lambda f: (f["landed_at"], f["file_id"])
+    )
     read = ((f, plain_files.read_file(f["file_name"], f["content"])) for f in files)
     return [(f["file_id"], f["file_name"].split(".")[-1].lower(), s) for f, s in read if s]
 
@@ -58,7 +68,9 @@ def test_sample_files_are_archived_whole(spark, data_dir, sheets):
 
 
 def test_sample_files_are_counted(spark, data_dir, sheets):
-    tabular = sources.landed_file_status(spark, data_dir).where("status = 'ok' AND extension != 'txt'")
+    tabular = sources.landed_file_status(spark, data_dir).where(
+        "status = 'ok' AND extension != 'txt'"
+    )
     expected = [(number, len(sheet.rows), sheet.malformed) for number, _, sheet in sheets]
     assert_same_rows(tabular.select("file_id", "good_rows", "malformed_rows"), expected)
 
@@ -89,7 +101,9 @@ def test_sample_csv_types_are_inferred(spark, data_dir, sheets):
         for place, (name, key) in enumerate(zip(sheet.header, sheet.keys())):
             cells = [row[place][1] for row in sheet.rows if row[place][1]]
             kind = next(kind for kind, fits in tests.items() if all(map(fits, cells)))
-            expected.append((number, place + 1, name, sheet.keys().count(key) > 1, len(cells), kind))
+            expected.append(
+                (number, place + 1, name, sheet.keys().count(key) > 1, len(cells), kind)
+            )
     assert_same_rows(sources.infer_csv_schemas(spark, data_dir).drop("clean_name"), expected)
 
 
@@ -105,7 +119,9 @@ def test_status_of_odd_and_damaged_files(spark, tmp_path):
         "latin.csv": (b"a\n\xe9", "unreadable", None, None),
         "empty.csv": (b"", "unreadable", None, None),
         "empty.json": (b"", "ok", 0, 0),
-        "a.jsonl": (b'{}\r\n \n[{},{"a":[]}]\n[]\n[{},1]\nnull\n[null]\n{},{}\n{} x\n{"a"', "ok", 3, 6),
+        "a.jsonl": (
+            b'{}\r\n \n[{},{"a":[]}]\n[]\n[{},1]\nnull\n[null]\n{},{}\n{} x\n{"a"', "ok", 3, 6
+        ),
         "a.txt": (b"a\n\n \nb\rc", "ok", 3, 0),
         "latin.txt": (b"a\n\xe9", "unreadable", None, None),
         "a.xml": (b"<R><Record/><Record><a>1</a></Record></R>", "ok", 2, 0),
@@ -128,7 +144,10 @@ def test_status_of_odd_and_damaged_files(spark, tmp_path):
 
 def test_csv_cells_survive_any_quoting(spark, land):
     rng = random.Random(3)
-    rows = [["".join(rng.choices('a ,"\r\n\\é\0', k=rng.randrange(6))) for _ in "abc"] for _ in range(400)]
+    rows = [
+        ["".join(rng.choices('a ,"\r\n\\é\0', k=rng.randrange(6))) for _ in "abc"]
+        for _ in range(400)
+    ]
     rows.append(["x", '"\n' * 200_000, "y" * 300_000])
     contents = {}
     for name, quoting in (("least.csv", csv.QUOTE_MINIMAL), ("all.csv", csv.QUOTE_ALL)):
@@ -142,7 +161,9 @@ def test_csv_cells_survive_any_quoting(spark, land):
 @pytest.mark.parametrize("limit", [1 << 20, 0], ids=["whole", "streamed"])
 def test_every_format_gives_the_same_typed_row(spark, land, limit):
     local, utc, message = HEADER[1], "EventTime [UTC]", ' a,"b"\n '
-    row = {"Record Id": 7, local: "2024-03-10 06:30:00", utc: str(UTC_TIME), "SyslogMessage": message}
+    row = {
+        "Record Id": 7, local: "2024-03-10 06:30:00", utc: str(UTC_TIME), "SyslogMessage": message
+    }
     row["ProcessID"] = "many"
     columns = {name: [value] for name, value in row.items()}
     zone_free = {**columns, local: [datetime(2024, 3, 10, 6, 30)]}
@@ -155,21 +176,30 @@ def test_every_format_gives_the_same_typed_row(spark, land, limit):
         "a.xlsx": xlsx_bytes(sheet_rows([row, {**row, local: 45361.2708333333}.values()])),
         "a.orc": columnar_bytes("orc", zone_free),
         "a.parquet": columnar_bytes("parquet", zone_free),
-        "b.parquet": columnar_bytes("parquet", {**columns, local: [UTC_TIME.replace(tzinfo=timezone.utc)]}),
+        "b.parquet": columnar_bytes(
+            "parquet", {**columns, local: [UTC_TIME.replace(tzinfo=timezone.utc)]}
+        ),
     }
     # The cut-off copies are made up for this test.
     damaged = {f"cut.{name[2:]}": readable[name][:-20] for name in ("a.parquet", "a.orc", "a.xml")}
     folder = land({**readable, **damaged})
-    parsed = parse_files(list_landed(spark, folder), read_cells(spark, folder, max_whole_file_bytes=limit))
+    parsed = parse_files(
+        list_landed(spark, folder), read_cells(spark, folder, max_whole_file_bytes=limit)
+    )
 
     expected = (7, UTC_TIME, UTC_TIME, *[None] * 7, message)
-    assert_same_rows(parsed.rows.select("stored_name", *LOG_LINE.names), [(n, *expected) for n in readable])
+    assert_same_rows(
+        parsed.rows.select("stored_name", *LOG_LINE.names), [(n, *expected) for n in readable]
+    )
     assert [(name, raw.strip()) for name, raw in tuples(parsed.malformed)] == [("a.csv", "short")]
-    assert_same_rows(parsed.files.where("status != 'ok'").select("file_name"), [(n,) for n in damaged])
+    assert_same_rows(
+        parsed.files.where("status != 'ok'").select("file_name"), [(n,) for n in damaged]
+    )
 
 
 def test_workbook_details():
-    shared = "<si><t>When</t></si><si><r><t>a </t></r><r><t>b_x000D_</t></r><rPh><t>no</t></rPh></si>"
+    shared = """<si><t>When</t></si>
+                <si><r><t>a </t></r><r><t>b_x000D_</t></r><rPh><t>no</t></rPh></si>"""
     rows = """<row r="1"><c r="A1" t="s"><v>0</v></c><c r="AB1" t="str"><v>Text</v></c></row>
               <row r="4"><c r="AB4" t="s"><v>1</v></c><c r="AC4"><v>9</v></c></row>
               <row><c><v>1.50000001</v></c><c r="AB5"><v>5.0E9</v></c></row>
@@ -177,7 +207,11 @@ def test_workbook_details():
     content = xlsx_bytes(rows, shared, '<workbookPr date1904="1"/>')
     assert read_first_sheet(content, "When".__eq__) == (
         ["When", "Text"],
-        [(4, [None, "a b\r"]), (5, ["1904-01-02T12:00:00.001000", "5000000000"]), (6, [None, None])],
+        [
+            (4, [None, "a b\r"]),
+            (5, ["1904-01-02T12:00:00.001000", "5000000000"]),
+            (6, [None, None]),
+        ],
     )
 
 
@@ -186,7 +220,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(land, tuned_session):
     folder = land({"a.txt": "\n".join(lines).encode(), "b.txt": b"\nlast"})
     session = tuned_session({"spark.sql.files.maxPartitionBytes": "300"})
     expected = [("a.txt", n, text) for n, text in enumerate(lines, start=1) if text]
-    assert_same_rows(numbered_lines(session, folder).drop("file_id"), [*expected, ("b.txt", 2, "last")])
+    assert_same_rows(
+        numbered_lines(session, folder).drop("file_id"), [*expected, ("b.txt", 2, "last")]
+    )
 
 
 def test_a_stopped_load_is_finished_by_the_next_and_never_repeated(spark, land, root, monkeypatch):
@@ -204,9 +240,13 @@ def test_a_stopped_load_is_finished_by_the_next_and_never_repeated(spark, land,
         upsert_landed_files(spark, folder, root)
     for _ in range(2):
         table = upsert_landed_files(spark, folder, root)
-        assert_same_rows(table.read().select("record_id", "syslogmessage"), [(1, "new"), (None, "b")])
+        assert_same_rows(
+            table.read().select("record_id", "syslogmessage"), [(1, "new"), (None, "b")]
+        )
     assert table.version().number == 1
-    assert dict(tuples(read_table(spark, root, "syslog_files").select("file_name", "reject_reason"))) == {
+    assert dict(
+        tuples(read_table(spark, root, "syslog_files").select("file_name", "reject_reason"))
+    ) == {
         "z.csv": None,
         "a.csv": None,
         "narrow.csv": "missing_columns",
@@ -226,7 +266,9 @@ def test_a_stopped_load_is_finished_by_the_next_and_never_repeated(spark, land,
 def test_the_archive_admits_a_column_without_rewriting_rows(spark, land, root):
     archive = archive_landed_files(spark, land({"a.csv": csv_bytes([line(1), line(1)])}), root)
     first_files = set(archive.read().inputFiles())
-    later = {"b.csv": b"Record Id,Collector (site)\n2,north", "c.json": b'{"COLLECTOR site": "south"}'}
+    later = {
+        "b.csv": b"Record Id,Collector (site)\n2,north", "c.json": b'{"COLLECTOR site": "south"}'
+    }
     archive_landed_files(spark, land(later), root)
     rows = archive.read().select("record_id", "collector_site")
     assert_same_rows(rows, [(1, None), (1, None), (2, "north"), (None, "south")])

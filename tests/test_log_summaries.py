@@ -33,7 +33,9 @@ def test_compaction_keeps_every_row(spark, hostile_dir, root, file_count):
 
 def test_a_busy_day_gets_more_files(spark, root):
     time = "TIMESTAMP_NTZ '2024-03-10' + INTERVAL 1 DAY * int(id < 100) AS timegenerated_utc"
-    logs = spark.range(0, 80_000, 1, 16).selectExpr(time, "id AS record_id", "md5(string(id)) AS syslogmessage")
+    logs = spark.range(0, 80_000, 1, 16).selectExpr(
+        time, "id AS record_id", "md5(string(id)) AS syslogmessage"
+    )
     table = Table(spark, root, "days")
     maintenance.compact_by_day(logs, table, task_bytes=800_000)
     files = dict(tuples(maintenance.day_folders(table).select("lines", "data_files")))
@@ -56,7 +58,9 @@ def test_small_source_counts_are_exact(spark, dataset):
                (SELECT count(DISTINCT src) FROM seen w WHERE w.computer = d.computer
                   AND w.log_day BETWEEN d.log_day - 6 AND d.log_day) AS week_sources
         FROM seen d GROUP BY computer, log_day"""
-    assert_matches_sql(queries.approx_weekly_sources(spark, dataset), dataset, with_views(statement))
+    assert_matches_sql(
+        queries.approx_weekly_sources(spark, dataset), dataset, with_views(statement)
+    )
 
 
 def test_large_source_counts_are_close_and_ignore_repeats(spark):
@@ -93,7 +97,9 @@ def test_delay_percentiles_have_nearly_the_right_rank(spark, dataset):
 def test_the_sample_is_exact_in_size_even_in_time_and_repeatable(spark, tuned_session, dataset):
     strata = defaultdict(list)
     for row in read_rows(dataset, "syslog_stored"):
-        kept = (row[name] for name in ("record_id", "timegenerated_utc", "computer", "syslogmessage"))
+        kept = (
+            row[name] for name in ("record_id", "timegenerated_utc", "computer", "syslogmessage")
+        )
         strata[row["severity_level"] and row["severity_level"].lower()].append(tuple(kept))
     sample = tuples(queries.sample_logs_by_severity(spark, dataset))
     for severity, rows in strata.items():
@@ -113,7 +119,9 @@ def test_the_sample_is_exact_in_size_even_in_time_and_repeatable(spark, tuned_se
 def test_the_filter_misses_nothing_and_passes_little_else(spark):
     values = spark.range(100_000).selectExpr("id", "string(id) AS value")
     bloom = build_filter(values.where("id < 20000"), "value")
-    passed = screen(values, "value", bloom).selectExpr("count_if(id < 20000)", "count_if(id >= 20000)")
+    passed = screen(values, "value", bloom).selectExpr(
+        "count_if(id < 20000)", "count_if(id >= 20000)"
+    )
     listed, unlisted = passed.first()
     assert listed == 20_000 and unlisted < 400
     assert {sql_type for _, sql_type in bloom.dtypes} == {"bigint"}

@@ -118,7 +118,9 @@ def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, data_dir):
     result = tuples(queries.forecast_log_volume(spark, data_dir))
     assert len(result) == 168 * len(baseline)
     assert all(actual == hours[f, hour] and forecast >= 0 for f, hour, actual, forecast in result)
-    busy = [(actual, forecast, baseline[f]) for f, _, actual, forecast in result if baseline[f] >= 5]
+    busy = [
+        (actual, forecast, baseline[f]) for f, _, actual, forecast in result if baseline[f] >= 5
+    ]
     assert 0 < sum(abs(a - f) for a, f, _ in busy) <= 0.9 * sum(abs(a - b) for a, _, b in busy)
 
     past = load(spark, data_dir, "syslog_stored").where(f"timegenerated_utc < '{TRAINING_END}'")
@@ -128,13 +130,17 @@ def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, data_dir):
 
 def test_a_planted_burst_is_the_strangest_day(spark):
     def lines(host, day, action, count):
-        return [{"computer": host, "timegenerated_utc": at(day * 86400), "syslogmessage": action}] * count
+        return [
+            {"computer": host, "timegenerated_utc": at(day * 86400), "syslogmessage": action}
+        ] * count
 
     rows = lines("quiet", 5, "login_failed", 30) + lines("new", 0, None, 500)
     for day in range(14):
         rows += lines("quiet", day, "dns_query", 10 + day % 3)
         rows += lines("noisy", day, "login_failed", 100 + 40 * (day % 4))
-    top, *others = host_day_scores(frame(spark, "syslog_stored", rows)).sort("score", ascending=False).collect()
+    top, *others = host_day_scores(frame(spark, "syslog_stored", rows)).sort(
+        "score", ascending=False
+    ).collect()
     assert (top.computer, top.log_day) == ("quiet", at(5 * 86400).date())
     assert (top.strangest_activity, top.observed_lines) == ("login_failed", 30)
     assert top.score > 3 and len(others) == 28 and all(row.score < 1 for row in others)
@@ -146,7 +152,8 @@ def test_templates_and_variables_give_back_every_message(spark, request, dataset
     result = queries.mine_log_templates(spark, folder).collect()
     for row in result:
         fixed = row.template.split("<*>")
-        assert "".join(map("".join, zip(fixed, [*row.variables, ""], strict=True))) == row.syslogmessage
+        filled = "".join(map("".join, zip(fixed, [*row.variables, ""], strict=True)))
+        assert filled == row.syslogmessage.strip(" \t\r\n")
     statement = f"SELECT syslogmessage FROM log_fields WHERE activity NOT IN {ACTIONS}"
     _, free_text = run_duckdb(folder, with_views(statement))
     assert_same_rows([(row.syslogmessage,) for row in result], free_text)

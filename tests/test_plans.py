@@ -39,7 +39,9 @@ def test_keys_of_different_types_are_refused(spark):
 
 def test_keys_are_thinned_before_the_shuffle(spark):
     rows = spark.range(99).selectExpr("id % 2 AS k", "id")
-    assert re.search(r"WindowGroupLimit.*Partial", executed_plan(dedupe_by_key(rows, ["k"], ["id"])))
+    assert re.search(
+        r"WindowGroupLimit.*Partial", executed_plan(dedupe_by_key(rows, ["k"], ["id"]))
+    )
 
 
 def test_filters_and_columns_reach_the_scan(tuned_session, data_dir):

@@ -11,7 +11,9 @@ from vigilake.operators.set_pairs import overlapping_pairs, similar_pairs
 def sets():
     rng = random.Random(4)
     values = [*"aaaaaaaabbbbccdefghij", *(f"rare{n}" for n in range(10))]
-    return {n: {*rng.choices(values, k=rng.randint(1, 9)), *[f"own{n}"][: n % 2]} for n in range(80)}
+    return {
+        n: {*rng.choices(values, k=rng.randint(1, 9)), *[f"own{n}"][: n % 2]} for n in range(80)
+    }
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +43,8 @@ def test_similar_pairs(members, sets, threshold, large_set):
 def test_a_value_in_every_set_does_not_pair_them_all(spark):
     """Pairing the holders of the common value would make five billion rows."""
     own = "string(greatest(id, 1))"
-    members = spark.range(100_000).selectExpr("id AS item", f"explode(array('all', {own})) AS value")
+    members = spark.range(100_000).selectExpr(
+        "id AS item", f"explode(array('all', {own})) AS value"
+    )
     assert_same_rows(overlapping_pairs(members), [(0, 1, 2)])
     assert_same_rows(similar_pairs(members, 0.6), [(0, 1, 2, 1.0)])

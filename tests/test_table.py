@@ -58,7 +58,9 @@ def test_append_and_overwrite_clean_names(table, rows):
 @pytest.mark.parametrize("partition_by", [(), ("v",)])
 @pytest.mark.parametrize("change", ["upsert", "fold", "delete"])
 def test_only_affected_files_are_rewritten(table, rows, change, partition_by):
-    untouched = set(table.append(rows((1, "0 %"), (None, "07")), partition_by=partition_by).inputFiles())
+    untouched = set(
+        table.append(rows((1, "0 %"), (None, "07")), partition_by=partition_by).inputFiles()
+    )
     touched = set(table.append(rows((2, "b"), (3, "b"))).inputFiles())
     if change == "upsert":
         table.upsert(rows((2, "z")), ["k"])

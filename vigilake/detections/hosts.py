@@ -18,7 +18,9 @@ def silences(logs: DataFrame, min_seconds: int = 12 * HOUR) -> DataFrame:
     A silence that lasts until the newest line of any host is ``ongoing``. No silence fits inside
     a slot of that length, so only each slot's first and last line is needed.
     """
-    lines = logs.where(_LOCATED).selectExpr("lower(computer) AS computer", "timegenerated_utc AS at")
+    lines = logs.where(_LOCATED).selectExpr(
+        "lower(computer) AS computer", "timegenerated_utc AS at"
+    )
     return (
         lines.groupBy(*exprs("computer", f"{time_slot('at', min_seconds)} AS slot"))
         .agg(*exprs("min(at) AS first_line", "max(at) AS silent_from"))

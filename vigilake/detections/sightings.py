@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from vigilake.functions.addresses import ipv4_number, ipv4_text, is_ipv4_block, network_number
 from vigilake.functions.sqltext import exprs
 from vigilake.functions.text import without_final_dot
-from vigilake.intel.documents import FETCH_ORDER, attributes_only, event_attributes, parse_events
+from vigilake.intel.documents import FETCH_ORDER
 from vigilake.intel.indicators import ACTIVE, distinct_indicators, indicators
+from vigilake.intel.versions import fetched_states
 from vigilake.logs.activity import mentions, observables, select_activity
 from vigilake.operators.joins import skew_safe_join
 from vigilake.operators.keyed import dedupe_by_key
@@ -40,8 +41,7 @@ def sightings(logs: DataFrame, attributes: DataFrame) -> DataFrame:
 
 def newly_active(responses: DataFrame, attributes: DataFrame) -> DataFrame:
     """The indicators that fetched events make active and that are not active as stored."""
-    fetched = event_attributes(parse_events(responses, attributes_only("value", "to_ids", "deleted")))
-    latest = dedupe_by_key(fetched.where("attribute_id IS NOT NULL"), ["attribute_id"], FETCH_ORDER)
+    latest = dedupe_by_key(fetched_states(responses), ["attribute_id"], FETCH_ORDER)
     known = distinct_indicators(attributes)
     return skew_safe_join(distinct_indicators(latest), known, ["indicator"], "left_anti")
 
@@ -65,25 +65,26 @@ def block_hits(logs: DataFrame, attributes: DataFrame) -> DataFrame:
     containment an equi-join.
     """
     base = ipv4_number("substring_index(indicator, '/', 1)")
+    prefix_length = "try_cast(substring_index(indicator, '/', -1) AS int)"
+    network = network_number("number", "bits")
     blocks = (
         indicators(attributes)
         .where(is_ipv4_block("indicator"))
-        .selectExpr(f"{base} AS number", "try_cast(substring_index(indicator, '/', -1) AS int) AS bits")
-        .selectExpr(f"{network_number('number', 'bits')} AS network", "bits")
+        .selectExpr(f"{base} AS number", f"{prefix_length} AS bits")
+        .selectExpr(f"{network} AS network", "bits")
         .distinct()
     )
-    narrowest = network_number("number", "bits")
     return (
         mentions(logs, ["src", "dst"], "address")
         .groupBy("address")
         .agg(*exprs("count(*) AS lines", f"{ipv4_number('address')} AS number"))
         .withColumn("lengths", blocks.agg(F.collect_set("bits")).scalar())
         .selectExpr("address", "lines", "number", "explode(lengths) AS bits")
-        .selectExpr("*", f"{network_number('number', 'bits')} AS network")
+        .selectExpr("*", f"{network} AS network")
         .transform(skew_safe_join, blocks, ["network", "bits"])
         .groupBy("address", "lines", "number")
         .agg(*exprs("max(bits) AS bits", "count(*) AS blocks"))
-        .selectExpr("address", f"{ipv4_text(narrowest)} || '/' || bits AS block", "blocks", "lines")
+        .selectExpr("address", f"{ipv4_text(network)} || '/' || bits AS block", "blocks", "lines")
     )
 
 
@@ -122,8 +123,8 @@ def domain_hits(logs: DataFrame, attributes: DataFrame) -> DataFrame:
 
 def connections_with_reports(logs: DataFrame, messages: DataFrame) -> DataFrame:
     """Allowed connections with what the stream had last reported about their destination."""
-    fields = ["NetworkSourceIP", "TimeGenerated", "ExternalIndicatorId", "Active", "ConfidenceScore"]
-    reports = records_of_type(messages, INDICATOR, fields).selectExpr(
+    state = ["TimeGenerated", "ExternalIndicatorId", "Active", "ConfidenceScore"]
+    reports = records_of_type(messages, INDICATOR, ["NetworkSourceIP", *state]).selectExpr(
         "trim(NetworkSourceIP) AS dst",
         "TimeGenerated AS reported_at",
         "ExternalIndicatorId AS indicator_id",

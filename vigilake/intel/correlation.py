@@ -16,7 +16,8 @@ def _event_values(attributes: DataFrame, condition: str) -> DataFrame:
 
 def _correlating_values(events: DataFrame, attributes: DataFrame) -> DataFrame:
     """The distinct values of stored events, where neither side has correlation switched off."""
-    values = _event_values(attributes, f"{NOT_DELETED} AND attribute_disable_correlation IS NOT TRUE")
+    correlating = f"{NOT_DELETED} AND attribute_disable_correlation IS NOT TRUE"
+    values = _event_values(attributes, correlating)
     enabled = events.where("disable_correlation IS NOT TRUE").selectExpr("id AS item")
     return skew_safe_join(values, enabled, ["item"], "left_semi").distinct()
 

@@ -92,7 +92,9 @@ def _load(
     for name, rows in flattened.items():
         key = rows.columns[len(FETCH_ORDER)]
         keyed, table = rows.where(f"{key} IS NOT NULL"), Table(spark, root, name)
-        jobs[name] = partial(save_or_merge, keyed, table, [key], FETCH_ORDER, dedupe_first_load=True)
+        jobs[name] = partial(
+            save_or_merge, keyed, table, [key], FETCH_ORDER, dedupe_first_load=True
+        )
         if name in (FEEDS, ATTRIBUTES):
             unkeyed = rows.where(f"{key} IS NULL")
             jobs[REJECTED_ELEMENTS] = partial(_quarantine_elements, unkeyed, source, root)

@@ -13,15 +13,20 @@ from vigilake.storage.scratch import materialize
 _FETCHED = ["fetched_at", "response_id"]
 
 
+def fetched_states(responses: DataFrame) -> DataFrame:
+    """The value and the ``to_ids`` and ``deleted`` flags of each fetched attribute with an id."""
+    events = parse_events(responses, attributes_only("value", "to_ids", "deleted"))
+    return event_attributes(events).where("attribute_id IS NOT NULL")
+
+
 def attribute_versions(responses: DataFrame) -> DataFrame:
     """Every state that an attribute went through, with the times between which it held.
 
     A version starts whenever the value or the ``to_ids`` or ``deleted`` flag differs from the
     fetch before. The last version's ``valid_to`` is null.
     """
-    listed = event_attributes(parse_events(responses, attributes_only("value", "to_ids", "deleted")))
     observations = dedupe_by_key(
-        listed.where("attribute_id IS NOT NULL"), ["attribute_id", "response_id"], ["position"]
+        fetched_states(responses), ["attribute_id", "response_id"], ["position"]
     ).selectExpr(
         "attribute_id",
         *_FETCHED,

@@ -6,9 +6,6 @@ from vigilake.functions.sqltext import exprs
 from vigilake.logs.activity import ACTIONS, select_activity
 
 OTHER = "other"
-# A host's own history is padded with this many days like the one being scored, so that a host
-# with hardly any history is not called strange.
-PRIOR_DAYS = 0.1
 
 
 def host_day_scores(logs: DataFrame) -> DataFrame:
@@ -26,18 +23,21 @@ def host_day_scores(logs: DataFrame) -> DataFrame:
         .selectExpr("*", f"lines - {' - '.join(ACTIONS)} AS {OTHER}")
         .unpivot(["computer", "log_day", "lines"], [*ACTIONS, OTHER], "activity", "observed")
     )
+    host = "OVER (PARTITION BY computer, activity)"
 
-    def usual(value: str) -> str:
-        host = "OVER (PARTITION BY computer, activity)"
-        own_weight = f"{1 - PRIOR_DAYS}D"
-        return f"(sum({value}) {host} - {own_weight} * {value}) / (count(*) {host} - {own_weight})"
+    def on_other_days(value: str) -> str:
+        return f"coalesce(try_divide(sum({value}) {host} - {value}, count(*) {host} - 1), {value})"
 
+    # A mean of few days is itself uncertain, which widens the spread.
+    spread = "greatest(mean_square - pow(expected, 2), expected, 1) * days / greatest(days - 1, 1)"
     return (
         days.selectExpr(
-            "*", f"{usual('observed')} AS expected", f"{usual('pow(observed, 2)')} AS mean_square"
+            "*",
+            f"count(*) {host} AS days",
+            f"{on_other_days('observed')} AS expected",
+            f"{on_other_days('pow(observed, 2)')} AS mean_square",
         )
-        .selectExpr("*", "greatest(mean_square - pow(expected, 2), expected, 1) AS variance")
-        .selectExpr("*", "(observed - expected) / sqrt(variance) AS deviation")
+        .selectExpr("*", f"(observed - expected) / sqrt({spread}) AS deviation")
         .groupBy("computer", "log_day", "lines")
         .agg(
             *exprs(

@@ -1,41 +1,44 @@
 """A classifier of rows that have a list of ``terms`` and a text ``label``.
 
-Naive Bayes over hashed terms trains in one aggregation and scores without a shuffle. The model's
-size depends on the number of labels alone, not on the rows or their vocabulary.
+Naive Bayes over the commonest terms trains by counting and scores without a shuffle. The model's
+size is bounded by the vocabulary and the labels that it keeps, whatever the number of rows.
 """
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.sqltext import literals
 
-FEATURES = 1 << 14
+MAX_TERMS = 8192
 MAX_LABELS = 256
 
 
-def train_classifier(examples: DataFrame, smoothing: float = 0.1) -> PipelineModel | None:
+def train_classifier(examples: DataFrame) -> PipelineModel | None:
     """Learn the commonest labels from ``terms``. Without a labelled example there is no model."""
     usage = examples.where("label IS NOT NULL").groupBy("label").count()
     labels = [row.label for row in usage.orderBy(F.desc("count"), "label").take(MAX_LABELS)]
     if not labels:
         return None
-    hashing = HashingTF(inputCol="terms", outputCol="_features", numFeatures=FEATURES, binary=True)
+    # The empty term keeps the vocabulary from being empty when no example has any text.
     numbered = examples.selectExpr(
-        "terms", f"array_position(array({literals(labels)}), label) - 1D AS label"
+        "array_union(terms, array('')) AS terms",
+        f"array_position(array({literals(labels)}), label) - 1D AS label",
     ).where("label >= 0")
+    vocabulary = CountVectorizer(
+        inputCol="terms", outputCol="_features", vocabSize=MAX_TERMS, binary=True
+    ).fit(numbered)
     bayes = NaiveBayes(
-        smoothing=smoothing,
         featuresCol="_features",
         rawPredictionCol="",
         probabilityCol="_beliefs",
         predictionCol="_label_no",
-    ).fit(hashing.transform(numbered))
+    ).fit(vocabulary.transform(numbered))
     naming = IndexToString(inputCol="_label_no", outputCol="predicted", labels=labels)
-    return PipelineModel([hashing, bayes, naming])
+    return PipelineModel([vocabulary, bayes, naming])
 
 
 def classify(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

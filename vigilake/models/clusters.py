@@ -13,7 +13,9 @@ from vigilake.storage.scratch import materialize
 MAX_AXES = 128
 
 
-def cluster_hosts(logs: DataFrame, groups: int = 5, min_lines: int = 20, seed: int = 7) -> DataFrame:
+def cluster_hosts(
+    logs: DataFrame, groups: int = 5, min_lines: int = 20, seed: int = 7
+) -> DataFrame:
     """Each host's ``cluster_no`` and its ``distance`` from that cluster's mean profile.
 
     A profile is each facility's share of the host's lines. k-means runs on the distinct profiles,

@@ -100,5 +100,5 @@ def technique_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each free-text log line to its recurring template, with its variable pieces."""
-    logs = load(spark, data_dir, "syslog_stored")
-    return mine_templates(logs.select("record_id", "timegenerated_utc", "computer", "syslogmessage"))
+    columns = ["record_id", "timegenerated_utc", "computer", "syslogmessage"]
+    return mine_templates(load(spark, data_dir, "syslog_stored").select(columns))

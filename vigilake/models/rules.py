@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from vigilake.records.decode import ARRIVAL_ORDER, INCIDENT, records_of_type, without_redeliveries
 from vigilake.storage.scratch import materialize
 
-_RULE_SCHEMA = "antecedent string, consequent string, baskets bigint, confidence double, lift double"
+_RULE_SCHEMA = (
+    "antecedent string, consequent string, baskets bigint, confidence double, lift double"
+)
 
 
 def technique_baskets(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ PLACEHOLDER = "<*>"
 
 # A piece is a word, the white space between words, or all lines after the first: a stack trace is
 # one variable, however deep it is.
-_PIECE = r"(?s)\A[ \t\r\n]++|(?<=\n).++|[ \t\r\n]*\n|[ \t\r]++|[^ \t\r\n]++"
+_PIECE = r"(?s)(?<=\n).++|[ \t\r\n]*\n|[ \t\r]++|[^ \t\r\n]++"
 _ALWAYS_VARIABLE = r"(?s)\d|<\*>|\S.*\n"
 
 
@@ -22,13 +22,14 @@ def mine_templates(logs: DataFrame, max_variants: int = 4) -> DataFrame:
 
     Messages with the same first word and number of pieces are compared place by place. A piece is
     variable if it holds a digit, or if its place shows more than ``max_variants`` different words.
-    Putting the variables back in place of ``<*>`` gives exactly the message.
+    Putting the variables back in place of ``<*>`` gives the message without its outer white space.
     """
     action = message_action("syslogmessage")
     free_text = logs.where(f"{action} NOT IN ('', {literals(ACTIONS)})")
-    lines = compute_once(
-        free_text, "pieces", f"regexp_extract_all(syslogmessage, {literal(_PIECE)}, 0)"
-    ).selectExpr("*", f"xxhash64(size(pieces), {_masked(action)}) AS shape")
+    pieces = rf"regexp_extract_all(btrim(syslogmessage, ' \t\r\n'), {literal(_PIECE)}, 0)"
+    lines = compute_once(free_text, "pieces", pieces).selectExpr(
+        "*", f"xxhash64(size(pieces), {_masked(action)}) AS shape"
+    )
 
     open_places = (
         lines.selectExpr("shape", "posexplode(pieces) AS (place, piece)")

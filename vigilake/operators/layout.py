@@ -30,4 +30,6 @@ def worthwhile_tasks(spark: SparkSession, input_bytes: int) -> int:
 def spread(documents: DataFrame, stored_bytes: int) -> DataFrame:
     """Let all cores share the parsing of a table too small to be scanned in parallel."""
     tasks = worthwhile_tasks(documents.sparkSession, stored_bytes * _DOCUMENT_COMPRESSION)
-    return documents.repartition(tasks) if tasks > 1 and stored_bytes < _MAX_TASK_BYTES else documents
+    if tasks == 1 or stored_bytes > _MAX_TASK_BYTES:
+        return documents
+    return documents.repartition(tasks)

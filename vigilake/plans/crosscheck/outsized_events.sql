@@ -1,6 +1,7 @@
 WITH sized AS (
-  SELECT id, orgc_id, (SELECT count(*) FROM intel_attributes
-                       WHERE attribute_event_id = id AND attribute_deleted IS NOT TRUE) AS attributes
+  SELECT id, orgc_id,
+         (SELECT count(*) FROM intel_attributes
+          WHERE attribute_event_id = id AND attribute_deleted IS NOT TRUE) AS attributes
   FROM intel_events
 )
 SELECT *, attributes / (SELECT sum(attributes) FROM sized) AS share_of_all

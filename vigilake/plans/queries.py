@@ -71,8 +71,8 @@ def serialize_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_result_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the logs, newest first, in numbered pages of 1000, and list each row's place."""
     pages = PagedResult(spark, output_root(spark, root), "syslog_pages")
-    order = [F.desc_nulls_last("timegenerated_utc"), *map(F.asc_nulls_last, ["record_id", "computer"])]
-    pages.write(load(spark, data_dir, "syslog_stored"), order)
+    ties = [F.asc_nulls_last("record_id"), F.asc_nulls_last("computer")]
+    pages.write(load(spark, data_dir, "syslog_stored"), [F.desc("timegenerated_utc"), *ties])
     return pages.all_pages().selectExpr(
         "page", "row_in_page", "timegenerated_utc", "record_id", "computer"
     )

@@ -10,7 +10,8 @@ SELECT computer, processname,
        max(sound_duration) AS max_duration_ms
 FROM (
   -- Spark sorts NaN above infinity, so the upper bound leaves out both.
-  SELECT *, if(duration_ms >= 0 AND duration_ms < double('inf'), duration_ms, NULL) AS sound_duration
+  SELECT *,
+         if(duration_ms >= 0 AND duration_ms < double('inf'), duration_ms, NULL) AS sound_duration
   FROM syslog_stored
 )
 GROUP BY computer, processname

@@ -17,7 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterative jobs and streams generate the same code again and again; by default 100 classes stay.
+    # Iterative jobs and streams generate the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, every stream would compile its code anew.
     "spark.sql.artifact.isolation.enabled": "false",

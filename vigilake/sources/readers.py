@@ -104,7 +104,8 @@ def scan_excel(spark: SparkSession, path: Paths, schema: StructType = LOG_LINE)
     """
     cells = decoded_cells(whole_files(spark, path, ["xlsx"]), time_columns(schema))
     damaged = "raise_error('unreadable workbook: ' || stored_name)"
-    return select_typed(cells.where(f"if(kind = 'unreadable', {damaged}, kind = 'row')"), schema, [])
+    rows = cells.where(f"if(kind = 'unreadable', {damaged}, kind = 'row')")
+    return select_typed(rows, schema, [])
 
 
 def scan_connector(spark: SparkSession, path: Paths, file_format: str, **options) -> DataFrame:

@@ -28,8 +28,8 @@ def watch_failed_logins(
     Exact counts of users and hosts need the failures themselves. They are kept in a table rather
     than in one state entry per source, and each batch recounts just the windows that it touches.
     """
-    spark = logs.sparkSession
-    history, alerts = Table(spark, root, "failed_logins"), Table(spark, root, "failed_login_windows")
+    history = Table(logs.sparkSession, root, "failed_logins")
+    alerts = Table(logs.sparkSession, root, "failed_login_windows")
     failures = select_activity(logs, ["login_failed"], ["eventtime_utc", "src"]).selectExpr(
         "src", "user_name", "computer", "eventtime_utc AS at"
     )
@@ -147,8 +147,8 @@ def match_reported_addresses(
     and pair all its lines with all its reports. Here both sides are kept in a table, and each line
     looks up only its first fresh report.
     """
-    spark = logs.sparkSession
-    history, alerts = Table(spark, root, "address_history"), Table(spark, root, "address_alerts")
+    history = Table(logs.sparkSession, root, "address_history")
+    alerts = Table(logs.sparkSession, root, "address_alerts")
     lines = mentions(logs, ["src", "dst"], "address").selectExpr(
         "address", "eventtime_utc AS at", "false AS is_report", "record_id", "computer"
     )
@@ -192,7 +192,9 @@ def _remember(
     """
     history.roll_back(mark)
     new = history.append(batch, mark=mark)
-    first, last = (f"coalesce({time_slot(f'{end}(at)', reach_seconds)}, 0)" for end in ("min", "max"))
-    slots = new.selectExpr(f"{first} - 1", f"{last} + 2").first()
-    start, end = (slot_start(f"{slot}L", reach_seconds) for slot in slots)
+    slot = time_slot("at", reach_seconds)
+    first, last = new.selectExpr(f"min({slot})", f"max({slot})").first()
+    if first is None:
+        return new, new
+    start, end = slot_start(f"{first} - 1", reach_seconds), slot_start(f"{last} + 2", reach_seconds)
     return new, history.read().where(f"at BETWEEN {start} AND {end}")

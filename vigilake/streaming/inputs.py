@@ -40,7 +40,7 @@ def read_envelope_stream(spark: SparkSession, source: str, **options) -> DataFra
 
 
 def to_envelope(messages: DataFrame) -> DataFrame:
-    """Give a broker's rows the envelope's columns. Offsets stand in for missing sequence numbers."""
+    """Give a broker's rows the envelope's columns; offsets may stand in for sequence numbers."""
     rows = messages.withColumnsRenamed(BROKER_COLUMNS)
     if "sequence_number" not in rows.columns:
         rows = rows.selectExpr("*", "message_offset AS sequence_number")
@@ -59,7 +59,7 @@ class Inbox:
         self._schema = schema
 
     def deliver(self, name: str, rows: DataFrame, pieces: int = 1) -> None:
-        """Add rows in at least ``pieces`` files. A delivery that was made before is not repeated."""
+        """Add rows in at least ``pieces`` files, unless this delivery was made before."""
 
         def write(path: str) -> None:
             piece_rows = math.ceil(rows.count() / pieces) if pieces > 1 else 0

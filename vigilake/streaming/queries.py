@@ -65,7 +65,8 @@ def resume_security_stream(
     inbox = Inbox(spark, f"{root}/_landing/hub_messages", delivered.schema)
     stored = []
     for run, comparison in (("first", "<"), ("second", ">=")):
-        inbox.deliver(run, delivered.where(f"enqueued_time {comparison} {time_literal(restart_at)}"))
+        arrivals = delivered.where(f"enqueued_time {comparison} {time_literal(restart_at)}")
+        inbox.deliver(run, arrivals)
         tables = messages.ingest_stream(inbox.stream(), root)
         stored.append(tables.read().selectExpr("*", f"{run == 'second'} AS at_end"))
     return (
