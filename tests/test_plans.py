@@ -7,7 +7,7 @@ import pytest
 from tests.support import executed_plan
 from vigilake.catalog import all_queries
 from vigilake.operators.joins import skew_safe_join
-from vigilake.operators.keyed import dedupe_by_key
+from vigilake.operators.keyed import dedupe_by_key, with_keys
 
 QUERIES = all_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -28,7 +28,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations(tuned_session, how):
     def is_split(joined) -> bool:
         return "skew=true" in executed_plan(joined.groupBy("k").sum())
 
-    assert is_split(skew_safe_join(facts, lookup, ["k"], how))
+    joined = skew_safe_join(facts, lookup, ["k"], how)
+    assert is_split(joined)
+    assert is_split(skew_safe_join(joined, lookup.select("k"), ["k"], "left"))
     assert not is_split(facts.join(lookup, "k", how))
 
 
@@ -44,6 +46,13 @@ def test_keys_are_thinned_before_the_shuffle(spark):
     )
 
 
+def test_a_key_search_pushes_its_range_into_the_scan(spark, tmp_path):
+    path = str(tmp_path / "ids")
+    spark.range(0, 8000, 1, 8).write.parquet(path)
+    found = with_keys(spark.read.parquet(path), spark.range(7500, 7600), ["id"])
+    assert re.search(r"DataFilters: \[.*>= (Reused)?Subquery", executed_plan(found))
+
+
 def test_filters_and_columns_reach_the_scan(tuned_session, data_dir):
     session = tuned_session({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(QUERIES["port_scan_sources"](session, data_dir))

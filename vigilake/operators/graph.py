@@ -76,7 +76,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         walks = walks.where("NOT done")
         onward = finished.union(walks).toDF("root", "next_root", "next_depth", "next_done")
         for _ in range(_HOPS_PER_PASS):
-            walks = skew_safe_join(walks, onward, ["root"]).selectExpr(
+            walks = skew_safe_join(walks, onward, ["root"], shuffle="walks").selectExpr(
                 "node", "next_root AS root", "depth + next_depth AS depth", "next_done AS done"
             )
         walks = materialize(walks)
@@ -101,7 +101,8 @@ def earliest_arrivals(moves: DataFrame, origins: DataFrame) -> DataFrame:
         candidates = [reached.withColumn("fresh", F.lit(False))]
         for _ in range(_HOPS_PER_PASS):
             starts = frontier.selectExpr("dst AS src", "arrival.at AS since")
-            frontier = first_moves(skew_safe_join(moves, starts, ["src"]).where("at > since"))
+            onward = skew_safe_join(moves, starts, ["src"], shuffle="moves")
+            frontier = first_moves(onward.where("at > since"))
             candidates.append(frontier)
         # On a tie the known arrival sorts first, so only real improvements stay fresh.
         best = F.expr("min(struct(arrival, fresh)) AS best")
@@ -131,7 +132,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     for done in range(0, iterations, _HOPS_PER_PASS):
         flow, steps = flows[-1].where(f"step = {done}"), []
         for step in range(done + 1, min(done + _HOPS_PER_PASS, iterations) + 1):
-            arriving = skew_safe_join(links, flow, ["node"]).groupBy(F.expr("dst AS node"))
+            sent = skew_safe_join(links, flow, ["node"], shuffle="links")
+            arriving = sent.groupBy(F.expr("dst AS node"))
             flow = arriving.agg(*exprs("sum(mass * share) AS mass", f"{step} AS step"))
             steps.append(flow)
         flows.append(materialize(reduce(DataFrame.union, steps)))

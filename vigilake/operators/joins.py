@@ -1,11 +1,14 @@
 """Equi-joins that stay parallel when one key holds much of the data."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.sqltext import quote, quote_all
+from vigilake.functions.sqltext import literal, quote, quote_all
+
+_JOIN_NUMBERS = itertools.count()
 
 
 def skew_safe_join(
@@ -14,21 +17,26 @@ def skew_safe_join(
     keys: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
+    shuffle: str | None = None,
 ) -> DataFrame:
     """Join on ``keys`` so that adaptive execution is always free to split a hot key.
 
     Spark splits a skewed partition only if both sides are shuffled for this join alone. It gives
-    up when a side was just grouped by the same keys or the result is grouped by them next, which
-    is the usual shape of a lookup. Also matching on the keys' hash gives the join a partitioning
-    of its own. Spark still broadcasts a side that it measures to be small.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The key columns must have the
-    same types on both sides and come from ``left`` in the result.
+    up when a side was just grouped or joined by the same keys, or the result is next, which is the
+    usual shape of a lookup. Also matching on a hash of the keys that no other join uses gives this
+    one a partitioning of its own. Spark still broadcasts a side that it measures to be small.
+
+    Args:
+        keys: Columns with the same types on both sides. The result has those of ``left``.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        null_safe: Let null key values match each other.
+        shuffle: Joins that give the same name here shuffle an input that they share only once.
     """
     _require_same_types(left, right, keys)
     twins = {key: f"_right_key_{number}" for number, key in enumerate(keys)}
     equals = "<=>" if null_safe else "="
-    conditions = [f"hash({quote_all(twins)}) = hash({quote_all(twins.values())})"]
+    seed = literal(shuffle or str(next(_JOIN_NUMBERS)))
+    conditions = [f"hash({quote_all(twins)}, {seed}) = hash({quote_all(twins.values())}, {seed})"]
     conditions += [f"{quote(key)} {equals} {twin}" for key, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*twins.values())

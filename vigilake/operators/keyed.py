@@ -124,9 +124,9 @@ def collapse_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     key_columns = list(map(quote, keys))
     others = [column for column in df.columns if column not in keys]
     repeated = df.groupBy(*key_columns).agg(F.expr("count(*) AS _rows")).where("_rows > 1")
-    single = skew_safe_join(df, repeated, keys, "left_anti", null_safe=True)
+    single = skew_safe_join(df, repeated, keys, "left_anti", null_safe=True, shuffle="repeats")
     collapsed = (
-        skew_safe_join(df, repeated, keys, "left_semi", null_safe=True)
+        skew_safe_join(df, repeated, keys, "left_semi", null_safe=True, shuffle="repeats")
         .groupBy(*exprs(*map(quote, df.columns)))
         .agg(F.expr("count(*) AS _rows"))
         .groupBy(*key_columns)

@@ -6,7 +6,7 @@ from vigilake.logs.exports import LOAD_ORDER, LOG_TABLE, as_log_lines
 from vigilake.operators.keyed import dedupe_by_key, with_keys
 from vigilake.session import run_together
 from vigilake.storage.table import Mark, Table
-from vigilake.streaming.running import checkpoint_folder, run_bounded
+from vigilake.streaming.running import checkpoint_folder, computed_once, run_bounded
 
 
 def merge_export_stream(
@@ -29,6 +29,7 @@ def merge_export_stream(
         winners = dedupe_by_key(candidates, ["record_id"], LOAD_ORDER)
         table.upsert(winners, ["record_id"], merge_schema=True, mark=mark)
 
+    @computed_once
     def store(batch: DataFrame, mark: Mark) -> None:
         writes = {
             table.name: lambda: merge(batch, mark),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from vigilake.storage.table import Mark, Table, Transform
-from vigilake.streaming.running import checkpoint_folder, run_bounded
+from vigilake.streaming.running import checkpoint_folder, computed_once, run_bounded
 
 
 def fold_stream(
@@ -23,6 +23,7 @@ def fold_stream(
     """Keep a table equal to ``combine`` of all rows so far; see :meth:`Table.fold`."""
     table = Table(rows.sparkSession, root, name)
 
+    @computed_once
     def store(batch: DataFrame, mark: Mark) -> None:
         table.fold(batch, keys, combine, mark)
 

@@ -18,7 +18,7 @@ from vigilake.records.decode import (
 from vigilake.storage.scratch import materialize
 from vigilake.storage.table import Mark, Table
 from vigilake.streaming.folding import fold_stream
-from vigilake.streaming.running import advance_state_if_stored, checkpoint_folder, run_bounded
+from vigilake.streaming.running import checkpoint_folder, run_bounded
 
 
 def count_types_hourly(
@@ -41,7 +41,9 @@ def count_types_hourly(
     table = Table(messages.sparkSession, root, "hourly_type_counts")
 
     def store(changed: DataFrame, mark: Mark) -> None:
-        advance_state_if_stored(changed, table, mark)
+        if table.version().has_reached(mark):
+            # The table skips a replayed batch, but Spark saves its state only by computing it.
+            changed.write.format("noop").mode("append").save()
         table.upsert(changed, ["hour_start", "record_type"], null_safe=True, mark=mark)
 
     run_bounded(counts, store, checkpoint_folder(root, table.name), seconds)

@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from vigilake.functions.names import table_folder, table_name_for
+from vigilake.operators.keyed import dedupe_by_key, with_keys
 from vigilake.records.decode import MESSAGE_KEY, decode_payload, decode_records
 from vigilake.schemas import RECORD, only
 from vigilake.session import run_together
 from vigilake.storage.catalog import RECORD_TABLES
 from vigilake.storage.table import Mark, Table
-from vigilake.streaming.running import advance_state_if_stored, checkpoint_folder, run_bounded
+from vigilake.streaming.running import checkpoint_folder, computed_once, run_bounded
 
 ROUTING_QUARANTINE = "unrouted_messages"
 
@@ -36,6 +37,7 @@ def ingest_stream(messages: DataFrame, root: str, seconds: float | None = None)
     spark = messages.sparkSession
     tables, quarantine = Table(spark, root, RECORD_TABLES), Table(spark, root, ROUTING_QUARANTINE)
 
+    @computed_once
     def store(batch: DataFrame, mark: Mark) -> None:
         writes = {
             tables.name: partial(route_by_type, decode_records(batch), tables, mark),
@@ -47,23 +49,33 @@ def ingest_stream(messages: DataFrame, root: str, seconds: float | None = None)
     return tables
 
 
-def append_stream(rows: DataFrame, root: str, name: str, seconds: float | None = None) -> Table:
-    """Append a stream's rows to a table."""
-    table = Table(rows.sparkSession, root, name)
+def quarantine_messages(messages: DataFrame, root: str, seconds: float | None = None) -> Table:
+    """Keep just the messages that yield no record, in ``rejected_messages``."""
+    table = Table(messages.sparkSession, root, "rejected_messages")
 
     def store(batch: DataFrame, mark: Mark) -> None:
-        advance_state_if_stored(batch, table, mark)
         table.append(batch, mark=mark)
 
-    run_bounded(rows, store, checkpoint_folder(root, name), seconds)
+    run_bounded(rejected_messages(messages), store, checkpoint_folder(root, table.name), seconds)
     return table
 
 
-def quarantine_messages(messages: DataFrame, root: str, seconds: float | None = None) -> Table:
-    """Keep just the messages that yield no record, in ``rejected_messages``."""
-    return append_stream(rejected_messages(messages), root, "rejected_messages", seconds)
+def dedupe_messages(messages: DataFrame, root: str, seconds: float | None = None) -> Table:
+    """Store each message once in ``messages``, however much later it is delivered again.
 
+    The table itself tells what has been seen. A redelivery keeps its ``enqueued_time``, so only
+    the files of a batch's own period are searched. ``dropDuplicates`` would need state that never
+    expires, and would send all copies of a message to one task.
+    """
+    table = Table(messages.sparkSession, root, "messages")
 
-def dedupe_messages(messages: DataFrame, root: str, seconds: float | None = None) -> Table:
-    """Store each message once in ``messages``, however much later it is delivered again."""
-    return append_stream(messages.dropDuplicates(MESSAGE_KEY), root, "messages", seconds)
+    @computed_once
+    def store(batch: DataFrame, mark: Mark) -> None:
+        new = dedupe_by_key(batch, MESSAGE_KEY, ["enqueued_time"])
+        if table.exists():
+            seen = with_keys(table.read(), batch, ["enqueued_time", *MESSAGE_KEY])
+            new = new.join(seen, MESSAGE_KEY, "left_anti")
+        table.append(new, mark=mark)
+
+    run_bounded(messages, store, checkpoint_folder(root, table.name), seconds)
+    return table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.session import session_settings
-from vigilake.storage.table import Mark, Table
+from vigilake.storage.table import Mark
 
 BatchHandler = Callable[[DataFrame, Mark], None]
 
@@ -24,14 +24,16 @@ def checkpoint_folder(root: str, job: str) -> str:
     return f"{root}/_checkpoints/{job}"
 
 
-def advance_state_if_stored(batch: DataFrame, table: Table, mark: Mark) -> None:
-    """Compute a replayed batch that ``table`` is about to skip.
+def computed_once(handle: BatchHandler) -> BatchHandler:
+    """Cache each batch for a handler that uses it several times, so the source is read once."""
 
-    A stateful stream saves its state only while its batch is computed, so its handler has to call
-    this before writing.
-    """
-    if table.version().has_reached(mark):
-        batch.write.format("noop").mode("append").save()
+    def handle_cached(batch: DataFrame, mark: Mark) -> None:
+        try:
+            handle(batch.persist(), mark)
+        finally:
+            batch.unpersist()
+
+    return handle_cached
 
 
 def resume_stream(
