@@ -57,6 +57,8 @@ def test_a_stream_is_routed(run, spark, tmp_path, root):
     run("ingest-stream", "json", root, "--option", f"path={tmp_path / 'in'}")
     run("sql", root, "SELECT table_name FROM records", "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).first().table_name == "A_B"
+    assert len(run("compact", root, "records")[0]["unused_folders"]) == 1
+    assert run("sql", root, "SELECT Type FROM records_A_B") == [{"Type": "A B"}]
 
 
 def test_errors_set_the_exit_status(spark, capsys, root):

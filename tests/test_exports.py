@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import datetime
 
 import pytest
@@ -108,6 +109,14 @@ def test_create_keeps_repeats_and_merge_keeps_the_last_line(spark, export, root)
     assert messages(spark, root) == [(1, "g"), (2, "c"), (2, "d"), (3, "h")]
 
 
+def test_a_replaced_json_export_is_merged_again_by_its_record_id(spark, export, root):
+    for stamp, rows in enumerate(([line(1, "a"), line(2, "b")], [line(2, "c")]), start=1):
+        path = export("a.json", json.dumps([dict(zip(HEADER, row)) for row in rows]).encode())
+        os.utime(path, (stamp, stamp))
+        ingest_syslog(spark, path, root)
+    assert messages(spark, root) == [(1, "a"), (2, "c")]
+
+
 def test_the_key_may_be_given_by_its_raw_names(spark, export, root):
     for name, row in (("1.csv", line(1, "a")), ("2.csv", line(2, "b"))):
         ingest_syslog(spark, export(name, csv_bytes([row])), root, keys=["Computer", HEADER[1]])

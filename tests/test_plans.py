@@ -46,11 +46,15 @@ def test_keys_are_thinned_before_the_shuffle(spark):
     )
 
 
-def test_a_key_search_pushes_its_range_into_the_scan(spark, tmp_path):
-    path = str(tmp_path / "ids")
-    spark.range(0, 8000, 1, 8).write.parquet(path)
-    found = with_keys(spark.read.parquet(path), spark.range(7500, 7600), ["id"])
-    assert re.search(r"DataFilters: \[.*>= (Reused)?Subquery", executed_plan(found))
+@pytest.mark.parametrize("key", ["id", "lpad(id, 4, '0')", "DATE '2000-01-01' + int(id)"])
+def test_a_key_search_reads_only_the_files_in_range(tuned_session, tmp_path, key):
+    session, path = tuned_session({"spark.sql.adaptive.enabled": "false"}), str(tmp_path / "t")
+    session.range(0, 8000, 1, 8).selectExpr(f"{key} AS k").write.parquet(path)
+    wanted = session.range(7500, 7601).selectExpr(f"if(id < 7600, {key}, NULL) AS k")
+    found = with_keys(session.read.parquet(path), wanted, ["k"], null_safe=True)
+    assert len(found.collect()) == 100
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1000
 
 
 def test_filters_and_columns_reach_the_scan(tuned_session, data_dir):

@@ -97,11 +97,23 @@ def test_marks_make_replays_harmless_and_can_be_rolled_back(spark, root, table,
     reopened = Table(spark, root, "t")
     assert reopened.read().count() == 3
     assert reopened.next_mark("source") == Mark("source", 3)
+    reopened.append(rows((9, "unrelated")))
     reopened.roll_back(Mark("source", 1))
-    assert tuples(table.read()) == [(0, "a")]
+    assert_same_rows(table.read(), [(0, "a"), (9, "unrelated")])
     assert table.next_mark("source").position == 1
 
 
+def test_compaction_keeps_rows_folders_and_marks(table, rows):
+    for position in range(3):
+        table.append(rows((position, "a")), mark=Mark("source", position), partition_by=["v"])
+    table.compact()
+    (file,) = table.read().inputFiles()
+    assert "/v=a/" in file and table.read().count() == 3
+    assert table.next_mark("source").position == 3
+    with pytest.raises(ConcurrentWriteError):
+        table.roll_back(Mark("source", 2))
+
+
 def test_a_second_writer_is_detected(spark, root, table, rows):
     def interfere(df):
         Table(spark, root, "t").append(rows((9, "other")))

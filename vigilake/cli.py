@@ -19,6 +19,7 @@ from vigilake.plans.sql import run_sql, sql_page, stored_tables
 from vigilake.session import create_session
 from vigilake.sources.readers import scan_responses
 from vigilake.storage.catalog import list_tables, read_table
+from vigilake.storage.table import Table
 from vigilake.streaming.inputs import read_envelope_stream
 from vigilake.streaming.messages import ingest_stream
 
@@ -60,6 +61,13 @@ def _tables(spark: SparkSession, args: Arguments) -> dict:
     return {"tables": list_tables(spark, args.root)}
 
 
+def _compact(spark: SparkSession, args: Arguments) -> dict:
+    """Rewrite a table into evenly sized files, and list the folders that it no longer needs."""
+    table = Table(spark, args.root, args.table)
+    table.compact()
+    return {"unused_folders": table.unused_folders()}
+
+
 def _preview(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show a few rows of a table."""
     return preview(read_table(spark, args.root, args.table), args.rows)
@@ -114,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--option", help="an option of the source", **pairs)
     stream.add_argument("--seconds", type=float, help="how long to run; by default until drained")
     command("tables", _tables, "root")
+    command("compact", _compact, "root", "table")
     command("preview", _preview, "root", "table").add_argument("--rows", type=int, default=20)
     sql = command("sql", _sql, "root", "statement")
     sql.add_argument("--value", help="the text bound to :NAME", **pairs)

@@ -107,21 +107,27 @@ def ingest_syslog(
 
     The format follows the path's extension. Names are cleaned, local times shifted to UTC, and
     empty text becomes null. The key is the first column unless given, and of a key's lines the
-    last one survives. A path that the table has already loaded is skipped, and a failed load
-    leaves the table as it was. ``partitions`` spreads an export that cannot be read in parallel.
+    last one survives. An export that has not changed since it was loaded is skipped, and a failed
+    load leaves the table as it was. ``partitions`` spreads an export that one task has to read.
     """
     table = Table(spark, root, name)
-    mark = Mark(files.qualified(spark, path))
+    mark = Mark(files.qualified(spark, path), files.last_modified(spark, path))
     if table.version().has_reached(mark):
         return "skip"
     export = scan_by_extension(spark, path, **read_options)
     lines = retype(normalize_export(_with_file_order(export)), LOG_LINE)
     if partitions:
         lines = rebalance(lines, partitions)
-    keys = [clean_name(key) for key in keys or export.columns[:1]]
+    keys = keys or [_first_column(export)]
     return save_or_merge(lines, table, keys, ["_part", "_line"], mark=mark)
 
 
+def _first_column(export: DataFrame) -> str:
+    """Spark sorts the columns that it infers from JSON and XML; there the record id came first."""
+    ids = [name for name in export.columns if clean_name(name).lower() == "record_id"]
+    return ids[0] if ids and export.columns == sorted(export.columns) else export.columns[0]
+
+
 def _with_file_order(export: DataFrame) -> DataFrame:
     """Add the order of parts and lines. Shorter names go first, so part 10 follows part 9."""
     name = "substring_index(input_file_name(), '/', -1)"

@@ -10,6 +10,9 @@ from vigilake.errors import SchemaMismatchError
 from vigilake.functions.sqltext import exprs, literal, quote, quote_all
 from vigilake.operators.joins import skew_safe_join
 
+# The key types whose comparisons Spark hands to Parquet. Zone-free timestamps are not among them.
+_PUSHED_TYPES = ("int", "bigint", "string", "date")
+
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """Keep each key's greatest row by ``order_by``; null is one key, and sorts below all values.
@@ -49,14 +52,26 @@ def with_keys(
 ) -> DataFrame:
     """The rows of ``target`` whose key is in ``source``.
 
-    The range of the first key column is pushed into the scan of ``target``. Where keys grow with
-    time, as log ids do, that skips all but the newest files.
+    Where keys grow with time, as log ids do, all but the newest files are skipped.
+    """
+    wanted = source.select(*map(quote, keys))
+    candidates = within_ranges(target, wanted)
+    return skew_safe_join(candidates, wanted.distinct(), keys, "left_semi", null_safe)
+
+
+def within_ranges(target: DataFrame, values: DataFrame) -> DataFrame:
+    """Filter ``target`` by the range of each column of ``values`` that a Parquet scan can use.
+
+    The ranges are computed at once, because only literals let a scan skip row groups.
     """
-    wanted = source.select(*map(quote, keys)).distinct()
-    lead = F.col(quote(keys[0]))
-    in_range = lead.between(wanted.agg(F.min(lead)).scalar(), wanted.agg(F.max(lead)).scalar())
-    candidates = target.where(in_range | lead.isNull() if null_safe else in_range)
-    return skew_safe_join(candidates, wanted, keys, "left_semi", null_safe)
+    columns = [quote(name) for name, sql_type in values.dtypes if sql_type in _PUSHED_TYPES]
+    if not columns:
+        return target
+    ranges = values.selectExpr(*(f"struct(min({c}), max({c}), any({c} IS NULL))" for c in columns))
+    for column, (low, high, has_null) in zip(map(F.col, columns), ranges.first()):
+        inside = column.between(low, high)
+        target = target.where(inside | column.isNull() if has_null else inside)
+    return target
 
 
 def without_keys(

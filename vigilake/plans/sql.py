@@ -21,7 +21,7 @@ from vigilake.functions.times import HOUR, floor_time, utc_time
 from vigilake.operators.paging import DEFAULT_PAGE_SIZE, paginate
 from vigilake.operators.serialize import serialize_rows
 from vigilake.schemas import TEXT_LIST
-from vigilake.storage.catalog import list_tables, read_table
+from vigilake.storage.catalog import RECORD_TABLES, list_tables, read_table
 
 Tables = Mapping[str, DataFrame]
 Values = dict[str, Any] | list[Any]
@@ -47,8 +47,14 @@ def view_name(table_name: str) -> str:
 
 
 def stored_tables(spark: SparkSession, root: str, text: str) -> dict[str, DataFrame]:
-    """Open those tables under ``root`` whose names occur in a statement."""
-    names = (name for name in list_tables(spark, root) if view_name(name) in text.lower())
+    """Open those tables under ``root`` whose names occur in a statement.
+
+    The table of one record type is addressed in that type's own case, as ``records_Heartbeat``.
+    """
+    names = [name for name in list_tables(spark, root) if view_name(name) in text.lower()]
+    if RECORD_TABLES in names:
+        types = re.findall(rf"(?i:FROM|JOIN)\s+{RECORD_TABLES}_(\w+)", text)
+        names += [f"{RECORD_TABLES}/{name}" for name in types]
     return {view_name(name): read_table(spark, root, name) for name in names}
 
 

@@ -48,7 +48,7 @@ def land_files(uploads: DataFrame, folder: str) -> str:
     if arrivals.exists():
         uploads = uploads.join(arrivals.read(), "file_name", "left_anti")
     files.make_folder(spark, folder)
-    uri = quote(files.qualified(spark, folder), safe="/:@")
+    uri = quote(files.qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
     arrivals.append(uploads.mapInArrow(partial(_write_files, uri), _ARRIVAL_SCHEMA))
     return folder
 

@@ -45,6 +45,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
 
 
+def last_modified(spark: SparkSession, pattern: str) -> int:
+    """When anything that matches a glob, or lies directly in it, last changed, in milliseconds."""
+    file_system, location = _locate(spark, pattern)
+    found = (file_system.globStatus(glob) or () for glob in (location, location.suffix("/*")))
+    return max((entry.getModificationTime() for entries in found for entry in entries), default=0)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -32,6 +32,7 @@ from vigilake.functions.sqltext import quote
 from vigilake.operators.keyed import conform, widen, with_keys, without_keys
 from vigilake.operators.layout import rebalance
 from vigilake.storage import files
+from vigilake.storage.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -57,8 +58,11 @@ class Version:
     partition_by: Sequence[str] = ()
     positions: Mapping[str, int] = field(default_factory=dict)
 
+    def position(self, source: str) -> int:
+        return self.positions.get(source, -1)
+
     def has_reached(self, mark: Mark | None) -> bool:
-        return mark is not None and self.positions.get(mark.source, -1) >= mark.position
+        return mark is not None and self.position(mark.source) >= mark.position
 
 
 class Table:
@@ -94,7 +98,7 @@ class Table:
 
     def next_mark(self, source: str) -> Mark:
         """The mark that follows the last one loaded from ``source``."""
-        return Mark(source, self.version().positions.get(source, -1) + 1)
+        return Mark(source, self.version().position(source) + 1)
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not affect the result."""
@@ -124,13 +128,13 @@ class Table:
         mark: Mark | None = None,
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Add rows and return them as stored. Old rows read new columns as null.
+        """Add rows and return them for further use. Old rows read new columns as null.
 
         A missing table is created, with one folder per value of ``partition_by``.
         """
         current = self.version()
         if current.has_reached(mark):
-            return self._open(current, [])
+            return df
         if not current.number:
             current = replace(current, partition_by=list(partition_by))
         current, df = self._fit(current, df, merge_schema)
@@ -190,6 +194,8 @@ class Table:
         if current.has_reached(mark):
             return
         current, df = self._fit(current, df, merge_schema=False)
+        if not self._is_small(current):
+            df = materialize(df)
         affected, paths = self._split(current, _rows_of(df, keys, null_safe=True))
         combined = conform(combine(self._open(current, affected).union(df)), current.schema)
         self._publish(current, [*paths, self._write(current, combined)], mark)
@@ -215,16 +221,24 @@ class Table:
         self._publish(replace(self.version(), schema=schema, positions={}), [], None)
 
     def roll_back(self, mark: Mark) -> None:
-        """Return to the state before ``mark`` was reached, if it has been.
+        """Take back what was appended under ``mark`` or a later one of its source.
 
         A job that changes several tables writes its main table last. After a stop in between, it
         rolls the others back to the main table's next mark and does the step again.
         """
-        current = earlier = self.version()
-        while earlier.has_reached(mark):
-            earlier = self._load(earlier.number - 1)
-        if earlier is not current:
-            self._publish(replace(current, positions=earlier.positions), earlier.paths, None)
+        current = version = self.version()
+        appended = set()
+        while version.has_reached(mark):
+            earlier = self._load(version.number - 1)
+            if earlier.position(mark.source) != version.position(mark.source):
+                appended |= set(version.paths) - set(earlier.paths)
+            version = earlier
+        if version is current:
+            return
+        if not appended <= set(current.paths):
+            raise ConcurrentWriteError(f"{self.path} was rewritten while a load was unfinished")
+        kept = [path for path in current.paths if path not in appended]
+        self._publish(current, kept, Mark(mark.source, version.position(mark.source)))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need, for an operator to clear."""
@@ -256,10 +270,13 @@ class Table:
         rows = reader.option("basePath", f"{self.path}/data").parquet(*map(files.verbatim, paths))
         return rows.selectExpr(*map(quote, version.schema.names))
 
+    def _is_small(self, version: Version) -> bool:
+        sizes = accumulate(files.size(self.spark, path) for path in version.paths)
+        return all(total <= self._small_bytes for total in sizes)
+
     def _split(self, version: Version, affected_rows: Transform) -> tuple[list[str], list[str]]:
         """Divide the table into the paths that have to be rewritten and those that can stay."""
-        sizes = accumulate(files.size(self.spark, path) for path in version.paths)
-        if all(total <= self._small_bytes for total in sizes):
+        if self._is_small(version):
             return list(version.paths), []
         stored = self._open(version, version.paths).selectExpr("*", "_metadata.file_path AS _file")
         hits = affected_rows(stored).select("_file").distinct().collect()

@@ -9,6 +9,7 @@ from vigilake.functions.sqltext import exprs
 from vigilake.functions.times import DAY, HOUR, MINUTE, duration, slot_start, time_slot
 from vigilake.logs.activity import HOSTILE_ACTIONS, mentions, select_activity
 from vigilake.operators.joins import skew_safe_join
+from vigilake.operators.keyed import within_ranges
 from vigilake.operators.ordered import accumulate, as_of_join
 from vigilake.records.decode import INDICATOR, records_of_type
 from vigilake.storage.table import Mark, Table
@@ -188,13 +189,10 @@ def _remember(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a batch to a history; return it as stored, and the history within reach of its times.
 
-    The range reaches the file scan, which skips the files of other periods.
+    Rows are stored with the number of their period, by which a scan can skip whole files. It could
+    not by a zone-free timestamp.
     """
-    history.roll_back(mark)
-    new = history.append(batch, mark=mark)
-    slot = time_slot("at", reach_seconds)
-    first, last = new.selectExpr(f"min({slot})", f"max({slot})").first()
-    if first is None:
-        return new, new
-    start, end = slot_start(f"{first} - 1", reach_seconds), slot_start(f"{last} + 2", reach_seconds)
-    return new, history.read().where(f"at BETWEEN {start} AND {end}")
+    period = f"{time_slot('at', reach_seconds)} AS period"
+    new = history.append(batch.selectExpr("*", period), mark=mark)
+    reached = new.selectExpr("explode(array(period - 1, period + 1)) AS period")
+    return new, within_ranges(history.read(), reached)

@@ -64,7 +64,7 @@ def dedupe_messages(messages: DataFrame, root: str, seconds: float | None = None
     """Store each message once in ``messages``, however much later it is delivered again.
 
     The table itself tells what has been seen. A redelivery keeps its ``enqueued_time``, so only
-    the files of a batch's own period are searched. ``dropDuplicates`` would need state that never
+    the files of a batch's own days are searched. ``dropDuplicates`` would need state that never
     expires, and would send all copies of a message to one task.
     """
     table = Table(messages.sparkSession, root, "messages")
@@ -73,9 +73,10 @@ def dedupe_messages(messages: DataFrame, root: str, seconds: float | None = None
     def store(batch: DataFrame, mark: Mark) -> None:
         new = dedupe_by_key(batch, MESSAGE_KEY, ["enqueued_time"])
         if table.exists():
-            seen = with_keys(table.read(), batch, ["enqueued_time", *MESSAGE_KEY])
+            seen = with_keys(table.read(), batch, ["enqueued_day", *MESSAGE_KEY])
             new = new.join(seen, MESSAGE_KEY, "left_anti")
         table.append(new, mark=mark)
 
-    run_bounded(messages, store, checkpoint_folder(root, table.name), seconds)
+    dated = messages.selectExpr("*", "date(enqueued_time) AS enqueued_day")
+    run_bounded(dated, store, checkpoint_folder(root, table.name), seconds)
     return table
