@@ -197,6 +197,20 @@ def test_every_format_gives_the_same_typed_row(spark, land, limit):
     )
 
 
+def test_one_json_line_may_list_a_whole_file(spark, land):
+    items = [{"Record Id": n, "SyslogMessage": "é" * 40} for n in range(100_000)]
+    cells = read_cells(spark, land({"a.json": json.dumps(items, ensure_ascii=False).encode()}))
+    assert cells.where("kind = 'row' AND cells[0] = item_no").count() == len(items)
+
+
+def test_landing_never_replaces_another_file(land):
+    folder = land({"a.txt": b"first"})
+    with open(os.path.join(folder, "b.txt"), "wb") as file:
+        file.write(b"copied in")
+    with pytest.raises(Exception, match="exists with other content"):
+        land({"b.txt": b"uploaded"})
+
+
 def test_workbook_details():
     shared = """<si><t>When</t></si>
                 <si><r><t>a </t></r><r><t>b_x000D_</t></r><rPh><t>no</t></rPh></si>"""

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
 from vigilake.errors import ConcurrentWriteError, SchemaMismatchError, TableNotFoundError
+from vigilake.storage import files
 from vigilake.storage.catalog import list_tables, read_table
 from vigilake.storage.loads import append_table, overwrite_table, save_or_merge
-from vigilake.storage.scratch import materialize
+from vigilake.storage.scratch import materialize, scratch_scope
 from vigilake.storage.table import Mark, Table
 
 
@@ -149,3 +150,10 @@ def test_tables_are_found_by_relative_name(spark, root, rows):
 def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in materialize(spark.range(1)).inputFiles()[0]
+
+
+def test_a_scope_removes_just_the_scratch_data_made_in_it(spark):
+    outer = materialize(spark.range(1))
+    with scratch_scope():
+        inner = materialize(spark.range(1))
+    assert [files.exists(spark, files.input_paths(df)[0]) for df in (outer, inner)] == [True, False]

@@ -16,7 +16,7 @@ from vigilake.intel import documents
 from vigilake.intel.documents import FETCH_ORDER
 from vigilake.session import run_together
 from vigilake.storage.loads import save_or_merge
-from vigilake.storage.scratch import materialize
+from vigilake.storage.scratch import materialize, scratch_scope
 from vigilake.storage.table import Table
 
 FEEDS = "intel/feeds"
@@ -42,12 +42,14 @@ _EVENT_PARTS = {
 EVENT_TABLES = tuple(_EVENT_PARTS)
 
 
+@scratch_scope()
 def ingest_feeds(responses: DataFrame, root: str) -> dict[str, str]:
     """Upsert fetched feed lists into the feed table, and return what was done to it."""
     parsed = _parse_once(documents.parse_feed_lists(responses))
     return _load(parsed, "feed", {FEEDS: documents.feed_catalog(parsed)}, root)
 
 
+@scratch_scope()
 def ingest_events(
     responses: DataFrame, root: str, tables: Sequence[str] = EVENT_TABLES
 ) -> dict[str, str]:

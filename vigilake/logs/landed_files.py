@@ -19,7 +19,7 @@ from vigilake.sources.cells import FILE_ORDER
 from vigilake.sources.landed import ParsedFiles, parse_files, read_cells
 from vigilake.sources.landing import list_landed
 from vigilake.storage import files
-from vigilake.storage.scratch import materialize
+from vigilake.storage.scratch import materialize, scratch_scope
 from vigilake.storage.table import Mark, Table
 
 ARCHIVE_TABLE = "syslog_archive"
@@ -32,6 +32,7 @@ _UNUSABLE = """CASE WHEN extension = 'txt' THEN 'not_tabular'
                     WHEN clashes THEN 'clashing_names' END"""
 
 
+@scratch_scope()
 def upsert_landed_files(
     spark: SparkSession, folder: str, root: str, name: str = LOG_TABLE
 ) -> Table:
@@ -52,6 +53,7 @@ def upsert_landed_files(
     return table
 
 
+@scratch_scope()
 def archive_landed_files(
     spark: SparkSession, folder: str, root: str, name: str = ARCHIVE_TABLE
 ) -> Table:

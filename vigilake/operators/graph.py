@@ -119,7 +119,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     each node onwards, with no global sum in between, and the scores are a weighted sum of where
     those units are after each step.
     """
-    edges = edges.select("src", "dst").distinct()
+    edges = materialize(edges.select("src", "dst").distinct())
     nodes = materialize(
         edges.selectExpr("stack(2, src, true, dst, false) AS (node, outgoing)")
         .groupBy("node")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vigilake.functions.sqltext import exprs, quote, quote_all
 from vigilake.functions.times import HOUR, time_slot
 from vigilake.operators.joins import skew_safe_join
+from vigilake.storage.scratch import materialize
 
 
 def with_neighbours(
@@ -98,15 +99,16 @@ def as_of_join(
 
     Probes without such a state are left out. States must be unique in ``keys`` and
     ``state_time``. The two sides are merged on one timeline instead of being paired, so the cost
-    is linear even for a key with many probes and many states.
+    is linear even for a key with many probes and many states. ``states`` is read several times.
     """
     key_columns = list(map(quote, keys))
     payload = [state_time, *(c for c in states.columns if c != state_time and c not in keys)]
     changes = states.dropna(subset=[*key_columns, quote(state_time)]).selectExpr(
         *key_columns, f"{quote(state_time)} AS _at", f"struct({quote_all(payload)}) AS _state"
     )
-    known = skew_safe_join(probes, changes.select(key_columns).distinct(), keys, "left_semi")
-    known = known.withColumn("_at", F.col(quote(probe_time))).where("_at IS NOT NULL")
+    timed = probes.selectExpr("*", f"{quote(probe_time)} AS _at").where("_at IS NOT NULL")
+    known_keys = changes.select(key_columns).distinct()
+    known = materialize(skew_safe_join(timed, known_keys, keys, "left_semi"))
 
     timeline = (
         known.select(*key_columns, "_at")

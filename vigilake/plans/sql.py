@@ -66,8 +66,8 @@ def run_sql(
         for name, rows in (tables or {}).items():
             rows.createOrReplaceTempView(name)
         for name, (inputs, body) in SQL_FUNCTIONS.items():
-            if name in text.lower():
-                spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({inputs}) RETURN {body}")
+            if name in text.lower() and not spark.catalog.functionExists(name):
+                spark.sql(f"CREATE TEMPORARY FUNCTION {name}({inputs}) RETURN {body}")
         try:
             return spark.sql(text, args or None)
         except AnalysisException as error:

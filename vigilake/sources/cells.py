@@ -110,18 +110,15 @@ def json_cells(lines: DataFrame) -> DataFrame:
         "objects",
         rf"if(line RLIKE r'\A\s*\[', {as_list}, {parse_exact('line', TEXT_MAP)})",
     )
-    items = "if(forall(objects, item -> item IS NOT NULL), objects, array(NULL))"
+    kind = """CASE WHEN NOT is_valid_utf8(line) THEN 'unreadable'
+                   WHEN forall(objects, item -> item IS NOT NULL) THEN 'row'
+                   ELSE 'malformed' END"""
+    # A line may list a whole file's objects, so nothing is computed from it once per object.
     return (
-        parsed.selectExpr("*", f"posexplode({items}) AS (item_no, members)")
-        .selectExpr(
-            "*",
-            """CASE WHEN NOT is_valid_utf8(line) THEN 'unreadable'
-                    WHEN members IS NULL THEN 'malformed'
-                    ELSE 'row' END AS kind""",
-            "map_keys(members) AS names",
-            "map_values(members) AS cells",
-            "if(members IS NULL, make_valid_utf8(line), NULL) AS raw",
-        )
+        compute_once(parsed, "kind", kind)
+        .selectExpr("*", "if(kind = 'malformed', line, NULL) AS raw")
+        .selectExpr("*", "posexplode(if(kind = 'row', objects, array(NULL))) AS (item_no, members)")
+        .selectExpr("*", "map_keys(members) AS names", "map_values(members) AS cells")
         .selectExpr("*", KEYS)
         .selectExpr(*CELL_COLUMNS)
     )

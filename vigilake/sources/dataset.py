@@ -1,7 +1,7 @@
 """A dataset: one folder that holds raw input and stored tables as ``<name>.parquet``.
 
-A table root that the loads keep current serves as a dataset too, so every query that reads only
-stored tables also runs on live ones.
+A table root that the loads keep current serves as a dataset too, so batch analyses of the stored
+tables also run on live ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession

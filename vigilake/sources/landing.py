@@ -87,6 +87,7 @@ def list_landed(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.format("binaryFile")
         .load(files.verbatim(folder))
         .selectExpr(STORED_NAME, "length", f"{instant_to_utc('modificationTime')} AS modified_at")
+        .coalesce(spark.sparkContext.defaultParallelism)
     )
     arrivals = Table(spark, folder, _ARRIVALS)
     recorded = arrivals.read() if arrivals.exists() else spark.createDataFrame([], _ARRIVAL_SCHEMA)

@@ -31,18 +31,18 @@ def select_typed(cells: DataFrame, schema: StructType, keep: Sequence[str]) -> D
     A column is found by its cleaned name, ignoring case; the leftmost of several counts and a
     missing one is null. Times are shifted to UTC by the label under which each was written.
     """
-    places, values = [], []
+    found, values = [], []
     for number, column in enumerate(schema):
-        place = f"_place_{number}"
-        places.append(f"int(array_position(keys, {literal(column.name.lower())})) - 1 AS {place}")
-        cell = f"get(cells, {place})"
+        place = f"int(array_position(keys, {literal(column.name.lower())})) - 1"
+        cell, title = f"_cell_{number}", f"_title_{number}"
+        found += [f"get(cells, {place}) AS {cell}", f"get(names, {place}) AS {title}"]
         value = typed_value(cell, column.dataType)
         if column.dataType == TIME:
             for label, zone in LOCAL_TIME_LABELS.items():
-                is_local = f"contains(get(names, {place}), {literal(label)})"
-                value = f"if({is_local}, {typed_value(cell, TIME, zone)}, {value})"
+                local = typed_value(cell, TIME, zone)
+                value = f"if(contains({title}, {literal(label)}), {local}, {value})"
         values.append(f"{value} AS {quote(column.name)}")
-    return cells.selectExpr("*", *places).selectExpr(*keep, *values)
+    return cells.selectExpr("*", *found).selectExpr(*keep, *values)
 
 
 def retype(df: DataFrame, schema: StructType) -> DataFrame:

@@ -1,22 +1,38 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.errors import VigilakeError
 from vigilake.storage import files
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends; nothing may read them later."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_SCOPE.reset, _SCOPE.set(cleanup))
+        yield
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new folder under ``spark.checkpoint.dir`` for the current scope or the application."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise VigilakeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return files.make_temporary_folder(spark, shared, f"vigilake-{label}")
+    folder = files.TemporaryFolder(spark, shared, f"vigilake-{label}")
+    if cleanup := _SCOPE.get():
+        cleanup.callback(folder.remove)
+    return folder.path
 
 
 def output_root(spark: SparkSession, root: str | None) -> str:

@@ -70,8 +70,9 @@ class Inbox:
 
     def stream(self, batches: int = 1) -> DataFrame:
         """A stream that would take about ``batches`` batches to read all deliveries so far."""
-        deliveries = f"{files.verbatim(self._folder)}/*/*"
-        return _file_stream(self._spark, deliveries, self._schema, batches)
+        return _file_stream(
+            self._spark, self._folder, self._schema, batches, recursiveFileLookup=True
+        )
 
 
 def replay(
@@ -84,14 +85,17 @@ def replay(
     """
     rows, path = load(spark, data_dir, name), dataset_path(data_dir, name)
     if len(rows.inputFiles()) >= REPLAY_BATCHES:
-        return _file_stream(spark, files.verbatim(path), rows.schema, REPLAY_BATCHES)
+        return _file_stream(spark, path, rows.schema, REPLAY_BATCHES)
     inbox = Inbox(spark, folder, only(rows.schema, columns or rows.columns))
     batch_files = worthwhile_tasks(spark, files.size(spark, path) // REPLAY_BATCHES)
     inbox.deliver("all", rows, REPLAY_BATCHES * batch_files)
     return inbox.stream(REPLAY_BATCHES)
 
 
-def _file_stream(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
-    file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
+def _file_stream(
+    spark: SparkSession, folder: str, schema: StructType, batches: int, **options
+) -> DataFrame:
+    path = files.verbatim(folder)
+    file_count = len(spark.read.load(path, "parquet", schema, **options).inputFiles())
     batch_files = max(math.ceil(file_count / batches), 1)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files).parquet(path)
+    return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=batch_files, **options)

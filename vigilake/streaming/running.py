@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.session import session_settings
+from vigilake.storage.scratch import scratch_scope
 from vigilake.storage.table import Mark
 
 BatchHandler = Callable[[DataFrame, Mark], None]
@@ -46,6 +47,7 @@ def resume_stream(
     """
     spark = stream.sparkSession
 
+    @scratch_scope()
     def handle_batch(batch: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, Mark(f"stream {query_id}", number))
