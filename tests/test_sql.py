@@ -82,7 +82,8 @@ def test_every_type_becomes_json_ready(spark):
         "X'EDA080'": None,
         "array(DATE '2024-03-10', NULL)": ["2024-03-10", None],
         "array(named_struct('n', 1.5BD))": [{"n": 1.5}],
-        "named_struct('a b', NULL, 'raw', X'41', 'in', map(1, 2))": '{"a b":null,"raw":"A","in":{"1":2}}',
+        "named_struct('a b', NULL, 'raw', X'41')": '{"a b":null,"raw":"A"}',
+        "named_struct('in', map(1, 2))": '{"in":{"1":2}}',
         "map(DATE '2024-03-10', string(NULL))": '{"2024-03-10":null}',
         "CAST(NULL AS struct<a: int>)": None,
         "INTERVAL 1 DAY": "INTERVAL '1' DAY",

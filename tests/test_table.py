@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -115,6 +116,18 @@ def test_compaction_keeps_rows_folders_and_marks(table, rows):
         table.roll_back(Mark("source", 2))
 
 
+def test_sorted_compaction_orders_the_rows(table, rows):
+    table.append(rows((3, "a"), (1, "b"), (2, "c")).repartition(3))
+    table.compact(sort_by=["k"])
+    assert tuples(table.read()) == [(1, "b"), (2, "c"), (3, "a")]
+
+
+def test_a_copied_table_reads_its_own_files(spark, root, tmp_path, table, rows):
+    table.append(rows((1, "a")))
+    copy = read_table(spark, str(shutil.copytree(root, tmp_path / "backup")), "t")
+    assert tuples(copy) == [(1, "a")] and "/backup/" in copy.inputFiles()[0]
+
+
 def test_a_second_writer_is_detected(spark, root, table, rows):
     def interfere(df):
         Table(spark, root, "t").append(rows((9, "other")))

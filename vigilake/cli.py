@@ -64,7 +64,7 @@ def _tables(spark: SparkSession, args: Arguments) -> dict:
 def _compact(spark: SparkSession, args: Arguments) -> dict:
     """Rewrite a table into evenly sized files, and list the folders that it no longer needs."""
     table = Table(spark, args.root, args.table)
-    table.compact()
+    table.compact(args.sort_by or ())
     return {"unused_folders": table.unused_folders()}
 
 
@@ -122,7 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--option", help="an option of the source", **pairs)
     stream.add_argument("--seconds", type=float, help="how long to run; by default until drained")
     command("tables", _tables, "root")
-    command("compact", _compact, "root", "table")
+    compact = command("compact", _compact, "root", "table")
+    compact.add_argument("--sort-by", action="append", help="a column to sort the files by")
     command("preview", _preview, "root", "table").add_argument("--rows", type=int, default=20)
     sql = command("sql", _sql, "root", "statement")
     sql.add_argument("--value", help="the text bound to :NAME", **pairs)

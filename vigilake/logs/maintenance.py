@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.sqltext import exprs
 from vigilake.functions.times import time_literal
-from vigilake.operators.layout import rebalance
+from vigilake.operators.layout import rebalance, sort_into_ranges
 from vigilake.session import session_settings
 from vigilake.storage.table import Table
 
@@ -27,13 +27,11 @@ def compact_by_day(
     time instead; a range that crosses midnight gives a file on either side.
     """
     rows = logs.withColumn("log_day", F.expr("date(timegenerated_utc)"))
+    order = ["log_day", "timegenerated_utc"]
     if file_count:
-        # The input partition breaks ties, so even a mass of equal times is split between files.
-        tagged = rows.withColumn("_origin", F.spark_partition_id())
-        rows = tagged.repartitionByRange(file_count, "timegenerated_utc", "_origin").drop("_origin")
+        rows = sort_into_ranges(rows, order, file_count)
     else:
-        rows = rebalance(rows, by=["log_day"])
-    rows = rows.sortWithinPartitions("log_day", "timegenerated_utc")
+        rows = rebalance(rows, by=["log_day"]).sortWithinPartitions(order)
     sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}
     with session_settings(target.spark, sizing):
         target.overwrite(rows, overwrite_schema=True, partition_by=["log_day"])

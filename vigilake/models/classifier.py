@@ -12,35 +12,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.sqltext import literals
+from vigilake.storage.scratch import materialize, scratch_scope
 
 MAX_TERMS = 8192
 MAX_LABELS = 256
 
 
+@scratch_scope()
 def train_classifier(examples: DataFrame) -> PipelineModel | None:
-    """Learn the commonest labels from ``terms``. Without a labelled example there is no model."""
-    usage = examples.where("label IS NOT NULL").groupBy("label").count()
-    labels = [row.label for row in usage.orderBy(F.desc("count"), "label").take(MAX_LABELS)]
+    """Learn the commonest labels from ``terms``. Without a labelled example there is no model.
+
+    The examples are read once, to count each term under each label. The model is fitted to those
+    counts, in which a label's prior is its share of all terms.
+    """
+    # The empty term gives an example without any text something to count.
+    counts = materialize(
+        examples.where("label IS NOT NULL")
+        .selectExpr("label", "explode(array_union(terms, array(''))) AS term")
+        .groupBy("label", "term")
+        .agg(F.expr("count(*) AS uses"))
+    )
+    labels = [row.label for row in _commonest(counts, "label", MAX_LABELS).collect()]
     if not labels:
         return None
-    # The empty term keeps the vocabulary from being empty when no example has any text.
-    numbered = examples.selectExpr(
-        "array_union(terms, array('')) AS terms",
-        f"array_position(array({literals(labels)}), label) - 1D AS label",
-    ).where("label >= 0")
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="_features", vocabSize=MAX_TERMS, binary=True
-    ).fit(numbered)
+    vocabulary = CountVectorizer(inputCol="terms", outputCol="_features", binary=True).fit(
+        _commonest(counts, "term", MAX_TERMS).selectExpr("array(term) AS terms")
+    )
+    label_no = f"array_position(array({literals(labels)}), label) - 1D"
+    weighted = counts.selectExpr("array(term) AS terms", f"{label_no} AS label", "uses")
     bayes = NaiveBayes(
         featuresCol="_features",
+        weightCol="uses",
         rawPredictionCol="",
         probabilityCol="_beliefs",
         predictionCol="_label_no",
-    ).fit(vocabulary.transform(numbered))
+    ).fit(vocabulary.transform(weighted.where("label >= 0")))
     naming = IndexToString(inputCol="_label_no", outputCol="predicted", labels=labels)
     return PipelineModel([vocabulary, bayes, naming])
 
 
+def _commonest(counts: DataFrame, column: str, limit: int) -> DataFrame:
+    totals = counts.groupBy(column).agg(F.expr("sum(uses) AS total"))
+    return totals.orderBy(F.desc("total"), column).limit(limit)
+
+
 def classify(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add the ``predicted`` label and its ``probability``; both are null without a model."""
     if model is None:

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Stored input per task. With less, starting a task costs more than it gains; with more, a Parquet
 # file has several row groups and is split by the scan itself.
@@ -21,6 +22,20 @@ def rebalance(df: DataFrame, partitions: int | None = None, by: Sequence[str] =
     return df.repartition(partitions) if partitions else df.hint("rebalance", *by)
 
 
+def sort_into_ranges(
+    df: DataFrame, order_by: Sequence[Column | str], partitions: int | None = None
+) -> DataFrame:
+    """Sort rows into consecutive partitions of even size.
+
+    A plain sort keeps tied rows together, however many there are. Here the input partition breaks
+    ties, so a mass of equal rows is split too.
+    """
+    count = [partitions] if partitions else []
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    ranges = tagged.repartitionByRange(*count, *order_by, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*order_by)
+
+
 def worthwhile_tasks(spark: SparkSession, input_bytes: int) -> int:
     """How many tasks should share costly work on this much stored input."""
     cores = spark.sparkContext.defaultParallelism

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.operators.layout import sort_into_ranges
 from vigilake.storage.table import Table
 
 DEFAULT_PAGE_SIZE = 100
@@ -52,13 +53,9 @@ class PagedResult:
 
     def write(self, df: DataFrame, order_by: Sequence[Column | str]) -> None:
         """Sort and store the whole rows, replacing an earlier result."""
-        # The input partition breaks ties, so that a mass of tied rows is split between slices.
-        tagged = df.withColumn("_origin", F.spark_partition_id())
-        ordered = tagged.repartitionByRange(*order_by, "_origin").sortWithinPartitions(*order_by)
-        self._rows.overwrite(
-            ordered.selectExpr("* EXCEPT (_origin)", "monotonically_increasing_id() AS _place"),
-            overwrite_schema=True,
-        )
+        ordered = sort_into_ranges(df, order_by)
+        placed = ordered.withColumn("_place", F.monotonically_increasing_id())
+        self._rows.overwrite(placed, overwrite_schema=True)
         counts = self._sliced().groupBy("_slice").agg(F.expr("count(*) AS _rows"))
         # This window sees one row per slice.
         before = "sum(_rows) OVER (ORDER BY _slice) - _rows AS _before"

@@ -30,7 +30,7 @@ from vigilake.errors import (
 )
 from vigilake.functions.sqltext import quote
 from vigilake.operators.keyed import conform, widen, with_keys, without_keys
-from vigilake.operators.layout import rebalance
+from vigilake.operators.layout import rebalance, sort_into_ranges
 from vigilake.storage import files
 from vigilake.storage.scratch import materialize
 
@@ -211,10 +211,18 @@ class Table:
             paths.append(self._write(current, kept))
         self._publish(current, paths, mark)
 
-    def compact(self) -> None:
-        """Rewrite the many small files that frequent writes leave into evenly sized ones."""
+    def compact(self, sort_by: Sequence[str] = ()) -> None:
+        """Rewrite the many small files that frequent writes leave into evenly sized ones.
+
+        Sorting by the key puts neighbouring keys back into the same files after large merges have
+        scattered them, so that later merges rewrite little.
+        """
         folders = self._existing().partition_by
-        self.overwrite(rebalance(self.read(), by=folders), partition_by=folders)
+        if sort_by:
+            rows = sort_into_ranges(self.read(), [*folders, *sort_by])
+        else:
+            rows = rebalance(self.read(), by=folders)
+        self.overwrite(rows, partition_by=folders)
 
     def truncate(self, schema: StructType) -> None:
         """Leave the table empty with the given columns, creating it if needed."""
@@ -302,14 +310,17 @@ class Table:
         if not number:
             return Version()
         stored = json.loads(files.read_text(self.spark, self._version_path(number)))
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        paths = [f"{self.path}/{p}" if p.startswith("data/") else p for p in stored.pop("paths")]
+        return Version(schema=StructType.fromJson(stored.pop("schema")), paths=paths, **stored)
 
     def _publish(self, base: Version, paths: Sequence[str], mark: Mark | None) -> None:
         positions = {**base.positions, **dict([mark] if mark else [])}
         version = replace(base, number=base.number + 1, paths=list(paths), positions=positions)
-        text = json.dumps({**vars(version), "schema": version.schema.jsonValue()}, indent=1)
+        # The table's own files are listed relative to it, so that it can be moved or copied.
+        relative = [path.removeprefix(f"{self.path}/") for path in paths]
+        stored = {**vars(version), "schema": version.schema.jsonValue(), "paths": relative}
         try:
-            files.publish_text(self.spark, self._version_path(version.number), text)
+            files.publish_text(self.spark, self._version_path(version.number), json.dumps(stored))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another job") from error
         self._newest = version
