@@ -14,12 +14,11 @@ from vigilake.functions.times import instant_to_utc, time_literal
 from vigilake.logs.exports import LOG_TABLE, merge_survivors
 from vigilake.operators.joins import skew_safe_join
 from vigilake.schemas import LOG_LINE
-from vigilake.session import run_together
 from vigilake.sources.cells import FILE_ORDER
 from vigilake.sources.landed import ParsedFiles, parse_files, read_cells
 from vigilake.sources.landing import list_landed
 from vigilake.storage import files
-from vigilake.storage.scratch import materialize, scratch_scope
+from vigilake.storage.scratch import scratch_scope
 from vigilake.storage.table import Mark, Table
 
 ARCHIVE_TABLE = "syslog_archive"
@@ -97,18 +96,10 @@ def _admit_new_files(
         worth_opening = f"{modified_at} >= {time_literal(oldest)}" if oldest else "false"
 
     parsed = parse_files(listing, read_cells(spark, folder, where=worth_opening))
-    judged = materialize(parsed.files.selectExpr("*", f"{rejection} AS reject_reason"))
+    judged = ledger.append(parsed.files.selectExpr("*", f"{rejection} AS reject_reason"), mark=mark)
     accepted = judged.where("reject_reason IS NULL")
-    malformed = skew_safe_join(parsed.malformed, accepted, ["stored_name"]).selectExpr(
-        "folder", "file_id", "file_name", "raw"
-    )
-    run_together(
-        spark,
-        {
-            ledger.name: lambda: ledger.append(judged, mark=mark),
-            quarantine.name: lambda: quarantine.append(malformed, mark=mark),
-        },
-    )
+    malformed = skew_safe_join(parsed.malformed, accepted, ["stored_name"])
+    quarantine.append(malformed.selectExpr("folder", "file_id", "file_name", "raw"), mark=mark)
     return parsed._replace(files=accepted)
 
 

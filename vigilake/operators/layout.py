@@ -36,15 +36,16 @@ def sort_into_ranges(
     return ranges.drop("_origin").sortWithinPartitions(*order_by)
 
 
-def worthwhile_tasks(spark: SparkSession, input_bytes: int) -> int:
-    """How many tasks should share costly work on this much stored input."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, input_bytes // _MIN_TASK_BYTES), input_bytes // _MAX_TASK_BYTES)
+def worthwhile_tasks(spark: SparkSession, stored_bytes: int, documents: bool = False) -> int:
+    """How many tasks should share the work on this much stored input, or stored JSON documents."""
+    work = stored_bytes * _DOCUMENT_COMPRESSION if documents else stored_bytes
+    busy_cores = min(spark.sparkContext.defaultParallelism, work // _MIN_TASK_BYTES)
+    return max(1, busy_cores, stored_bytes // _MAX_TASK_BYTES)
 
 
 def spread(documents: DataFrame, stored_bytes: int) -> DataFrame:
     """Let all cores share the parsing of a table too small to be scanned in parallel."""
-    tasks = worthwhile_tasks(documents.sparkSession, stored_bytes * _DOCUMENT_COMPRESSION)
+    tasks = worthwhile_tasks(documents.sparkSession, stored_bytes, documents=True)
     if tasks == 1 or stored_bytes > _MAX_TASK_BYTES:
         return documents
     return documents.repartition(tasks)

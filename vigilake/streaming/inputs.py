@@ -87,7 +87,8 @@ def replay(
     if len(rows.inputFiles()) >= REPLAY_BATCHES:
         return _file_stream(spark, path, rows.schema, REPLAY_BATCHES)
     inbox = Inbox(spark, folder, only(rows.schema, columns or rows.columns))
-    batch_files = worthwhile_tasks(spark, files.size(spark, path) // REPLAY_BATCHES)
+    batch_bytes = files.size(spark, path) // REPLAY_BATCHES
+    batch_files = worthwhile_tasks(spark, batch_bytes, documents="body" in rows.columns)
     inbox.deliver("all", rows, REPLAY_BATCHES * batch_files)
     return inbox.stream(REPLAY_BATCHES)
 
