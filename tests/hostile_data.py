@@ -17,27 +17,87 @@ HOSTS = ["gw"] * 6 + ["GW", "web", "db", "é", "𝔁", "ｚ", " gw", "", None]
 USERS = ["root"] * 3 + ["ann", "Ann", "bo", "ü", ""]
 NAMES = ["bad.test", "x.bad.test", "A.X.Bad.Test.", "xbad.test", "bad.test..", ".", "ok", "a..b"]
 HASHES = ["ab12", "AB12", "cd34", "ef56", "0000", "1111", ""]
-ACTIONS = ["login_ok", "login_failed", "login_failed", "session_open", "session_close"]
-ACTIONS += [
-    "conn_allow", "conn_deny", "dns_query", "http_get", "file_exec", "LOGIN_OK", "conn_denyx"
+ACTIONS = [
+    "login_ok",
+    "login_failed",
+    "login_failed",
+    "session_open",
+    "session_close",
+    "conn_allow",
+    "conn_deny",
+    "dns_query",
+    "http_get",
+    "file_exec",
+    "LOGIN_OK",
+    "conn_denyx",
 ]
 FREE_TEXT = [None, "", " ", 'say "hi",\r\nthen\\', "\ufeffa\0b\r", "xsrc=1 login_ok", "<*> job 7"]
-TIME_TEXTS = [None, "", "soon", "2024-02-30 00:00:00", "2024-03-10", " 2024-03-10 02:30:00"]
-TIME_TEXTS += ["2024-03-10 02:30:00\n", "2024-03-10T02:30:00.1234567", "2024-03-10 24:00:00"]
-VALUES = [*ADDRESSES, *NAMES, *HASHES, f" {HOT_ADDRESS} ", "240.1.2.9/24", "240.1.2.0/25"]
-VALUES += [
-    "0.0.0.0/0", "10.0.0.4/32", "10.0.0.0/08", "HxXp://A[.]b/X", "a|10.0.0.1|c", None, "\tok"
+TIME_TEXTS = [
+    None,
+    "",
+    "soon",
+    "2024-02-30 00:00:00",
+    "2024-03-10",
+    " 2024-03-10 02:30:00",
+    "2024-03-10 02:30:00\n",
+    "2024-03-10T02:30:00.1234567",
+    "2024-03-10 24:00:00",
+]
+VALUES = [
+    *ADDRESSES,
+    *NAMES,
+    *HASHES,
+    f" {HOT_ADDRESS} ",
+    "240.1.2.9/24",
+    "240.1.2.0/25",
+    "0.0.0.0/0",
+    "10.0.0.4/32",
+    "10.0.0.0/08",
+    "HxXp://A[.]b/X",
+    "a|10.0.0.1|c",
+    None,
+    "\tok",
+]
+TYPES = [
+    "ip-src",
+    "ip-dst",
+    "ip-dst",
+    "domain",
+    "hostname",
+    "url",
+    "sha256",
+    "md5",
+    "text",
+    None,
+    "domain|ip",
+    "ip-dst|port",
+    "md5|sha256",
+    "IP-SRC",
 ]
-TYPES = ["ip-src", "ip-dst", "ip-dst", "domain", "hostname", "url", "sha256", "md5", "text", None]
-TYPES += ["domain|ip", "ip-dst|port", "md5|sha256", "IP-SRC"]
 FLAGS = [True, True, True, False, None]
 JSON_FLAGS = [True, True, False, None, "true", 1, [], {"a": 1}]
-BROKEN_BODIES = [None, "", " \r\n", "null", "7", "[]", "{}", "{'records': []}", "<html>"]
-BROKEN_BODIES += [
-    '{"records": [{}]', '{"records": [{}]} x', '{"records": []},{}', '{"records": {}}'
+BROKEN_BODIES = [
+    None,
+    "",
+    " \r\n",
+    "null",
+    "7",
+    "[]",
+    "{}",
+    "{'records': []}",
+    "<html>",
+    '{"records": [{}]',
+    '{"records": [{}]} x',
+    '{"records": []},{}',
+    '{"records": {}}',
+    '{"Records": [{}]}',
+    '{"records": []}',
+    '{"Event": {"id": null}}',
+    '{"Event": 3}',
+    '[{"Event": {"id": "1"}}]',
+    '{"Feed": {"id": "1"}}',
+    '{"Event": {"id": "1"}}}',
 ]
-BROKEN_BODIES += ['{"Records": [{}]}', '{"records": []}', '{"Event": {"id": null}}', '{"Event": 3}']
-BROKEN_BODIES += ['[{"Event": {"id": "1"}}]', '{"Feed": {"id": "1"}}', '{"Event": {"id": "1"}}}']
 LISTED_DOMAINS = [
     dict(attribute_id=name, attribute_type="domain", attribute_to_ids=True, attribute_value=name)
     for name in (" BAD.test. ", "x.bad.test", ".b", "test..")
@@ -88,9 +148,8 @@ class _Generator(random.Random):
     def time_text(self) -> str | None:
         if self.random() < 0.15:
             return self.choice(TIME_TEXTS)
-        return self.time().isoformat(self.choice(" T")) + self.choice(
-            ["", "", "Z", "+04:00", "-00:30"]
-        )
+        zone = self.choice(["", "", "Z", "+04:00", "-00:30"])
+        return self.time().isoformat(self.choice(" T")) + zone
 
     def log_message(self) -> str | None:
         if self.random() < 0.1:
@@ -234,6 +293,7 @@ class _Generator(random.Random):
 
     def stored_event(self, number: int) -> dict:
         stamps = ["0", "1710037800", "0000000001", "1710000000", "17100378000", "-5", "1e3", None]
+        no_parent = ["", "x", None]
         chained = f"u{number - 1}" if number > 38 else f"u{self.randrange(40)}"
         return {
             "id": str(number),
@@ -249,9 +309,7 @@ class _Generator(random.Random):
             "event_timestamp": self.choice(stamps),
             "publish_timestamp": self.choice(stamps),
             "disable_correlation": self.choice([False] * 5 + [True, None]),
-            "extends_uuid": chained if number > 38 else self.choice(
-                [chained] * 5 + ["", "x", None]
-            ),
+            "extends_uuid": chained if number > 38 else self.choice([chained] * 5 + no_parent),
             "event_creator_email": self.choice(["a@b@C.test", "a@", "none", None]),
         }
 

@@ -34,9 +34,8 @@ class Sheet(NamedTuple):
 
 
 def key_of(name: str) -> str:
-    return re.sub(
-        r"[][()\t\n]", "", name.replace("Abu Dhabi, Muscat", "UTC")
-    ).replace(" ", "_").lower()
+    relabelled = name.replace("Abu Dhabi, Muscat", "UTC")
+    return re.sub(r"[][()\t\n]", "", relabelled).replace(" ", "_").lower()
 
 
 def read_time(text: str, hours_ahead: int = 0) -> datetime | None:

@@ -23,9 +23,8 @@ def test_logs_are_loaded_queried_and_hunted(run, tmp_path, root):
 
     assert run("ingest-export", tmp_path / "a.csv", root) == [{"syslog": "create"}]
     assert run("ingest-files", folder, root) == [{"outcome": "loaded", "count": 1}]
-    assert run("preview", root, "syslog", "--rows", 1)[0][
-        "TimeGenerated_UTC"
-    ] == "2024-03-10T02:30:00"
+    (row,) = run("preview", root, "syslog", "--rows", 1)
+    assert row["TimeGenerated_UTC"] == "2024-03-10T02:30:00"
     text = "SELECT record_id AS id FROM syslog WHERE computer = :host ORDER BY id"
     page = run("sql", root, text, "--value", "host=gw", "--page", 2, "--page-size", 2)
     assert page == [{"row_no": 3, "id": 3}]

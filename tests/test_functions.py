@@ -81,9 +81,8 @@ def test_json_is_strict_about_syntax_and_forgiving_about_types(evaluate):
         '{"other": NaN}': None,
         "": None,
     }
-    assert evaluate(
-        parse_tolerant("x", struct(flag=FLAG, count=INT, text=TEXT)), expected
-    ) == expected
+    schema = struct(flag=FLAG, count=INT, text=TEXT)
+    assert evaluate(parse_tolerant("x", schema), expected) == expected
 
 
 def test_a_stray_element_keeps_its_place_and_its_neighbours(evaluate):

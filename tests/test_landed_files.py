@@ -258,9 +258,8 @@ def test_a_stopped_load_is_finished_by_the_next_and_never_repeated(spark, land,
             table.read().select("record_id", "syslogmessage"), [(1, "new"), (None, "b")]
         )
     assert table.version().number == 1
-    assert dict(
-        tuples(read_table(spark, root, "syslog_files").select("file_name", "reject_reason"))
-    ) == {
+    outcomes = read_table(spark, root, "syslog_files").select("file_name", "reject_reason")
+    assert dict(tuples(outcomes)) == {
         "z.csv": None,
         "a.csv": None,
         "narrow.csv": "missing_columns",
@@ -287,3 +286,19 @@ def test_the_archive_admits_a_column_without_rewriting_rows(spark, land, root):
     rows = archive.read().select("record_id", "collector_site")
     assert_same_rows(rows, [(1, None), (1, None), (2, "north"), (None, "south")])
     assert first_files < set(archive.read().inputFiles())
+
+
+def test_an_archive_load_stopped_between_its_appends_repeats_no_row(spark, land, root, monkeypatch):
+    folder = land({"a.csv": csv_bytes([line(1)]), "b.csv": b"Record Id,Site\n2,north"})
+    append = Table.append
+
+    def fail_on_new_column(table, df, **options):
+        if "site" in df.columns:
+            raise OSError("simulated stop")
+        return append(table, df, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated stop"):
+        patch.setattr(Table, "append", fail_on_new_column)
+        archive_landed_files(spark, folder, root)
+    rows = archive_landed_files(spark, folder, root).read().select("record_id", "site")
+    assert_same_rows(rows, [(1, None), (2, "north")])

@@ -11,9 +11,8 @@ from vigilake.operators.set_pairs import overlapping_pairs, similar_pairs
 def sets():
     rng = random.Random(4)
     values = [*"aaaaaaaabbbbccdefghij", *(f"rare{n}" for n in range(10))]
-    return {
-        n: {*rng.choices(values, k=rng.randint(1, 9)), *[f"own{n}"][: n % 2]} for n in range(80)
-    }
+    drawn = {n: set(rng.choices(values, k=rng.randint(1, 9))) for n in range(80)}
+    return {n: held | {f"own{n}"} if n % 2 else held for n, held in drawn.items()}
 
 
 @pytest.fixture(scope="module")

@@ -90,13 +90,10 @@ def test_every_type_becomes_json_ready(spark):
         "parse_json('[1]')": "[1]",
         "true": True,
     }
-    row = serialize_rows(
-        spark.range(1).selectExpr(*(f"{value} AS same" for value in values))
-    ).first()
-    plain = [
-        [v[0].asDict()] if name.startswith("array(named") else v for name, v in zip(values, row)
-    ]
-    assert json.loads(json.dumps(plain)) == list(values.values())
+    df = spark.range(1).selectExpr(*(f"{value} AS same" for value in values))
+    ready = serialize_rows(df)
+    assert ready.columns == df.columns
+    assert json.loads(json.dumps(ready.toDF(*values).first().asDict(recursive=True))) == values
 
 
 def test_preview_shows_whole_rows_of_the_table(spark, data_dir):

@@ -58,21 +58,25 @@ def archive_landed_files(
 ) -> Table:
     """Append all rows of the folder's new files to an archive, which the first call creates.
 
-    A column that no earlier file had joins the table as text. Stored rows are not rewritten and
-    read it as null.
+    Rows with just the log columns are appended first and stay narrow. The others follow, and each
+    column of theirs that is new joins the table as text. Earlier rows are not rewritten and read
+    it as null.
     """
     table = Table(spark, root, name)
     mark = table.next_mark("landed files")
+    half_done = Mark("landed files without extra columns", mark.position)
+    table.roll_back(half_done)
     admitted = _admit_new_files(spark, folder, root, name, mark, _UNUSABLE)
     if admitted:
-        origin = ["file_id", "file_name"]
+        standard = ["file_id", "file_name", *LOG_LINE.names]
         extras = (
             f"map_from_entries(extras)[{literal(column)}]"
-            f" AS {quote(f'source_{column}' if column in origin else column)}"
+            f" AS {quote(f'source_{column}' if column in standard else column)}"
             for column in _extra_columns(admitted)
         )
         rows = skew_safe_join(admitted.rows, admitted.files, ["stored_name"])
-        table.append(rows.selectExpr(*origin, *LOG_LINE.names, *extras), mark=mark)
+        table.append(rows.where("size(extras) = 0").selectExpr(*standard), mark=half_done)
+        table.append(rows.where("size(extras) > 0").selectExpr(*standard, *extras), mark=mark)
     return table
 
 
@@ -96,8 +100,8 @@ def _admit_new_files(
         worth_opening = f"{modified_at} >= {time_literal(oldest)}" if oldest else "false"
 
     parsed = parse_files(listing, read_cells(spark, folder, where=worth_opening))
-    judged = ledger.append(parsed.files.selectExpr("*", f"{rejection} AS reject_reason"), mark=mark)
-    accepted = judged.where("reject_reason IS NULL")
+    listed = ledger.append(parsed.files.selectExpr("*", f"{rejection} AS reject_reason"), mark=mark)
+    accepted = listed.where("reject_reason IS NULL")
     malformed = skew_safe_join(parsed.malformed, accepted, ["stored_name"])
     quarantine.append(malformed.selectExpr("folder", "file_id", "file_name", "raw"), mark=mark)
     return parsed._replace(files=accepted)

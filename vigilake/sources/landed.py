@@ -94,7 +94,7 @@ def parse_files(listing: DataFrame, cells: DataFrame, schema: StructType = LOG_L
         select_typed(cells, schema, [*keep, "if(kind = 'header', keys, NULL) AS keys"])
     )
     return ParsedFiles(
-        files=_judge(listing, parsed),
+        files=_with_status(listing, parsed),
         rows=parsed.where("kind = 'row'").drop("kind", "raw", "keys"),
         malformed=parsed.where("kind = 'malformed'").select("stored_name", "raw"),
     )
@@ -112,12 +112,12 @@ def file_status(spark: SparkSession, folder: str) -> DataFrame:
         .selectExpr("stored_name", "if(is_valid_utf8(line), 'row', 'unreadable') AS kind")
     )
     cells = read_cells(spark, folder).unionByName(text_lines, allowMissingColumns=True)
-    return _judge(list_landed(spark, folder), cells).selectExpr(
+    return _with_status(list_landed(spark, folder), cells).selectExpr(
         "file_id", "file_name", "extension", "status", "good_rows", "malformed_rows"
     )
 
 
-def _judge(listing: DataFrame, cells: DataFrame) -> DataFrame:
+def _with_status(listing: DataFrame, cells: DataFrame) -> DataFrame:
     findings = cells.groupBy("stored_name").agg(
         *exprs(
             "any(kind = 'unreadable') AS damaged",
