@@ -61,8 +61,13 @@ def test_a_stream_is_routed(run, spark, tmp_path, root):
 
 
 def test_errors_set_the_exit_status(spark, capsys, root):
-    assert main(["preview", root, "absent"], spark) == 1
-    assert "there is no table" in capsys.readouterr().err
+    for argv, complaint in (
+        (["preview", root, "absent"], "there is no table"),
+        (["tables", root], "there is no table root"),
+        (["ingest-export", f"{root}/absent.csv", root], "PATH_NOT_FOUND"),
+    ):
+        assert main(argv, spark) == 1
+        assert complaint in capsys.readouterr().err
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import json
+import os
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.catalog import all_queries
@@ -156,7 +158,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     try:
         _emit(args.handler(spark or create_session(args.master), args), args.output)
-    except (VigilakeError, ValueError) as error:
+    except BrokenPipeError:
+        # Whoever read the output, such as head, has seen enough.
+        os.dup2(os.open(os.devnull, os.O_WRONLY), sys.stdout.fileno())
+    except (VigilakeError, AnalysisException, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -43,6 +43,8 @@ def _record_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def list_tables(spark: SparkSession, root: str) -> list[str]:
     """The relative names of all tables under ``root``."""
+    if not files.exists(spark, root):
+        raise TableNotFoundError(f"there is no table root at {root}")
     names = []
     for name, is_folder in files.children(spark, root).items():
         path = f"{root}/{name}"
