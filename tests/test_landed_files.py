@@ -197,6 +197,17 @@ def test_every_format_gives_the_same_typed_row(spark, land, limit):
     )
 
 
+def test_namespaces_float_ids_and_raw_bytes_cost_no_row(spark, land):
+    folder = land(
+        {
+            "a.xml": b'<R xmlns="urn:logs"><Record><Record_Id>5000000001</Record_Id></Record></R>',
+            "a.parquet": columnar_bytes("parquet", {"Record Id": [5000000002.0], "raw": [b"\xff"]}),
+        }
+    )
+    rows = parse_files(list_landed(spark, folder), read_cells(spark, folder)).rows
+    assert_same_rows(rows.select("record_id"), [(5000000001,), (5000000002,)])
+
+
 def test_one_json_line_may_list_a_whole_file(spark, land):
     items = [{"Record Id": n, "SyslogMessage": "é" * 40} for n in range(100_000)]
     cells = read_cells(spark, land({"a.json": json.dumps(items, ensure_ascii=False).encode()}))

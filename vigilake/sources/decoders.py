@@ -13,7 +13,7 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyarrow import orc, parquet
 
-from vigilake.sources.workbook import read_first_sheet
+from vigilake.sources.workbook import local_name, read_first_sheet
 
 NumberedRows = Iterable[tuple[int, list[str | None]]]
 
@@ -79,10 +79,10 @@ def _xml_rows(content: bytes) -> tuple[list[str], NumberedRows]:
     return names, enumerate(rows, start=1)
 
 
-def _xml_records(content: bytes) -> Iterator[dict[str, str | None]]:
+def _xml_records(content: bytes) -> Iterator[dict[str, str]]:
     for _, element in ElementTree.iterparse(io.BytesIO(content)):
-        if element.tag == XML_ROW_TAG:
-            yield {cell.tag: cell.text for cell in reversed(element)}
+        if local_name(element) == XML_ROW_TAG:
+            yield {local_name(cell): "".join(cell.itertext()) for cell in reversed(element)}
             element.clear()
 
 
@@ -90,7 +90,12 @@ def _column_text(column: pa.ChunkedArray) -> list[str | None]:
     suffix = ""
     if pa.types.is_timestamp(column.type):
         suffix = "Z" if column.type.tz else ""
-        column = column.cast(pa.timestamp("us"), safe=False)
-    if not pa.types.is_nested(column.type):
-        column = column.cast(pa.large_string())
-    return [None if value is None else f"{value}{suffix}" for value in column.to_pylist()]
+        column = column.cast(pa.timestamp("us"), safe=False).cast(pa.string())
+    return [None if value is None else _value_text(value) + suffix for value in column.to_pylist()]
+
+
+def _value_text(value: object) -> str:
+    """Writers such as pandas store whole numbers as floats when a column has nulls."""
+    if isinstance(value, float) and value.is_integer() and abs(value) <= 2**53:
+        return str(int(value))
+    return value.decode(errors="replace") if isinstance(value, bytes) else str(value)

@@ -41,6 +41,11 @@ def read_first_sheet(
     ]
 
 
+def local_name(element: ElementTree.Element) -> str:
+    """An XML element's tag without its namespace."""
+    return element.tag.rpartition("}")[2]
+
+
 def _first_sheet_path(archive: zipfile.ZipFile, workbook: ElementTree.Element) -> str:
     sheet = workbook.find("{*}sheets/{*}sheet")
     (link,) = (value for name, value in sheet.attrib.items() if name.endswith("}id"))
@@ -52,7 +57,7 @@ def _first_sheet_path(archive: zipfile.ZipFile, workbook: ElementTree.Element) -
 def _elements(archive: zipfile.ZipFile, path: str, tag: str) -> Iterator[ElementTree.Element]:
     with archive.open(path) as part:
         for _, element in ElementTree.iterparse(part):
-            if element.tag.rpartition("}")[2] == tag:
+            if local_name(element) == tag:
                 yield element
                 element.clear()
 
