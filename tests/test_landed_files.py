@@ -222,6 +222,12 @@ def test_landing_never_replaces_another_file(land):
         land({"b.txt": b"uploaded"})
 
 
+def test_an_empty_file_is_listed_but_one_taken_away_is_not(spark, land, tmp_path):
+    folder = land({"empty.csv": b"", "done.csv": b"a"})
+    os.rename(os.path.join(folder, "done.csv"), tmp_path / "done.csv")
+    assert tuples(list_landed(spark, folder).select("file_name", "bytes")) == [("empty.csv", 0)]
+
+
 def test_workbook_details():
     shared = """<si><t>When</t></si>
                 <si><r><t>a </t></r><r><t>b_x000D_</t></r><rPh><t>no</t></rPh></si>"""

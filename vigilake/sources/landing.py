@@ -20,7 +20,8 @@ from vigilake.storage.table import Table
 STORED_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS stored_name"
 
 _ARRIVALS = "_arrivals"
-_ARRIVAL_SCHEMA = "file_id bigint, file_name string, landed_at timestamp_ntz, stored_name string"
+_ARRIVAL_SCHEMA = """file_id bigint, file_name string, landed_at timestamp_ntz, empty boolean,
+                     stored_name string"""
 
 # What would take a file out of the folder, break a path, or hide the file from Spark's listing.
 _UNSAFE_IN_NAME = re.compile(r"_\Z|[%/\\:\x00-\x1f]")
@@ -49,6 +50,7 @@ def land_files(uploads: DataFrame, folder: str) -> str:
         uploads = uploads.join(arrivals.read(), "file_name", "left_anti")
     files.make_folder(spark, folder)
     uri = quote(files.qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
+    uploads = uploads.selectExpr("*", "length(content) = 0 AS empty")
     arrivals.append(uploads.mapInArrow(partial(_write_files, uri), _ARRIVAL_SCHEMA))
     return folder
 
@@ -59,7 +61,7 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         names = [safe_name(name) for name in batch["file_name"].to_pylist()]
         for name, content in zip(names, batch["content"]):
             _write_file(file_system, folder, name, content.as_buffer())
-        arrived = batch.select(["file_id", "file_name", "landed_at"])
+        arrived = batch.select(["file_id", "file_name", "landed_at", "empty"])
         yield arrived.append_column("stored_name", pa.array(names, pa.string()))
 
 
@@ -92,7 +94,8 @@ def list_landed(spark: SparkSession, folder: str) -> DataFrame:
     arrivals = Table(spark, folder, _ARRIVALS)
     recorded = arrivals.read() if arrivals.exists() else spark.createDataFrame([], _ARRIVAL_SCHEMA)
     # Spark does not list empty files, so only their recorded arrival shows them.
-    return listing.join(recorded, "stored_name", "full").selectExpr(
+    present = listing.join(recorded, "stored_name", "full").where("length IS NOT NULL OR empty")
+    return present.selectExpr(
         "stored_name",
         "file_id",
         "coalesce(file_name, stored_name) AS file_name",
