@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The length in bytes of a file, or of all files in a folder."""
     file_system, location = _locate(spark, path)
