@@ -13,7 +13,7 @@ from vigilake.llm.frames import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the languages that ``lang`` names.
+    """Drop texts that are null, have no letter, or are in no language that ``lang`` names.
 
     A row is judged by its text alone, so one with a null or wrong ``lang`` or id may stay.
     """

@@ -23,9 +23,7 @@ def unigram_scores(training: list[str | None], texts: list[str | None]) -> list[
     counts = Counter(token for text in training for token in [*spaced_words(text), None])
     total = counts.total() + len(counts) + 1
     seen = ([counts[token] for token in [*spaced_words(text), None]] for text in texts)
-    return [
-        (len(cs), sum(c > 0 for c in cs), sum(math.log10((c + 1) / total) for c in cs)) for cs in seen
-    ]
+    return [(len(s), sum(map(bool, s)), sum(math.log10((c + 1) / total) for c in s)) for s in seen]
 
 
 def luhn(digits: str) -> bool:

@@ -67,7 +67,8 @@ def test_random_merges_with_tokens_that_merging_never_reaches(spark, path, tmp_p
 
 def test_null_and_unknown_ids_decode_to_nothing(spark, vocabulary):
     rows = [(1, None), (2, []), (3, [320, None, -1, 10**6, 49407])]
-    decoded = by_id(decode_documents(corpus(spark, rows, schema="doc_id long, ids array<long>"), vocabulary))
+    encoded = corpus(spark, rows, schema="doc_id long, ids array<long>")
+    decoded = by_id(decode_documents(encoded, vocabulary))
     assert [decoded[i]["decoded"] for i in (1, 2, 3)] == ["", "", "a</w> <|endoftext|>"]
 
 

@@ -54,8 +54,8 @@ def test_scores_are_transitions_times_emissions(spark, rows, trained):
         return total
 
     expected = [(doc_id, score(text)) for doc_id, text in rows]
-    assert_same_rows(scores.select("doc_id", "score"), expected)
-    assert_same_rows(score_documents(corpus(spark, rows), model).select("doc_id", "score"), expected)
+    for scored in (scores, score_documents(corpus(spark, rows), model)):
+        assert_same_rows(scored.select("doc_id", "score"), expected)
 
 
 def test_the_next_word_has_a_whole_distribution_after_every_history(trained):
@@ -85,7 +85,8 @@ def test_words_beyond_the_seeds_join_the_class_of_their_role(tuned_session):
     roles = {"d": 3, "n": 40, "v": 30}
 
     def word(role):
-        return role + str(rng.choices(range(roles[role]), [1 / (n + 1) for n in range(roles[role])])[0])
+        ranks = range(1, roles[role] + 1)
+        return role + str(rng.choices(ranks, [1 / rank for rank in ranks])[0])
 
     texts = [(i, " ".join(map(word, "dnv" * 8))) for i in range(300)]
     session = tuned_session({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})

@@ -13,13 +13,14 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def run_on(spark, folder, rows, items):
     docs = corpus(spark, rows, "key", "score", "spans", "ids", schema=DOCUMENTS)
     docs.write.parquet(f"{folder}/documents.parquet")
-    corpus(spark, items, schema="item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = corpus(spark, items, schema="item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return corpus_pipeline.run(spark, str(folder))
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
-    rng = random.Random(1)
-    clean = [(i, prose(rng, 80, lang), lang, "web", None) for i, lang in enumerate([*SYLLABLES] * 8)]
+    rng, languages = random.Random(1), [*SYLLABLES] * 8
+    clean = [(i, prose(rng, 80, lang), lang, "web", None) for i, lang in enumerate(languages)]
     clean += [(None, prose(rng, 50), None, None, None), (30, prose(rng, 60_000), "north", "web", 1)]
     quote, filler = prose(rng, 20), prose(rng, 60)
     # The address is made up for the test.

@@ -42,15 +42,15 @@ def test_odd_rows_on_both_sides(spark, tmp_path):
     quote, filler = prose(rng, 13, "south"), prose(rng, 247)
     halves = quote.split()[:6], quote.split()[6:]
     items = [(9, quote), (10, quote), (10, quote), (11, None), (12, "?!"), (13, "go " * 500)]
-    rows = [(1, f"{filler} {quote}"), (2, f"{filler} more {quote}"), (3, None), (4, ""), (None, quote)]
+    rows = [(1, f"{filler} {quote}"), (2, f"{filler} more {quote}"), (3, None), (4, "")]
     rows += [(5, " ".join(halves[0])), (6, " ".join(halves[1])), (7, "go " * 50_000)]
-    rows += [(8, quote), (8, quote), (8, filler)]
+    rows += [(8, quote), (8, quote), (8, filler), (None, quote)]
     docs, benchmark = corpus(spark, rows, "name", "key"), corpus(spark, items, "term", schema=ITEMS)
 
     index_corpus(docs, path := str(tmp_path / "index"))
     assert_like_brute_force(contamination(spark.read.parquet(path), benchmark), rows, items, 13, 2)
-    clean = [rows[i] for i in (1, 2, 3, 5, 6, 10)]
-    assert_same_rows(drop_contaminated(docs, benchmark), [(*row, "extra", "extra") for row in clean])
+    clean = [(*rows[i], "extra", "extra") for i in (1, 2, 3, 4, 5, 9)]
+    assert_same_rows(drop_contaminated(docs, benchmark), clean)
 
 
 def test_matches_name_their_words(spark):
@@ -65,5 +65,6 @@ def test_matches_name_their_words(spark):
 
 def test_empty_tables(spark):
     some, none = [(1, "a b")], []
-    assert tuples(contamination(index_corpus(corpus(spark, none)), corpus(spark, some, schema=ITEMS))) == []
+    empty_index = index_corpus(corpus(spark, none))
+    assert tuples(contamination(empty_index, corpus(spark, some, schema=ITEMS))) == []
     assert tuples(drop_contaminated(corpus(spark, some), corpus(spark, none, schema=ITEMS))) == some

@@ -63,7 +63,7 @@ def test_code_lengths_are_those_of_coding_byte_by_byte(spark, labelled, order):
 
 def test_unseen_texts_and_odd_rows(spark, labelled):
     rng = random.Random(3)
-    noise = [(None, labelled[0][1], "north"), (50, None, "void"), (51, "42", "void"), (52, "x", None)]
+    noise = [(None, *labelled[0][1:]), (50, None, "void"), (51, "42", "void"), (52, "x", None)]
     model = train_languages(corpus(spark, [*labelled, *noise, labelled[1]], "lot", schema=LABELLED))
     assert list(model.trees) == sorted(SYLLABLES)
 
@@ -82,7 +82,8 @@ def test_unseen_texts_and_odd_rows(spark, labelled):
 
 def test_the_sample_is_bounded_and_leaves_no_language_out(spark, labelled):
     rows = [(i, chr(0x4E00 + i) * 10, "many") for i in range(500)] + [(900, "long " * 500, "one")]
-    model = train_languages(corpus(spark, rows, schema=LABELLED), 2, sample_rows=40, sample_bytes=300)
+    docs = corpus(spark, rows, schema=LABELLED)
+    model = train_languages(docs, order=2, sample_rows=40, sample_bytes=300)
     assert list(model.trees) == ["many", "one"]
     assert len(model.trees["many"][2].grams) <= 5 * 5
 

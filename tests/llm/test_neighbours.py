@@ -19,20 +19,22 @@ EMBEDDINGS = "vec_id long, embedding array<double>"
 
 def clustered(count: int, dims: int = 48) -> np.ndarray:
     rng = np.random.default_rng(1)
-    return rng.normal(size=(40, dims))[rng.integers(40, size=count)] + rng.normal(0, 0.6, (count, dims))
+    centres = rng.normal(size=(40, dims))
+    return centres[rng.integers(40, size=count)] + rng.normal(0, 0.6, (count, dims))
 
 
 def test_recall_and_exact_scores_with_a_third_of_the_rows_on_one_vector(spark):
     rows = clustered(3000) * np.arange(1, 3001)[:, None]
     rows[::3] = rows[0]
     vectors = dict(enumerate(rows.tolist()))
-    index = build_vector_index(corpus(spark, list(vectors.items()), schema=EMBEDDINGS), block_rows=100)
+    embeddings = corpus(spark, list(vectors.items()), schema=EMBEDDINGS)
+    index = build_vector_index(embeddings, block_rows=100)
     queries = index.vectors.where("vec_id % 25 = 0")
     found = tuples(nearest_neighbours(index, queries))
     truth = plain.nearest(vectors, list(range(0, 3000, 25)))
 
     scores = {(query, other): score for query, _, other, score in truth}
-    hits = [score == pytest.approx(scores.get((q, other)), abs=1e-12) for q, _, other, score in found]
+    hits = [row[3] == pytest.approx(scores.get(row[::2]), abs=1e-12) for row in found]
     assert len(found) == len(truth) and np.mean(hits) >= 0.9
     assert measure_recall(index, queries) == pytest.approx(np.mean(hits))
     assert [other for query, _, other, _ in sorted(found) if query == 75] == [0, 3, 6, 9, 12]
@@ -46,7 +48,8 @@ def test_most_candidates_are_abandoned_and_true_neighbours_are_not():
     columns, distances = np.hsplit(rows, 4), 2 - 2 * rows[:100] @ rows.T
     radii, shares = np.sort(distances)[:, 5], critical_shares(64, 16, 0.001)
     queries = [part[:100] for part in columns]
-    assert len(scan_block(queries[:1], columns[:1], radii, shares[:1], 2000)[0]) < 0.1 * distances.size
+    after_one_block, _ = scan_block(queries[:1], columns[:1], radii, shares[:1], 2000)
+    assert len(after_one_block) < 0.1 * distances.size
     assert len(scan_block(queries, columns, radii, shares, 5)[0]) >= 0.98 * 600
 
 

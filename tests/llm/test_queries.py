@@ -68,10 +68,9 @@ def test_repeated_passages(spark, small_dir, rows):
 def test_simhash_groups(spark, small_dir, rows):
     prints = {doc_id: plain.simhash(text) for doc_id, text in rows}
     groups = plain.components(list(prints.values()))
-    assert_same_rows(
-        queries.simhash_groups(spark, small_dir),
-        [(i, f"{f:016x}", min(j for j in prints if prints[j] in groups[f])) for i, f in prints.items()],
-    )
+    first = {f: min(i for i in prints if prints[i] in group) for f, group in groups.items()}
+    expected = [(i, f"{f:016x}", first[f]) for i, f in prints.items()]
+    assert_same_rows(queries.simhash_groups(spark, small_dir), expected)
 
 
 def test_token_round_trips(spark, small_dir, rows):

@@ -15,22 +15,25 @@ def rows():
     for _ in range(40):
         drifting[rng.randrange(400)] = prose(rng, 1, "south")
         texts.append(" ".join(drifting))
-    texts += [None, "", " \n", "one", "One\tTWO", "one two", "a b c d", prose(rng, 70_000), texts[0]]
+    texts += [None, "", " \n", "one", "One\tTWO", "one two", "a b c d"]
+    texts += [prose(rng, 70_000), texts[0]]
     rng.shuffle(texts)
     rows = list(enumerate(texts))
-    return [*rows, rows[0], rows[0], (None, texts[5]), (None, "alone without any id"), (1, "same id")]
+    nameless = [(None, texts[5]), (None, "alone without any id")]
+    return [*rows, rows[0], rows[0], *nameless, (1, "same id")]
 
 
 def smallest_ids(rows) -> list[int | None]:
-    fingerprints = [plain.simhash(text) for _, text in rows]
-    groups, ids = plain.components(fingerprints), [doc_id for doc_id, _ in rows]
-    members = ({i for i, other in zip(ids, fingerprints) if other in groups[f]} for f in fingerprints)
+    prints = [plain.simhash(text) for _, text in rows]
+    groups, ids = plain.components(prints), [doc_id for doc_id, _ in rows]
+    members = ({i for i, other in zip(ids, prints) if other in groups[own]} for own in prints)
     return [min(group - {None}, default=None) for group in members]
 
 
 def test_groups_are_those_of_comparing_all_pairs(spark, rows):
     groups = tuples(near_duplicate_groups(corpus(spark, rows, "fingerprint", "key")))
-    expected = [(i, plain.simhash(text), first) for (i, text), first in zip(rows, smallest_ids(rows))]
+    firsts = smallest_ids(rows)
+    expected = [(i, plain.simhash(text), first) for (i, text), first in zip(rows, firsts)]
     assert_same_rows([(i, value % 2**64, first) for i, value, first in groups], expected)
     assert len({value for _, value, _ in groups}) > len({first for *_, first in groups}) + 10
 

@@ -37,7 +37,8 @@ def patchwork(rng: random.Random, count: int) -> list[tuple]:
 
 def test_shared_pieces_and_odd_rows(spark):
     rng = random.Random(1)
-    rows, long_text, twice = patchwork(rng, 200), prose(rng, 40_000, "east"), prose(rng, 30, "south")
+    rows = patchwork(rng, 200)
+    long_text, twice = prose(rng, 40_000, "east"), prose(rng, 30, "south")
     rows += [(500, None), (501, ""), (None, rows[0][1]), rows[5], rows[5], (rows[6][0], rows[7][1])]
     rows += [(502, long_text), (2**62, long_text[70_000:90_000]), (503, twice + twice)]
     rows += [(504, "a" * 50), (505, "b" + "a" * 200_000), (506, "ab " * 30), (507, "ab " * 9000)]

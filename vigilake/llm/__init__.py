@@ -1,6 +1,6 @@
 """Preparation of text corpora for training language models.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless stated otherwise:
 
 - A null text is an empty text, and every text is processed whole, however long it is.
 - Every input row gives one result row, also when its id is null or repeated.

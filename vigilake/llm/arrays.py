@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text that a task works on at a time. A longer document is a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 _SPACE = ord(" ")
 

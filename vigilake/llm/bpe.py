@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_lowercase
 
 import ahocorasick
 import numpy as np
@@ -96,7 +97,7 @@ class Vocabulary:
 
 
 class _Encoder(dict):
-    """Maps the white-space-free chunks of a text to their ids as bytes, and remembers short ones."""
+    """Maps the chunks between white space to their ids as bytes, and remembers short ones."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -108,27 +109,36 @@ class _Encoder(dict):
         self.compatible = lru_cache(_REMEMBERED)(
             lambda left, right: vocabulary.compatible(left, right, vocabulary.size)
         )
+        # Most chunks are small letters only. They skip the splitter if it leaves such text alone.
+        untouched = self.words(ascii_lowercase) == [ascii_lowercase]
+        skippable = untouched and not any(map(str.isalpha, special))
+        self.is_plain = re.compile("[a-z]+" if skippable else "(?!)").fullmatch
 
     def __missing__(self, chunk: bytes) -> bytes:
-        ids = array("i")
-        for piece in self.around_special(chunk.decode(errors="replace")):
-            if piece in self.vocabulary.special:
-                ids.append(self.vocabulary.special[piece])
-                continue
-            for word, _ in self.split(self.normalize(piece)):
-                ids.extend(self.backtrack(_mark_end(word)))
-        encoded = ids.tobytes()
+        text = chunk.decode(errors="replace")
+        encoded = self.backtrack(text) if self.is_plain(text) else b"".join(self.pieces(text))
         if len(self) >= _REMEMBERED:
             self.clear()
         if len(chunk) <= _LONGEST_REMEMBERED:
             self[chunk] = encoded
         return encoded
 
-    def backtrack(self, word: str) -> list[int]:
+    def words(self, text: str) -> list[str]:
+        return [word for word, _ in self.split(self.normalize(text))]
+
+    def pieces(self, text: str) -> Iterator[bytes]:
+        for piece in self.around_special(text):
+            if piece in self.vocabulary.special:
+                yield array("i", [self.vocabulary.special[piece]]).tobytes()
+                continue
+            for word in self.words(piece):
+                yield self[word.encode()] if self.is_plain(word) else self.backtrack(word)
+
+    def backtrack(self, word: str) -> bytes:
         """The tokens of one word. Positions count the symbols that are still to be encoded."""
         lengths, next_shorter = self.vocabulary.lengths, self.vocabulary.next_shorter
         longest, seen = [None], -1
-        for position, token in self.vocabulary.automaton.iter(word[::-1]):
+        for position, token in self.vocabulary.automaton.iter(_mark_end(word)[::-1]):
             if position > seen:
                 longest.append(token)
                 seen = position
@@ -148,7 +158,7 @@ class _Encoder(dict):
                 tokens.append(token)
                 left -= lengths[token]
                 token = longest[left]
-        return tokens
+        return array("i", tokens).tobytes()
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
@@ -171,7 +181,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     The spellings lie in one buffer with a table of offsets, from which each id's bytes are copied.
     """
-    table = pa.array([f" {spelling}" for spelling in vocabulary.spellings] + [""], pa.large_string())
+    table = pa.array([f" {token}" for token in vocabulary.spellings] + [""], pa.large_string())
 
     @F.arrow_udf("string")
     def bpe_decode(id_lists: pa.Array) -> pa.Array:
@@ -195,7 +205,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace ``decoded``, the text of each row's ``ids``; empty if they are null or none."""
+    """Add or replace ``decoded``, the text of each row's ``ids``; empty if there are none."""
     return annotate(encoded, F.struct(decode(F.col("ids"), vocabulary).alias("decoded")))
 
 

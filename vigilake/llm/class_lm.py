@@ -171,7 +171,7 @@ def _classify(docs: DataFrame, vocabulary: DataFrame, lookup_bytes: int) -> Data
 
 
 def _count_floor(vocabulary: DataFrame, budget: int) -> float:
-    """The lowest power of two such that all words at least that common fit into ``budget`` bytes."""
+    """The lowest power of two such that all words at least that common fit ``budget`` bytes."""
     bands = vocabulary.groupBy(F.expr("length(bin(count)) - 1 AS band"))
     floor = float("inf")
     for band, size in sorted(bands.agg(F.sum(F.length("word") + _BYTES_PER_ENTRY)).collect())[::-1]:
@@ -191,7 +191,7 @@ def _class_grams(classes: np.ndarray, settings: Settings) -> np.ndarray:
 
 
 def _witten_bell(counts: np.ndarray, possible: np.ndarray) -> np.ndarray:
-    """Each history's distribution, which leans on the shorter history once per distinct follower."""
+    """Each history's distribution, leaning on the shorter history once per distinct follower."""
     shorter = _witten_bell(counts.sum(axis=0), possible) if counts.ndim > 1 else possible
     followers = np.maximum(np.count_nonzero(counts, axis=-1, keepdims=True), 1)
     mixed = counts + followers * shorter / shorter.sum(axis=-1, keepdims=True)

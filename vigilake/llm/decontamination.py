@@ -84,5 +84,6 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, that :func:`contamination` does not mark."""
     report = contamination(index_corpus(docs), benchmark, window, 0, one_in)
-    marked = stored(report.where("contaminated").selectExpr("struct(doc_id, digest) AS key").distinct())
+    keys = report.where("contaminated").selectExpr("struct(doc_id, digest) AS key")
+    marked = stored(keys.distinct())
     return skew_safe_join(boxed(docs, row_key()), marked, ["key"], "left_anti").select("row.*")

@@ -39,7 +39,7 @@ def boxed(docs: DataFrame, key: Column) -> DataFrame:
 
 
 def unboxed(joined: DataFrame, result: Column) -> DataFrame:
-    """The columns of the boxed ``row`` and the fields of a struct, as :func:`annotate` adds them."""
+    """The columns of the boxed ``row``, with the fields of a struct as in :func:`annotate`."""
     added = joined.select(result).schema[0].dataType.names
     kept = _others(joined.schema["row"].dataType.names, added)
     return joined.select(*(f"row.{name}" for name in kept), F.inline(F.array(result)))

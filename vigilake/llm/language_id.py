@@ -23,7 +23,7 @@ from vigilake.operators.joins import skew_safe_join
 
 UNDETERMINED = "und"
 _MAX_ORDER = 6
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 
 
 class _Depth(NamedTuple):
@@ -172,12 +172,14 @@ def _grow_tree(longest_grams: np.ndarray, longest_counts: np.ndarray, order: int
     for depth in range(order + 1):
         grams, members = np.unique(longest_grams & _last_bytes(depth + 1), return_inverse=True)
         counts = np.bincount(members, longest_counts)
-        contexts, context_of, escapes = np.unique(grams >> 8, return_inverse=True, return_counts=True)
+        contexts, context_of = np.unique(grams >> 8, return_inverse=True)
+        escapes = np.bincount(context_of)
         totals = np.bincount(context_of, counts) + escapes
         shares = counts / totals[context_of]
         below = np.searchsorted(lower_grams, grams & _last_bytes(max(depth, 1)))
         remaining = np.maximum(1 - np.bincount(context_of, lower_shares[below]), 1e-300)
-        tree.append(_Depth(grams, -np.log2(shares), contexts, np.log2(totals * remaining / escapes)))
+        escape_bits = np.log2(totals * remaining / escapes)
+        tree.append(_Depth(grams, -np.log2(shares), contexts, escape_bits))
         lower_grams, lower_shares = grams, shares
     return tree
 

@@ -2,8 +2,8 @@
 
 Unit vectors are rotated at random, assigned to the list of their nearest centroid and stored in
 blocks of columns. After a rotation, the first dimensions of a distance are a fair sample of it. So
-within each probed list a test on the partial distance abandons a candidate as soon as it is unlikely
-to beat the query's current best (Gao and Long, 2023). Survivors are scored on the original vectors.
+within each probed list a test on the partial distance abandons a candidate once it is unlikely to
+beat the query's current best (Gao and Long, 2023). Survivors are scored on the original vectors.
 """
 
 import math
@@ -109,11 +109,10 @@ def build_vector_index(
     firsts = F.from_json(F.lit(str(first_blocks.tolist())), "array<long>")
     start, end = firsts[F.col("list")], firsts[F.col("list") + 1]
     grouped = listed.withColumn("block", start + F.pmod(F.xxhash64("vec_id"), end - start))
-    blocks = grouped.groupBy("block").applyInArrow(
-        pack, "block long, vec_ids array<long>, columns array<binary>, originals binary"
-    )
+    layout = "block long, vec_ids array<long>, columns array<binary>, originals binary"
+    blocks = stored(grouped.groupBy("block").applyInArrow(pack, layout))
     probes = _needed_probes(sample, centroids, target_recall)
-    return VectorIndex(vectors, stored(blocks), rotation, centroids, first_blocks, block_dims, probes)
+    return VectorIndex(vectors, blocks, rotation, centroids, first_blocks, block_dims, probes)
 
 
 def nearest_neighbours(
@@ -144,7 +143,7 @@ def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 5) -> float:
     """The share of the true ``k`` nearest that a search finds, against a scan of everything."""
     everything = replace(index, probes=len(index.centroids), block_dims=len(index.rotation))
     truth = nearest_neighbours(everything, queries, k, significance=0)
-    found = nearest_neighbours(index, queries, k).select("query_id", "vec_id", F.lit(1).alias("hit"))
+    found = nearest_neighbours(index, queries, k).selectExpr("query_id", "vec_id", "1 AS hit")
     compared = truth.join(found, ["query_id", "vec_id"], "left")
     return compared.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
@@ -162,7 +161,11 @@ def critical_shares(dims: int, block_dims: int, significance: float) -> np.ndarr
 
 
 def scan_block(
-    queries: list[np.ndarray], columns: list[np.ndarray], radii: np.ndarray, shares: np.ndarray, k: int
+    queries: list[np.ndarray],
+    columns: list[np.ndarray],
+    radii: np.ndarray,
+    shares: np.ndarray,
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of query and candidate that pass every test against the queries' squared ``radii``.
 
@@ -228,9 +231,8 @@ def _probe(
             query_ids, vec_ids, floors = (
                 row[name].values.to_numpy() for name in ("query_ids", "vec_ids", "floors")
             )
-            asked, originals = (
-                np.frombuffer(row[name].as_py()).reshape(-1, dims) for name in ("asked", "originals")
-            )
+            asked = np.frombuffer(row["asked"].as_py()).reshape(-1, dims)
+            originals = np.frombuffer(row["originals"].as_py()).reshape(-1, dims)
             columns = [
                 np.frombuffer(part.as_py(), np.float32).reshape(len(vec_ids), -1)
                 for part in row["columns"]
@@ -275,7 +277,9 @@ def _column_blocks(rows: np.ndarray, block_dims: int) -> list[np.ndarray]:
     return [np.ascontiguousarray(rows[:, start : start + block_dims]) for start in starts]
 
 
-def _cosines(left: np.ndarray, lefts: np.ndarray, right: np.ndarray, rights: np.ndarray) -> np.ndarray:
+def _cosines(
+    left: np.ndarray, lefts: np.ndarray, right: np.ndarray, rights: np.ndarray
+) -> np.ndarray:
     """Summed pair by pair, so that equal vectors get equal scores wherever they are stored."""
     scores = np.empty(len(lefts))
     for pairs in arrays.slices(np.full(len(lefts), left.shape[1]), _NUMBERS_AT_ONCE):

@@ -174,7 +174,7 @@ RECOGNIZERS = (
 def personal_data_spans(
     text: Column, min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
 ) -> Column:
-    """The personal data in a non-null text: ``kind``, ``start``, ``end``, ``base`` and ``score``."""
+    """The spans in a non-null text: ``kind``, ``start``, ``end``, ``base`` and ``score``."""
     return spans.in_order(_recognize(text, recognizer, min_score) for recognizer in recognizers)
 
 

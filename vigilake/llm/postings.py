@@ -143,8 +143,8 @@ def _search_segment(lists: pa.RecordBatch, window: int, slop: int) -> pa.Table:
         real = (spare <= slop) & (ends <= doc_ends[np.searchsorted(doc_ends, starts)])
         which, starts, ends, spare = which[real], starts[real], ends[real], spare[real]
         each = np.repeat(np.arange(len(which)), users[which])
-        kinds = item_lists[arrays.ranges(item_offsets[which], users[which])] * 2 + (spare[each] == 0)
-        found.append(_join_runs(kinds, starts[each], ends[each]))
+        matched_items = item_lists[arrays.ranges(item_offsets[which], users[which])]
+        found.append(_join_runs(matched_items * 2 + (spare[each] == 0), starts[each], ends[each]))
 
     kinds, starts, ends = _join_runs(*np.concatenate(found).T).T
     ordinals = np.searchsorted(doc_ends, starts)

@@ -29,8 +29,10 @@ def _repeated(items: Column) -> Column:
 
 
 def _repeated_triples(words: Column, _: Column) -> Column:
-    triples = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
-    return let(triples, _repeated)
+    def triple(word: Column, i: Column) -> Column:
+        return F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))
+
+    return let(F.transform(words, triple), _repeated)
 
 
 def _closed_lines(lines: Column, _: Column) -> Column:

@@ -1,7 +1,7 @@
 """The corpus operators applied to a dataset, with compact results that runs can be compared by.
 
 The dataset is a folder with ``documents``, ``benchmark``, ``labels`` and ``embeddings`` as
-``<name>.parquet``. Long outputs, such as token ids or cleaned texts, are reported as SHA-256 digests.
+``<name>.parquet``. Long outputs, such as token ids, are reported as SHA-256 digests.
 """
 
 import os
@@ -51,7 +51,8 @@ def held_out(folds: int) -> Column:
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The word-end vocabulary from a folder, by default the one that TOKENIZER_DIR names."""
-    return bpe.Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return bpe.Vocabulary(os.path.join(folder, TOKENIZER_FILE))
 
 
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one has."""
-    return suffix_dedup.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text")).select(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return suffix_dedup.remove_repeats(docs).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         (F.octet_length(whole_text()) - F.length("kept")).cast("long").alias("n_removed"),
@@ -122,7 +124,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, and from which items."""
     index = decontamination.index_corpus(read_documents(spark, data_dir))
-    return decontamination.contamination(index, read_table(spark, data_dir, "benchmark")).selectExpr(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.contamination(index, benchmark).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

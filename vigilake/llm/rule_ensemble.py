@@ -1,7 +1,7 @@
 """A sparse rule ensemble for yes-or-no labels (Friedman and Popescu, 2008).
 
-Small boosted trees propose rules, one for the path to each node. Lasso logistic regression keeps the
-few that matter. The model is then a sum of ``CASE WHEN`` terms that Spark compiles with the query.
+Small boosted trees propose rules, one for the path to each node. Lasso logistic regression keeps
+the few that matter. The model is then a sum of ``CASE WHEN`` terms, which becomes part of a query.
 """
 
 import operator
@@ -76,7 +76,8 @@ def fit_rules(
     if positives in (0, len(labels)):
         return RuleEnsemble(prior, {})
 
-    proposed = _boosted_paths(statistics, labels, prior, n_trees, depth, np.random.default_rng(seed))
+    random = np.random.default_rng(seed)
+    proposed = _boosted_paths(statistics, labels, prior, n_trees, depth, random)
     # Of the rules that split the rows alike, the shortest is kept.
     distinct: dict[bytes, Rule] = {}
     for rule in sorted(proposed, key=len):
@@ -135,7 +136,7 @@ def _boosted_paths(
 
     def grow(path: Rule, inside: np.ndarray, levels: int) -> Iterator[Rule]:
         rows = np.flatnonzero(inside & drawn)
-        split = levels and _best_split({name: statistics[name][rows] for name in names}, errors[rows])
+        split = levels and _best_split({n: statistics[n][rows] for n in names}, errors[rows])
         if not split:
             log_odds[inside] += _LEARNING_RATE * errors[rows].sum() / (spread[rows].sum() + 1)
             return

@@ -91,7 +91,8 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
             fall = F.zeroifnull(F.get(rises, F.get(before.counts, leaves) - 1))
             change = F.when(enters == leaves, 0).otherwise(rises[before.counts[enters]] - fall)
             counts = F.transform(
-                before.counts, lambda c, s: c + (s == enters).cast("int") - (s == leaves).cast("int")
+                before.counts,
+                lambda count, s: count + (s == enters).cast("int") - (s == leaves).cast("int"),
             )
             total = before.total + change
             return state(counts, total, F.when(i >= window - 1, F.least(before.lowest, total)))

@@ -100,7 +100,7 @@ def drop_near_duplicates(
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and ``fingerprint``, and the key of each fingerprint's group ``leader``."""
+    """Each row's ``key`` and ``fingerprint``, and the key of each fingerprint's ``leader``."""
     hashed = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     members = stored(docs.select(row_key().alias("key"), hashed))
     first = F.expr("min(struct(key.doc_id IS NULL AS nameless, key)) AS first")
@@ -122,8 +122,8 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    shifted = (itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
+    skips = range(min(shingle_words, len(words)))
+    shingles = map(b" ".join, zip(*(itertools.islice(words, skip, None) for skip in skips)))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_HASH_SEED)), "<u8")
     votes = np.zeros(_BITS, np.int64)
     for start in range(0, len(hashes), _HASHES_AT_ONCE):
