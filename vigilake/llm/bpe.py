@@ -31,9 +31,12 @@ from vigilake.llm.frames import annotate, whole_text
 
 # Added to the code point of a word's last symbol, which makes it a symbol of its own.
 _WORD_END = 0x1000
-# Entries that a task remembers of encoded words and of the pair-compatibility table.
-_REMEMBERED = 1 << 18
+# What a task remembers: cells of the pair-compatibility table, which is filled as it is used, and
+# encoded chunks up to a length.
+_PAIRS_REMEMBERED = 1 << 18
+_CHUNKS_REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED = 64
+_IDS_AT_ONCE = 1 << 19
 
 
 class Vocabulary:
@@ -106,7 +109,7 @@ class _Encoder(dict):
         self.split = splitter.pre_tokenizer.pre_tokenize_str
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.around_special = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})").split
-        self.compatible = lru_cache(_REMEMBERED)(
+        self.compatible = lru_cache(_PAIRS_REMEMBERED)(
             lambda left, right: vocabulary.compatible(left, right, vocabulary.size)
         )
         # Most chunks are small letters only. They skip the splitter if it leaves such text alone.
@@ -117,7 +120,7 @@ class _Encoder(dict):
     def __missing__(self, chunk: bytes) -> bytes:
         text = chunk.decode(errors="replace")
         encoded = self.backtrack(text) if self.is_plain(text) else b"".join(self.pieces(text))
-        if len(self) >= _REMEMBERED:
+        if len(self) >= _CHUNKS_REMEMBERED:
             self.clear()
         if len(chunk) <= _LONGEST_REMEMBERED:
             self[chunk] = encoded
@@ -183,8 +186,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """
     table = pa.array([f" {token}" for token in vocabulary.spellings] + [""], pa.large_string())
 
-    @F.arrow_udf("string")
-    def bpe_decode(id_lists: pa.Array) -> pa.Array:
+    def spell(id_lists: pa.Array) -> pa.Array:
         tokens, offsets = arrays.flat_lists(id_lists)
         nothing = len(table) - 1
         tokens = np.where((tokens >= 0) & (tokens < nothing), tokens, nothing).astype(np.int32)
@@ -192,6 +194,11 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
         spaced = arrays.binary_array(data, starts[offsets])
         return compute.binary_replace_slice(spaced, 0, 1, b"").cast(pa.string())
 
+    @F.arrow_udf("string")
+    def bpe_decode(id_lists: pa.Array) -> pa.Array:
+        steps = arrays.slices(id_lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
+        return pa.concat_arrays([spell(id_lists[rows]) for rows in steps])
+
     return bpe_decode(ids)
 
 

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from vigilake.llm import arrays
 from vigilake.llm.frames import stored, whole_text

@@ -114,7 +114,8 @@ def hash_rows(rows: np.ndarray) -> np.ndarray:
 def seen_earlier(rows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """Whether each row of bytes also occurs with a smaller document id."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(rows).reshape(-1))]
-    encoded = pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), buffers).dictionary_encode()
+    values = pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), buffers)
+    encoded = values.dictionary_encode()
     codes = encoded.indices.to_numpy()
     earliest = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(earliest, codes, doc_ids)

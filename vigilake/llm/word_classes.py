@@ -1,7 +1,7 @@
 """Word classes by exchange clustering (Kneser and Ney, 1993).
 
 A word moves to the class that most raises the likelihood of a class bigram model. The commonest
-words, the *seeds*, are exchanged one by one on their bigram counts until none moves. All other words
+words, the *seeds*, are exchanged one by one on their bigram counts until none moves. All others
 are then exchanged at once across the cluster, each by its own neighbours against those frozen
 counts (Uszkoreit and Brants, 2008). So the vocabulary has no limit and never leaves the cluster.
 """
@@ -26,7 +26,7 @@ MAX_CLASSES = 128
 def cluster_words(
     docs: DataFrame, n_classes: int = 64, seed_words: int = 1024, min_count: int = 3
 ) -> DataFrame:
-    """The stored vocabulary of all texts: each ``word`` as bytes, its ``count`` and ``word_class``."""
+    """The stored vocabulary: each ``word`` as bytes, with its ``count`` and ``word_class``."""
     if not FIRST_CLASS < n_classes <= MAX_CLASSES:
         raise ValueError(f"n_classes must be from {FIRST_CLASS + 1} to {MAX_CLASSES}")
     texts = docs.select(whole_text().alias("text"))
@@ -146,7 +146,8 @@ def _commonest_words(texts: DataFrame, limit: int) -> pa.Array:
         for words in map(split, arrays.text_blocks(batches, arrays.BLOCK_BYTES)):
             yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
 
-    counts = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    partial = texts.mapInArrow(count, "word binary, n long")
+    counts = partial.groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.where("word != X''").orderBy(F.desc("n"), "word").limit(limit).collect()
     return pa.array([b"", *(bytes(row.word) for row in top)], pa.binary())
 
