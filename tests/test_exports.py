@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.file_builders import HEADER, columnar_bytes, csv_bytes, line, sheet_rows, xlsx_bytes
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, executed_plan, read_rows, tuples
 from vigilake.errors import (
     ColumnClashError,
     MissingConnectorError,
@@ -13,8 +13,12 @@ from vigilake.errors import (
     UnsupportedFormatError,
 )
 from vigilake.logs import queries
-from vigilake.logs.exports import ingest_syslog, read_connector_exports, read_log_export
+from vigilake.logs.exports import ingest_syslog, read_log_export
+from vigilake.logs.landed_files import upsert_landed_files
 from vigilake.operators.normalize import clean_column_names, local_times_to_utc, normalize_export
+from vigilake.schemas import LOG_LINE
+from vigilake.sources.connectors import read_connector_exports
+from vigilake.sources.queries import scan_connector_exports
 from vigilake.sources.readers import CONNECTORS, scan_by_extension
 from vigilake.storage.catalog import read_table
 
@@ -25,7 +29,7 @@ TYPED_LINE = (7, UTC_TIME, UTC_TIME, "gw", "10.0.0.1", "auth", "info", "p", 1, 2
 @pytest.fixture
 def export(tmp_path):
     def write(name: str, content: bytes) -> str:
-        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
         return str(tmp_path / name)
 
@@ -91,10 +95,56 @@ def test_unknown_extensions_are_refused(spark, path):
         scan_by_extension(spark, path)
 
 
-def test_avro_is_read_and_missing_connectors_are_named(spark, tmp_path, export):
-    rows = spark.createDataFrame([line(7, " m ")], HEADER)
-    normalize_export(rows).write.save(str(tmp_path / "a.AVRO"), CONNECTORS["avro"][0][-1])
-    assert tuples(read_connector_exports(spark, str(tmp_path))) == [("a.AVRO", *TYPED_LINE)]
+def test_avro_files_share_a_scan_and_a_bad_file_harms_no_other(spark, tmp_path, export):
+    rows = normalize_export(spark.createDataFrame([line(7, " m ")], HEADER)).coalesce(1)
+
+    def avro_bytes(name: str, df) -> bytes:
+        df.write.save(str(tmp_path / name), CONNECTORS["avro"][0][-1])
+        return next((tmp_path / name).glob("part-*")).read_bytes()
+
+    whole = avro_bytes("whole", rows)
+    # The damaged contents are made up for this test.
+    contents = {
+        "a.AVRO": (whole, "ok"),
+        "b.avro": (avro_bytes("reordered", rows.select(*map(str.upper, rows.columns[::-1]))), "ok"),
+        "block.avro": (whole[:-1], "unreadable"),
+        "header.avro": (whole[:40], "unreadable"),
+        "text.avro": (b"no container", "unreadable"),
+        "a.xls": (b"x", "no_reader"),
+        "a.delta/day=1/part": (b"x", "no_reader"),
+        "a.csv": (b"x", "unsupported"),
+    }
+    for name, (content, _) in contents.items():
+        export(f"in/{name}", content)
+    export("in/none.avro", avro_bytes("none", rows.limit(0)))
+    result = read_connector_exports(spark, str(tmp_path / "in")).drop("file_id")
+    assert_same_rows(
+        result,
+        [
+            (name.split("/")[0], status, *(TYPED_LINE if status == "ok" else [None] * 11))
+            for name, (_, status) in contents.items()
+        ],
+    )
+    assert executed_plan(result).split("== Initial Plan ==")[0].count("FileScan avro") == 1
+
+
+def test_sample_avro_files_read_as_they_do_one_by_one(spark, data_dir, export):
+    def lines(file: dict) -> list[tuple]:
+        path = export(f"{file['file_id']}.avro", file["content"])
+        return [(file["file_id"], *row) for row in tuples(read_log_export(spark, path))]
+
+    landed = read_rows(data_dir, "connector_files")
+    containers = [f for f in landed if f["file_name"].lower().endswith(".avro")]
+    result = scan_connector_exports(spark, data_dir)
+    damaged = {row.file_id for row in result.where("status = 'unreadable'").collect()}
+    # A whole container ends in the marker that follows the closing zero of its header.
+    whole = [f for f in containers if b"\0" + f["content"][-16:] in f["content"]]
+    assert whole and damaged == {f["file_id"] for f in containers if f not in whole}
+    expected = [row for file in whole for row in lines(file)]
+    assert_same_rows(result.where("status = 'ok'").drop("status"), expected)
+
+
+def test_missing_connectors_are_named(spark, export):
     for extension, package in (("delta", "delta-spark"), ("xls", "spark-excel")):
         with pytest.raises(MissingConnectorError, match=package):
             scan_by_extension(spark, export(f"b.{extension}", b"x"))
@@ -117,6 +167,26 @@ def test_a_replaced_json_export_is_merged_again_by_its_record_id(spark, export,
     assert messages(spark, root) == [(1, "a"), (2, "c")]
 
 
+@pytest.mark.parametrize("name", ["crlf.csv", "lf.csv", "a.json", "a.orc", "a.xml"])
+def test_both_loads_store_a_file_as_it_was_written(spark, tmp_path, export, name):
+    message = "x\r\ny\rz\n" if name != "a.xml" else "1e3"
+    row = dict(zip(HEADER, line(7, message))) | {"Computer": "007", "ProcessName": "1.10"}
+    typed = (*TYPED_LINE[:3], "007", *TYPED_LINE[4:7], "1.10", 1, 2.5, message)
+    zone_free = row | dict.fromkeys(HEADER[1:3], datetime(2024, 3, 10, 6, 30))
+    record = "".join(f"<{tag}>{value}</{tag}>" for tag, value in zip(LOG_LINE.names, typed))
+    contents = {
+        "crlf.csv": b"\xef\xbb\xbf" + csv_bytes([[], row.values()], ending="\r\n"),
+        "lf.csv": csv_bytes([[], row.values()]),
+        "a.json": json.dumps(row).encode(),
+        "a.orc": columnar_bytes("orc", {title: [value] for title, value in zone_free.items()}),
+        "a.xml": f"<Records><Record>{record}</Record></Records>".encode(),
+    }
+    ingest_syslog(spark, export(f"in/{name}", contents[name]), f"{tmp_path}/one")
+    upsert_landed_files(spark, f"{tmp_path}/in", f"{tmp_path}/many")
+    for root in (f"{tmp_path}/one", f"{tmp_path}/many"):
+        assert tuples(read_table(spark, root, "syslog").select(LOG_LINE.names)) == [typed]
+
+
 def test_the_key_may_be_given_by_its_raw_names(spark, export, root):
     for name, row in (("1.csv", line(1, "a")), ("2.csv", line(2, "b"))):
         ingest_syslog(spark, export(name, csv_bytes([row])), root, keys=["Computer", HEADER[1]])
@@ -134,6 +204,11 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, export, root):
     # The damaged workbook is made up for this test.
     with pytest.raises(Exception, match="unreadable workbook"):
         ingest_syslog(spark, export("4.xlsx", b"damaged"), root)
+    for number, row in enumerate(([1], [*line(1), "extra cell"]), start=5):
+        with pytest.raises(Exception, match="MALFORMED"):
+            ingest_syslog(spark, export(f"{number}.csv", csv_bytes([line(2), row])), root)
+    with pytest.raises(UnsupportedFormatError, match="text logs"):
+        ingest_syslog(spark, export("7.txt", b"a line"), root)
     assert messages(spark, root) == [(1, "a")]
 
 

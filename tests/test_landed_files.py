@@ -18,12 +18,14 @@ from tests.file_builders import (
     uploads,
     xlsx_bytes,
 )
-from tests.support import assert_same_rows, frame, read_rows, tuples, write_dataset
+from tests.support import assert_same_rows, at, frame, read_rows, tuples, write_dataset
 from vigilake.logs import queries as logs
 from vigilake.logs.landed_files import archive_landed_files, upsert_landed_files
+from vigilake.logs.text_files import append_text_logs
 from vigilake.schemas import LOG_LINE
 from vigilake.sources import queries as sources
-from vigilake.sources.landed import parse_files, read_cells
+from vigilake.sources.csv_schemas import describe_csv_columns
+from vigilake.sources.landed import file_status, parse_files, read_cells
 from vigilake.sources.landing import land_files, list_landed
 from vigilake.sources.text_logs import numbered_lines
 from vigilake.sources.workbook import read_first_sheet
@@ -101,10 +103,12 @@ def test_sample_csv_types_are_inferred(spark, data_dir, sheets):
         for place, (name, key) in enumerate(zip(sheet.header, sheet.keys())):
             cells = [row[place][1] for row in sheet.rows if row[place][1]]
             kind = next(kind for kind, fits in tests.items() if all(map(fits, cells)))
+            clean = re.sub(r"[][()\t\n]", "", name.replace("Abu Dhabi, Muscat", "UTC"))
+            clean = clean.replace(" ", "_")
             expected.append(
-                (number, place + 1, name, sheet.keys().count(key) > 1, len(cells), kind)
+                (number, place + 1, name, clean, sheet.keys().count(key) > 1, len(cells), kind)
             )
-    assert_same_rows(sources.infer_csv_schemas(spark, data_dir).drop("clean_name"), expected)
+    assert_same_rows(sources.infer_csv_schemas(spark, data_dir), expected)
 
 
 def test_status_of_odd_and_damaged_files(spark, tmp_path):
@@ -158,8 +162,22 @@ def test_csv_cells_survive_any_quoting(spark, land):
     assert_same_rows(cells, 2 * list(enumerate(rows, start=1)))
 
 
-@pytest.mark.parametrize("limit", [1 << 20, 0], ids=["whole", "streamed"])
-def test_every_format_gives_the_same_typed_row(spark, land, limit):
+def test_a_large_csv_file_is_judged_like_a_small_one(spark, tmp_path):
+    start = b"a,b\r\n" + (b'"x\r\ny",' + b"z" * 8000 + b"\r\n") * 8500
+    # The damaged endings are made up for this test.
+    for name, ending in {"whole": b"", "cut": b'1,"open', "latin": b"1,\xe9"}.items():
+        (tmp_path / f"{name}.csv").write_bytes(start + ending)
+    assert_same_rows(
+        file_status(spark, str(tmp_path)).select("file_name", "good_rows"),
+        [("whole.csv", 8500), ("cut.csv", None), ("latin.csv", None)],
+    )
+    cells = read_cells(spark, str(tmp_path), where="_metadata.file_name = 'whole.csv'")
+    assert tuples(cells.where("kind = 'row'").selectExpr("cells[0]").distinct()) == [("x\r\ny",)]
+    described = describe_csv_columns(spark, str(tmp_path)).select("file_name", "filled_cells")
+    assert tuples(described) == [("whole.csv", 8500)] * 2
+
+
+def test_every_format_gives_the_same_typed_row(spark, land):
     local, utc, message = HEADER[1], "EventTime [UTC]", ' a,"b"\n '
     row = {
         "Record Id": 7, local: "2024-03-10 06:30:00", utc: str(UTC_TIME), "SyslogMessage": message
@@ -183,9 +201,7 @@ def test_every_format_gives_the_same_typed_row(spark, land, limit):
     # The cut-off copies are made up for this test.
     damaged = {f"cut.{name[2:]}": readable[name][:-20] for name in ("a.parquet", "a.orc", "a.xml")}
     folder = land({**readable, **damaged})
-    parsed = parse_files(
-        list_landed(spark, folder), read_cells(spark, folder, max_whole_file_bytes=limit)
-    )
+    parsed = parse_files(list_landed(spark, folder), read_cells(spark, folder))
 
     expected = (7, UTC_TIME, UTC_TIME, *[None] * 7, message)
     assert_same_rows(
@@ -319,3 +335,46 @@ def test_an_archive_load_stopped_between_its_appends_repeats_no_row(spark, land,
         archive_landed_files(spark, folder, root)
     rows = archive_landed_files(spark, folder, root).read().select("record_id", "site")
     assert_same_rows(rows, [(1, None), (2, "north")])
+
+
+def test_a_very_wide_file_loads_beside_a_usual_one(spark, land, root):
+    wide = json.dumps({f"key{n}": n for n in range(501)}).encode()
+    folder = land({"a.csv": csv_bytes([line(1)]), "wide.json": wide})
+    rows = archive_landed_files(spark, folder, root).read().select("record_id", "key500")
+    assert_same_rows(rows, [(1, None), (None, "500")])
+
+
+def test_a_corrected_file_of_the_same_size_is_loaded_again(spark, tmp_path, root):
+    (folder := tmp_path / "in").mkdir()
+    for stamp, message in enumerate(["wrong", "right"], start=1):
+        (folder / "a.csv").write_bytes(csv_bytes([line(1, message)]))
+        os.utime(folder / "a.csv", (stamp, stamp))
+        table = upsert_landed_files(spark, str(folder), root)
+    assert tuples(table.read().select("syslogmessage")) == [("right",)]
+
+
+def test_text_logs_are_appended_once_with_whole_messages(spark, land, root, monkeypatch):
+    head = "1 2024-03-10T02:30:00Z gw sshd 7 - - "
+    # The junk and the garbled file are made up for this test.
+    lines = ["\tlost", f"<38>{head}one", "\ttwo", "\t3", "", "\tlate", "junk", "\tof junk"]
+    lines += [f"<103>{head}", f"<184>{head}", "\tonly"]
+    folder = land({"a.txt": "\n".join(lines).encode(), "b.txt": f"<1>{head}é".encode("latin-1")})
+    append = Table.append
+
+    def fail_on_the_log_table(table, df, **options):
+        return 1 / 0 if table.name == "syslog" else append(table, df, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "append", fail_on_the_log_table)
+        append_text_logs(spark, folder, root)
+    append_text_logs(spark, folder, root)
+    entries = [("auth", "info", "one\n\ttwo\n\t3"), (None, "debug", None)]
+    entries += [("local7", "emerg", "\n\tonly")]
+    assert_same_rows(
+        append_text_logs(spark, folder, root).read(),
+        [(None, at(0), UTC_TIME, "gw", None, f, s, "sshd", 7, None, m) for f, s, m in entries],
+    )
+    junk = read_table(spark, root, "syslog_junk_lines").select("file_name", "line_no", "line")
+    assert_same_rows(junk, [("a.txt", n, lines[n - 1]) for n in (1, 6, 7, 8)])
+    outcomes = read_table(spark, root, "syslog_text_files").select("file_name", "reject_reason")
+    assert dict(tuples(outcomes)) == {"a.txt": None, "b.txt": "not_utf8"}

@@ -10,6 +10,8 @@ from vigilake.operators.paging import PagedResult, paginate
 from vigilake.operators.serialize import serialize_rows
 from vigilake.plans import queries
 from vigilake.plans.sql import run_sql, sql_page, stored_tables
+from vigilake.storage.table import Table
+from vigilake.streaming.messages import route_by_type
 
 
 def test_values_cannot_change_a_statement(spark):
@@ -27,6 +29,50 @@ def test_a_bad_statement_is_an_error(spark, text):
         run_sql(spark, text)
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "INSERT OVERWRITE t SELECT 99L",
+        "WITH new AS (SELECT 99L) INSERT INTO t SELECT * FROM new",
+        "FROM range(1) INSERT OVERWRITE t SELECT 99L",
+        "FROM range(1) INSERT INTO t SELECT 99L INSERT INTO t SELECT 98L",
+        "EXECUTE IMMEDIATE 'INSERT OVERWRITE t SELECT 99L'",
+        "BEGIN INSERT OVERWRITE t SELECT 99L; END",
+        "DELETE FROM t",
+        "UPDATE t SET id = 1",
+        "SET spark.sql.ansi.enabled = true",
+    ],
+)
+def test_a_statement_cannot_change_anything(spark, tmp_path, root, text):
+    source, path = spark.range(1), str(tmp_path / "source")
+    source.write.parquet(path)
+    Table(spark, root, "t").start_from(path, source.schema)
+    with pytest.raises(StatementError, match="only queries"):
+        run_sql(spark, text, stored_tables(spark, root, text))
+    assert tuples(spark.read.parquet(path)) == [(0,)]
+
+
+def test_a_table_does_not_outlive_its_statement(spark):
+    earlier = run_sql(spark, "SELECT * FROM fleeting", {"fleeting": spark.range(1)})
+    with pytest.raises(StatementError):
+        run_sql(spark, "SELECT * FROM fleeting")
+    assert tuples(earlier.where("id = 0")) == [(0,)]
+
+
+def test_every_record_type_can_be_named_wherever_a_table_can(spark, root):
+    types = ["Beat", "beat", "a/b-c", "é`x.y"]
+    records = spark.createDataFrame([(name,) for name in types], "Type string")
+    route_by_type(records, Table(spark, root, "records"))
+    text = """SELECT a.Type AS a, b.Type AS b, c.Type AS c, (SELECT Type FROM `records/é``x.y`) AS d
+              FROM records_Beat a, records_beat b, `records/a/b-c` c"""
+    assert tuples(run_sql(spark, text, stored_tables(spark, root, text))) == [tuple(types)]
+    for text in ("SELECT * FROM records_BEAT", "SELECT * FROM `records/absent`"):
+        with pytest.raises(StatementError):
+            run_sql(spark, text, stored_tables(spark, root, text))
+    with pytest.raises(StatementError):
+        run_sql(spark, "SELECT * FROM `records/a/b-c`")
+
+
 def test_all_of_spark_sql_reaches_the_stored_tables(spark, data_dir):
     text = """
         WITH ids AS ((SELECT id FROM intel_orgcs EXCEPT ALL SELECT id FROM intel_orgs)
@@ -89,6 +135,8 @@ def test_every_type_becomes_json_ready(spark):
         "INTERVAL 1 DAY": "INTERVAL '1' DAY",
         "parse_json('[1]')": "[1]",
         "true": True,
+        "double('nan')": None,
+        "array(float('-inf'), 0.5F)": [None, 0.5],
     }
     df = spark.range(1).selectExpr(*(f"{value} AS same" for value in values))
     ready = serialize_rows(df)
@@ -96,9 +144,10 @@ def test_every_type_becomes_json_ready(spark):
     assert json.loads(json.dumps(ready.toDF(*values).first().asDict(recursive=True))) == values
 
 
-def test_preview_shows_whole_rows_of_the_table(spark, data_dir):
-    shown = tuples(queries.preview_stored_table(spark, data_dir))
-    assert len(shown) == 20
+def test_preview_shows_whole_rows_of_the_table_under_its_root(spark, data_dir, tmp_path):
+    preview = queries.preview_stored_table(spark, data_dir, str(tmp_path))
+    shown = tuples(preview)
+    assert len(shown) == 20 and all(str(tmp_path) in file for file in preview.inputFiles())
     assert set(shown) <= {tuple(row.values()) for row in read_rows(data_dir, "syslog_stored")}
 
 

@@ -3,18 +3,21 @@
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, read_rows, tuples
 from vigilake.catalog import all_queries
 from vigilake.crosscheck import crosscheck_sql
+from vigilake.records.decode import decode_payload, decode_records
 from vigilake.schemas import ENVELOPE, RECORD
 from vigilake.sources.dataset import load
 from vigilake.storage.catalog import list_tables, read_table
-from vigilake.storage.table import Table
-from vigilake.streaming import queries
+from vigilake.storage.table import Mark, Table
+from vigilake.streaming import inputs, queries
+from vigilake.streaming.folding import Backlog
 from vigilake.streaming.inputs import Inbox, to_envelope
 from vigilake.streaming.messages import dedupe_messages, ingest_stream
 
@@ -27,6 +30,8 @@ LOADS = [
     "overwrite_syslog_table",
     "upsert_by_composite_key",
     "expire_old_logs",
+    "publish_table_by_path",
+    "query_record_tables",
 ]
 
 
@@ -92,7 +97,49 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, hostile_dir, tmp_path
     logs.repartition(7).write.parquet(str(tmp_path / "syslog_stored.parquet"))
     result = queries.stream_attack_bursts(spark, str(tmp_path), root)
     assert_matches_sql(result, hostile_dir, crosscheck_sql(queries.stream_attack_bursts))
-    assert Table(spark, root, "attack_bursts").version().number == 3
+    assert len(list(Path(root, "_checkpoints/attack_bursts/commits").glob("[0-9]"))) >= 3
+    assert not Path(root, "_landing").exists()
+
+
+def test_the_bytes_written_over_thirty_batches_follow_the_input(spark, root):
+    def merge(rows, mark):
+        table.overwrite(table.read().union(rows) if table.exists() else rows, mark=mark)
+
+    table = Table(spark, root, "t")
+    backlog = Backlog(table, merge)
+    for number in range(30):
+        batch = spark.range(number * 2000, (number + 1) * 2000, 1, 1)
+        backlog.add(batch.selectExpr("xxhash64(id) AS k"), Mark("stream", number))
+    assert backlog.settle().read().count() == 60_000
+    written = sum(file.stat().st_size for file in Path(root).rglob("*.parquet"))
+    assert written < 4 * table.size()
+
+
+def test_batches_are_bounded_in_bytes(spark, inbox, root, monkeypatch):
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 1)
+    delivered = frame(spark, "hub_messages", [message(n, "T") for n in range(4)])
+    inbox.deliver("first", delivered.coalesce(1), 4)
+    assert ingest_stream(inbox.stream(), root).version().number == 4
+
+
+def test_no_body_can_pass_for_more_or_less_than_one_json_value(spark):
+    # The crafted bodies are made up for this test.
+    good = '{"records":[{"Type":"A"}]}'
+    endings = ['],"closed":true} junk', '],"x":[{}', '],"value":[{}', ']},"x":{"value":[1']
+    quoted = json.dumps({"records": [json.dumps({"Type": "B"}), {"Type": 'C"\\'}]})
+    bodies = [*(good + ending for ending in endings), quoted]
+    messages = frame(spark, "hub_messages", [message(n, body=b) for n, b in enumerate(bodies)])
+    reasons = decode_payload(messages).select("reject_reason")
+    assert_same_rows(reasons, [("malformed",)] * len(endings) + [(None,)])
+    assert_same_rows(decode_records(messages).select("Type"), [(None,), ('C"\\',)])
+
+
+def test_export_lines_without_an_id_are_kept_aside(spark, hostile_dir, root):
+    queries.stream_merge_exports(spark, hostile_dir, root)
+    lines = read_rows(hostile_dir, "syslog_exports")
+    unkeyed = [(line["line_id"],) for line in lines if line["record_id"] is None]
+    assert unkeyed
+    assert_same_rows(read_table(spark, root, "syslog_unkeyed_lines").select("line_id"), unkeyed)
 
 
 def test_each_type_has_a_table_and_a_restart_reads_only_new_messages(spark, inbox, root):

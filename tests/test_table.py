@@ -2,13 +2,13 @@ import shutil
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
 from vigilake.errors import ConcurrentWriteError, SchemaMismatchError, TableNotFoundError
 from vigilake.storage import files
 from vigilake.storage.catalog import list_tables, read_table
 from vigilake.storage.loads import append_table, overwrite_table, save_or_merge
+from vigilake.storage.publishing import publish_table
 from vigilake.storage.scratch import materialize, scratch_scope
 from vigilake.storage.table import Mark, Table
 
@@ -58,16 +58,14 @@ def test_append_and_overwrite_clean_names(table, rows):
 
 
 @pytest.mark.parametrize("partition_by", [(), ("v",)])
-@pytest.mark.parametrize("change", ["upsert", "fold", "delete"])
-def test_only_affected_files_are_rewritten(table, rows, change, partition_by):
+@pytest.mark.parametrize("change", ["upsert", "delete"])
+def test_only_affected_folders_are_rewritten(table, rows, change, partition_by):
     untouched = set(
         table.append(rows((1, "0 %"), (None, "07")), partition_by=partition_by).inputFiles()
     )
     touched = set(table.append(rows((2, "b"), (3, "b"))).inputFiles())
     if change == "upsert":
         table.upsert(rows((2, "z")), ["k"])
-    elif change == "fold":
-        table.fold(rows((2, "z")), ["k"], lambda df: df.groupBy("k").agg(F.max("v").alias("v")))
     else:
         table.delete("k = 2")
         table.append(rows((2, "z")))
@@ -122,19 +120,50 @@ def test_sorted_compaction_orders_the_rows(table, rows):
     assert tuples(table.read()) == [(1, "b"), (2, "c"), (3, "a")]
 
 
+def test_a_merge_leaves_the_other_key_ranges_alone(spark, table, rows):
+    table.append(spark.range(800).selectExpr("int(id) AS k", "'old' AS v").repartition(5))
+    table.compact(sort_by=["k"], key_ranges=8)
+    for changed, rewritten in (([5, 795], 2), ([6], 1)):
+        before = set(table.version().paths)
+        table.upsert(rows(*((k, "new") for k in changed)), ["k"])
+        assert len(before - set(table.version().paths)) == rewritten
+    assert all(files.is_folder(spark, path) for path in table.version().paths)
+    assert_same_rows(table.read(), [(k, "new" if k in (5, 6, 795) else "old") for k in range(800)])
+
+
+def test_a_change_leaves_the_other_partitions_of_a_write_alone(table, rows):
+    table.append(rows((1, "a %"), (2, "b"), (3, "b")), partition_by=["v"])
+    before = set(table.read().inputFiles())
+    table.delete("k = 2")
+    assert len(before & set(table.read().inputFiles())) == 1
+    assert_same_rows(table.read(), [(1, "a %"), (3, "b")])
+
+
+def test_a_published_path_holds_just_the_current_rows(spark, root, table, rows):
+    table.append(rows((1, "a"), (2, "b")))
+    path = publish_table(spark, root, "t")
+    table.upsert(rows((1, "c")), ["k"])
+    assert_same_rows(spark.read.parquet(path), [(1, "a"), (2, "b")])
+    listings = [spark.read.parquet(publish_table(spark, root, "t")).inputFiles() for _ in "12"]
+    assert listings[0] == listings[1]
+    assert_same_rows(spark.read.parquet(path), [(1, "c"), (2, "b")])
+    assert list_tables(spark, root) == ["t"]
+
+
 def test_a_copied_table_reads_its_own_files(spark, root, tmp_path, table, rows):
     table.append(rows((1, "a")))
     copy = read_table(spark, str(shutil.copytree(root, tmp_path / "backup")), "t")
     assert tuples(copy) == [(1, "a")] and "/backup/" in copy.inputFiles()[0]
 
 
-def test_a_second_writer_is_detected(spark, root, table, rows):
-    def interfere(df):
+def test_a_second_writer_is_detected(spark, root, table, rows, monkeypatch):
+    def interfere(version, df):
         Table(spark, root, "t").append(rows((9, "other")))
-        return df
+        return Table._write(table, version, df)
 
+    monkeypatch.setattr(table, "_write", interfere)
     with pytest.raises(ConcurrentWriteError):
-        table.fold(rows((1, "a")), ["k"], interfere)
+        table.upsert(rows((1, "a")), ["k"])
     assert tuples(table.read()) == [(9, "other")]
 
 
@@ -169,4 +198,4 @@ def test_a_scope_removes_just_the_scratch_data_made_in_it(spark):
     outer = materialize(spark.range(1))
     with scratch_scope():
         inner = materialize(spark.range(1))
-    assert [files.exists(spark, files.input_paths(df)[0]) for df in (outer, inner)] == [True, False]
+    assert [files.exists(spark, df.inputFiles()[0]) for df in (outer, inner)] == [True, False]

@@ -15,12 +15,14 @@ from vigilake.errors import VigilakeError
 from vigilake.intel.ingest import ingest_events, ingest_feeds
 from vigilake.logs.exports import LOG_TABLE, ingest_syslog
 from vigilake.logs.landed_files import upsert_landed_files
+from vigilake.logs.text_files import append_text_logs
 from vigilake.operators.paging import DEFAULT_PAGE_SIZE, preview
 from vigilake.operators.serialize import serialize_rows
 from vigilake.plans.sql import run_sql, sql_page, stored_tables
 from vigilake.session import create_session
 from vigilake.sources.readers import scan_responses
 from vigilake.storage.catalog import list_tables, read_table
+from vigilake.storage.publishing import publish_table
 from vigilake.storage.table import Table
 from vigilake.streaming.inputs import read_envelope_stream
 from vigilake.streaming.messages import ingest_stream
@@ -41,6 +43,12 @@ def _ingest_files(spark: SparkSession, args: Arguments) -> DataFrame:
     return outcomes.groupBy("outcome").count()
 
 
+def _ingest_text(spark: SparkSession, args: Arguments) -> dict:
+    """Append a folder's new plain-text logs to the log table."""
+    table = append_text_logs(spark, args.folder, args.root)
+    return {"table": table.name, "version": table.version().number}
+
+
 def _ingest_feeds(spark: SparkSession, args: Arguments) -> dict:
     """Load fetched feed lists into the feed table."""
     return ingest_feeds(scan_responses(spark, args.responses), args.root)
@@ -70,13 +78,18 @@ def _compact(spark: SparkSession, args: Arguments) -> dict:
     return {"unused_folders": table.unused_folders()}
 
 
+def _publish(spark: SparkSession, args: Arguments) -> dict:
+    """Put a table's current rows at a fixed path that any Parquet reader can open."""
+    return {"path": publish_table(spark, args.root, args.table)}
+
+
 def _preview(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show a few rows of a table."""
     return preview(read_table(spark, args.root, args.table), args.rows)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a SQL statement over the tables under a root."""
+    """Run a SQL query over the tables under a root."""
     tables, values = stored_tables(spark, args.root, args.statement), dict(args.value)
     if args.page is None:
         return run_sql(spark, args.statement, tables, values)
@@ -118,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     export = command("ingest-export", _ingest_export, "path", "root")
     export.add_argument("--key", action="append", help="a key column; by default the first")
     command("ingest-files", _ingest_files, "folder", "root")
+    command("ingest-text", _ingest_text, "folder", "root")
     command("ingest-feeds", _ingest_feeds, "responses", "root")
     command("ingest-events", _ingest_events, "responses", "root")
     stream = command("ingest-stream", _ingest_stream, "source", "root")
@@ -126,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     command("tables", _tables, "root")
     compact = command("compact", _compact, "root", "table")
     compact.add_argument("--sort-by", action="append", help="a column to sort the files by")
+    command("publish", _publish, "root", "table")
     command("preview", _preview, "root", "table").add_argument("--rows", type=int, default=20)
     sql = command("sql", _sql, "root", "statement")
     sql.add_argument("--value", help="the text bound to :NAME", **pairs)

@@ -4,10 +4,13 @@
 list of objects costs the whole list.
 """
 
+import uuid
+
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from vigilake.functions.sqltext import literal, quote
 
+_SEAL = f"seal{uuid.uuid4().hex}"
 _OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                   'columnNameOfCorruptRecord', 'fault')"""
 
@@ -16,13 +19,15 @@ def parse_exact(text: str, schema: DataType) -> str:
     """A one-element array of the text's value if it is one JSON value that fits the schema.
 
     Anything else gives null. The text is parsed inside a frame, so cut-off text never reaches the
-    frame's end and trailing text breaks it.
+    frame's end and trailing text breaks it or adds to its members. No text can forge the frame,
+    because it cannot know the random name that opens and closes it.
     """
-    frame = StructType().add("value", ArrayType(schema)).add("closed", "boolean")
-    framed = f"""concat('{{"value":[', {text}, '],"closed":true}}')"""
-    parsed = _from_json(framed, frame.add("fault", "string"))
-    whole = "frame.closed AND frame.fault IS NULL AND size(frame.value) = 1"
-    return _let("frame", parsed, f"if({whole}, frame.value, NULL)")
+    frame = StructType().add(_SEAL, MapType(StringType(), ArrayType(schema))).add("fault", "string")
+    framed = f"""concat('{{"{_SEAL}":{{"value":[', {text}, '],"{_SEAL}":[]}}}}')"""
+    value = f"frame.{_SEAL}['value']"
+    whole = f"""frame.fault IS NULL AND map_keys(frame.{_SEAL}) = array('value', '{_SEAL}')
+                AND size({value}) = 1"""
+    return _let("frame", _from_json(framed, frame), f"if({whole}, {value}, NULL)")
 
 
 def parse_tolerant(text: str, schema: DataType) -> str:
@@ -57,18 +62,31 @@ def _object_lists_as_text(schema: DataType) -> DataType:
 
 
 def _parse_by_element(text: str, schema: DataType, depth: int) -> str:
-    shallow = _from_json(text, _object_lists_as_text(schema))
-    return _let(f"level{depth}", shallow, _parse_elements(f"level{depth}", schema, depth))
+    """Read lists of objects as lists of text, and then each object on its own.
+
+    A string that holds JSON would look like an object. In a twin of the text without escapes it has
+    no quotes left, which tells the two apart.
+    """
+    shallow, level, twin = _object_lists_as_text(schema), f"level{depth}", f"twin{depth}"
+    if shallow == schema:
+        return _from_json(text, schema)
+    unescaped = _from_json(rf"regexp_replace({text}, r'\\.', '_')", shallow)
+    parsed = _let(twin, unescaped, _parse_elements(level, twin, schema, depth))
+    return _let(level, _from_json(text, shallow), parsed)
 
 
-def _parse_elements(value: str, schema: DataType, depth: int) -> str:
+def _parse_elements(value: str, twin: str, schema: DataType, depth: int) -> str:
     if _object_lists_as_text(schema) == schema:
         return value
     if _is_object_list(schema):
-        element = _parse_by_element(f"element{depth}", schema.elementType, depth + 1)
-        return f"transform({value}, element{depth} -> {element})"
-    members = ", ".join(
-        f"{literal(f.name)}, {_parse_elements(f'{value}.{quote(f.name)}', f.dataType, depth)}"
-        for f in schema
-    )
-    return f"if({value} IS NULL, NULL, named_struct({members}))"
+        element, place = f"element{depth}", f"place{depth}"
+        is_string = f"""contains({element}, '"') AND NOT contains(get({twin}, {place}), '"')"""
+        text = f"if({is_string}, '0', {element})"
+        parsed = _parse_by_element(text, schema.elementType, depth + 1)
+        return f"transform({value}, ({element}, {place}) -> {parsed})"
+
+    def member(field: StructField) -> str:
+        own, other = (f"{parent}.{quote(field.name)}" for parent in (value, twin))
+        return f"{literal(field.name)}, {_parse_elements(own, other, field.dataType, depth)}"
+
+    return f"if({value} IS NULL, NULL, named_struct({', '.join(map(member, schema))}))"

@@ -6,14 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from vigilake.errors import UnsupportedFormatError
 from vigilake.functions.names import clean_name
 from vigilake.functions.sqltext import exprs, literal, quote
 from vigilake.operators.keyed import conform, dedupe_by_key
 from vigilake.operators.layout import rebalance
 from vigilake.operators.normalize import normalize_export
 from vigilake.schemas import EXPORT_HEADER, EXPORT_LINE, LOG_LINE
-from vigilake.sources.landing import extension_glob
-from vigilake.sources.readers import CONNECTORS, CSV_OPTIONS, scan_by_extension
+from vigilake.sources.readers import CSV_OPTIONS, format_of, scan_as_written
 from vigilake.sources.typed_cells import retype
 from vigilake.storage import files
 from vigilake.storage.loads import save_or_merge
@@ -75,25 +75,10 @@ def write_csv_exports(lines: DataFrame, folder: str) -> list[str]:
 
 def read_log_export(spark: SparkSession, path: str, **read_options) -> DataFrame:
     """One export in any format, with exactly the log table's columns; those it lacks are null."""
-    export = normalize_export(scan_by_extension(spark, path, **read_options))
+    export = normalize_export(scan_as_written(spark, path, **read_options))
     return conform(retype(export, LOG_LINE), LOG_LINE, fill_missing=True)
 
 
-def read_connector_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's Avro, Delta and binary spreadsheet exports, by ``file_name``.
-
-    An export whose connector is not installed raises an error that names the package it needs.
-    """
-    nothing = spark.createDataFrame([], LOG_LINE).selectExpr("'' AS file_name", "*")
-    exports = (
-        read_log_export(spark, files.verbatim(path)).selectExpr(
-            f"{literal(path.rpartition('/')[2])} AS file_name", "*"
-        )
-        for path in files.matching(spark, f"{files.verbatim(folder)}/{extension_glob(CONNECTORS)}")
-    )
-    return reduce(DataFrame.union, exports, nothing)
-
-
 def ingest_syslog(
     spark: SparkSession,
     path: str,
@@ -109,12 +94,15 @@ def ingest_syslog(
     empty text becomes null. The key is the first column unless given, and of a key's lines the
     last one survives. An export that has not changed since it was loaded is skipped, and a failed
     load leaves the table as it was. ``partitions`` spreads an export that one task has to read.
+    A malformed row fails the load. Plain text has no key, and is refused.
     """
+    if format_of(path) == "txt":
+        raise UnsupportedFormatError(f"{path} is not tabular; append its folder as text logs")
     table = Table(spark, root, name)
     mark = Mark(files.qualified(spark, path), files.last_modified(spark, path))
     if table.version().has_reached(mark):
         return "skip"
-    export = scan_by_extension(spark, path, **read_options)
+    export = scan_as_written(spark, path, **read_options)
     lines = retype(normalize_export(_with_file_order(export)), LOG_LINE)
     if partitions:
         lines = rebalance(lines, partitions)

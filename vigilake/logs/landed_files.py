@@ -5,14 +5,15 @@ reason if it was rejected, and ``<name>_malformed_rows``. Both are written befor
 rolled back if that then fails, so a stopped load can simply be run again.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.errors import SchemaMismatchError
 from vigilake.functions.sqltext import literal, literals, quote
 from vigilake.functions.times import instant_to_utc, time_literal
 from vigilake.logs.exports import LOG_TABLE, merge_survivors
+from vigilake.operators.documents import compute_once
 from vigilake.operators.joins import skew_safe_join
+from vigilake.operators.keyed import without_keys
 from vigilake.schemas import LOG_LINE
 from vigilake.sources.cells import FILE_ORDER
 from vigilake.sources.landed import ParsedFiles, parse_files, read_cells
@@ -22,9 +23,8 @@ from vigilake.storage.scratch import scratch_scope
 from vigilake.storage.table import Mark, Table
 
 ARCHIVE_TABLE = "syslog_archive"
-MAX_NEW_COLUMNS = 500
 
-_FILE_IDENTITY = ["folder", "file_name", "bytes"]
+_FILE_IDENTITY = ["folder", "file_name", "bytes", "modified_at"]
 _ROW_ORDER = ["landed_at", "file_id", "stored_name", *FILE_ORDER]
 _UNUSABLE = """CASE WHEN extension = 'txt' THEN 'not_tabular'
                     WHEN status != 'ok' THEN status
@@ -70,16 +70,35 @@ def archive_landed_files(
     if admitted:
         standard = ["file_id", "file_name", *LOG_LINE.names]
         extras = (
-            f"map_from_entries(extras)[{literal(column)}]"
+            f"by_name[{literal(column)}]"
             f" AS {quote(f'source_{column}' if column in standard else column)}"
             for column in _extra_columns(admitted)
         )
         rows = skew_safe_join(admitted.rows, admitted.files, ["stored_name"])
         table.append(rows.where("size(extras) = 0").selectExpr(*standard), mark=half_done)
-        table.append(rows.where("size(extras) > 0").selectExpr(*standard, *extras), mark=mark)
+        wide = compute_once(rows.where("size(extras) > 0"), "by_name", "map_from_entries(extras)")
+        table.append(wide.selectExpr(*standard, *extras), mark=mark)
     return table
 
 
+def unseen_files(
+    spark: SparkSession, folder: str, ledger: Table, wanted: str = "true"
+) -> tuple[DataFrame | None, str]:
+    """The ``wanted`` files that are not in a ledger as they are now, or None if it has them all.
+
+    Also returns a condition on ``_metadata`` that spares a scan the files older than these.
+    """
+    place = F.lit(files.qualified(spark, folder))
+    listing = list_landed(spark, folder).where(wanted).withColumn("folder", place)
+    if not ledger.exists():
+        return listing, "true"
+    listing = without_keys(listing, ledger.read(), _FILE_IDENTITY, null_safe=True)
+    count, oldest = listing.selectExpr("count(*)", "min(modified_at)").first()
+    modified_at = instant_to_utc("_metadata.file_modification_time")
+    worth_opening = f"{modified_at} >= {time_literal(oldest)}" if oldest else "false"
+    return listing if count else None, worth_opening
+
+
 def _admit_new_files(
     spark: SparkSession, folder: str, root: str, name: str, mark: Mark, rejection: str
 ) -> ParsedFiles | None:
@@ -89,15 +108,9 @@ def _admit_new_files(
     ledger.roll_back(mark)
     quarantine.roll_back(mark)
 
-    listing = list_landed(spark, folder).withColumn("folder", F.lit(files.qualified(spark, folder)))
-    worth_opening = "true"
-    if ledger.exists():
-        listing = listing.join(ledger.read(), _FILE_IDENTITY, "left_anti")
-        count, oldest = listing.selectExpr("count(*)", "min(modified_at)").first()
-        if not count:
-            return None
-        modified_at = instant_to_utc("_metadata.file_modification_time")
-        worth_opening = f"{modified_at} >= {time_literal(oldest)}" if oldest else "false"
+    listing, worth_opening = unseen_files(spark, folder, ledger)
+    if listing is None:
+        return None
 
     parsed = parse_files(listing, read_cells(spark, folder, where=worth_opening))
     listed = ledger.append(parsed.files.selectExpr("*", f"{rejection} AS reject_reason"), mark=mark)
@@ -108,7 +121,7 @@ def _admit_new_files(
 
 
 def _extra_columns(admitted: ParsedFiles) -> list[str]:
-    """The names beyond the log columns. A flood of them means that keys are used as data."""
+    """The names beyond the log columns. Each becomes a column, so they fit into a schema."""
     in_rows = admitted.rows.selectExpr("stored_name", "explode(extras.name) AS name").distinct()
     names = (
         in_rows.join(admitted.files, "stored_name", "left_semi")
@@ -116,8 +129,6 @@ def _extra_columns(admitted: ParsedFiles) -> list[str]:
         .union(admitted.files.selectExpr("explode(header)"))
         .where(f"name NOT IN ('', {literals(LOG_LINE.names)})")
         .distinct()
-        .take(MAX_NEW_COLUMNS + 1)
+        .collect()
     )
-    if len(names) > MAX_NEW_COLUMNS:
-        raise SchemaMismatchError(f"the files bring more than {MAX_NEW_COLUMNS} extra columns")
     return sorted(row.name for row in names)

@@ -50,6 +50,18 @@ def day_folders(table: Table) -> DataFrame:
     )
 
 
+def totals_by_severity(logs: DataFrame) -> DataFrame:
+    """Figures by which two copies of the log table can be compared."""
+    return logs.groupBy("severity_level").agg(
+        *exprs(
+            "count(*) AS lines",
+            "count(DISTINCT record_id) AS record_ids",
+            "sum(coalesce(length(syslogmessage), 0)) AS message_chars",
+            "max(timegenerated_utc) AS last_generated",
+        )
+    )
+
+
 def expire(table: Table, archive: Table, cutoff: datetime) -> None:
     """Move the lines collected before ``cutoff`` to the archive. Lines without a time stay.
 

@@ -7,11 +7,13 @@ and return their table as read back. Running one again with the same root is saf
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigilake.logs import exports, maintenance, summaries
 from vigilake.logs.activity import activity_table
 from vigilake.logs.exports import LOAD_ORDER, LOG_TABLE
 from vigilake.logs.landed_files import archive_landed_files, upsert_landed_files
+from vigilake.logs.text_files import append_text_logs
 from vigilake.operators.keyed import change_feed, collapse_repeats, conform, dedupe_by_key
 from vigilake.operators.normalize import normalize_export
 from vigilake.operators.profile import profile_columns
@@ -22,7 +24,8 @@ from vigilake.sources.queries import land_export_files
 from vigilake.storage import files
 from vigilake.storage.catalog import store_result
 from vigilake.storage.loads import overwrite_table
-from vigilake.storage.scratch import output_root
+from vigilake.storage.publishing import publish_table
+from vigilake.storage.scratch import materialize, output_root
 from vigilake.storage.table import Table
 
 RETENTION_CUTOFF = datetime(2024, 3, 8, 12)
@@ -33,15 +36,21 @@ _ARCHIVED_LINE = struct(
 )
 
 
-def log_table(spark: SparkSession, data_dir: str, root: str | None) -> Table:
+def log_table(spark: SparkSession, data_dir: str, root: str | None, copy: bool = False) -> Table:
     """The log table under ``root``, which starts as the dataset's stored logs."""
-    return starting_table(spark, data_dir, output_root(spark, root), LOG_TABLE)
+    return starting_table(spark, data_dir, output_root(spark, root), LOG_TABLE, copy)
 
 
 def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.as_log_lines(load(spark, data_dir, "syslog_exports"))
 
 
+def _each_export(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
+    lines = _export_lines(spark, data_dir)
+    numbers = sorted(row.export_no for row in lines.select("export_no").distinct().collect())
+    return {number: lines.where(f"export_no = {number}").drop("export_no") for number in numbers}
+
+
 def normalized_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the export lines as a load sees them: under cleaned names and with times in UTC."""
     return normalize_export(exports.with_export_header(load(spark, data_dir, "syslog_exports")))
@@ -61,6 +70,13 @@ def append_landed_files(spark: SparkSession, data_dir: str, root: str | None = N
     return conform(archive.read(), _ARCHIVED_LINE, fill_missing=True)
 
 
+def ingest_text_logs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append the landed plain-text logs to the log table, keeping multi-line messages whole."""
+    root = output_root(spark, root)
+    log_table(spark, data_dir, root, copy=True)
+    return append_text_logs(spark, land_export_files(spark, data_dir, root, "txt"), root).read()
+
+
 def ingest_syslog_exports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the exports as CSV and build the log table from them: create it, then merge each."""
     root = output_root(spark, root)
@@ -77,7 +93,7 @@ def overwrite_syslog_table(
     spark: SparkSession, data_dir: str, root: str | None = None, overwrite_schema: bool = True
 ) -> DataFrame:
     """Replace the log table by all export lines, which adds two columns and so needs permission."""
-    table = log_table(spark, data_dir, root)
+    table = log_table(spark, data_dir, root, copy=True)
     overwrite_table(_export_lines(spark, data_dir), table, overwrite_schema)
     return table.read()
 
@@ -85,11 +101,26 @@ def overwrite_syslog_table(
 def save_or_merge_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the exports into an empty table; report what each load dropped, added and updated."""
     table = Table(spark, output_root(spark, root), "syslog_rebuilt")
-    lines = _export_lines(spark, data_dir)
     table.truncate(LOG_LINE)
-    numbers = [row.export_no for row in lines.select("export_no").distinct().collect()]
-    loads = {number: lines.where(f"export_no = {number}").drop("export_no") for number in numbers}
-    return exports.load_and_report(loads, table, "record_id")
+    return exports.load_and_report(_each_export(spark, data_dir), table, "record_id")
+
+
+def publish_table_by_path(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep the log table readable at one path through each merge, and count what is found there."""
+    root = output_root(spark, root)
+    table = Table(spark, root, "syslog_published")
+    table.overwrite(load(spark, data_dir, "syslog_stored"))
+
+    def found_after(export_no: int | None) -> DataFrame:
+        rows = spark.read.parquet(files.verbatim(publish_table(spark, root, table.name)))
+        label = F.lit(export_no).cast("int").alias("after_export")
+        return materialize(maintenance.totals_by_severity(rows).select(label, "*"))
+
+    reports = found_after(None)
+    for number, lines in _each_export(spark, data_dir).items():
+        table.upsert(dedupe_by_key(lines, ["record_id"], ["line_id"]), ["record_id"])
+        reports = reports.union(found_after(number))
+    return reports
 
 
 def upsert_by_composite_key(

@@ -14,7 +14,8 @@ def serialize_rows(df: DataFrame) -> DataFrame:
 
     Dates and times become ISO-8601 text in UTC, decimals floats, and bytes UTF-8 text, or null if
     they are not valid. Structs and maps become JSON text that keeps null members. Lists stay
-    lists. The same rules apply inside nested values, and any other type becomes its text.
+    lists, and floats that are not finite become null. The same rules apply inside nested values,
+    and any other type becomes its text.
     """
     numbered = df.toDF(*(f"column_{number}" for number in range(len(df.columns))))
     values = []
@@ -35,6 +36,8 @@ def _plain(value: str, data_type: T.DataType, depth: int) -> str:
             return iso_time(instant_to_utc(value))
         case T.DecimalType():
             return f"double({value})"
+        case T.FloatType() | T.DoubleType():
+            return f"if(abs({value}) < double('inf'), {value}, NULL)"
         case T.BinaryType():
             return f"try_validate_utf8(string({value}))"
         case T.ArrayType(elementType=element):

@@ -6,15 +6,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.functions.sqltext import literal, quote
 from vigilake.logs.exports import LOG_TABLE
 from vigilake.operators.paging import DEFAULT_PAGE_SIZE, PagedResult, preview
 from vigilake.operators.serialize import serialize_rows
-from vigilake.plans.sql import run_sql, sql_page
-from vigilake.records.decode import decode_records
+from vigilake.plans.sql import run_sql, sql_page, stored_tables
+from vigilake.records.decode import INCIDENT, decode_records
 from vigilake.schemas import RECORD
 from vigilake.sources.dataset import DATASET_TABLES, load, load_documents, starting_table
-from vigilake.storage.catalog import RECORD_TABLES, read_table
+from vigilake.storage.catalog import RECORD_TABLES, read_table, record_tables
 from vigilake.storage.scratch import output_root
+from vigilake.storage.table import Mark, Table
+from vigilake.streaming.messages import route_by_type
+
+_NO_RECORDS = "SELECT '' AS table_name, '' AS TenantId, localtimestamp() AS TimeGenerated LIMIT 0"
 
 
 def report_text(name: str) -> str:
@@ -46,6 +51,21 @@ def query_stored_tables(
     return _report(spark, data_dir, "published_attributes", levels=list(levels), category=category)
 
 
+def query_record_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the records by type, and relate each table's tenants to their incidents in SQL."""
+    root = output_root(spark, root)
+    records = decode_records(load_documents(spark, data_dir, "hub_messages"))
+    route_by_type(records, Table(spark, root, RECORD_TABLES), Mark("delivered messages"))
+    selects = [
+        f"SELECT {literal(name)} AS table_name, TenantId, TimeGenerated"
+        f" FROM {quote(f'{RECORD_TABLES}/{name}')}"
+        for name in record_tables(spark, root)
+    ]
+    every_table = " UNION ALL ".join(selects) or _NO_RECORDS
+    text = report_text("records_near_incidents").format(every_table=every_table)
+    return run_sql(spark, text, stored_tables(spark, root, text), {"incidents": INCIDENT})
+
+
 def query_result_page(
     spark: SparkSession, data_dir: str, page: int = 3, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
@@ -59,7 +79,7 @@ def preview_stored_table(
 ) -> DataFrame:
     """Put the logs under a table root, open them there by name and show a few rows."""
     root = output_root(spark, root)
-    starting_table(spark, data_dir, root, LOG_TABLE)
+    starting_table(spark, data_dir, root, LOG_TABLE, copy=True)
     return preview(read_table(spark, root, LOG_TABLE), rows)
 
 

@@ -1,27 +1,30 @@
 """Run a caller's Spark SQL over named tables.
 
-Values are bound apart from the text and cannot change a statement. The text itself runs with all
-rights of the session, so it has to come from someone who is trusted with those.
+Only queries are accepted, so a statement changes neither tables nor the session. Values are bound
+apart from the text. A query can still read and call whatever the session can, so the text has to
+come from someone who is trusted with that.
 """
 
 import re
 import threading
 from collections.abc import Mapping
+from contextlib import ExitStack
 from typing import Any
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.errors import StatementError
 from vigilake.functions.addresses import ipv4_number
 from vigilake.functions.json_text import parse_exact
 from vigilake.functions.messages import message_action, message_field
+from vigilake.functions.sqltext import quote
 from vigilake.functions.text import canonical
 from vigilake.functions.times import HOUR, floor_time, utc_time
 from vigilake.operators.paging import DEFAULT_PAGE_SIZE, paginate
 from vigilake.operators.serialize import serialize_rows
 from vigilake.schemas import TEXT_LIST
-from vigilake.storage.catalog import RECORD_TABLES, list_tables, read_table
+from vigilake.storage.catalog import RECORD_TABLES, list_tables, read_table, record_tables
 
 Tables = Mapping[str, DataFrame]
 Values = dict[str, Any] | list[Any]
@@ -40,6 +43,10 @@ SQL_FUNCTIONS = {
 # Views belong to the whole session, so a statement is resolved before another may rename them.
 _NAMING = threading.Lock()
 
+_ONLY_QUERIES = "only queries can be run; tables are changed by the loads"
+_QUOTED_RECORD_TABLE = re.compile(rf"(?=`((?i:{RECORD_TABLES})[/_])((?:[^`]|``)++)`)")
+_BARE_RECORD_TABLE = re.compile(rf"\b((?i:{RECORD_TABLES})_)(\w+)")
+
 
 def view_name(table_name: str) -> str:
     """The name by which SQL addresses a stored table: ``intel/events`` is ``intel_events``."""
@@ -49,29 +56,64 @@ def view_name(table_name: str) -> str:
 def stored_tables(spark: SparkSession, root: str, text: str) -> dict[str, DataFrame]:
     """Open those tables under ``root`` whose names occur in a statement.
 
-    The table of one record type is addressed in that type's own case, as ``records_Heartbeat``.
+    A table is addressed by its :func:`view_name`, or by its own name in backticks. The table of one
+    record type keeps that type's spelling, as in ``records_Heartbeat``.
     """
-    names = [name for name in list_tables(spark, root) if view_name(name) in text.lower()]
-    if RECORD_TABLES in names:
-        types = re.findall(rf"(?i:FROM|JOIN)\s+{RECORD_TABLES}_(\w+)", text)
-        names += [f"{RECORD_TABLES}/{name}" for name in types]
-    return {view_name(name): read_table(spark, root, name) for name in names}
+    tables = {}
+    for name in list_tables(spark, root):
+        spellings = {view_name(name), name.lower()}
+        tables |= {s: read_table(spark, root, name) for s in spellings if s in text.lower()}
+    mentions = _QUOTED_RECORD_TABLE.findall(text) + _BARE_RECORD_TABLE.findall(text)
+    types = {(prefix, name.replace("``", "`")) for prefix, name in mentions}
+    found = record_tables(spark, root, {name for _, name in types}) if types else {}
+    return tables | {prefix + name: found[name] for prefix, name in sorted(types) if name in found}
 
 
 def run_sql(
     spark: SparkSession, text: str, tables: Tables | None = None, args: Values | None = None
 ) -> DataFrame:
-    """Run one statement, with ``tables`` as views and ``args`` bound to ``:name`` or ``?``."""
-    with _NAMING:
-        for name, rows in (tables or {}).items():
-            rows.createOrReplaceTempView(name)
-        for name, (inputs, body) in SQL_FUNCTIONS.items():
-            if name in text.lower() and not spark.catalog.functionExists(name):
-                spark.sql(f"CREATE TEMPORARY FUNCTION {name}({inputs}) RETURN {body}")
-        try:
+    """Run one query, with ``args`` bound to ``:name`` or ``?``.
+
+    The ``tables`` are views only while it is resolved, so no later statement can meet them.
+    """
+    text, views = _told_apart(text, tables or {})
+    try:
+        _require_query(spark, text)
+        with _NAMING, ExitStack() as cleanup:
+            for name, rows in views.items():
+                rows.createOrReplaceTempView(quote(name))
+                cleanup.callback(spark.catalog.dropTempView, name)
+            for name, (inputs, body) in SQL_FUNCTIONS.items():
+                if name in text.lower() and not spark.catalog.functionExists(name):
+                    spark.sql(f"CREATE TEMPORARY FUNCTION {name}({inputs}) RETURN {body}")
             return spark.sql(text, args or None)
-        except AnalysisException as error:
-            raise StatementError(error.getMessage() or str(error)) from error
+    except AnalysisException as error:
+        raise StatementError(error.getMessage() or str(error)) from error
+
+
+def _require_query(spark: SparkSession, text: str) -> None:
+    """Have Spark parse the text without running it, as it would run a command at once."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    statement = parser.parsePlan(text).treeString()
+    try:
+        parser.parseQuery(text.replace(";", " "))
+    except ParseException as error:
+        raise StatementError(_ONLY_QUERIES) from error
+    # An insert that starts with its source begins like a query.
+    if re.search(r"^[ :+'-]*InsertInto", statement, re.MULTILINE):
+        raise StatementError(_ONLY_QUERIES)
+
+
+def _told_apart(text: str, tables: Tables) -> tuple[str, dict[str, DataFrame]]:
+    """Rename the tables whose names differ from another's only in case, which views cannot."""
+    views = {}
+    for name, rows in tables.items():
+        if name.lower() in map(str.lower, views):
+            mention = rf"{re.escape(quote(name))}|(?<![\w`'\"]){re.escape(name)}(?![\w`'\"])"
+            name = f"{name}#{len(views)}"
+            text = quote(name).join(re.split(mention, text))
+        views[name] = rows
+    return text, views
 
 
 def sql_page(

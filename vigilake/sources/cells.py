@@ -19,8 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from vigilake.functions.json_text import parse_exact
 from vigilake.functions.names import clean_name, cleaned, file_extension
-from vigilake.functions.sqltext import literal
-from vigilake.functions.text import is_blank, matches
+from vigilake.functions.text import is_blank
 from vigilake.operators.documents import compute_once
 from vigilake.schemas import TEXT_MAP
 from vigilake.sources.decoders import CHUNK_SCHEMA, decode_files
@@ -30,22 +29,16 @@ FILE_ORDER = ("block_start", "row_no", "item_no")
 CELL_COLUMNS = ("stored_name", "kind", *FILE_ORDER, "names", "keys", "cells", "raw")
 KEYS = f"transform(names, name -> lower({cleaned('name')})) AS keys"
 
-# A quote is special only at the start of a cell. Possessive repeats keep the matching linear.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CSV_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_CSV_RECORD = rf"(?:\A\x{{FEFF}})?+({_CSV_CELL}(?:,{_CSV_CELL})*+)\r?(?:\n|\z)"
-_CSV_CUT_OFF = rf'(?:{_CSV_CELL},)*+"{_QUOTED_TEXT}'
 
-
-def whole_files(
+def file_paths(
     spark: SparkSession, path: str, extensions: Sequence[str], where: str = "true"
 ) -> DataFrame:
-    """The bytes of the files whose ``_metadata`` satisfies ``where``; others are not opened."""
+    """The files with these extensions whose ``_metadata`` satisfies ``where``; none is opened."""
     return (
         spark.read.option("pathGlobFilter", extension_glob(extensions))
         .load(path, format="binaryFile")
         .where(where)
-        .selectExpr(STORED_NAME, f"{file_extension('path')} AS extension", "content")
+        .selectExpr(STORED_NAME, f"{file_extension('path')} AS extension", "path")
     )
 
 
@@ -66,42 +59,6 @@ def file_lines(
     )
 
 
-def csv_cells(contents: DataFrame) -> DataFrame:
-    """Cells of CSV files. One that is not UTF-8 or ends inside quotes is unreadable."""
-    text = "try_validate_utf8(CAST(content AS string))"
-    records = f"array_remove(regexp_extract_all({text}, {literal(_CSV_RECORD)}, 1), '')"
-    cut_off = matches("try_element_at(records, -1)", _CSV_CUT_OFF)
-    rows = (
-        compute_once(contents, "records", records)
-        .selectExpr("stored_name", "records", f"{_split_record('get(records, 0)')} AS names")
-        .selectExpr("*", KEYS)
-        .selectExpr("*", f"posexplode_outer(if({cut_off}, NULL, records)) AS (row_no, record)")
-    )
-    return compute_once(rows, "cells", _split_record("record")).selectExpr(
-        "stored_name",
-        """CASE WHEN record IS NULL THEN 'unreadable'
-                WHEN row_no = 0 THEN 'header'
-                WHEN size(cells) = size(names) THEN 'row'
-                ELSE 'malformed' END AS kind""",
-        "0L AS block_start",
-        "bigint(row_no) AS row_no",
-        "0 AS item_no",
-        "names",
-        "keys",
-        "if(row_no > 0, cells, NULL) AS cells",
-        "if(size(cells) != size(names), record, NULL) AS raw",
-    )
-
-
-def _split_record(record: str) -> str:
-    cells = f"regexp_extract_all(',' || {record}, {literal(f',({_CSV_CELL})')}, 1)"
-    enclosed = literal(rf'\A"({_QUOTED_TEXT})"')
-    unquoted = f"""replace(regexp_replace(cell, {enclosed}, '$1'), '""', '"')"""
-    return f"""if(contains({record}, '"'),
-                  transform({cells}, cell -> if(startswith(cell, '"'), {unquoted}, cell)),
-                  split({record}, ','))"""
-
-
 def json_cells(lines: DataFrame) -> DataFrame:
     """Cells of JSON lines, each an object or a list of objects. Any other line is malformed."""
     as_list = f"{parse_exact('line', ArrayType(TEXT_MAP))}[0]"
@@ -124,15 +81,15 @@ def json_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def decoded_cells(contents: DataFrame, time_columns: Collection[str]) -> DataFrame:
-    """Cells of XML, spreadsheet, Parquet and ORC files.
+def decoded_cells(paths: DataFrame, time_columns: Collection[str]) -> DataFrame:
+    """Cells of CSV, XML, spreadsheet, Parquet and ORC files.
 
     ``time_columns`` are the keys under which a spreadsheet's numbers are counts of days.
     """
     decode = partial(decode_files, lambda name: clean_name(name).lower() in time_columns)
     return (
-        contents.mapInArrow(decode, from_arrow_schema(CHUNK_SCHEMA))
-        .selectExpr("*", KEYS, "0L AS block_start", "0 AS item_no", "string(NULL) AS raw")
+        paths.mapInArrow(decode, from_arrow_schema(CHUNK_SCHEMA))
+        .selectExpr("*", KEYS, "0L AS block_start", "0 AS item_no")
         .selectExpr("*", "inline_outer(rows)")
         .selectExpr(*CELL_COLUMNS)
     )

@@ -1,6 +1,7 @@
 SELECT 'syslog_stored' AS table_name, count(*) AS row_count FROM syslog_stored
 UNION ALL SELECT 'syslog_exports', count(*) FROM syslog_exports
 UNION ALL SELECT 'export_files', count(*) FROM export_files
+UNION ALL SELECT 'connector_files', count(*) FROM connector_files
 UNION ALL SELECT 'feed_responses', count(*) FROM feed_responses
 UNION ALL SELECT 'event_responses', count(*) FROM event_responses
 UNION ALL SELECT 'intel_events', count(*) FROM intel_events

@@ -22,8 +22,8 @@ def describe_csv_columns(spark: SparkSession, folder: str) -> DataFrame:
     clashes = "size(array_remove(keys, keys[place])) < size(keys) - 1"
     cells = (
         read_cells(spark, folder, ["csv"])
-        .where("kind IN ('header', 'row')")
-        .selectExpr("*", "posexplode(if(kind = 'header', names, cells)) AS (place, text)")
+        .where("kind != 'malformed'")
+        .selectExpr("*", "posexplode_outer(if(kind = 'header', names, cells)) AS (place, text)")
         .selectExpr(
             "stored_name",
             "place",
@@ -33,13 +33,16 @@ def describe_csv_columns(spark: SparkSession, folder: str) -> DataFrame:
     )
     columns = cells.groupBy("stored_name", "place").agg(
         *exprs(
-            "collect_list(title)[0] AS title",
+            "get(collect_list(title), 0) AS title",
             "count(cell) AS filled_cells",
             f"count_if({matches('cell', _INTEGER)}) AS integers",
             f"count_if({matches('cell', _NUMBER)}) AS numbers",
             f"count({utc_time('cell')}) AS times",
         )
     )
+    # An unreadable file has a row without a place.
+    whole = "every(place IS NOT NULL) OVER (PARTITION BY stored_name) AS whole"
+    columns = columns.selectExpr("*", whole).where("whole")
     return columns.join(list_landed(spark, folder), "stored_name").selectExpr(
         "file_id",
         "file_name",

@@ -16,6 +16,7 @@ DATASET_TABLES = {
     "syslog_stored": schemas.LOG_LINE,
     "syslog_exports": schemas.EXPORT_LINE,
     "export_files": schemas.EXPORT_FILE,
+    "connector_files": schemas.EXPORT_FILE,
     "feed_responses": schemas.RESPONSE,
     "event_responses": schemas.RESPONSE,
     "intel_events": schemas.STORED_EVENT,
@@ -54,8 +55,10 @@ def load_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(load(spark, data_dir, name), files.size(spark, dataset_path(data_dir, name)))
 
 
-def starting_table(spark: SparkSession, data_dir: str, root: str, name: str) -> Table:
+def starting_table(
+    spark: SparkSession, data_dir: str, root: str, name: str, copy: bool = False
+) -> Table:
     """The table ``name`` under ``root``, started as the dataset's copy of it if it is missing."""
     (source,) = (stored for stored, live in LIVE_NAMES.items() if live == name)
     table = Table(spark, root, name)
-    return table.start_from(dataset_path(data_dir, source), DATASET_TABLES[source])
+    return table.start_from(dataset_path(data_dir, source), DATASET_TABLES[source], copy)

@@ -1,23 +1,30 @@
-"""Open small XML, spreadsheet, Parquet and ORC files inside tasks, one file at a time.
+"""Stream landed CSV, XML, spreadsheet, Parquet and ORC files inside tasks, one file at a time.
 
 Spark's readers want one schema for all files of a scan and fail it on the first damaged file.
-Landed files differ and some are damaged, so each is opened on its own and only cut into text
-cells here. Names, types and time zones are then handled by Spark expressions.
+Landed files differ and some are damaged, so each is opened on its own, in the same way at any size,
+and only cut into text cells here. Names, types and time zones are left to Spark expressions.
+Damage may come to light after some of a file's rows; those do not count.
 """
 
+import csv
 import io
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import orc, parquet
+from pyarrow import compute, orc, parquet
 
+from vigilake.sources.task_files import DamagedFile, open_in_task
 from vigilake.sources.workbook import local_name, read_first_sheet
 
-NumberedRows = Iterable[tuple[int, list[str | None]]]
+# A row's kind and the names of its cells, then its number, its cells and, if malformed, its text.
+Row = tuple[tuple[str, list[str]], tuple[int, list[str | None] | None, str | None]]
+Chunk = tuple[str, list[str] | None, pa.Array]
 
-_ROW = pa.struct([("row_no", pa.int64()), ("cells", pa.list_(pa.string()))])
+_ROW = pa.struct([("row_no", pa.int64()), ("cells", pa.list_(pa.string())), ("raw", pa.string())])
 CHUNK_SCHEMA = pa.schema(
     [
         ("stored_name", pa.string()),
@@ -28,74 +35,137 @@ CHUNK_SCHEMA = pa.schema(
 )
 XML_ROW_TAG = "Record"
 _ROWS_PER_CHUNK = 4096
+_BYTES_PER_BATCH = 4 << 20
 
 
 def decode_files(
     is_time_column: Callable[[str], bool], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (stored name, extension, content) into a header and chunks of rows per file."""
-    for batch in batches:
-        for stored_name, extension, content in zip(*batch.columns):
-            for chunk in _chunks(extension.as_py(), content.as_py(), is_time_column):
-                row = dict(zip(CHUNK_SCHEMA.names, (stored_name.as_py(), *chunk)))
-                yield pa.RecordBatch.from_pylist([row], CHUNK_SCHEMA)
-
-
-def _chunks(extension: str, content: bytes, is_time_column: Callable[[str], bool]) -> Iterator:
+    """Turn rows of (stored name, extension, path) into a header and chunks of rows per file."""
+    chunks, size = [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        for chunk in _file_chunks(file["path"], file["extension"], is_time_column):
+            chunks.append((file["stored_name"], *chunk))
+            if (size := size + chunk[2].nbytes) >= _BYTES_PER_BATCH:
+                yield _as_batch(chunks)
+                chunks, size = [], 0
+    if chunks:
+        yield _as_batch(chunks)
+
+
+def _as_batch(chunks: list[tuple]) -> pa.RecordBatch:
+    *labels, rows = zip(*chunks)
+    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays(rows))
+    return pa.record_batch([*map(list, labels), lists], schema=CHUNK_SCHEMA)
+
+
+def _file_chunks(path: str, extension: str, is_time: Callable[[str], bool]) -> Iterator[Chunk]:
     try:
-        names, rows = _decode(extension, content, is_time_column)
-    except MemoryError:
-        raise
-    except Exception:
-        # Each library reports damage through errors of its own, and none may fail the job.
-        yield "unreadable", None, None
-        return
-    if extension != "xml":
-        yield "header", names, None
-    rows = iter(rows)
-    while chunk := list(islice(rows, _ROWS_PER_CHUNK)):
-        yield "row", names, chunk
-
-
-def _decode(
-    extension: str, content: bytes, is_time_column: Callable[[str], bool]
-) -> tuple[list[str], NumberedRows]:
-    if extension == "xlsx":
-        return read_first_sheet(content, is_time_column)
-    if extension == "xml":
-        return _xml_rows(content)
+        with open_in_task(path) as file:
+            if extension == "csv":
+                yield from _chunked(_csv_rows(file))
+            elif extension == "xml":
+                yield from _chunked(_xml_rows(file))
+            elif extension == "xlsx":
+                yield from _chunked(_sheet_rows(file, is_time))
+            else:
+                yield from _columnar_chunks(file, extension)
+    except DamagedFile:
+        yield "unreadable", None, pa.array([], _ROW)
+
+
+def _chunked(rows: Iterable[Row]) -> Iterator[Chunk]:
+    for (kind, names), alike in groupby(rows, lambda row: row[0]):
+        while chunk := [row for _, row in islice(alike, _ROWS_PER_CHUNK)]:
+            yield kind, names, pa.array(chunk, _ROW)
+
+
+def _csv_rows(file: BinaryIO) -> Iterator[Row]:
+    """A file that is not UTF-8, has no header or ends inside quotes is damaged."""
+    record_lines: list[str | None] = []
+
+    def lines() -> Iterator[str]:
+        for line in io.TextIOWrapper(file, "utf-8-sig", newline=""):
+            record_lines.append(line)
+            yield line
+        record_lines.append(None)
+
+    csv.field_size_limit(2**31 - 1)
+    names, row_no = None, 0
+    for cells in csv.reader(lines()):
+        if record_lines[-1] is None:
+            raise EOFError("the file ends inside quotes")
+        if cells and names is None:
+            yield ("header", names := cells), (0, None, None)
+        elif cells and len(cells) == len(names):
+            yield ("row", names), (row_no, cells, None)
+        elif cells:
+            yield ("malformed", names), (row_no, cells, "".join(record_lines).rstrip("\r\n"))
+        row_no += bool(cells)
+        record_lines.clear()
+    if names is None:
+        raise EOFError("the file has no header")
+
+
+def _xml_rows(file: BinaryIO) -> Iterator[Row]:
+    row_no, ancestors = 0, []
+    for event, element in ElementTree.iterparse(file, ["start", "end"]):
+        if event == "start":
+            ancestors.append(element)
+        elif local_name(ancestors.pop()) == XML_ROW_TAG:
+            row_no += 1
+            cells = ["".join(cell.itertext()) for cell in element]
+            yield ("row", [local_name(cell) for cell in element]), (row_no, cells, None)
+            if ancestors:
+                ancestors[-1].remove(element)
+
+
+def _sheet_rows(file: BinaryIO, is_time: Callable[[str], bool]) -> Iterator[Row]:
+    names, rows = read_first_sheet(file.read(), is_time)
+    yield ("header", names), (0, None, None)
+    yield from ((("row", names), (row_no, cells, None)) for row_no, cells in rows)
+
+
+def _columnar_chunks(file: BinaryIO, extension: str) -> Iterator[Chunk]:
+    """Whole columns are cast and interleaved, so no cell becomes a Python object."""
     if extension == "orc":
-        table = orc.ORCFile(io.BytesIO(content)).read()
+        reader = orc.ORCFile(file)
+        names, batches = reader.schema.names, map(reader.read_stripe, range(reader.nstripes))
     else:
-        table = parquet.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-    columns = [_column_text(column) for column in table.columns]
-    return table.column_names, enumerate(map(list, zip(*columns)), start=1)
-
-
-def _xml_rows(content: bytes) -> tuple[list[str], NumberedRows]:
-    """A first pass finds the names and any damage, so that the rows need not be held."""
-    names = sorted({name for record in _xml_records(content) for name in record})
-    rows = ([record.get(name) for name in names] for record in _xml_records(content))
-    return names, enumerate(rows, start=1)
-
-
-def _xml_records(content: bytes) -> Iterator[dict[str, str]]:
-    for _, element in ElementTree.iterparse(io.BytesIO(content)):
-        if local_name(element) == XML_ROW_TAG:
-            yield {local_name(cell): "".join(cell.itertext()) for cell in reversed(element)}
-            element.clear()
-
-
-def _column_text(column: pa.ChunkedArray) -> list[str | None]:
-    suffix = ""
+        reader = parquet.ParquetFile(file)
+        names, batches = reader.schema_arrow.names, reader.iter_batches(use_threads=False)
+    yield "header", names, pa.array([], _ROW)
+    done, width = 0, len(names)
+    for batch in (b for whole in batches for b in pa.table(whole).to_batches(_ROWS_PER_CHUNK)):
+        count = batch.num_rows
+        by_row = np.arange(width * count).reshape(width, count).T.ravel()
+        cells = pa.concat_arrays([_column_text(column) for column in batch.columns]).take(by_row)
+        lists = pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, cells)
+        fields = [pa.array(done + 1 + np.arange(count)), lists, pa.nulls(count, pa.string())]
+        yield "row", names, pa.StructArray.from_arrays(fields, fields=list(_ROW))
+        done += count
+
+
+def _column_text(column: pa.Array) -> pa.Array:
+    """A column as text. Nested values and bytes that are no text have no cast, and are spelled."""
     if pa.types.is_timestamp(column.type):
-        suffix = "Z" if column.type.tz else ""
-        column = column.cast(pa.timestamp("us"), safe=False).cast(pa.string())
-    return [None if value is None else _value_text(value) + suffix for value in column.to_pylist()]
+        times = column.cast(pa.timestamp("us"), safe=False).cast(pa.string())
+        return compute.binary_join_element_wise(times, "Z" if column.type.tz else "", "")
+    if pa.types.is_floating(column.type):
+        # Writers such as pandas store whole numbers as floats when a column has nulls.
+        column = column.cast(pa.float64())
+        exact = compute.less_equal(compute.abs(column), 2.0**53)
+        whole = compute.and_(exact, compute.equal(column, compute.floor(column)))
+        integers = column.cast(pa.int64(), safe=False).cast(pa.string())
+        return compute.if_else(whole, integers, column.cast(pa.string()))
+    try:
+        return column.cast(pa.string())
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return pa.array(map(_value_text, column.to_pylist()), pa.string())
 
 
-def _value_text(value: object) -> str:
-    """Writers such as pandas store whole numbers as floats when a column has nulls."""
-    if isinstance(value, float) and value.is_integer() and abs(value) <= 2**53:
-        return str(int(value))
-    return value.decode(errors="replace") if isinstance(value, bytes) else str(value)
+def _value_text(value: object) -> str | None:
+    if isinstance(value, bytes):
+        return value.decode(errors="replace")
+    return None if value is None else str(value)

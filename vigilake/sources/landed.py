@@ -7,27 +7,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vigilake.functions.names import file_extension
 from vigilake.functions.sqltext import exprs, literals
 from vigilake.operators.layout import worthwhile_tasks
 from vigilake.schemas import LOG_LINE
-from vigilake.sources.cells import (
-    FILE_ORDER,
-    csv_cells,
-    decoded_cells,
-    file_lines,
-    json_cells,
-    whole_files,
-)
+from vigilake.sources.cells import FILE_ORDER, decoded_cells, file_lines, file_paths, json_cells
 from vigilake.sources.landing import list_landed
-from vigilake.sources.large_files import STREAMED_EXTENSIONS, large_file_cells
 from vigilake.sources.readers import CONNECTORS
 from vigilake.sources.typed_cells import select_typed, time_columns
 from vigilake.storage import files
 from vigilake.storage.scratch import materialize
 
 TABULAR_EXTENSIONS = ("csv", "json", "jsonl", "xml", "xlsx", "parquet", "orc")
-MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 
 class ParsedFiles(NamedTuple):
@@ -52,35 +42,22 @@ def read_cells(
     extensions: Sequence[str] = TABULAR_EXTENSIONS,
     schema: StructType = LOG_LINE,
     where: str = "true",
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Rows of text cells from the files whose ``_metadata`` satisfies ``where``.
-
-    Small files are read whole, many to a task. Large CSV, Parquet and ORC files are streamed.
-    """
+    """Rows of text cells from the files whose ``_metadata`` satisfies ``where``."""
     path = files.verbatim(folder)
-    streamed = f"""(_metadata.file_size > {max_whole_file_bytes} AND
-                    {file_extension("_metadata.file_name")} IN ({literals(STREAMED_EXTENSIONS)}))"""
-    whole = f"({where}) AND NOT {streamed}"
 
     def among(*formats: str) -> list[str]:
         return [extension for extension in formats if extension in extensions]
 
+    # Spark would start a task for every 32 files, however tiny they are.
+    tasks = worthwhile_tasks(spark, files.size(spark, folder))
     parts = []
-    if formats := among("csv"):
-        parts.append(csv_cells(whole_files(spark, path, formats, whole)))
     if formats := among("json", "jsonl"):
-        parts.append(json_cells(file_lines(spark, path, formats, where)))
-    if formats := among("xml", "xlsx", "parquet", "orc"):
-        parts.append(decoded_cells(whole_files(spark, path, formats, whole), time_columns(schema)))
-    # Spark would start a task for every 32 files, however tiny they are.
-    size = files.size(spark, folder)
-    parts = [part.coalesce(worthwhile_tasks(spark, size)) for part in parts]
-    if size > max_whole_file_bytes:
-        large = whole_files(spark, path, extensions, f"({where}) AND {streamed}")
-        names = [row.stored_name for row in large.select("stored_name").collect()]
-        parts += large_file_cells(spark, folder, names)
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        parts.append(json_cells(file_lines(spark, path, formats, where)).coalesce(tasks))
+    if formats := among("csv", "xml", "xlsx", "parquet", "orc"):
+        listed = file_paths(spark, path, formats, where).coalesce(tasks)
+        parts.append(decoded_cells(listed, time_columns(schema)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def parse_files(listing: DataFrame, cells: DataFrame, schema: StructType = LOG_LINE) -> ParsedFiles:
@@ -104,7 +81,7 @@ def file_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's format, whether it can be read, and its numbers of good and malformed rows.
 
     ``status`` is ``ok``, ``unreadable``, ``unsupported``, or ``no_reader`` for the formats that
-    are read one by one through a connector.
+    are read through a connector.
     """
     text_lines = (
         file_lines(spark, files.verbatim(folder), ["txt"])

@@ -1,18 +1,21 @@
 """The landing folder: put files into it from executors, and list what it holds."""
 
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from urllib.parse import quote
+from zipfile import ZipFile, is_zipfile
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.functions.names import file_extension
+from vigilake.functions.sqltext import exprs
 from vigilake.functions.times import instant_to_utc
+from vigilake.sources.task_files import locate
 from vigilake.storage import files
 from vigilake.storage.table import Table
 
@@ -42,29 +45,43 @@ def land_files(uploads: DataFrame, folder: str) -> str:
     """Write uploads into ``folder`` under their names, and record their order of arrival.
 
     ``uploads`` has the columns ``file_id``, ``file_name``, ``landed_at`` and ``content``. Files
-    that were landed before are left alone. Returns the folder.
+    that were landed before are left alone. A zipped Delta table becomes a folder. Returns
+    ``folder``.
     """
     spark = uploads.sparkSession
     arrivals = Table(spark, folder, _ARRIVALS)
     if arrivals.exists():
         uploads = uploads.join(arrivals.read(), "file_name", "left_anti")
     files.make_folder(spark, folder)
-    uri = quote(files.qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
+    write = partial(_write_files, files.qualified(spark, folder))
     uploads = uploads.selectExpr("*", "length(content) = 0 AS empty")
-    arrivals.append(uploads.mapInArrow(partial(_write_files, uri), _ARRIVAL_SCHEMA))
+    arrivals.append(uploads.mapInArrow(write, _ARRIVAL_SCHEMA))
     return folder
 
 
-def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = FileSystem.from_uri(uri)
+def _write_files(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, folder = locate(path)
     for batch in batches:
         names = [safe_name(name) for name in batch["file_name"].to_pylist()]
         for name, content in zip(names, batch["content"]):
-            _write_file(file_system, folder, name, content.as_buffer())
+            if name.lower().endswith(".delta") and is_zipfile(io.BytesIO(content.as_py())):
+                _unpack(file_system, f"{folder}/{name}", ZipFile(io.BytesIO(content.as_py())))
+            else:
+                _write_file(file_system, folder, name, content.as_buffer())
         arrived = batch.select(["file_id", "file_name", "landed_at", "empty"])
         yield arrived.append_column("stored_name", pa.array(names, pa.string()))
 
 
+def _unpack(file_system: FileSystem, folder: str, archive: ZipFile) -> None:
+    """Write an archive's files, leaving out the steps of a name that would lead elsewhere."""
+    for member in archive.infolist():
+        steps = [step for step in member.filename.split("/") if step not in ("", ".", "..")]
+        if steps and not member.is_dir():
+            parent = "/".join([folder, *steps[:-1]])
+            file_system.create_dir(parent)
+            _write_file(file_system, parent, steps[-1], pa.py_buffer(archive.read(member)))
+
+
 def _write_file(file_system: FileSystem, folder: str, name: str, content: pa.Buffer) -> None:
     """Write a hidden draft and rename it, so that a lost task leaves no partial file."""
     existing = file_system.get_file_info(f"{folder}/{name}")
@@ -79,18 +96,22 @@ def _write_file(file_system: FileSystem, folder: str, name: str, content: pa.Buf
     file_system.move(draft, existing.path)
 
 
-def list_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, without reading any.
+def list_landed(spark: SparkSession, folder: str, with_folders: bool = False) -> DataFrame:
+    """One row per file, and ``with_folders`` per subfolder, without reading any.
 
     Files apply in the order of ``landed_at``, ``file_id`` and ``file_name``. Those that were
     copied in by other means have no id, and landed when they were last modified.
     """
+    inner_path = f"substr(path, {len(files.qualified(spark, folder)) + 2})"
+    name = f"substring_index({inner_path}, '/', 1) AS stored_name" if with_folders else STORED_NAME
     listing = (
-        spark.read.format("binaryFile")
-        .load(files.verbatim(folder))
-        .selectExpr(STORED_NAME, "length", f"{instant_to_utc('modificationTime')} AS modified_at")
+        spark.read.load(files.verbatim(folder), "binaryFile", recursiveFileLookup=with_folders)
+        .selectExpr(name, "length", f"{instant_to_utc('modificationTime')} AS modified_at")
         .coalesce(spark.sparkContext.defaultParallelism)
     )
+    if with_folders:
+        totals = exprs("sum(length) AS length", "max(modified_at) AS modified_at")
+        listing = listing.groupBy("stored_name").agg(*totals)
     arrivals = Table(spark, folder, _ARRIVALS)
     recorded = arrivals.read() if arrivals.exists() else spark.createDataFrame([], _ARRIVAL_SCHEMA)
     # Spark does not list empty files, so only their recorded arrival shows them.

@@ -12,6 +12,7 @@ from vigilake.functions.sqltext import literal
 from vigilake.operators.joins import skew_safe_join
 from vigilake.operators.profile import row_count
 from vigilake.schemas import LOG_LINE
+from vigilake.sources.connectors import read_connector_exports
 from vigilake.sources.csv_schemas import describe_csv_columns
 from vigilake.sources.dataset import DATASET_TABLES, load
 from vigilake.sources.landed import file_status, parse_files, read_cells
@@ -51,6 +52,15 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str, root: str | None = Non
     return describe_csv_columns(spark, folder).drop("file_name")
 
 
+def scan_connector_exports(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Read the Avro, Delta and binary spreadsheet exports, listing those that cannot be read."""
+    uploads = load(spark, data_dir, "connector_files")
+    folder = land_files(uploads, f"{output_root(spark, root)}/_landing/connector_files")
+    return read_connector_exports(spark, folder).drop("file_name")
+
+
 def scan_text_logs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split each line of the plain-text logs into its syslog header and message."""
     folder = land_export_files(spark, data_dir, root, "txt")

@@ -11,11 +11,11 @@ from pyspark.sql.types import StructField, StructType
 
 from vigilake.errors import MissingConnectorError, UnsupportedFormatError
 from vigilake.functions.names import LOCAL_TIME_LABELS
-from vigilake.functions.sqltext import quote
+from vigilake.functions.sqltext import literal, quote
 from vigilake.functions.times import instant_to_utc, utc_time
 from vigilake.operators.normalize import require_distinct_names
 from vigilake.schemas import LOG_LINE, RESPONSE, TEXT
-from vigilake.sources.cells import decoded_cells, whole_files
+from vigilake.sources.cells import decoded_cells, file_paths
 from vigilake.sources.decoders import XML_ROW_TAG
 from vigilake.sources.typed_cells import select_typed, time_columns
 
@@ -51,8 +51,15 @@ def scan_csv(
     schema: StructType | None = None,
     **options,
 ) -> DataFrame:
-    """Read CSV. A given schema is checked against each header; without one, types are inferred."""
-    reader = spark.read.options(**{**CSV_OPTIONS, "header": header, **options})
+    """Read CSV. A given schema is checked against each header; without one, types are inferred.
+
+    A row with more or fewer cells than the header is an error.
+    """
+    # Unless it is told the line end, Spark also rewrites those inside quotes.
+    (first_line,) = spark.read.text(path, lineSep="\n").first() or [""]
+    line_end = "\r\n" if first_line.endswith("\r") else "\n"
+    defaults = {**CSV_OPTIONS, "header": header, "lineSep": line_end, "mode": "FAILFAST"}
+    reader = spark.read.options(**{**defaults, **options})
     if schema is not None:
         return reader.csv(path, schema, enforceSchema=False)
     if header:
@@ -79,8 +86,14 @@ def scan_parquet(spark: SparkSession, path: Paths, **options) -> DataFrame:
 
 
 def scan_orc(spark: SparkSession, path: Paths, **options) -> DataFrame:
-    """Read ORC."""
-    return spark.read.load(path, "orc", **options)
+    """Read ORC. Its timestamps are zone-free, and come back so."""
+    rows = spark.read.load(path, "orc", **options)
+    # Spark has placed them in the zone of the JVM.
+    zone = literal(spark._jvm.java.util.TimeZone.getDefault().getID())
+    times = [name for name, sql_type in rows.dtypes if sql_type == "timestamp"]
+    return rows.withColumns(
+        {n: F.expr(f"convert_timezone('Z', {zone}, {instant_to_utc(quote(n))})") for n in times}
+    )
 
 
 def scan_xml(
@@ -102,7 +115,7 @@ def scan_excel(spark: SparkSession, path: Paths, schema: StructType = LOG_LINE)
     A sheet has no column types, so the columns of ``schema`` are looked up by cleaned name, and
     times come back in UTC.
     """
-    cells = decoded_cells(whole_files(spark, path, ["xlsx"]), time_columns(schema))
+    cells = decoded_cells(file_paths(spark, path, ["xlsx"]), time_columns(schema))
     damaged = "raise_error('unreadable workbook: ' || stored_name)"
     rows = cells.where(f"if(kind = 'unreadable', {damaged}, kind = 'row')")
     return select_typed(rows, schema, [])
@@ -149,11 +162,33 @@ READERS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def scan_by_extension(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Read a path in the format that its extension names, in any case."""
+def format_of(path: str) -> str:
+    """The known extension of a path, in lower case."""
     _, dot, extension = path.rstrip("/").rpartition("/")[2].lower().rpartition(".")
     if not dot or extension not in READERS:
         raise UnsupportedFormatError(f"{path} has none of the extensions {sorted(READERS)}")
+    return extension
+
+
+def scan_by_extension(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Read a path in the format that its extension names, in any case."""
+    return READERS[format_of(path)](spark, path, **options)
+
+
+def scan_as_written(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Like :func:`scan_by_extension`, but the cells of text formats stay text.
+
+    Inferring types would take a pass of its own, and would turn a host named ``007`` into 7.
+    """
+    extension, schema = format_of(path), options.get("schema")
+    if extension == "csv":
+        names = schema.names if schema else csv_header(spark, path, **options)
+        require_distinct_names(names)
+        options["schema"] = StructType([StructField(name, TEXT) for name in names])
+    elif extension == "xml":
+        options["inferSchema"] = False
+    elif extension in ("json", "jsonl"):
+        options["primitivesAsString"] = True
     return READERS[extension](spark, path, **options)
 
 

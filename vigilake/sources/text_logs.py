@@ -9,18 +9,25 @@ from vigilake.sources.cells import file_lines
 from vigilake.sources.landing import list_landed
 from vigilake.storage import files
 
+# The names of the syslog severity and facility codes, from 0. Facilities 12 to 15 have none.
+SEVERITIES = ("emerg", "alert", "crit", "err", "warning", "notice", "info", "debug")
+FACILITIES = (
+    *("kern", "user", "mail", "daemon", "auth", "syslog", "lpr", "news", "uucp", "cron"),
+    *("authpriv", "ftp", "", "", "", ""),
+    *(f"local{number}" for number in range(8)),
+)
+
 # A priority is the facility's code times eight plus the severity's code, so at most 191.
-_SEVERITIES = 8
 _HEADER = r"\A<(?:0?\d?\d|1[0-8]\d|19[01])>1 (?:[^ ]++ ){4}- - "
 
 
-def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty lines of all ``txt`` files, with their ``line_no`` from 1.
+def numbered_lines(spark: SparkSession, folder: str, where: str = "true") -> DataFrame:
+    """The non-empty lines, with ``line_no`` from 1, of the ``txt`` files that satisfy ``where``.
 
     A large file is read in blocks. Counting each block's lines first gives every block its
     starting number, so no file is ever sorted or held by one task.
     """
-    lines = file_lines(spark, files.verbatim(folder), ["txt"])
+    lines = file_lines(spark, files.verbatim(folder), ["txt"], where)
     lines_so_far = "sum(lines) OVER (PARTITION BY stored_name ORDER BY block_start)"
     blocks = (
         lines.groupBy("stored_name", "block_start")
@@ -48,8 +55,8 @@ def parse_syslog_lines(lines: DataFrame) -> DataFrame:
     ).selectExpr(
         "* EXCEPT (line, parts)",
         "parts IS NOT NULL AS parsed",
-        f"int({priority} DIV {_SEVERITIES}) AS facility_code",
-        f"{priority} % {_SEVERITIES} AS severity_code",
+        f"int({priority} DIV {len(SEVERITIES)}) AS facility_code",
+        f"{priority} % {len(SEVERITIES)} AS severity_code",
         f"{utc_time('parts[1]')} AS eventtime_utc",
         "nullif(parts[2], '-') AS computer",
         "nullif(parts[3], '-') AS processname",

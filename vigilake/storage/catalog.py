@@ -1,6 +1,6 @@
 """Find and open the tables under a root folder by their relative names."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,12 +33,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     raise TableNotFoundError(f"there is no table {name!r} under {root}")
 
 
+def record_tables(
+    spark: SparkSession, root: str, names: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """The tables of the record types by their own names: all, or those of ``names`` that exist."""
+    routed = Table(spark, root, RECORD_TABLES)
+    if not routed.exists():
+        return {}
+    records = routed.read()
+
+    def of_types(*types: str) -> DataFrame:
+        folders = ", ".join(table_folder(literal(name)) for name in types)
+        return records.where(f"table_folder IN ({folders})") if types else records
+
+    found = sorted(name for (name,) in of_types(*names).select("table_name").distinct().collect())
+    return {name: of_types(name).drop("table_folder", "table_name") for name in found}
+
+
 def _record_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    own_folder = f"table_folder = {table_folder(literal(name))}"
-    records = read_table(spark, root, RECORD_TABLES).where(own_folder)
-    if records.isEmpty():
+    if not (found := record_tables(spark, root, [name])):
         raise TableNotFoundError(f"no records were routed to {name!r} under {root}")
-    return records.drop("table_folder", "table_name")
+    return found[name]
 
 
 def list_tables(spark: SparkSession, root: str) -> list[str]:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from contextlib import closing
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,6 +31,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count(spark: SparkSession, path: str) -> int:
+    """How many files a folder holds, or 1 for a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = _locate(spark, path)
@@ -44,12 +50,6 @@ def children(spark: SparkSession, folder: str) -> dict[str, bool]:
     return dict(sorted((entry.getPath().getName(), entry.isDirectory()) for entry in entries))
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
-
-
 def last_modified(spark: SparkSession, pattern: str) -> int:
     """When anything that matches a glob, or lies directly in it, last changed, in milliseconds."""
     file_system, location = _locate(spark, pattern)
@@ -62,6 +62,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 class TemporaryFolder:
     """A folder with a new name under ``parent``. It goes when the application ends."""
 
@@ -76,13 +82,6 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
-def read_start(spark: SparkSession, path: str, max_bytes: int) -> bytes:
-    """A file's first bytes."""
-    file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readNBytes(max_bytes))
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
@@ -119,11 +118,6 @@ def plain_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
-def input_paths(df: DataFrame) -> list[str]:
-    """The paths of the files that a DataFrame scans."""
-    return sorted(map(plain_path, df.inputFiles()))
-
-
 def verbatim(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

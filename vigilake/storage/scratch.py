@@ -23,6 +23,10 @@ def scratch_scope() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` for the current scope or the application."""
+    return _new_folder(spark, label).path
+
+
+def _new_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -32,7 +36,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     folder = files.TemporaryFolder(spark, shared, f"vigilake-{label}")
     if cleanup := _SCOPE.get():
         cleanup.callback(folder.remove)
-    return folder.path
+    return folder
 
 
 def output_root(spark: SparkSession, root: str | None) -> str:
@@ -46,7 +50,23 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts lineage, survives the loss of executors, and tells the optimizer the true size of
     the result, which a checkpoint does not.
     """
-    spark = df.sparkSession
-    folder = scratch_folder(spark, "stage")
+    return _store(df, scratch_folder(df.sparkSession, "stage"))
+
+
+class LoopState:
+    """Materializes the successive values of a loop's variable, each freeing the one before."""
+
+    def __init__(self) -> None:
+        self._folder: files.TemporaryFolder | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, _new_folder(df.sparkSession, "pass")
+        stored = _store(df, self._folder.path)
+        if previous:
+            previous.remove()
+        return stored
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
     df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(files.verbatim(folder))
+    return df.sparkSession.read.schema(df.schema).parquet(files.verbatim(folder))

@@ -1,7 +1,7 @@
 """A Parquet table that can be changed safely without a table-format connector.
 
-Spark cannot overwrite files that it is reading. Every change therefore writes new files and then
-publishes a small JSON version that lists the files now making up the table::
+Spark cannot overwrite files that it is reading. Every change therefore writes a new folder and
+then publishes a small JSON version that lists the folders now making up the table::
 
     <table>/data/write=<id>/part-*.parquet
     <table>/_versions/<number>.json
@@ -20,22 +20,19 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vigilake.errors import (
-    ConcurrentWriteError,
-    SchemaMismatchError,
-    TableNotFoundError,
-    VigilakeError,
-)
+from vigilake.errors import ConcurrentWriteError, SchemaMismatchError, TableNotFoundError
 from vigilake.functions.sqltext import quote
 from vigilake.operators.keyed import conform, widen, with_keys, without_keys
-from vigilake.operators.layout import rebalance, sort_into_ranges
+from vigilake.operators.layout import rebalance, sort_into_ranges, worthwhile_tasks
 from vigilake.storage import files
-from vigilake.storage.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_FOLDER = "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS _folder"
+
 
 class Mark(NamedTuple):
     """How far a source has been loaded, such as a stream and its batch number.
@@ -68,8 +65,8 @@ class Version:
 class Table:
     """The table stored under a relative ``name`` in the folder ``root``.
 
-    Changes by key or condition rewrite only the files that hold affected rows. A table of at most
-    ``small_bytes`` is rewritten whole, which is cheaper than searching it first.
+    Changes by key or condition rewrite only the folders that hold affected rows. A table of at
+    most ``small_bytes`` is rewritten whole, which is cheaper than searching it first.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, small_bytes: int = 128 << 20):
@@ -105,17 +102,22 @@ class Table:
         current = self._existing()
         return self._open(current, current.paths)
 
-    def start_from(self, path: str, schema: StructType) -> Table:
-        """Unless the table exists, let it start as the Parquet data at ``path``, without a copy.
+    def size(self) -> int:
+        """The stored bytes of the current rows."""
+        return sum(files.size(self.spark, path) for path in self.version().paths)
+
+    def start_from(self, path: str, schema: StructType, copy: bool = False) -> Table:
+        """Unless the table exists, let it start as the Parquet data at ``path``.
 
-        That data is never changed, and has to stay in place while the table lists it.
+        That data is never changed. Without ``copy`` it has to stay in place while the table lists
+        it, which saves a write when a merge follows anyway.
         """
         if self.exists():
             return self
         path = files.qualified(self.spark, path)
         rows = self.spark.read.schema(schema).parquet(files.verbatim(path))
-        if any("=" in uri.split("/")[-2] for uri in rows.inputFiles()):
-            # Values held in folder names would be lost when single files are listed later.
+        # Values held in folder names would be lost when the data is read beside other folders.
+        if copy or files.last_modified(self.spark, f"{files.verbatim(path)}/*=*"):
             self.overwrite(conform(rows, schema))
         else:
             self._publish(Version(schema=schema), [path], None)
@@ -143,10 +145,16 @@ class Table:
         return self._open(current, [written])
 
     def overwrite(
-        self, df: DataFrame, overwrite_schema: bool = False, partition_by: Sequence[str] = ()
+        self,
+        df: DataFrame,
+        overwrite_schema: bool = False,
+        partition_by: Sequence[str] = (),
+        mark: Mark | None = None,
     ) -> None:
         """Replace all rows. Other columns or types than the table's need ``overwrite_schema``."""
         current = self.version()
+        if current.has_reached(mark):
+            return
         if current.number and not overwrite_schema:
             changed = _typed_names(df.schema) ^ _typed_names(current.schema)
             if changed:
@@ -155,7 +163,7 @@ class Table:
                 )
             df = conform(df, current.schema)
         current = replace(current, schema=df.schema, partition_by=list(partition_by))
-        self._publish(current, [self._write(current, df)], None)
+        self._publish(current, [self._write(current, df)], mark)
 
     def upsert(
         self,
@@ -176,53 +184,48 @@ class Table:
         current, df = self._fit(current, df, merge_schema)
         written = self._write(current, df)
         incoming = self._open(current, [written])
-        affected, paths = self._split(current, _rows_of(incoming, keys, null_safe))
-        if affected:
-            kept = without_keys(self._open(current, affected), incoming, keys, null_safe)
-            paths.append(self._write(current, kept))
+        paths = self._rewrite(
+            current,
+            affected_rows=lambda rows: with_keys(rows, incoming, keys, null_safe),
+            other_rows=lambda rows: without_keys(rows, incoming, keys, null_safe),
+        )
         self._publish(current, [*paths, written], mark)
 
-    def fold(
-        self, df: DataFrame, keys: Sequence[str], combine: Transform, mark: Mark | None = None
-    ) -> None:
-        """Merge partial results into the stored ones, as a running aggregate does.
-
-        ``combine`` gets ``df`` together with at least all stored rows of its keys, null keys
-        included. It must leave rows that it has combined before as they are.
-        """
-        current = self.version()
-        if current.has_reached(mark):
-            return
-        current, df = self._fit(current, df, merge_schema=False)
-        if not self._is_small(current):
-            df = materialize(df)
-        affected, paths = self._split(current, _rows_of(df, keys, null_safe=True))
-        combined = conform(combine(self._open(current, affected).union(df)), current.schema)
-        self._publish(current, [*paths, self._write(current, combined)], mark)
-
     def delete(self, condition: str, mark: Mark | None = None) -> None:
         """Take out the rows for which a SQL condition is true."""
         current = self._existing()
         if current.has_reached(mark):
             return
-        affected, paths = self._split(current, lambda rows: rows.where(condition))
-        if affected:
-            kept = self._open(current, affected).where(f"({condition}) IS NOT TRUE")
-            paths.append(self._write(current, kept))
+        paths = self._rewrite(
+            current,
+            affected_rows=lambda rows: rows.where(condition),
+            other_rows=lambda rows: rows.where(f"({condition}) IS NOT TRUE"),
+        )
         self._publish(current, paths, mark)
 
-    def compact(self, sort_by: Sequence[str] = ()) -> None:
+    def compact(self, sort_by: Sequence[str] = (), key_ranges: int | None = None) -> None:
         """Rewrite the many small files that frequent writes leave into evenly sized ones.
 
-        Sorting by the key puts neighbouring keys back into the same files after large merges have
-        scattered them, so that later merges rewrite little.
+        Sorting an unpartitioned table by its key also cuts it into ``key_ranges`` folders, by
+        default up to 256 as its size warrants, so that a merge of neighbouring keys rewrites few.
         """
-        folders = self._existing().partition_by
-        if sort_by:
+        current = self._existing()
+        folders = current.partition_by
+        if not sort_by:
+            self.overwrite(rebalance(self.read(), by=folders), partition_by=folders)
+        elif folders:
             rows = sort_into_ranges(self.read(), [*folders, *sort_by])
+            self.overwrite(rows, partition_by=folders)
         else:
-            rows = rebalance(self.read(), by=folders)
-        self.overwrite(rows, partition_by=folders)
+            tasks = max(worthwhile_tasks(self.spark, self.size()), key_ranges or 1)
+            folder = f"bigint(spark_partition_id()) * {key_ranges or 256} DIV {tasks} AS _folder"
+            rows = sort_into_ranges(self.read(), sort_by, tasks).selectExpr("*", folder)
+            written = self._write_apart(rows.sortWithinPartitions("_folder", *sort_by))
+            self._publish(current, written, None)
+
+    def clear(self) -> None:
+        """Take out all rows, but remember how far each source has been loaded."""
+        self._publish(self._existing(), [], None)
 
     def truncate(self, schema: StructType) -> None:
         """Leave the table empty with the given columns, creating it if needed."""
@@ -282,21 +285,43 @@ class Table:
         sizes = accumulate(files.size(self.spark, path) for path in version.paths)
         return all(total <= self._small_bytes for total in sizes)
 
-    def _split(self, version: Version, affected_rows: Transform) -> tuple[list[str], list[str]]:
-        """Divide the table into the paths that have to be rewritten and those that can stay."""
+    def _rewrite(
+        self, version: Version, affected_rows: Transform, other_rows: Transform
+    ) -> list[str]:
+        """The table's folders once those with affected rows are written anew without them."""
+        if not version.paths:
+            return []
+        stored = self._open(version, version.paths)
         if self._is_small(version):
-            return list(version.paths), []
-        stored = self._open(version, version.paths).selectExpr("*", "_metadata.file_path AS _file")
-        hits = affected_rows(stored).select("_file").distinct().collect()
-        affected = {files.plain_path(hit["_file"]) for hit in hits}
-        # A folder without an affected file stays listed as a whole.
-        holders = {path for file in affected for path in _with_parents(file)}
-        opened = self._open(version, [path for path in version.paths if path in holders])
-        neighbours = set(files.input_paths(opened))
-        if not affected <= neighbours:
-            raise VigilakeError(f"{self.path} does not list {min(affected - neighbours)}")
-        unopened = [path for path in version.paths if path not in holders]
-        return sorted(affected), unopened + sorted(neighbours - affected)
+            return [self._write(version, other_rows(stored))]
+
+        affected = _folders_of(affected_rows(stored.selectExpr("*", _FOLDER)))
+        holders = {path for folder in affected for path in _with_parents(folder)}
+        staying, rewritten = [], []
+        for path in version.paths:
+            if not path.startswith(f"{self.path}/"):
+                (rewritten if affected else staying).append(path)
+            elif path not in holders:
+                staying.append(path)
+            elif path in affected:
+                rewritten.append(path)
+            else:
+                inside = _folders_of(self._open(version, [path]).selectExpr(_FOLDER))
+                staying += sorted(inside - affected)
+                rewritten += sorted(inside & affected)
+        if not rewritten:
+            return staying
+        rows = self._open(version, rewritten)
+        if version.partition_by:
+            return [*staying, self._write(version, other_rows(rows))]
+        tagged = rows.selectExpr("*", _FOLDER).withColumn("_folder", F.xxhash64("_folder"))
+        return [*staying, *self._write_apart(other_rows(tagged))]
+
+    def _write_apart(self, df: DataFrame) -> list[str]:
+        """Write the rows of each ``_folder`` to a folder that is listed on its own."""
+        parent = self._write(Version(partition_by=["_folder"]), df)
+        entries = files.children(self.spark, parent)
+        return [f"{parent}/{name}" for name, is_folder in entries.items() if is_folder]
 
     def _write(self, version: Version, df: DataFrame) -> str:
         folder = f"{self.path}/data/write=w{uuid.uuid4().hex}"
@@ -316,7 +341,7 @@ class Table:
     def _publish(self, base: Version, paths: Sequence[str], mark: Mark | None) -> None:
         positions = {**base.positions, **dict([mark] if mark else [])}
         version = replace(base, number=base.number + 1, paths=list(paths), positions=positions)
-        # The table's own files are listed relative to it, so that it can be moved or copied.
+        # The table's own folders are listed relative to it, so that it can be moved or copied.
         relative = [path.removeprefix(f"{self.path}/") for path in paths]
         stored = {**vars(version), "schema": version.schema.jsonValue(), "paths": relative}
         try:
@@ -326,8 +351,8 @@ class Table:
         self._newest = version
 
 
-def _rows_of(source: DataFrame, keys: Sequence[str], null_safe: bool) -> Transform:
-    return lambda stored: with_keys(stored, source, keys, null_safe)
+def _folders_of(rows: DataFrame) -> set[str]:
+    return {files.plain_path(folder) for (folder,) in rows.select("_folder").distinct().collect()}
 
 
 def _typed_names(schema: StructType) -> set[str]:

@@ -9,12 +9,11 @@ from vigilake.functions.sqltext import exprs
 from vigilake.functions.times import DAY, HOUR, MINUTE, duration, slot_start, time_slot
 from vigilake.logs.activity import HOSTILE_ACTIONS, mentions, select_activity
 from vigilake.operators.joins import skew_safe_join
-from vigilake.operators.keyed import within_ranges
+from vigilake.operators.keyed import with_keys
 from vigilake.operators.ordered import accumulate, as_of_join
 from vigilake.records.decode import INDICATOR, records_of_type
 from vigilake.storage.table import Mark, Table
 from vigilake.streaming.folding import fold_stream
-from vigilake.streaming.running import checkpoint_folder, run_bounded
 
 
 def watch_failed_logins(
@@ -30,17 +29,16 @@ def watch_failed_logins(
     than in one state entry per source, and each batch recounts just the windows that it touches.
     """
     history = Table(logs.sparkSession, root, "failed_logins")
-    alerts = Table(logs.sparkSession, root, "failed_login_windows")
     failures = select_activity(logs, ["login_failed"], ["eventtime_utc", "src"]).selectExpr(
         "src", "user_name", "computer", "eventtime_utc AS at"
     )
     slot = time_slot("at", slide_seconds)
     each_window = f"explode(array({slot} - 1, {slot})) AS window_no"
 
-    def store(batch: DataFrame, mark: Mark) -> None:
+    def recount(batch: DataFrame, mark: Mark) -> DataFrame:
         new, nearby = _remember(history, batch, mark, 2 * slide_seconds)
         touched = new.selectExpr("src", each_window).distinct()
-        counts = (
+        return (
             nearby.selectExpr("*", each_window)
             .transform(skew_safe_join, touched, ["src", "window_no"], "left_semi")
             .groupBy(*exprs("src", f"{slot_start('window_no', slide_seconds)} AS window_start"))
@@ -53,10 +51,14 @@ def watch_failed_logins(
             )
             .where(f"failures >= {min_failures}")
         )
-        alerts.upsert(counts, ["src", "window_start"], mark=mark)
 
-    run_bounded(failures, store, checkpoint_folder(root, alerts.name), seconds)
-    return alerts
+    return fold_stream(failures, root, "failed_login_windows", _latest_counts, seconds, recount)
+
+
+def _latest_counts(windows: DataFrame) -> DataFrame:
+    """A window's counts only ever grow, so its latest are its greatest."""
+    counts = (f"max({name}) AS {name}" for name in ("failures", "users", "computers"))
+    return windows.groupBy("src", "window_start").agg(*exprs(*counts))
 
 
 def watch_bursts(
@@ -71,7 +73,7 @@ def watch_bursts(
         "bigint(activity = 'conn_deny') AS denied_connections",
     )
     merge = partial(merge_bursts, quiet_seconds=quiet_seconds)
-    return fold_stream(single_lines, root, "attack_bursts", ["src"], merge, seconds)
+    return fold_stream(single_lines, root, "attack_bursts", merge, seconds)
 
 
 def merge_bursts(bursts: DataFrame, quiet_seconds: int) -> DataFrame:
@@ -108,7 +110,7 @@ def track_login_sources(logs: DataFrame, root: str, seconds: float | None = None
         "eventtime_utc AS last_login",
         "computer AS first_computer",
     )
-    return fold_stream(logins, root, "login_sources", ["user_name", "src"], _span_logins, seconds)
+    return fold_stream(logins, root, "login_sources", _span_logins, seconds)
 
 
 def _span_logins(logins: DataFrame) -> DataFrame:
@@ -149,7 +151,6 @@ def match_reported_addresses(
     looks up only its first fresh report.
     """
     history = Table(logs.sparkSession, root, "address_history")
-    alerts = Table(logs.sparkSession, root, "address_alerts")
     lines = mentions(logs, ["src", "dst"], "address").selectExpr(
         "address", "eventtime_utc AS at", "false AS is_report", "record_id", "computer"
     )
@@ -163,7 +164,7 @@ def match_reported_addresses(
     def earliest(matches: DataFrame) -> DataFrame:
         return matches.groupBy(alert).agg(F.expr("min(first_report) AS first_report"))
 
-    def store(batch: DataFrame, mark: Mark) -> None:
+    def match(batch: DataFrame, mark: Mark) -> DataFrame:
         new, nearby = _remember(history, batch, mark, fresh_seconds)
         newly_reported = new.where("is_report").select("address").distinct()
         reopened = skew_safe_join(nearby, newly_reported, ["address"], "left_semi")
@@ -176,12 +177,10 @@ def match_reported_addresses(
             "first_report",
             forward=True,
         ).where("first_report <= at")
-        found = matches.withColumnRenamed("at", "eventtime_utc").selectExpr(*alert, "first_report")
-        alerts.fold(found, alert, earliest, mark)
+        return matches.withColumnRenamed("at", "eventtime_utc").selectExpr(*alert, "first_report")
 
     both = lines.unionByName(reports, allowMissingColumns=True).where("at IS NOT NULL")
-    run_bounded(both, store, checkpoint_folder(root, alerts.name), seconds)
-    return alerts
+    return fold_stream(both, root, "address_alerts", earliest, seconds, match)
 
 
 def _remember(
@@ -194,5 +193,5 @@ def _remember(
     """
     period = f"{time_slot('at', reach_seconds)} AS period"
     new = history.append(batch.selectExpr("*", period), mark=mark)
-    reached = new.selectExpr("explode(array(period - 1, period + 1)) AS period")
-    return new, within_ranges(history.read(), reached)
+    reached = new.selectExpr("explode(array(period - 1, period, period + 1)) AS period")
+    return new, with_keys(history.read(), reached, ["period"])

@@ -6,6 +6,7 @@ from vigilake.logs.exports import LOAD_ORDER, LOG_TABLE, as_log_lines
 from vigilake.operators.keyed import dedupe_by_key, with_keys
 from vigilake.session import run_together
 from vigilake.storage.table import Mark, Table
+from vigilake.streaming.folding import Backlog
 from vigilake.streaming.running import checkpoint_folder, computed_once, run_bounded
 
 
@@ -20,8 +21,7 @@ def merge_export_stream(
     spark = lines.sparkSession
     table, quarantine = Table(spark, root, name), Table(spark, root, f"{name}_unkeyed_lines")
 
-    def merge(batch: DataFrame, mark: Mark) -> None:
-        candidates = batch.where("record_id IS NOT NULL")
+    def merge(candidates: DataFrame, mark: Mark) -> None:
         if "line_id" in table.version().schema.names:
             merged_before = table.read().where("line_id IS NOT NULL")
             rivals = with_keys(merged_before, candidates, ["record_id"])
@@ -29,13 +29,15 @@ def merge_export_stream(
         winners = dedupe_by_key(candidates, ["record_id"], LOAD_ORDER)
         table.upsert(winners, ["record_id"], merge_schema=True, mark=mark)
 
+    backlog = Backlog(table, merge)
+
     @computed_once
     def store(batch: DataFrame, mark: Mark) -> None:
         writes = {
-            table.name: lambda: merge(batch, mark),
+            table.name: lambda: backlog.add(batch.where("record_id IS NOT NULL"), mark),
             quarantine.name: lambda: quarantine.append(batch.where("record_id IS NULL"), mark=mark),
         }
         run_together(spark, writes)
 
     run_bounded(as_log_lines(lines), store, checkpoint_folder(root, name), seconds)
-    return table
+    return backlog.settle()

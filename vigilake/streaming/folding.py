@@ -1,30 +1,90 @@
-"""Streaming aggregates whose state is the stored result itself.
+"""Streaming results whose state is the stored result itself.
 
 A late row may move or merge earlier results, which Spark's stateful operators can follow only as
-far as a watermark. Folding each batch into the table has no such limit and keeps no second copy.
+far as a watermark. A table has no such limit, but merging each batch into it would rewrite it again
+and again. So batches wait in a backlog until they are as large as the table: the bytes written then
+grow in proportion to the input.
 """
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from vigilake.storage.scratch import scratch_scope
 from vigilake.storage.table import Mark, Table, Transform
-from vigilake.streaming.running import checkpoint_folder, run_bounded
+from vigilake.streaming.running import BatchHandler, checkpoint_folder, run_bounded
+
+
+class Backlog:
+    """Rows that are stored safely but not yet merged into ``table``.
+
+    ``merge`` changes the table under the mark that it is given. It runs when the backlog outgrows
+    the table, when a batch finds the last merge ``max_lag_seconds`` ago, and on :meth:`settle`.
+    """
+
+    def __init__(self, table: Table, merge: BatchHandler, max_lag_seconds: float = 600):
+        self.table = table
+        self.waiting = Table(table.spark, table.path, "_backlog")
+        self._merge = merge
+        self._max_lag_seconds = max_lag_seconds
+        self._due = time.monotonic() + max_lag_seconds
+
+    def add(self, rows: DataFrame, mark: Mark) -> None:
+        """Take a batch's rows, unless an earlier attempt did."""
+        if not self.table.exists():
+            self._merge(rows, mark)
+        if self.table.version().has_reached(mark):
+            return
+        self._clear_if_merged()
+        self.waiting.append(rows, mark=mark)
+        if self.waiting.size() > self.table.size() or time.monotonic() > self._due:
+            self.settle()
+
+    @scratch_scope()
+    def settle(self) -> Table:
+        """Merge all that waits, and return the table."""
+        started = time.monotonic()
+        self._clear_if_merged()
+        if self.waiting.version().paths:
+            self._merge(self.waiting.read(), self._state())
+            self._clear_if_merged()
+        # Merges that are only due to the clock never take more than a tenth of the time.
+        now = time.monotonic()
+        self._due = now + max(self._max_lag_seconds, 9 * (now - started))
+        return self.table
+
+    def _state(self) -> Mark:
+        return Mark("backlog", self.waiting.version().number)
+
+    def _clear_if_merged(self) -> None:
+        if self.table.version().has_reached(self._state()):
+            self.waiting.clear()
 
 
 def fold_stream(
     rows: DataFrame,
     root: str,
     name: str,
-    keys: Sequence[str],
     combine: Transform,
     seconds: float | None = None,
+    prepare: Callable[[DataFrame, Mark], DataFrame] = lambda batch, mark: batch,
 ) -> Table:
-    """Keep a table equal to ``combine`` of all rows so far; see :meth:`Table.fold`."""
+    """Keep a table equal to ``combine`` of all that ``prepare`` has made of the batches so far.
+
+    ``combine`` must leave rows that it has combined before as they are.
+    """
     table = Table(rows.sparkSession, root, name)
 
+    def merge(results: DataFrame, mark: Mark) -> None:
+        if table.exists():
+            results = combine(table.read().unionByName(results))
+        table.overwrite(results, mark=mark)
+
+    backlog = Backlog(table, merge)
+
     def store(batch: DataFrame, mark: Mark) -> None:
-        table.fold(batch, keys, combine, mark)
+        backlog.add(combine(prepare(batch, mark)), mark)
 
     run_bounded(rows, store, checkpoint_folder(root, name), seconds)
-    return table
+    return backlog.settle()

@@ -71,7 +71,7 @@ def track_indicators(messages: DataFrame, root: str, seconds: float | None = Non
             "TimeGenerated AS first_reported_at",
         )
     )
-    return fold_stream(reports, root, "current_indicators", ["indicator_id"], _newest, seconds)
+    return fold_stream(reports, root, "current_indicators", _newest, seconds)
 
 
 def _newest(reports: DataFrame) -> DataFrame:

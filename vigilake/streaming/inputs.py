@@ -15,6 +15,8 @@ from vigilake.storage import files
 
 FILE_FORMATS = ("parquet", "orc", "json")
 REPLAY_BATCHES = 3
+# The stored input that a batch takes at most, for each core of the cluster.
+BATCH_BYTES_PER_CORE = 128 << 20
 
 # The envelope column that each column of a broker connector stands for.
 BROKER_COLUMNS = {
@@ -33,10 +35,14 @@ BROKER_COLUMNS = {
 def read_envelope_stream(spark: SparkSession, source: str, **options) -> DataFrame:
     """A stream of messages from files with the envelope schema, or from a broker connector.
 
-    The options go to the source untouched and are never logged, as they may hold secrets.
+    The options go to the source and are never logged, as they may hold secrets. Unless they limit
+    the batches of a file source, those are limited in bytes.
     """
-    reader = spark.readStream.format(source).options(**options)
-    return reader.schema(ENVELOPE).load() if source in FILE_FORMATS else to_envelope(reader.load())
+    if source not in FILE_FORMATS:
+        return to_envelope(spark.readStream.format(source).options(**options).load())
+    if not any(name.lower().endswith("pertrigger") for name in options):
+        options["maxBytesPerTrigger"] = _largest_batch(spark)
+    return spark.readStream.format(source).options(**options).schema(ENVELOPE).load()
 
 
 def to_envelope(messages: DataFrame) -> DataFrame:
@@ -69,7 +75,7 @@ class Inbox:
         files.write_once(self._spark, f"{self._folder}/{name}", write)
 
     def stream(self, batches: int = 1) -> DataFrame:
-        """A stream that would take about ``batches`` batches to read all deliveries so far."""
+        """A stream of all deliveries, in about ``batches`` batches, or more if they are large."""
         return _file_stream(
             self._spark, self._folder, self._schema, batches, recursiveFileLookup=True
         )
@@ -84,7 +90,7 @@ def replay(
     cut up into ``folder``.
     """
     rows, path = load(spark, data_dir, name), dataset_path(data_dir, name)
-    if len(rows.inputFiles()) >= REPLAY_BATCHES:
+    if files.count(spark, path) > REPLAY_BATCHES:
         return _file_stream(spark, path, rows.schema, REPLAY_BATCHES)
     inbox = Inbox(spark, folder, only(rows.schema, columns or rows.columns))
     batch_bytes = files.size(spark, path) // REPLAY_BATCHES
@@ -96,7 +102,13 @@ def replay(
 def _file_stream(
     spark: SparkSession, folder: str, schema: StructType, batches: int, **options
 ) -> DataFrame:
-    path = files.verbatim(folder)
-    file_count = len(spark.read.load(path, "parquet", schema, **options).inputFiles())
-    batch_files = max(math.ceil(file_count / batches), 1)
-    return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=batch_files, **options)
+    # A batch ends before the file that would exceed its size, so it is given some room.
+    even_share = files.size(spark, folder) * 6 // (5 * batches) + 1
+    options["maxBytesPerTrigger"] = min(even_share, _largest_batch(spark))
+    if schema == ENVELOPE:
+        return read_envelope_stream(spark, "parquet", path=files.verbatim(folder), **options)
+    return spark.readStream.load(files.verbatim(folder), "parquet", schema, **options)
+
+
+def _largest_batch(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

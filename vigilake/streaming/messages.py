@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from vigilake.functions.names import table_folder, table_name_for
 from vigilake.operators.keyed import dedupe_by_key, with_keys
-from vigilake.records.decode import MESSAGE_KEY, decode_payload, decode_records
+from vigilake.records.decode import MESSAGE_KEY, decode_payload, flatten_records
 from vigilake.schemas import RECORD, only
 from vigilake.session import run_together
 from vigilake.storage.catalog import RECORD_TABLES
@@ -39,13 +39,14 @@ def ingest_stream(messages: DataFrame, root: str, seconds: float | None = None)
 
     @computed_once
     def store(batch: DataFrame, mark: Mark) -> None:
+        rejected = batch.where("reject_reason IS NOT NULL").drop("records")
         writes = {
-            tables.name: partial(route_by_type, decode_records(batch), tables, mark),
-            quarantine.name: partial(quarantine.append, rejected_messages(batch), mark=mark),
+            tables.name: partial(route_by_type, flatten_records(batch), tables, mark),
+            quarantine.name: partial(quarantine.append, rejected, mark=mark),
         }
         run_together(spark, writes)
 
-    run_bounded(messages, store, checkpoint_folder(root, tables.name), seconds)
+    run_bounded(decode_payload(messages), store, checkpoint_folder(root, tables.name), seconds)
     return tables
 
 
