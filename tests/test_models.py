@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, at, frame, read_rows, run_duckdb, tuples
+from tests.support import assert_same_rows, at, frame, read_rows, run_duckdb, tuples, write_dataset
 from vigilake.crosscheck import with_views
 from vigilake.logs.activity import ACTIONS
 from vigilake.models import queries
@@ -58,6 +58,30 @@ def test_a_single_label_is_always_predicted(spark):
     assert tuples(result) == [("it's", 1.0)] * 2
 
 
+def test_every_label_and_every_term_counts(spark):
+    examples = spark.range(900).selectExpr("id % 300 AS n").selectExpr(
+        "transform(sequence(1, 30), i -> n || ' ' || i) AS terms", "string(n) AS label"
+    )
+    rare = spark.createDataFrame([(["seen once"], "7")], examples.schema)
+    result = classify(examples.union(rare), train_classifier(examples.union(rare)))
+    assert result.where("label = predicted").count() == 901
+
+
+def test_domains_are_named_listed_and_held_out_as_stated(spark, tmp_path):
+    def lookup(name: str, seconds: int) -> dict:
+        return {"syslogmessage": f"dns_query name={name}", "eventtime_utc": at(seconds)}
+
+    def listing(value: str, deleted: bool | None) -> dict:
+        return {"attribute_type": "domain", "attribute_value": value, "attribute_deleted": deleted}
+
+    cut = 5 * 86400
+    logs = [lookup("WWW.Bad.test.", cut - 1), lookup("bad.test", cut), lookup("old.test", cut)]
+    attributes = [listing(" BAD.test ", None), listing("old.test", True)]
+    folder = write_dataset(tmp_path, syslog_stored=logs, intel_attributes=attributes)
+    scored = queries.score_suspicious_domains(spark, folder).drop("score")
+    assert_same_rows(scored, [("bad.test", True, False), ("old.test", False, True)])
+
+
 def test_unseen_listed_domains_outscore_unlisted_ones(spark, data_dir):
     held_out = queries.score_suspicious_domains(spark, data_dir).where("held_out").collect()
     listed, unlisted = ([r.score for r in held_out if r.listed is side] for side in (True, False))
@@ -100,6 +124,13 @@ def test_equal_profiles_share_a_cluster(spark, facilities):
     assert error == pytest.approx(0)
 
 
+def test_profiles_that_differ_only_in_rare_facilities_stay_apart(spark):
+    shared = [f"f{n}" for n in range(128)]
+    logged = {f"h{n}": [*shared, f"own{n}"] if n else shared for n in range(5)}
+    rows = [{"computer": host, "facility": f} for host, own in logged.items() for f in own]
+    assert_sound_clusters(cluster_hosts(frame(spark, "syslog_stored", rows)), rows, 5)
+
+
 def test_empty_clusters_are_filled(spark):
     assigned = spark.range(4).selectExpr("array(double(id)) AS profile", "1 AS cluster_no")
     assert {row.cluster_no for row in fill_empty_clusters(assigned, 3).collect()} == {0, 1, 2}
@@ -128,13 +159,27 @@ def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, data_dir):
     assert_same_rows(blind, [(facility, hour, forecast) for facility, hour, _, forecast in result])
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    rows = [{"facility": "f", "timegenerated_utc": at(-70 * 86400)}] * 2
+    forecast = forecast_week(frame(spark, "syslog_stored", rows), at(0))
+    assert forecast.count() == 168
+    assert_same_rows(forecast.where("forecast_lines > 0"), [("f", at(0), 0, 2.0)])
+
+
+def test_a_silent_day_is_scored(spark):
+    days = [day for day in range(10) if day != 4]
+    rows = [{"computer": "h", "timegenerated_utc": at(day * 86400)} for day in days] * 150
+    top = host_day_scores(frame(spark, "syslog_stored", rows)).sort("score").collect()[-1]
+    assert (top.log_day, top.lines) == (at(4 * 86400).date(), 0) and top.score > 3
+
+
 def test_a_planted_burst_is_the_strangest_day(spark):
     def lines(host, day, action, count):
         return [
             {"computer": host, "timegenerated_utc": at(day * 86400), "syslogmessage": action}
         ] * count
 
-    rows = lines("quiet", 5, "login_failed", 30) + lines("new", 0, None, 500)
+    rows = lines("quiet", 5, "login_failed", 30) + lines("new", 13, None, 500)
     for day in range(14):
         rows += lines("quiet", day, "dns_query", 10 + day % 3)
         rows += lines("noisy", day, "login_failed", 100 + 40 * (day % 4))
@@ -153,10 +198,12 @@ def test_templates_and_variables_give_back_every_message(spark, request, dataset
     for row in result:
         fixed = row.template.split("<*>")
         filled = "".join(map("".join, zip(fixed, [*row.variables, ""], strict=True)))
-        assert filled == row.syslogmessage.strip(" \t\r\n")
+        assert filled == row.line
     statement = f"SELECT syslogmessage FROM log_fields WHERE activity NOT IN {ACTIONS}"
     _, free_text = run_duckdb(folder, with_views(statement))
-    assert_same_rows([(row.syslogmessage,) for row in result], free_text)
+    lines = (pair for (message,) in free_text for pair in enumerate(message.split("\n"), start=1))
+    expected = [(number, text) for number, line in lines if (text := line.strip(" \t\r"))]
+    assert_same_rows([(row.line_no, row.line) for row in result], expected)
 
 
 def test_sample_messages_fall_into_few_templates(spark, data_dir):

@@ -1,9 +1,11 @@
 """Score how unlike itself each host behaved on each day."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vigilake.functions.sqltext import exprs
 from vigilake.logs.activity import ACTIONS, select_activity
+from vigilake.storage.scratch import materialize
 
 OTHER = "other"
 
@@ -14,13 +16,21 @@ def host_day_scores(logs: DataFrame) -> DataFrame:
     Each kind of activity is compared with the host's other days: ``deviation`` is the distance
     from their mean in their own spread, which is at least that of pure chance. The score is the
     root mean square of the deviations, so an ordinary day has about 1 and a strange one above 3.
+    A host is scored from its first day to the last day of the logs, silent days included.
     """
     counts = [f"count_if(activity = '{action}')" for action in ACTIONS]
-    days = (
+    active = materialize(
         select_activity(logs, having=["computer", "timegenerated_utc"])
         .groupBy(*exprs("computer", "date(timegenerated_utc) AS log_day"))
         .agg(*exprs("count(*) AS lines", *(f"{n} AS {a}" for n, a in zip(counts, ACTIONS))))
         .selectExpr("*", f"lines - {' - '.join(ACTIONS)} AS {OTHER}")
+    )
+    last_day = F.lit(active.agg(F.max("log_day")).first()[0]).cast("date")
+    days = (
+        active.groupBy("computer")
+        .agg(F.explode(F.sequence(F.min("log_day"), last_day)).alias("log_day"))
+        .join(active, ["computer", "log_day"], "left")
+        .fillna(0)
         .unpivot(["computer", "log_day", "lines"], [*ACTIONS, OTHER], "activity", "observed")
     )
     host = "OVER (PARTITION BY computer, activity)"

@@ -1,67 +1,54 @@
-"""A classifier of rows that have a list of ``terms`` and a text ``label``.
+"""A naive Bayes classifier of rows that have a list of ``terms`` and a text ``label``.
 
-Naive Bayes over the commonest terms trains by counting and scores without a shuffle. The model's
-size is bounded by the vocabulary and the labels that it keeps, whatever the number of rows.
+The model is a table of how many examples of each ``label`` use each ``term``. It is trained by
+counting and applied by a join, so neither the terms nor the labels are limited in number.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.sqltext import literals
-from vigilake.storage.scratch import materialize, scratch_scope
+from vigilake.functions.sqltext import exprs
+from vigilake.operators.joins import skew_safe_join
+from vigilake.storage.scratch import materialize
 
-MAX_TERMS = 8192
-MAX_LABELS = 256
+# Every row also has the empty term. It counts a label's examples and lets each row meet each label.
+_ALL_TERMS = "array_sort(array_union(terms, array('')))"
+_BAG = f"unhex(md5(to_json({_ALL_TERMS}))) AS _bag"
 
 
-@scratch_scope()
-def train_classifier(examples: DataFrame) -> PipelineModel | None:
-    """Learn the commonest labels from ``terms``. Without a labelled example there is no model.
-
-    The examples are read once, to count each term under each label. The model is fitted to those
-    counts, in which a label's prior is its share of all terms.
-    """
-    # The empty term gives an example without any text something to count.
-    counts = materialize(
+def train_classifier(examples: DataFrame) -> DataFrame:
+    """The ``uses`` of each ``term`` under each ``label``; empty without a labelled example."""
+    return (
         examples.where("label IS NOT NULL")
-        .selectExpr("label", "explode(array_union(terms, array(''))) AS term")
+        .selectExpr("label", f"explode({_ALL_TERMS}) AS term")
         .groupBy("label", "term")
         .agg(F.expr("count(*) AS uses"))
     )
-    labels = [row.label for row in _commonest(counts, "label", MAX_LABELS).collect()]
-    if not labels:
-        return None
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="_features", binary=True).fit(
-        _commonest(counts, "term", MAX_TERMS).selectExpr("array(term) AS terms")
-    )
-    label_no = f"array_position(array({literals(labels)}), label) - 1D"
-    weighted = counts.selectExpr("array(term) AS terms", f"{label_no} AS label", "uses")
-    bayes = NaiveBayes(
-        featuresCol="_features",
-        weightCol="uses",
-        rawPredictionCol="",
-        probabilityCol="_beliefs",
-        predictionCol="_label_no",
-    ).fit(vocabulary.transform(weighted.where("label >= 0")))
-    naming = IndexToString(inputCol="_label_no", outputCol="predicted", labels=labels)
-    return PipelineModel([vocabulary, bayes, naming])
-
 
-def _commonest(counts: DataFrame, column: str, limit: int) -> DataFrame:
-    totals = counts.groupBy(column).agg(F.expr("sum(uses) AS total"))
-    return totals.orderBy(F.desc("total"), column).limit(limit)
 
+def classify(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the ``predicted`` label and its ``probability``; both are null if the model is empty.
 
-def classify(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add the ``predicted`` label and its ``probability``; both are null without a model."""
-    if model is None:
-        return rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS probability")
-    return (
-        model.transform(rows)
-        .withColumn("probability", F.array_max(vector_to_array("_beliefs")))
-        .drop("_features", "_beliefs", "_label_no")
+    Rows with the same terms are scored once. Unknown terms are ignored, and counts get one added.
+    """
+    rows = materialize(rows.selectExpr("*", _BAG))
+    vocabulary = model.select("term").distinct()
+    total = f"sum(if(term = '', 0, uses)) + {vocabulary.count()} AS total"
+    totals = model.groupBy("label").agg(F.expr(total))
+    # A known term costs each label the same, less what its uses under that label give back.
+    weights = skew_safe_join(model, totals, ["label"]).selectExpr(
+        "label", "term", "ln(uses + int(term != '')) AS gain", "ln(total) AS cost"
+    )
+    terms = rows.selectExpr("_bag", f"explode({_ALL_TERMS}) AS term").distinct()
+    known = skew_safe_join(terms, vocabulary, ["term"], "left_semi").selectExpr(
+        "*", "count(*) OVER (PARTITION BY _bag) - 1 AS known"
+    )
+    verdicts = (
+        skew_safe_join(known, weights, ["term"])
+        .groupBy("_bag", "label")
+        .agg(F.expr("sum(gain) - max(known * cost) AS belief"))
+        .selectExpr("*", "exp(belief - max(belief) OVER (PARTITION BY _bag)) AS odds")
+        .groupBy("_bag")
+        .agg(*exprs("max(struct(odds, label)).label AS predicted", "1 / sum(odds) AS probability"))
     )
+    return skew_safe_join(rows, verdicts, ["_bag"], "left").drop("_bag")

@@ -1,17 +1,16 @@
 """Group hosts by the mix of facilities that they log to."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.sqltext import exprs, literals
+from vigilake.functions.sqltext import exprs
 from vigilake.operators.joins import skew_safe_join
+from vigilake.operators.ordered import accumulate
+from vigilake.schemas import struct
 from vigilake.storage.scratch import materialize
 
-# The commonest facilities get an axis each. Any others share as many again by their hash.
-MAX_AXES = 128
-
 
 def cluster_hosts(
     logs: DataFrame, groups: int = 5, min_lines: int = 20, seed: int = 7
@@ -26,39 +25,42 @@ def cluster_hosts(
         .groupBy("computer", "facility")
         .agg(F.expr("count(*) AS facility_lines"))
     )
-    hosts = materialize(_profiles(counts).where(f"lines >= {min_lines}"))
+    facilities = counts.select("facility").distinct()
+    hosts = materialize(_profiles(counts, facilities).where(f"lines >= {min_lines}"))
     profiles = hosts.groupBy("profile").agg(F.expr("count(*) AS hosts"))
     groups = profiles.limit(groups).count()
     if groups > 1:
-        assigned = skew_safe_join(hosts, _assign(profiles, groups, seed), ["profile"])
+        clusters = _assign(profiles, facilities.count(), groups, seed)
+        assigned = skew_safe_join(hosts, clusters, ["profile"])
     else:
         assigned = hosts.selectExpr("*", "0 AS cluster_no")
     return _with_distances(counts, assigned.drop("profile"))
 
 
-def _profiles(counts: DataFrame) -> DataFrame:
-    usage = counts.groupBy("facility").agg(F.expr("count(*) AS hosts"))
-    common = [row.facility for row in usage.orderBy(F.desc("hosts"), "facility").take(MAX_AXES)]
-    axes = 2 * MAX_AXES if len(common) == MAX_AXES else max(len(common), 1)
-    own_axis = f"nullif(array_position(array({literals(common or [''])}), facility), 0)"
-    axis = f"int(coalesce({own_axis}, {MAX_AXES} + 1 + pmod(hash(facility), {MAX_AXES})))"
-    shares = f"transform(sequence(1, {axes}), axis -> coalesce(by_axis[axis], 0) / lines)"
+def _profiles(counts: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Each host's shares along the axes of the facilities that it uses; every facility has one."""
+    numbered = accumulate(
+        facilities.selectExpr("facility", "0 AS space", "hash(facility) AS lot", "1L AS axis"),
+        ["space"],
+        ["lot", "facility"],
+        "shiftright(lot, 22)",
+        {"axis": "sum"},
+    )
+    used = "array_sort(collect_list(struct(axis - 1 AS axis, facility_lines))) AS used"
+    shares = "transform(used, u -> struct(u.axis AS axis, u.facility_lines / lines AS share))"
     return (
-        counts.groupBy(*exprs("computer", f"{axis} AS axis"))
-        .agg(F.expr("sum(facility_lines) AS axis_lines"))
+        skew_safe_join(counts, numbered, ["facility"])
         .groupBy("computer")
-        .agg(
-            *exprs(
-                "sum(axis_lines) AS lines",
-                "map_from_entries(collect_list(struct(axis, axis_lines))) AS by_axis",
-            )
-        )
+        .agg(*exprs("sum(facility_lines) AS lines", used))
         .selectExpr("computer", "lines", f"{shares} AS profile")
     )
 
 
-def _assign(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
-    points = profiles.withColumn("features", array_to_vector("profile"))
+def _assign(profiles: DataFrame, axes: int, groups: int, seed: int) -> DataFrame:
+    # Parsing its stored form is the only way to make a sparse vector without a Python function.
+    sparse = f"struct(0 AS type, {axes} AS size, profile.axis AS indices, profile.share AS values)"
+    vector = F.from_json(F.expr(f"to_json(struct({sparse} AS v))"), struct(v=VectorUDT()))
+    points = profiles.withColumn("features", vector["v"])
     means = KMeans(k=groups, seed=seed, weightCol="hosts", predictionCol="cluster_no").fit(points)
     assigned = materialize(means.transform(points).select("profile", "cluster_no"))
     return fill_empty_clusters(assigned, groups)

@@ -8,8 +8,7 @@ from vigilake.functions.text import without_final_dot
 from vigilake.intel.indicators import NOT_DELETED, distinct_indicators
 from vigilake.logs.activity import select_activity
 from vigilake.records.decode import ARRIVAL_ORDER, INDICATOR, records_of_type, without_redeliveries
-
-SEVERITIES = ("emerg", "alert", "crit", "err", "warning", "notice", "info", "debug")
+from vigilake.sources.text_logs import SEVERITIES
 
 
 def _words(text: str) -> str:

@@ -7,33 +7,35 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.sqltext import exprs
 from vigilake.functions.times import HOUR, slot_start, time_literal, time_slot
+from vigilake.storage.scratch import materialize
 
 WEEK_HOURS = 168
 # An hour more than this many Poisson deviations above its usual level is a burst, and is clipped.
 BURST_DEVIATIONS = 4
 
 
-def forecast_week(logs: DataFrame, start: datetime, history_weeks: int = 3) -> DataFrame:
+def forecast_week(logs: DataFrame, start: datetime) -> DataFrame:
     """Per facility and hour of the week from ``start``: the forecast, and the lines that came.
 
     The forecast is the facility's level at that time of day, scaled by its weekday's share. Both
-    come from the weeks just before ``start`` with bursts clipped, so one attack does not recur
-    every week. Facilities that had logged nothing by then are left out.
+    come from all earlier weeks in which it logged, with bursts clipped, so one attack does not
+    recur every week. Facilities that had logged nothing by then are left out.
     """
     first_hour = time_slot(time_literal(start), HOUR)
-    history = history_weeks * WEEK_HOURS
-    # All older lines fall into one hour outside the history; they only show that a facility exists.
-    hour = f"greatest({time_slot('timegenerated_utc', HOUR)} - {first_hour}, {-history - 1})"
+    hour = f"{time_slot('timegenerated_utc', HOUR)} - {first_hour}"
     end = slot_start(f"{first_hour} + {WEEK_HOURS}", HOUR)
-    hours = (
+    counted = materialize(
         logs.where(f"facility IS NOT NULL AND timegenerated_utc < {end}")
         .groupBy(*exprs("facility", f"{hour} AS hour"))
         .agg(F.expr("count(*) AS lines"))
-        .groupBy("facility")
-        .agg(*exprs("map_from_entries(collect_list((hour, lines))) AS seen", "min(hour) AS since"))
-        .where("since < 0")
-        .selectExpr("*", f"explode(sequence({-history}L, {WEEK_HOURS - 1})) AS hour")
-        .selectExpr("facility", "hour", "coalesce(seen[hour], 0) AS lines")
+    )
+    hours = (
+        counted.where("hour < 0")
+        .selectExpr("facility", f"explode(array(hour - pmod(hour, {WEEK_HOURS}), 0)) AS week")
+        .distinct()
+        .selectExpr("facility", f"explode(sequence(week, week + {WEEK_HOURS - 1})) AS hour")
+        .join(counted, ["facility", "hour"], "left")
+        .fillna(0, ["lines"])
     )
     same_time = "OVER (PARTITION BY facility, pmod(hour, 24))"
     same_weekday = f"OVER (PARTITION BY facility, pmod(hour, {WEEK_HOURS}) DIV 24)"

@@ -6,7 +6,6 @@ Classifiers are stored under ``root``, by default a scratch folder; see
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.functions.times import time_literal
@@ -20,18 +19,14 @@ from vigilake.models.store import save_model
 from vigilake.models.templates import mine_templates
 from vigilake.records.decode import MESSAGE_KEY
 from vigilake.sources.dataset import load, load_documents
-from vigilake.storage.scratch import materialize, output_root
+from vigilake.storage.scratch import materialize
 
 TRAINING_END = datetime(2024, 3, 22)
 DOMAIN_TRAINING_END = datetime(2024, 3, 15)
 
 
-def _train_and_store(training: DataFrame, root: str | None, name: str) -> PipelineModel | None:
-    spark = training.sparkSession
-    model = train_classifier(training)
-    if model:
-        save_model(spark, model, output_root(spark, root), name)
-    return model
+def _train_and_store(training: DataFrame, root: str | None, name: str) -> DataFrame:
+    return save_model(train_classifier(training), root, name)
 
 
 def predict_log_severity(
@@ -99,6 +94,6 @@ def technique_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each free-text log line to its recurring template, with its variable pieces."""
+    """Assign each line of free text to its recurring template, with its variable pieces."""
     columns = ["record_id", "timegenerated_utc", "computer", "syslogmessage"]
     return mine_templates(load(spark, data_dir, "syslog_stored").select(columns))

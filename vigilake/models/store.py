@@ -1,29 +1,15 @@
-"""Trained models, kept under a table root in numbered versions."""
+"""Trained models, kept as tables under a root."""
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from vigilake.errors import VigilakeError
-from vigilake.storage import files
+from vigilake.storage.catalog import read_table, store_result
 
 
-def save_model(spark: SparkSession, model: PipelineModel, root: str, name: str) -> None:
-    """Store a model as the newest version of ``name``. Earlier versions stay."""
-    folder = f"{root}/_models/{name}"
-    path = f"{folder}/{max(_versions(spark, folder), default=0) + 1}"
-    model.save(path)
-    files.publish_text(spark, f"{path}/_FINISHED", "")
+def save_model(model: DataFrame, root: str | None, name: str) -> DataFrame:
+    """Store a model as the table ``models/<name>``, and return it as read back."""
+    return store_result(model, root, f"models/{name}")
 
 
-def load_model(spark: SparkSession, root: str, name: str) -> PipelineModel:
-    """The newest version of a model that was stored completely."""
-    folder = f"{root}/_models/{name}"
-    for version in sorted(_versions(spark, folder), reverse=True):
-        if files.exists(spark, f"{folder}/{version}/_FINISHED"):
-            return PipelineModel.load(f"{folder}/{version}")
-    raise VigilakeError(f"there is no model {name!r} under {root}")
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    names = files.children(spark, folder) if files.exists(spark, folder) else ()
-    return [int(name) for name in names if name.isdigit()]
+def load_model(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The model that was last stored under a name."""
+    return read_table(spark, root, f"models/{name}")

@@ -11,24 +11,29 @@ from vigilake.operators.joins import skew_safe_join
 
 PLACEHOLDER = "<*>"
 
-# A piece is a word, the white space between words, or all lines after the first: a stack trace is
-# one variable, however deep it is.
-_PIECE = r"(?s)(?<=\n).++|[ \t\r\n]*\n|[ \t\r]++|[^ \t\r\n]++"
-_ALWAYS_VARIABLE = r"(?s)\d|<\*>|\S.*\n"
+# A piece is a word or the white space between words.
+_PIECE = r"[ \t\r]++|[^ \t\r]++"
+_ALWAYS_VARIABLE = r"\d|<\*>"
 
 
 def mine_templates(logs: DataFrame, max_variants: int = 4) -> DataFrame:
-    """Add each free-text line's ``template_id``, ``template`` and ``variables``.
+    """One row for each line of each free-text message, in place of ``syslogmessage``.
 
-    Messages with the same first word and number of pieces are compared place by place. A piece is
-    variable if it holds a digit, or if its place shows more than ``max_variants`` different words.
-    Putting the variables back in place of ``<*>`` gives the message without its outer white space.
+    Adds ``line_no`` from 1, the ``line`` without its outer white space, ``template_id``,
+    ``template`` and ``variables``; blank lines are left out. Lines with the same first word and
+    number of pieces are compared place by place. A piece is variable if it holds a digit, or if its
+    place shows more than ``max_variants`` different words. Putting the variables back in place of
+    ``<*>`` gives the line.
     """
-    action = message_action("syslogmessage")
-    free_text = logs.where(f"{action} NOT IN ('', {literals(ACTIONS)})")
-    pieces = rf"regexp_extract_all(btrim(syslogmessage, ' \t\r\n'), {literal(_PIECE)}, 0)"
+    free_text = (
+        logs.where(f"{message_action('syslogmessage')} NOT IN ('', {literals(ACTIONS)})")
+        .selectExpr("* EXCEPT (syslogmessage)", r"posexplode(split(syslogmessage, '\n'))")
+        .selectExpr("* EXCEPT (pos, col)", "pos + 1 AS line_no", r"btrim(col, ' \t\r') AS line")
+        .where("line != ''")
+    )
+    pieces = f"regexp_extract_all(line, {literal(_PIECE)}, 0)"
     lines = compute_once(free_text, "pieces", pieces).selectExpr(
-        "*", f"xxhash64(size(pieces), {_masked(action)}) AS shape"
+        "*", f"xxhash64(size(pieces), {_masked('pieces[0]')}) AS shape"
     )
 
     open_places = (
@@ -44,7 +49,7 @@ def mine_templates(logs: DataFrame, max_variants: int = 4) -> DataFrame:
         skew_safe_join(lines, open_places, ["shape"])
         .selectExpr("*", f"array_join({masked}, '') AS template")
         .selectExpr(
-            *logs.columns,
+            *free_text.columns,
             "xxhash64(template) AS template_id",
             "template",
             f"filter(pieces, (piece, place) -> {is_variable}) AS variables",
