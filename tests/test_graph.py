@@ -7,6 +7,8 @@ from tests.support import assert_same_rows, run_duckdb
 from vigilake.crosscheck import with_views
 from vigilake.detections.queries import host_login_rank
 from vigilake.operators.graph import connected_components, earliest_arrivals, find_roots, page_rank
+from vigilake.storage import files
+from vigilake.storage.scratch import LoopState
 
 
 def plain_page_rank(edges: set[tuple], iterations: int) -> list[tuple]:
@@ -55,6 +57,22 @@ def test_earliest_arrivals_follow_time(spark):
     assert_same_rows(result, [(dst, *arrival) for dst, arrival in reached.items()])
 
 
+def test_each_pass_has_fewer_moves_and_frees_those_of_the_last(spark, monkeypatch):
+    advance, passes = LoopState.advance, []
+
+    def watched(state, df):
+        stored = advance(state, df)
+        if "at" in stored.columns:
+            passes.append((stored.count(), stored.inputFiles()[0]))
+        return stored
+
+    monkeypatch.setattr(LoopState, "advance", watched)
+    chain = spark.range(11).selectExpr("id AS src", "id + 1 AS dst", "id AS at")
+    assert earliest_arrivals(chain, chain.select("src").where("src = 0")).count() == 11
+    assert [count for count, _ in passes] == [11, 10, 6, 2, 0]
+    assert [files.exists(spark, file) for _, file in passes] == [False] * 4 + [True]
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 6])
 def test_page_rank_with_sinks_and_repeats(spark, iterations):
     edges = [(1, 2), (1, 2), (2, 3), (3, 1), (3, 4), (5, 4), (6, 7)]

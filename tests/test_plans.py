@@ -70,6 +70,12 @@ def test_a_body_is_parsed_in_one_place(spark, data_dir, name):
     assert sum("from_json" in line for line in final_plan.splitlines()) == 1
 
 
+def test_only_listed_values_are_aggregated(spark, data_dir):
+    plan = executed_plan(QUERIES["indicator_sightings"](spark, data_dir))
+    final_plan = plan.split("== Initial Plan ==")[0]
+    assert final_plan.rindex("Aggregate") < final_plan.index("Join")
+
+
 def test_a_page_is_a_top_k_and_not_a_full_sort(spark, data_dir):
     plan = executed_plan(QUERIES["query_result_page"](spark, data_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

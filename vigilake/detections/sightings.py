@@ -1,7 +1,7 @@
 """Match the logs against known indicators.
 
-Log lines are counted per value before they meet the indicators, and indicators are made distinct.
-An address that is common on both sides therefore still joins one row to one row.
+Indicators are made distinct before they meet the logs, so an address that is common on both sides
+multiplies no rows.
 """
 
 from pyspark.sql import DataFrame
@@ -26,16 +26,16 @@ _SEEN = ("min(eventtime_utc) AS first_seen", "max(eventtime_utc) AS last_seen")
 
 def sightings(logs: DataFrame, attributes: DataFrame) -> DataFrame:
     """Each active indicator that the logs hold: on how many lines and hosts, and when."""
-    listed = (
+    listed = materialize(
         indicators(attributes)
         .groupBy("indicator")
         .agg(F.expr("count(DISTINCT attribute_event_id) AS events"))
     )
     return (
-        observables(logs, "indicator")
-        .groupBy("indicator")
+        skew_safe_join(observables(logs, "indicator"), listed, ["indicator"])
+        .groupBy("indicator", "events")
         .agg(*exprs("count(*) AS lines", "count(DISTINCT computer) AS computers", *_SEEN))
-        .join(listed, "indicator")
+        .selectExpr("* EXCEPT (events)", "events")
     )
 
 

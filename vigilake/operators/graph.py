@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.sqltext import exprs
 from vigilake.operators.joins import skew_safe_join
-from vigilake.storage.scratch import materialize
+from vigilake.storage.scratch import LoopState, materialize
 
 # Joins against the same table that run between two writes. They share one shuffle of that table.
 _HOPS_PER_PASS = 4
@@ -89,15 +89,20 @@ def earliest_arrivals(moves: DataFrame, origins: DataFrame) -> DataFrame:
     """Spread from the ``src`` values in ``origins`` along timed moves ``(src, dst, at)``.
 
     A move can be taken from an origin, or from a node that was reached strictly earlier. Returns
-    each reached ``dst`` with the ``at`` and ``src`` of its first such move.
+    each reached ``dst`` with the ``at`` and ``src`` of its first such move. Each pass drops the
+    moves that can no longer improve an arrival.
     """
-    moves = materialize(moves.select("src", "dst", "at").distinct())
+    open_moves, arrivals = LoopState(), LoopState()
+    moves = open_moves.advance(moves.select("src", "dst", "at").distinct())
 
     def first_moves(taken: DataFrame) -> DataFrame:
         return taken.groupBy("dst").agg(*exprs("min(struct(at, src)) AS arrival", "true AS fresh"))
 
-    reached = materialize(first_moves(skew_safe_join(moves, origins, ["src"], "left_semi")))
+    reached = arrivals.advance(first_moves(skew_safe_join(moves, origins, ["src"], "left_semi")))
     while not (frontier := reached.where("fresh")).isEmpty():
+        known = skew_safe_join(moves, reached.drop("fresh"), ["dst"], "left")
+        useful = known.where("arrival IS NULL OR struct(at, src) < arrival").drop("arrival")
+        moves = open_moves.advance(useful)
         candidates = [reached.withColumn("fresh", F.lit(False))]
         for _ in range(_HOPS_PER_PASS):
             starts = frontier.selectExpr("dst AS src", "arrival.at AS since")
@@ -107,7 +112,7 @@ def earliest_arrivals(moves: DataFrame, origins: DataFrame) -> DataFrame:
         # On a tie the known arrival sorts first, so only real improvements stay fresh.
         best = F.expr("min(struct(arrival, fresh)) AS best")
         merged = reduce(DataFrame.union, candidates).groupBy("dst").agg(best)
-        reached = materialize(merged.selectExpr("dst", "best.*"))
+        reached = arrivals.advance(merged.selectExpr("dst", "best.*"))
     return reached.selectExpr("dst", "arrival.*")
 
 
