@@ -4,6 +4,7 @@ The dataset is never changed. Queries that write do so under ``root``, by defaul
 and return their table as read back.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,10 @@ from vigilake import schemas
 from vigilake.intel import correlation, documents, ingest, versions
 from vigilake.intel.audit import integrity_findings
 from vigilake.intel.indicators import blocklist
+from vigilake.intel.sharing import event_documents
+from vigilake.operators.documents import compute_once
 from vigilake.sources.dataset import load, load_documents, starting_table
+from vigilake.storage import files
 from vigilake.storage.catalog import store_result
 from vigilake.storage.scratch import materialize, output_root
 
@@ -151,3 +155,17 @@ def intel_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         creators=load(spark, data_dir, "intel_orgcs"),
         feeds=load(spark, data_dir, "intel_feeds"),
     )
+
+
+def export_threat_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write every stored event as one nested JSON document per line, and read those back."""
+    names = ("events", "attributes", "orgs", "orgcs", "feeds")
+    bodies = event_documents(*(load(spark, data_dir, f"intel_{name}") for name in names))
+    path = f"{output_root(spark, root)}/_exports/threat_events/{uuid.uuid4().hex}"
+    bodies.write.text(path)
+    outline = "from_json(value, 'Event struct<id: string, Attribute: array<struct<id: string>>>')"
+    return compute_once(spark.read.text(files.verbatim(path)), "outline", outline).selectExpr(
+        "outline.Event.id AS event_id",
+        "bigint(size(outline.Event.Attribute)) AS attributes",
+        "value AS body",
+    )
