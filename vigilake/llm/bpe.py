@@ -36,6 +36,7 @@ _WORD_END = 0x1000
 _PAIRS_REMEMBERED = 1 << 18
 _CHUNKS_REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED = 64
+_BYTES_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 19
 
 
@@ -170,8 +171,9 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids_of = _Encoder(vocabulary).__getitem__
-        for texts in batches:
-            contents = (value.as_py() or b"" for value in texts.cast(pa.large_binary()))
+        rows = (pa.record_batch({"text": texts}) for texts in batches)
+        for block in arrays.text_blocks(rows, _BYTES_AT_ONCE):
+            contents = (value.as_py() or b"" for value in block["text"].cast(pa.large_binary()))
             encoded = [b"".join(map(ids_of, content.split())) for content in contents]
             data, offsets = arrays.flat_bytes(pa.array(encoded, pa.large_binary()))
             yield arrays.list_array(data.view(np.int32), offsets // 4)
@@ -195,9 +197,10 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
         return compute.binary_replace_slice(spaced, 0, 1, b"").cast(pa.string())
 
     @F.arrow_udf("string")
-    def bpe_decode(id_lists: pa.Array) -> pa.Array:
-        steps = arrays.slices(id_lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
-        return pa.concat_arrays([spell(id_lists[rows]) for rows in steps])
+    def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            steps = arrays.slices(id_lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
+            yield from (spell(id_lists[rows]) for rows in steps)
 
     return bpe_decode(ids)
 

@@ -4,6 +4,7 @@ The dataset is a folder with ``documents``, ``benchmark``, ``labels`` and ``embe
 ``<name>.parquet``. Long outputs, such as token ids, are reported as SHA-256 digests.
 """
 
+import hashlib
 import os
 
 import pyarrow as pa
@@ -11,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.llm import (
-    arrays,
     bpe,
     class_lm,
     decontamination,
@@ -100,17 +100,17 @@ def token_round_trips(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what those decode to."""
 
-    @F.arrow_udf("binary")
-    def little_endian(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = arrays.flat_lists(id_lists)
-        return arrays.binary_array(ids.astype("<u4"), offsets)
+    @F.arrow_udf("string")
+    def digest(id_lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
     vocabulary = load_vocabulary(tokenizer_dir)
     encoded = bpe.encode_documents(read_documents(spark, data_dir), vocabulary)
-    return bpe.decode_documents(encoded.withColumn("raw", little_endian("ids")), vocabulary).select(
+    return bpe.decode_documents(encoded.withColumn("ids_sha256", digest("ids")), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("raw", 256).alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
