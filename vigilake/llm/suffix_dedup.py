@@ -30,7 +30,8 @@ _PARCEL_FIELDS = pa.schema(
     [(name, pa.int32()) for name in ("shard", "turn", "batches", "size")]
     + [("keys", pa.binary()), ("places", pa.binary())]
 )
-_ENTRIES_PER_FLUSH = 1 << 19
+_ENTRIES_PER_FLUSH = 1 << 18
+SHARD_BYTES = 6 << 20
 # Sightings in the sample that mark a beginning as frequent, and how many such are told apart.
 _HOT_SIGHTINGS = 256
 _MAX_HOT = 1 << 20
@@ -53,7 +54,7 @@ class SuffixIndex:
     levels: DataFrame | None = None
 
 
-def plan_sharding(docs: DataFrame, length: int = 50, shard_bytes: int = 8 << 20) -> Sharding:
+def plan_sharding(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_BYTES) -> Sharding:
     """Choose shards that hold about ``shard_bytes`` of this text each.
 
     A sample shows which beginnings of suffixes would fill a quarter of a shard by themselves.
@@ -78,7 +79,7 @@ def plan_sharding(docs: DataFrame, length: int = 50, shard_bytes: int = 8 << 20)
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 50, batches: int = 8, shard_bytes: int = 8 << 20
+    docs: DataFrame, length: int = 50, batches: int = 8, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Remove each byte inside a ``length``-byte string that a document with a smaller id has too.
 
@@ -215,7 +216,7 @@ def _merge_equal_levels(levels: list[tuple[int, Entries]]) -> None:
 
 def _parcel(shard, turn, batches: int, keys: np.ndarray | None, places: np.ndarray) -> dict:
     """Places are stored byte plane by byte plane, as most of their bytes are zero or alike."""
-    codec = pa.Codec("zstd")
+    codec = pa.Codec("zstd", compression_level=2)
     planes = np.ascontiguousarray(np.ascontiguousarray(places).view(np.uint8).T)
     return {
         "shard": int(shard),
