@@ -48,7 +48,8 @@ def close_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     variants one bit further out, those that only clear bits suffice: a quarter of them.
 
     All fingerprints that meet on a variant are linked to the smallest one that has it within half
-    the distance. That connects the same groups as all colliding pairs would.
+    the distance. That connects the same groups as all colliding pairs would. Variants with an even
+    and an odd number of set bits cannot meet, and are shuffled in turn to halve the disk in use.
     """
     half = max_distance // 2
     ball = _flips(range(half + 1))
@@ -56,17 +57,20 @@ def close_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, fingerprints.count() * len(ball) // _HUBS_PER_TASK)
 
-    def variants(flips: list[int]) -> DataFrame:
+    def variants(flips: list[int], parity: int) -> DataFrame:
         masks = F.from_json(F.lit(str(flips)), "array<long>")
         flipped = fingerprints.select("fingerprint", F.explode(masks).alias("flip"))
         needed = flipped.where(f"bit_count(flip) <= {half} OR (fingerprint & flip) = flip")
         emitted = needed.selectExpr("fingerprint ^ flip AS variant", "fingerprint AS a")
-        return emitted.repartition(tasks, "variant")
+        return emitted.where(f"bit_count(variant) % 2 = {parity}").repartition(tasks, "variant")
 
-    hubs = variants(ball).groupBy("variant").agg(F.min("a").alias("b"))
-    collisions = variants(ball + rim).join(hubs.hint("shuffle_hash"), "variant")
-    pairs = collisions.select("a", "b").distinct()
-    return pairs.where(f"bit_count(a ^ b) BETWEEN 1 AND {max_distance}")
+    def links(parity: int) -> DataFrame:
+        hubs = variants(ball, parity).groupBy("variant").agg(F.min("a").alias("b"))
+        collisions = variants(ball + rim, parity).join(hubs.hint("shuffle_hash"), "variant")
+        pairs = collisions.select("a", "b").distinct()
+        return stored(pairs.where(f"bit_count(a ^ b) BETWEEN 1 AND {max_distance}"))
+
+    return links(0).union(links(1)).distinct()
 
 
 def near_duplicate_groups(
@@ -108,7 +112,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     # A row of this small table stands for hundreds of variants, so its file size is no guide.
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, nodes.count() * _BITS // _HUBS_PER_TASK)
-    links = stored(close_links(nodes.select("fingerprint").repartition(tasks), max_distance))
+    links = close_links(nodes.select("fingerprint").repartition(tasks), max_distance)
 
     components = connected_components(links).toDF("fingerprint", "component")
     labelled = nodes.join(components, "fingerprint", "left").withColumn(
