@@ -11,6 +11,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 from vigilake.functions.sqltext import literal, quote
 
 _SEAL = f"seal{uuid.uuid4().hex}"
+# How a string in a list has to begin if it holds JSON.
+_LISTED_JSON_STRING = r'[\[,]\s*+" *+[{\[\\]'
 _OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                   'columnNameOfCorruptRecord', 'fault')"""
 
@@ -70,7 +72,8 @@ def _parse_by_element(text: str, schema: DataType, depth: int) -> str:
     shallow, level, twin = _object_lists_as_text(schema), f"level{depth}", f"twin{depth}"
     if shallow == schema:
         return _from_json(text, schema)
-    unescaped = _from_json(rf"regexp_replace({text}, r'\\.', '_')", shallow)
+    suspect = f"{text} RLIKE {literal(_LISTED_JSON_STRING)}"
+    unescaped = _from_json(rf"if({suspect}, regexp_replace({text}, r'\\.', '_'), NULL)", shallow)
     parsed = _let(twin, unescaped, _parse_elements(level, twin, schema, depth))
     return _let(level, _from_json(text, shallow), parsed)
 
