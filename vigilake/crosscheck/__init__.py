@@ -13,6 +13,8 @@ from importlib.resources import files
 def crosscheck_sql(query: Callable) -> str | None:
     """A query's statement with the views that it needs, or None if SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = files(package).joinpath("crosscheck", f"{query.__name__}.sql")
     return with_views(source.read_text(encoding="utf-8")) if source.is_file() else None
 
