@@ -76,6 +76,17 @@ def test_only_listed_values_are_aggregated(spark, data_dir):
     assert final_plan.rindex("Aggregate") < final_plan.index("Join")
 
 
+def test_host_ranks_scan_the_logs_once(spark, data_dir):
+    plan = executed_plan(QUERIES["host_problem_ranks"](spark, data_dir))
+    scans, superseded_from = set(), None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if superseded_from is None or depth < superseded_from:
+            superseded_from = depth if "== Initial Plan ==" in line else None
+            scans.update(re.findall(r"FileScan parquet \S+", line))
+    assert len(scans) == 1
+
+
 def test_a_page_is_a_top_k_and_not_a_full_sort(spark, data_dir):
     plan = executed_plan(QUERIES["query_result_page"](spark, data_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import assert_same_rows
+from vigilake.operators import set_pairs
 from vigilake.operators.set_pairs import overlapping_pairs, similar_pairs
 
 
@@ -39,6 +40,21 @@ def test_similar_pairs(members, sets, threshold, large_set):
     assert_same_rows(similar_pairs(members, threshold, tile_size=5, large_set=large_set), expected)
 
 
+def test_equal_sets_are_compared_once_and_paired_in_full(spark, monkeypatch):
+    sets = {n: set(["abcd", "abcde", "abce", "xy"][n % 7 % 4]) for n in range(40)} | {40: {"z"}}
+    rows = [(item, value) for item, values in sets.items() for value in values]
+    compare, compared = set_pairs._similar_sets, set()
+
+    def watched(sized, *settings):
+        compared.update(row.item for row in sized.collect())
+        return compare(sized, *settings)
+
+    monkeypatch.setattr(set_pairs, "_similar_sets", watched)
+    pairs = similar_pairs(spark.createDataFrame(rows, "item int, value string"), 0.7, tile_size=4)
+    assert_same_rows(pairs, [pair for pair in overlaps(sets) if pair[3] >= 0.7])
+    assert compared == {0, 1, 2, 3, 40}
+
+
 def test_a_value_in_every_set_does_not_pair_them_all(spark):
     """Pairing the holders of the common value would make five billion rows."""
     own = "string(greatest(id, 1))"

@@ -51,16 +51,54 @@ def overlapping_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFra
 def similar_pairs(
     members: DataFrame, threshold: float, tile_size: int = TILE_SIZE, large_set: int = LARGE_SET
 ) -> DataFrame:
-    """All ``item_a < item_b`` whose Jaccard ``similarity`` reaches the threshold."""
+    """All ``item_a < item_b`` whose Jaccard ``similarity`` reaches the threshold.
+
+    Of equal sets only the first is compared with others, and its copies share the outcome.
+    """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    sets = materialize(_equal_sets(members))
+    firsts = sets.where("item = first").drop("first")
+    sized = skew_safe_join(members, firsts, ["item"])
+    unequal = _similar_sets(sized, threshold, tile_size, large_set)
+    equal = firsts.where("copies > 1").selectExpr("item", "item AS other", "copies", "size", "1D")
+    links = materialize(unequal.union(equal)).selectExpr("*", "struct(item, other) AS value")
+
+    def copies_of(side: str) -> DataFrame:
+        ends = links.withColumn("first", F.col(side)).drop("item", "other")
+        return skew_safe_join(sets.select("item", "first"), ends, ["first"])
+
+    return (
+        _pair_holders(copies_of("item"), copies_of("other"), tile_size)
+        .where("a.first != b.first OR a.item < b.item")
+        .selectExpr(
+            "least(a.item, b.item) AS item_a",
+            "greatest(a.item, b.item) AS item_b",
+            "a.shared_values",
+            "a.similarity",
+        )
+    )
+
+
+def _equal_sets(members: DataFrame) -> DataFrame:
+    """Each item's ``size``, the ``first`` item with the same values, and how many ``copies`` exist.
+
+    Sets count as equal if they agree in size and in two sums of 64-bit hashes of their values.
+    """
+    sums = ", ".join(f"sum(CAST(xxhash64({seed}, value) AS decimal(20)))" for seed in (1, 2))
+    sets = members.groupBy("item").agg(*exprs("count(*) AS size", f"array({sums}) AS digest"))
+    groups = sets.groupBy("size", "digest").agg(*exprs("min(item) AS first", "count(*) AS copies"))
+    return skew_safe_join(sets, groups, ["size", "digest"]).drop("digest")
+
+
+def _similar_sets(sized: DataFrame, threshold: float, tile_size: int, large_set: int) -> DataFrame:
+    """Similar ``item`` and ``other``; ``holders`` is the larger of their numbers of ``copies``."""
     top, bottom = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
 
     def suffices(overlap: str, size_a: str, size_b: str) -> str:
         return f"{overlap} * {top + bottom} >= {top} * ({size_a} + {size_b})"
 
-    sizes = members.groupBy("item").agg(F.expr("count(*) AS size"))
-    shared = materialize(skew_safe_join(_shared_values(members), sizes, ["item"]))
+    shared = materialize(_shared_values(sized))
     # A value's "rest" is the most that its set can still share if this is the first shared value.
     ranked = accumulate(
         shared.selectExpr("*", "xxhash64(value) AS digest", "1L AS rest"),
@@ -76,7 +114,7 @@ def similar_pairs(
         _pair_holders(as_smaller, as_larger, tile_size)
         .where("(a.size, a.item) < (b.size, b.item)")
         .where(suffices("least(a.rest, b.rest)", "a.size", "b.size"))
-        .selectExpr("a.item AS item", "b.item AS other", "b.size AS other_size")
+        .selectExpr("a.item", "b.item AS other", "b.size AS other_size", "b.copies AS other_copies")
         .distinct()
     )
     held_by_other = shared.selectExpr("item AS other", "value")
@@ -84,11 +122,12 @@ def similar_pairs(
     return (
         skew_safe_join(probes, held_by_other, ["other", "value"], "left_semi")
         .groupBy("item", "other", "size", "other_size")
-        .agg(F.expr("count(*) AS shared_values"))
+        .agg(*exprs("count(*) AS shared_values", "max(greatest(copies, other_copies)) AS holders"))
         .where(suffices("shared_values", "size", "other_size"))
         .selectExpr(
-            "least(item, other) AS item_a",
-            "greatest(item, other) AS item_b",
+            "item",
+            "other",
+            "holders",
             "shared_values",
             "shared_values / (size + other_size - shared_values) AS similarity",
         )

@@ -2,21 +2,25 @@
 --
 -- A window over a whole day would sort all hosts in one task. Ranks come from the number of hosts
 -- per count instead. Hosts with the same count are numbered in alphabetical slices, which are cut
--- at host names picked by their hash.
+-- at host names picked by a hash. Hashing whole rows of the counts lets the cuts reuse their
+-- shuffle, so the log table is scanned once.
 WITH hosts AS (
   SELECT date(timegenerated_utc) AS log_day, computer, count(*) AS problem_lines
   FROM syslog_stored
-  WHERE computer IS NOT NULL AND timegenerated_utc IS NOT NULL
+  WHERE computer IS NOT NULL AND date(timegenerated_utc) IS NOT NULL
     AND lower(severity_level) IN ('warning', 'err', 'crit', 'alert', 'emerg')
   GROUP BY ALL
 ),
 cuts AS (
-  SELECT collect_set(computer) AS names
-  FROM syslog_stored
-  WHERE hash(computer) / pow(2, 32) + 0.5 < 1 / :hosts_per_slice
+  SELECT collect_set(computer) FILTER (
+           WHERE hash(log_day, computer, problem_lines) / pow(2, 32) + 0.5 < 1 / :hosts_per_slice
+         ) AS names
+  FROM hosts
 ),
 sliced AS (
-  SELECT log_day, computer, problem_lines, size(filter(names, name -> name <= computer)) AS slice
+  -- A slice that cannot be null keeps the join below from adding a filter to one side's scan.
+  SELECT log_day, computer, problem_lines,
+         coalesce(size(filter(names, name -> name <= computer)), 0) AS slice
   FROM (SELECT *, (SELECT names FROM cuts) AS names FROM hosts)
 ),
 slices AS (
