@@ -48,6 +48,21 @@ def test_awkward_texts_and_rows(spark, path, vocabulary):
     assert len(results) == len(rows)
 
 
+def test_every_latin_letter_alone_in_words_and_before_marks(spark, path, vocabulary):
+    forms = ("{0}", "{0}{0}.", "a{0}", "{0}b,", "Ab{0}!", "{0}?!", ";{0}", "{0}'s", "{0}\u0301:")
+    rows = [(code, " ".join(forms).format(chr(code))) for code in range(0x300)]
+    assert_like_the_library(corpus(spark, rows), path, vocabulary)
+
+
+@pytest.mark.parametrize("normalizer", [None, {"type": "NFD"}])
+def test_a_file_that_keeps_capitals(spark, path, tmp_path, normalizer):
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file) | {"normalizer": normalizer}
+    (own := tmp_path / "tokenizer.json").write_text(json.dumps(spec))
+    docs = corpus(spark, [(1, "Word word, WORD. Été été! straße")])
+    assert_like_the_library(docs, str(own), Vocabulary(str(own)))
+
+
 def test_random_merges_with_tokens_that_merging_never_reaches(spark, path, tmp_path):
     rng, tokens, merges = random.Random(2), ["a", "b", "a</w>", "b</w>"], []
     while len(merges) < 80:

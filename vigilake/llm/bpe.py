@@ -15,7 +15,6 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
-from string import ascii_lowercase
 
 import ahocorasick
 import numpy as np
@@ -38,6 +37,9 @@ _CHUNKS_REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED = 64
 _BYTES_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 19
+# Characters that normalisation treats alike wherever they stand.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_PUNCTUATION = ".,;:!?"
 
 
 class Vocabulary:
@@ -113,14 +115,22 @@ class _Encoder(dict):
         self.compatible = lru_cache(_PAIRS_REMEMBERED)(
             lambda left, right: vocabulary.compatible(left, right, vocabulary.size)
         )
-        # Most chunks are small letters only. They skip the splitter if it leaves such text alone.
-        untouched = self.words(ascii_lowercase) == [ascii_lowercase]
-        skippable = untouched and not any(map(str.isalpha, special))
-        self.is_plain = re.compile("[a-z]+" if skippable else "(?!)").fullmatch
+        # Most chunks are one word, perhaps with capitals or a mark. They skip the splitter.
+        letters = self.word_letters()
+        small = "".join(letter for letter in letters if letter == letter.lower())
+        self.symbols = {ord(letter): self.words(letter)[0] for letter in small}
+        self.is_plain = re.compile(f"[{small}]+" if small else "(?!)").fullmatch
+        marked = f"([{letters}]+)([{_PUNCTUATION}]?)"
+        self.is_marked = re.compile(marked if small else "(?!)").fullmatch
 
     def __missing__(self, chunk: bytes) -> bytes:
         text = chunk.decode(errors="replace")
-        encoded = self.backtrack(text) if self.is_plain(text) else b"".join(self.pieces(text))
+        if self.is_plain(text):
+            encoded = self.backtrack(text.translate(self.symbols))
+        elif marked := self.is_marked(text):
+            encoded = self[marked[1].lower().encode()] + self[marked[2].encode()]
+        else:
+            encoded = b"".join(self.pieces(text))
         if len(self) >= _CHUNKS_REMEMBERED:
             self.clear()
         if len(chunk) <= _LONGEST_REMEMBERED:
@@ -130,26 +140,36 @@ class _Encoder(dict):
     def words(self, text: str) -> list[str]:
         return [word for word, _ in self.split(self.normalize(text))]
 
+    def word_letters(self) -> str:
+        """The letters that the splitter only lower-cases, keeps together and parts from marks."""
+        letters = "".join(
+            letter
+            for letter in _LATIN_LETTERS
+            if self.normalize(letter) == letter.lower() and len(self.words(f"x{letter}x")) == 1
+        )
+        word = "".join(symbols for letter in letters for symbols in self.words(letter))
+        regular = all(self.words(letters + mark) == [word, mark] for mark in _PUNCTUATION)
+        unmistakable = all(token.strip(letters + _PUNCTUATION) for token in self.vocabulary.special)
+        return letters if regular and unmistakable else ""
+
     def pieces(self, text: str) -> Iterator[bytes]:
         for piece in self.around_special(text):
             if piece in self.vocabulary.special:
                 yield array("i", [self.vocabulary.special[piece]]).tobytes()
                 continue
             for word in self.words(piece):
-                yield self[word.encode()] if self.is_plain(word) else self.backtrack(word)
+                as_written = word.isascii() and self.is_plain(word)
+                yield self[word.encode()] if as_written else self.backtrack(word)
 
     def backtrack(self, word: str) -> bytes:
-        """The tokens of one word. Positions count the symbols that are still to be encoded."""
+        """The tokens of one word. Positions count from its last symbol backwards."""
         lengths, next_shorter = self.vocabulary.lengths, self.vocabulary.next_shorter
-        longest, seen = [None], -1
-        for position, token in self.vocabulary.automaton.iter(_mark_end(word)[::-1]):
-            if position > seen:
-                longest.append(token)
-                seen = position
+        # The first match at each position is the longest.
+        longest = dict(reversed(list(self.vocabulary.automaton.iter(_mark_end(word)[::-1]))))
 
-        tokens, dead_ends, left = [], set(), len(word)
+        tokens, dead_ends, left = [], set(), len(word) - 1
         token = longest[left]
-        while left:
+        while left >= 0:
             if token is None:
                 dead_ends.add(left)
                 left += lengths[tokens[-1]]
@@ -161,7 +181,7 @@ class _Encoder(dict):
             else:
                 tokens.append(token)
                 left -= lengths[token]
-                token = longest[left]
+                token = longest.get(left)
         return array("i", tokens).tobytes()
 
 
