@@ -12,7 +12,7 @@ library only normalises text and splits it into words; it encodes and decodes no
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -201,8 +201,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     return bpe_encode(text)
 
 
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The tokens as the file spells them, joined by spaces. Null and unknown ids are left out.
+def decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """The step of :func:`decode` that turns one batch of id lists into texts inside a task.
 
     The spellings lie in one buffer with a table of offsets, from which each id's bytes are copied.
     """
@@ -216,6 +216,13 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
         spaced = arrays.binary_array(data, starts[offsets])
         return compute.binary_replace_slice(spaced, 0, 1, b"").cast(pa.string())
 
+    return spell
+
+
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The tokens as the file spells them, joined by spaces. Null and unknown ids are left out."""
+    spell = decoder(vocabulary)
+
     @F.arrow_udf("string")
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for id_lists in batches:

@@ -6,12 +6,14 @@ The dataset is a folder with ``documents``, ``benchmark``, ``labels`` and ``embe
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.llm import (
+    arrays,
     bpe,
     class_lm,
     decontamination,
@@ -99,20 +101,24 @@ def token_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what those decode to."""
-
-    @F.arrow_udf("string")
-    def digest(id_lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
     vocabulary = load_vocabulary(tokenizer_dir)
-    encoded = bpe.encode_documents(read_documents(spark, data_dir), vocabulary)
-    return bpe.decode_documents(encoded.withColumn("ids_sha256", digest("ids")), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    decode = bpe.decoder(vocabulary)
+
+    def digests(contents: Iterator) -> pa.Array:
+        return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def summarize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            yield arrays.struct_array(
+                n_tokens=id_lists.value_lengths().cast(pa.int64()),
+                ids_sha256=digests(ids.values.to_numpy().astype("<u4") for ids in id_lists),
+                decoded_sha256=digests(text.as_py().encode() for text in decode(id_lists)),
+            )
+
+    # Spark runs nested functions of one kind in one Python worker, so the ids never leave it.
+    summary = summarize(bpe.encode(whole_text(), vocabulary))
+    return read_documents(spark, data_dir).select("doc_id", F.inline(F.array(summary)))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
