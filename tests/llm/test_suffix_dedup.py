@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,19 @@ from tests.llm import plain
 from tests.llm.corpora import corpus, prose, records
 from tests.support import assert_same_rows, tuples
 from vigilake.llm import arrays, suffix_arrays
-from vigilake.llm.suffix_dedup import SuffixIndex, extend_index, plan_sharding, remove_repeats
+from vigilake.llm.frames import stored
+from vigilake.llm.suffix_dedup import (
+    SHARD_BYTES,
+    Sharding,
+    SuffixIndex,
+    extend_index,
+    plan_sharding,
+    remove_repeats,
+    suffix_parcels,
+)
+from vigilake.session import session_settings
+
+NO_HOT_ANCHORS = np.empty(0, np.int64)
 
 
 def assert_like_brute_force(cleaned, rows, length=50):
@@ -72,6 +85,48 @@ def test_levels_merge_like_a_binary_counter_across_runs(spark):
     assert_like_brute_force(cleaned, rows, length=32)
 
 
+def test_hops_change_no_result(spark):
+    rng = random.Random(4)
+    phrase = " All rights reserved, and none of them waived "
+    rows = [(i, prose(rng, 6) + phrase + prose(rng, 6)) for i in range(1000, 1600)]
+    rows = sorted(rows + patchwork(rng, 150) + [rows[0], (2000, "ab " * 900), (2001, "ab " * 40)])
+    sharding = replace(plan_sharding(corpus(spark, rows), shard_bytes=15_000), shards=22, fan_out=3)
+    assert sharding.reaches() == [9, 3, 1] and len(sharding.hot_anchors) > 0
+    first, index = extend_index(SuffixIndex(sharding), corpus(spark, rows[:400]), batches=3)
+    second, _ = extend_index(index, corpus(spark, rows[400:]), batches=2)
+    assert_like_brute_force([first, second], rows)
+
+
+@pytest.mark.parametrize(("terabytes", "hops"), [(0, 1), (0.03, 1), (1, 2), (100, 2)])
+def test_no_task_deals_to_more_addresses_than_the_fan_out(terabytes, hops):
+    sharding = Sharding(50, int(terabytes * 1e12) // SHARD_BYTES + 1, NO_HOT_ANCHORS)
+    runs = np.array([sharding.shards, *sharding.reaches()])
+    assert (len(runs) - 1, runs[-1]) == (hops, 1)
+    assert (runs[:-1] <= runs[1:] * sharding.fan_out).all()
+
+
+def test_hops_resolve_a_passage_that_every_task_has(spark):
+    passage = prose(random.Random(5), 200)
+    texts = spark.range(0, 24, 1, 24).selectExpr("id doc_id", "0L digest", f"'{passage}' text")
+
+    def delivered(fan_out: int) -> int:
+        parcels = suffix_parcels(texts, Sharding(50, 9, NO_HOT_ANCHORS, fan_out), [23])
+        return parcels.where("keys IS NOT NULL").groupBy().sum("size").first()[0]
+
+    assert delivered(fan_out=9) == 24 * delivered(fan_out=3)
+
+
+def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_parcels(spark):
+    texts = corpus(spark, patchwork(random.Random(6), 100)).selectExpr("*", "0L AS digest")
+    sharding = Sharding(50, 9, NO_HOT_ANCHORS, fan_out=3)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        attempts = [
+            tuples(suffix_parcels(stored(texts.coalesce(1).sort(order)), sharding, [0, 100]))
+            for order in ("doc_id", "text")
+        ]
+    assert_same_rows(*attempts)
+
+
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.lists(st.sampled_from(["a", "\0", "ab" * 5, "a" * 9, "é" * 7]), max_size=12)))
 def test_one_suffix_array_is_exact_on_periodic_texts(pieces):

@@ -89,11 +89,14 @@ def cut_entries(
         yield Entries(keys.take(first, axis=0), np.column_stack(places))
 
 
+def window_counts(entries: Entries) -> np.ndarray:
+    return entries.keys[:, _MOST_LEAD].astype(np.int64) - entries.keys[:, _LEAST_LEAD] + 1
+
+
 def single_windows(entries: Entries, length: int) -> Entries:
     """One entry for each window, so that equal windows have equal keys."""
-    least = entries.keys[:, _LEAST_LEAD].astype(np.int64)
-    counts = entries.keys[:, _MOST_LEAD] - least + 1
-    leads = arrays.ranges(least, counts)[:, None]
+    counts = window_counts(entries)
+    leads = arrays.ranges(entries.keys[:, _LEAST_LEAD], counts)[:, None]
     keys, places = entries.take(np.repeat(np.arange(entries.size), counts))
     before = length - ANCHOR_BYTES
     keys[:, :length] *= np.arange(length) < length - leads

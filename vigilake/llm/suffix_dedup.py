@@ -7,11 +7,17 @@ many batches merge, so ``n`` batches make at most ``log2(n) + 1`` levels.
 Spark shuffles the suffixes to shards by their first bytes, and each shard keeps its own family. A
 shard's size does not depend on the corpus: more text makes more shards. Copies are resolved before
 the shuffle, and a very frequent beginning is dealt out by whole windows instead.
+
+A task deals to a bounded number of addresses. Where shards outnumber those, suffixes travel in hops
+to ever narrower runs of shards, and each hop resolves the copies that have met. So parcels stay
+large enough to compress, and a passage that every task has does not pile up in its shard.
 """
 
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +30,8 @@ from vigilake.llm.suffix_arrays import ANCHOR_BYTES, DOC, Entries
 from vigilake.operators.joins import skew_safe_join
 
 # A parcel is compressed entries of one shard: a batch's share, or a level of ``batches`` batches.
-# Spans that are already known travel as parcels without keys.
+# Before its last hop it is for a run of shards, and names the first. Spans that are already known
+# travel as parcels without keys.
 _PARCEL = "shard int, turn int, batches int, size int, keys binary, places binary"
 _PARCEL_FIELDS = pa.schema(
     [(name, pa.int32()) for name in ("shard", "turn", "batches", "size")]
@@ -32,6 +39,7 @@ _PARCEL_FIELDS = pa.schema(
 )
 _ENTRIES_PER_FLUSH = 1 << 18
 SHARD_BYTES = 6 << 20
+_SHARDS_PER_TASK = 32
 # Sightings in the sample that mark a beginning as frequent, and how many such are told apart.
 _HOT_SIGHTINGS = 256
 _MAX_HOT = 1 << 20
@@ -39,11 +47,21 @@ _MAX_HOT = 1 << 20
 
 @dataclass(frozen=True)
 class Sharding:
-    """How suffixes are dealt to shards. It affects the balance of the work, never its result."""
+    """How suffixes are dealt to shards. It affects the balance of the work, never its result.
+
+    With the default ``fan_out`` and shard size, one hop serves 50 GB of text and two serve 400 TB.
+    """
 
     length: int
     shards: int
     hot_anchors: np.ndarray
+    fan_out: int = 8192
+
+    def reaches(self) -> list[int]:
+        """For each hop, how many consecutive shards share an address."""
+        hops = max(1, math.ceil(math.log(self.shards, self.fan_out)))
+        addresses = math.ceil(self.shards ** (1 / hops))
+        return [addresses**later for later in reversed(range(hops))]
 
 
 @dataclass(frozen=True)
@@ -63,7 +81,7 @@ def plan_sharding(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_BY
         raise ValueError(f"length must be from {ANCHOR_BYTES} to {suffix_arrays.MAX_LENGTH}")
 
     def count_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in _entries(batches, length):
+        for entries in _flushes(_entries(batches, length)):
             originals = ~suffix_arrays.seen_earlier(entries.keys, entries.places[:, DOC])
             anchors = suffix_arrays.hash_rows(entries.keys[originals, :ANCHOR_BYTES])
             yield pa.record_batch(list(np.unique(anchors, return_counts=True)), ["anchor", "n"])
@@ -106,6 +124,23 @@ def extend_index(
     return cleaned, SuffixIndex(index.sharding, levels)
 
 
+def suffix_parcels(texts: DataFrame, sharding: Sharding, last_ids: list[int]) -> DataFrame:
+    """The suffixes of ``doc_id``, ``digest`` and ``text``, in parcels for single shards.
+
+    ``last_ids`` end the batches. Which copies a task resolves, and so what it sends to each shard,
+    depends on the order of its rows. They are sorted, so that a task which is run again after the
+    loss of an executor sends exactly what the shards that have already finished were sent.
+    """
+    bounds, reaches = np.array(last_ids, np.int64), sharding.reaches()
+    parcels = texts.sortWithinPartitions("doc_id", "digest").mapInArrow(
+        lambda rows: _deal(_entries(rows, sharding.length), sharding, bounds, reaches[0]), _PARCEL
+    )
+    for reach, narrower in itertools.pairwise(reaches):
+        relay = partial(_relay, sharding=sharding, last_ids=bounds, reach=narrower)
+        parcels = _send(parcels, sharding, reach).mapInArrow(relay, _PARCEL)
+    return parcels
+
+
 def _scan(
     docs: DataFrame, index: SuffixIndex, batches: int, keep_levels: bool
 ) -> tuple[DataFrame, DataFrame]:
@@ -116,15 +151,11 @@ def _scan(
     # A digest is a fifth of the shuffle, and is only needed to tell rows with one id apart.
     digest = F.lit(0) if most_rows == 1 else F.xxhash64(whole_text())
 
-    parcels = _identified(docs, digest).mapInArrow(
-        lambda rows: _deal(rows, sharding, np.array(last_ids or [], np.int64)), _PARCEL
-    )
+    parcels = suffix_parcels(_identified(docs, digest), sharding, last_ids or [])
     if index.levels is not None:
         parcels = parcels.unionByName(index.levels)
-    shards = parcels.repartitionById(sharding.shards, "shard").sortWithinPartitions("turn")
-    scanned = stored(
-        shards.mapInArrow(lambda rows: _scan_shard(rows, sharding.length, keep_levels), _PARCEL)
-    )
+    scan = partial(_scan_shards, length=sharding.length, keep_levels=keep_levels)
+    scanned = stored(_send(parcels, sharding, reach=1).mapInArrow(scan, _PARCEL))
     spans = scanned.where("keys IS NULL").mapInArrow(
         _unpack_spans, "doc_id long, digest long, span long"
     )
@@ -136,37 +167,52 @@ def _identified(docs: DataFrame, digest: Column) -> DataFrame:
     return docs.select(*columns).where("doc_id IS NOT NULL")
 
 
+def _send(parcels: DataFrame, sharding: Sharding, reach: int) -> DataFrame:
+    """Shuffle each parcel to the task of any of its ``reach`` shards, in a repeatable order."""
+    shards, lot = sharding.shards, "xxhash64(keys, places)"
+    tasks = max(min(shards, sharding.fan_out), shards // _SHARDS_PER_TASK)
+    any_shard = f"shard + pmod({lot}, least({reach}, {shards} - shard))"
+    sent = parcels.repartitionById(tasks, F.expr(f"int(({any_shard}) * {tasks} DIV {shards})"))
+    return sent.sortWithinPartitions("shard", "turn", F.expr(lot))
+
+
 def _entries(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[Entries]:
-    """The entries of a task's distinct documents, a bounded number at a time."""
-    pending, size = [], 0
+    """The entries of a task's distinct documents, in small parts."""
     for block in arrays.text_blocks(batches, arrays.BLOCK_BYTES):
         identities = np.column_stack([block["doc_id"], block["digest"]])
         identities, rows = np.unique(identities, axis=0, return_index=True)
         data, offsets = arrays.flat_bytes(block["text"].take(rows))
-        for entries in suffix_arrays.cut_entries(data, offsets, identities, length):
-            pending.append(entries)
-            size += entries.size
-            if size >= _ENTRIES_PER_FLUSH:
-                full, pending, size = suffix_arrays.concatenate(pending), [], 0
-                yield full
+        yield from suffix_arrays.cut_entries(data, offsets, identities, length)
+
+
+def _flushes(parts: Iterable[Entries]) -> Iterator[Entries]:
+    """Gather small parts into as many entries as a task holds at a time."""
+    pending, size = [], 0
+    for entries in parts:
+        pending.append(entries)
+        size += entries.size
+        if size >= _ENTRIES_PER_FLUSH:
+            full, pending, size = suffix_arrays.concatenate(pending), [], 0
+            yield full
     if size:
         yield suffix_arrays.concatenate(pending)
 
 
 def _deal(
-    batches: Iterable[pa.RecordBatch], sharding: Sharding, last_ids: np.ndarray
+    parts: Iterable[Entries], sharding: Sharding, last_ids: np.ndarray, reach: int
 ) -> Iterator[pa.RecordBatch]:
-    """Pack a task's suffixes into parcels by shard and batch."""
+    """Pack a task's suffixes into parcels by batch and by run of ``reach`` shards."""
 
     def pack(entries: Entries, hashes: np.ndarray) -> Iterator[dict]:
-        shards, turns = hashes % sharding.shards, np.searchsorted(last_ids, entries.places[:, DOC])
+        shards = hashes % sharding.shards // reach * reach
+        turns = np.searchsorted(last_ids, entries.places[:, DOC])
         order = np.lexsort((turns, shards))
         for start, end in itertools.pairwise(arrays.run_offsets(shards[order], turns[order])):
             first = order[start]
             yield _parcel(shards[first], turns[first], 0, *entries.take(order[start:end]))
 
     length = sharding.length
-    for entries in _entries(batches, length):
+    for entries in _flushes(parts):
         copied = suffix_arrays.seen_earlier(entries.keys, entries.places[:, DOC])
         spans = suffix_arrays.merge_spans(suffix_arrays.whole_spans(entries.where(copied), length))
         anchors = suffix_arrays.hash_rows(entries.keys[:, :ANCHOR_BYTES])
@@ -175,19 +221,43 @@ def _deal(
         parcels = [_parcel(entries.places[:, DOC].sum() % sharding.shards, 0, 0, None, spans)]
         parcels += pack(entries.where(usual), anchors[usual])
         crowded = np.flatnonzero(~copied & hot)
-        for part in arrays.slices(np.full(len(crowded), length), _ENTRIES_PER_FLUSH):
+        weights = suffix_arrays.window_counts(entries)[crowded]
+        for part in arrays.slices(weights, _ENTRIES_PER_FLUSH):
             windows = suffix_arrays.single_windows(entries.take(crowded[part]), length)
             parcels += pack(windows, suffix_arrays.hash_rows(windows.keys))
         yield pa.RecordBatch.from_pylist(parcels, _PARCEL_FIELDS)
 
 
-def _scan_shard(
+def _relay(
+    batches: Iterable[pa.RecordBatch], sharding: Sharding, last_ids: np.ndarray, reach: int
+) -> Iterator[pa.RecordBatch]:
+    """Deal the suffixes of arriving parcels on to narrower runs. Known spans pass through."""
+    known = []
+
+    def arriving() -> Iterator[Entries]:
+        for parcel in _each(batches):
+            if parcel["keys"] is None:
+                known.append(parcel)
+            else:
+                yield _unpack(parcel, sharding.length)
+
+    yield from _deal(arriving(), sharding, last_ids, reach)
+    yield pa.RecordBatch.from_pylist(known, _PARCEL_FIELDS)
+
+
+def _scan_shards(
     batches: Iterable[pa.RecordBatch], length: int, keep_levels: bool
+) -> Iterator[pa.RecordBatch]:
+    for shard, arriving in itertools.groupby(_each(batches), lambda parcel: parcel["shard"]):
+        yield from _scan_shard(shard, arriving, length, keep_levels)
+
+
+def _scan_shard(
+    shard: int, arriving: Iterable[dict], length: int, keep_levels: bool
 ) -> Iterator[pa.RecordBatch]:
     """Run one shard's parcels, in turn, through its family of levels."""
     levels: list[tuple[int, Entries]] = []
-    arriving = (parcel for batch in batches for parcel in batch.to_pylist())
-    for (shard, turn), group in itertools.groupby(arriving, lambda p: (p["shard"], p["turn"])):
+    for turn, group in itertools.groupby(arriving, lambda parcel: parcel["turn"]):
         parcels = list(group)
         output = [parcel for parcel in parcels if parcel["keys"] is None]
         parts = [_unpack(parcel, length) for parcel in parcels if parcel["keys"] is not None]
@@ -228,6 +298,10 @@ def _parcel(shard, turn, batches: int, keys: np.ndarray | None, places: np.ndarr
     }
 
 
+def _each(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (parcel for batch in batches for parcel in batch.to_pylist())
+
+
 def _inflate(content: bytes, *shape: int) -> np.ndarray:
     inflated = pa.Codec("zstd").decompress(content, shape[0] * shape[1])
     return np.frombuffer(inflated, np.uint8).reshape(shape)
@@ -243,10 +317,9 @@ def _unpack(parcel: dict, length: int) -> Entries:
 
 
 def _unpack_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for parcel in batch.to_pylist():
-            doc_id, digest, start, end = _places(parcel).T
-            yield pa.record_batch({"doc_id": doc_id, "digest": digest, "span": start << 32 | end})
+    for parcel in _each(batches):
+        doc_id, digest, start, end = _places(parcel).T
+        yield pa.record_batch({"doc_id": doc_id, "digest": digest, "span": start << 32 | end})
 
 
 def _cut(docs: DataFrame, digest: Column, spans: DataFrame) -> DataFrame:
