@@ -4,8 +4,16 @@ import random
 
 import pytest
 
-from tests.support import assert_same_rows, at
-from vigilake.operators.ordered import accumulate, as_of_join, with_neighbours
+from tests.support import assert_same_rows, at, tuples
+from vigilake.operators.ordered import (
+    RANGE_BUCKET,
+    accumulate,
+    as_of_join,
+    moment_bucket,
+    with_neighbours,
+    with_range_bucket,
+)
+from vigilake.storage.scratch import materialize
 
 BUCKETS = ["t", "t DIV 7", "0"]
 
@@ -34,6 +42,25 @@ def test_running_figures_with_ties(series, bucket, function, descending):
     assert_same_rows(result, tied.selectExpr("k", "t", f"{function}(v) {over} AS v"))
 
 
+def test_range_buckets_split_a_key_whose_rows_share_one_moment(tuned_session):
+    session = tuned_session({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = session.range(8000).selectExpr("if(id % 10 = 0, id, 1) AS k", "0 AS t", "id", "id AS v")
+    cut = materialize(with_range_bucket(rows, ["k"], ["t", "id"]))
+    assert max(size for _, size in tuples(cut.groupBy(RANGE_BUCKET).count())) < 1500
+
+    over = "OVER (PARTITION BY k ORDER BY t, id)"
+    sums = accumulate(cut, ["k"], ["t", "id"], RANGE_BUCKET, {"v": "sum"})
+    assert_same_rows(sums.select("id", "v"), rows.selectExpr("id", f"sum(v) {over}"))
+    adjacent = with_neighbours(cut, ["k"], ["t", "id"], RANGE_BUCKET, "v")
+    assert_same_rows(adjacent.select("id", "previous"), rows.selectExpr("id", f"lag(v) {over}"))
+
+
+def test_a_busy_hour_is_cut_into_many_buckets(spark):
+    times = spark.createDataFrame([(at(n / 2),) for n in range(7200)], "t timestamp_ntz")
+    sizes = times.selectExpr(f"{moment_bucket('t')} AS bucket").groupBy("bucket").count()
+    assert {size for _, size in tuples(sizes)} == {10}
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join(spark, forward):
     rng = random.Random(6)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.addresses import is_ipv4
 from vigilake.functions.sqltext import exprs
-from vigilake.functions.times import HOUR, MINUTE, duration, seconds_between, time_slot
+from vigilake.functions.times import MINUTE, duration, seconds_between, time_slot
 from vigilake.intel.indicators import ACTIVE
 from vigilake.logs.activity import select_activity
 from vigilake.operators.graph import earliest_arrivals, page_rank
 from vigilake.operators.joins import skew_safe_join
-from vigilake.operators.ordered import with_neighbours
+from vigilake.operators.ordered import moment_bucket, with_neighbours
 from vigilake.storage.scratch import materialize
 
 
@@ -91,9 +91,8 @@ def pair_sessions(logs: DataFrame) -> DataFrame:
         .selectExpr(*session, "eventtime_utc AS at", "activity = 'session_close' AS closes")
         .distinct()
     )
-    hour = time_slot("at", HOUR)
     return (
-        with_neighbours(marks, session, ["at", "closes"], hour, "struct(at, closes)")
+        with_neighbours(marks, session, ["at", "closes"], moment_bucket("at"), "struct(at, closes)")
         .where("NOT closes OR previous.closes IS NOT FALSE")
         .selectExpr(
             *session,

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 
 from vigilake import schemas
 from vigilake.functions.sqltext import exprs
-from vigilake.functions.times import HOUR, time_slot
 from vigilake.intel.documents import attributes_only, event_attributes, parse_events
 from vigilake.operators.keyed import dedupe_by_key
-from vigilake.operators.ordered import accumulate, with_neighbours
+from vigilake.operators.ordered import RANGE_BUCKET, accumulate, with_neighbours, with_range_bucket
 from vigilake.storage.scratch import materialize
 
 _FETCHED = ["fetched_at", "response_id"]
@@ -32,10 +31,10 @@ def attribute_versions(responses: DataFrame) -> DataFrame:
         *_FETCHED,
         "struct(attribute_value, attribute_to_ids, attribute_deleted) AS state",
     )
-    hour = time_slot("fetched_at", HOUR)
+    observations = with_range_bucket(observations, ["attribute_id"], _FETCHED)
     marked = materialize(
         with_neighbours(
-            observations, ["attribute_id"], _FETCHED, hour, "struct(state, fetched_at)"
+            observations, ["attribute_id"], _FETCHED, RANGE_BUCKET, "struct(state, fetched_at)"
         ).selectExpr(
             *observations.columns,
             "int(NOT state <=> previous.state) AS changes",
@@ -43,7 +42,7 @@ def attribute_versions(responses: DataFrame) -> DataFrame:
         )
     )
     return (
-        accumulate(marked, ["attribute_id"], _FETCHED, hour, {"changes": "sum"})
+        accumulate(marked, ["attribute_id"], _FETCHED, RANGE_BUCKET, {"changes": "sum"})
         .groupBy(*exprs("attribute_id", "int(changes) AS version_no", "state"))
         .agg(
             *exprs(

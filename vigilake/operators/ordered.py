@@ -1,9 +1,10 @@
 """Window operations that never bring all rows of one key into one task.
 
 ``Window.partitionBy(key)`` sorts a whole key in a single task. The functions here take a
-``bucket`` expression as well, normally a time slot. They work bucket by bucket and then pass one
-or two rows per bucket along the key, which gives exactly the result of the plain window. The
-bucket must never decrease along ``order_by``.
+``bucket`` expression as well. They work bucket by bucket and then pass one or two rows per bucket
+along the key, which gives exactly the result of the plain window. The bucket must never decrease
+along ``order_by``. :func:`moment_bucket` and :func:`with_range_bucket` give buckets that stay
+small however many rows a key has in an hour.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,10 +13,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.sqltext import exprs, quote, quote_all
-from vigilake.functions.times import HOUR, time_slot
+from vigilake.functions.times import time_slot
 from vigilake.operators.joins import skew_safe_join
 from vigilake.storage.scratch import materialize
 
+RANGE_BUCKET = "_range"
+_MOMENT_BUCKET_SECONDS = 5
+
+
+def moment_bucket(time: str) -> str:
+    """The bucket for rows that have been reduced to one per key and time.
+
+    Times count microseconds, so a bucket has room for five million rows, and a day makes 17,280.
+    """
+    return time_slot(time, _MOMENT_BUCKET_SECONDS)
+
+
+def with_range_bucket(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add ``RANGE_BUCKET`` for any order: a key gets as many buckets as it fills partitions.
+
+    The cuts come from a sample, so the result has to be stored before it is used twice.
+    """
+    ranges = df.repartitionByRange(*map(quote, [*keys, *order_by]))
+    return ranges.withColumn(RANGE_BUCKET, F.spark_partition_id())
+
 
 def with_neighbours(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], bucket: str, value: str
@@ -93,7 +114,6 @@ def as_of_join(
     probe_time: str,
     state_time: str,
     forward: bool = False,
-    bucket_seconds: int = HOUR,
 ) -> DataFrame:
     """Join each probe to its key's latest state at or before it, or the next one if ``forward``.
 
@@ -118,7 +138,7 @@ def as_of_join(
     )
     nearest = {"_state": "min" if forward else "max"}
     answers = (
-        accumulate(timeline, keys, ["_at"], time_slot("_at", bucket_seconds), nearest, forward)
+        accumulate(timeline, keys, ["_at"], moment_bucket("_at"), nearest, forward)
         .where("_asked AND _state IS NOT NULL")
         .drop("_asked")
     )

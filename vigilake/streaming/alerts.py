@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.sqltext import exprs
-from vigilake.functions.times import DAY, HOUR, MINUTE, duration, slot_start, time_slot
+from vigilake.functions.times import DAY, MINUTE, duration, slot_start, time_slot
 from vigilake.logs.activity import HOSTILE_ACTIONS, mentions, select_activity
 from vigilake.operators.joins import skew_safe_join
 from vigilake.operators.keyed import with_keys
-from vigilake.operators.ordered import accumulate, as_of_join
+from vigilake.operators.ordered import accumulate, as_of_join, moment_bucket
 from vigilake.records.decode import INDICATOR, records_of_type
 from vigilake.storage.table import Mark, Table
 from vigilake.streaming.folding import fold_stream
@@ -131,8 +131,8 @@ def with_earlier_sources(sources: DataFrame) -> DataFrame:
     """
     moment = ["user_name", "first_login"]
     arrivals = sources.groupBy(moment).agg(*exprs("count(*) AS new", "count(*) AS known"))
-    hour = time_slot("first_login", HOUR)
-    counted = accumulate(arrivals, ["user_name"], ["first_login"], hour, {"known": "sum"})
+    bucket = moment_bucket("first_login")
+    counted = accumulate(arrivals, ["user_name"], ["first_login"], bucket, {"known": "sum"})
     earlier = counted.selectExpr(*moment, "known - new AS earlier_sources")
     return skew_safe_join(sources, earlier, moment)
 
