@@ -74,6 +74,18 @@ def test_only_affected_folders_are_rewritten(table, rows, change, partition_by):
     assert untouched <= files and not touched & files
 
 
+def test_the_first_merge_cuts_a_large_load_so_that_the_next_rewrites_little(spark, root, rows):
+    table = Table(spark, root, "t", small_bytes=0, range_bytes=20_000)
+    load = spark.range(4000).selectExpr("int(id * 7 % 4000) AS k", "md5(string(id)) AS v")
+    save_or_merge(load, table)
+    save_or_merge(rows((5, "first")), table)
+    before = set(table.version().paths)
+    save_or_merge(rows((3998, "second"), (3999, "second")), table)
+    assert len(before) > 4 and len(before - set(table.version().paths)) == 1
+    changed = {5: "first", 3998: "second", 3999: "second"}
+    assert_same_rows(table.read(), list((dict(tuples(load)) | changed).items()))
+
+
 def test_a_reader_keeps_its_version_and_old_folders_are_only_listed(table, rows):
     table.append(rows((1, "a")))
     before = table.read()

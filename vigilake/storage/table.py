@@ -32,6 +32,7 @@ from vigilake.storage import files
 Transform = Callable[[DataFrame], DataFrame]
 
 _FOLDER = "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS _folder"
+_KEY_RANGES = 256
 
 
 class Mark(NamedTuple):
@@ -66,16 +67,26 @@ class Table:
     """The table stored under a relative ``name`` in the folder ``root``.
 
     Changes by key or condition rewrite only the folders that hold affected rows. A table of at
-    most ``small_bytes`` is rewritten whole, which is cheaper than searching it first.
+    most ``small_bytes`` is rewritten whole, which is cheaper than searching it first. An upsert
+    that has to rewrite a large load cuts it into key ranges, each of ``range_bytes`` or a 256th of
+    the table if that is more, so that later upserts of neighbouring keys leave most of it alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, small_bytes: int = 128 << 20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        small_bytes: int = 128 << 20,
+        range_bytes: int = 128 << 20,
+    ):
         if {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"a table name must be a path inside the root, not {name!r}")
         self.spark = spark
         self.name = name
         self.path = files.qualified(spark, f"{root}/{name}")
         self._small_bytes = small_bytes
+        self._range_bytes = range_bytes
         self._newest = Version()
 
     def version(self) -> Version:
@@ -104,7 +115,7 @@ class Table:
 
     def size(self) -> int:
         """The stored bytes of the current rows."""
-        return sum(files.size(self.spark, path) for path in self.version().paths)
+        return self._size_of(self.version().paths)
 
     def start_from(self, path: str, schema: StructType, copy: bool = False) -> Table:
         """Unless the table exists, let it start as the Parquet data at ``path``.
@@ -188,6 +199,7 @@ class Table:
             current,
             affected_rows=lambda rows: with_keys(rows, incoming, keys, null_safe),
             other_rows=lambda rows: without_keys(rows, incoming, keys, null_safe),
+            sort_by=list(map(quote, keys)),
         )
         self._publish(current, [*paths, written], mark)
 
@@ -217,10 +229,8 @@ class Table:
             rows = sort_into_ranges(self.read(), [*folders, *sort_by])
             self.overwrite(rows, partition_by=folders)
         else:
-            tasks = max(worthwhile_tasks(self.spark, self.size()), key_ranges or 1)
-            folder = f"bigint(spark_partition_id()) * {key_ranges or 256} DIV {tasks} AS _folder"
-            rows = sort_into_ranges(self.read(), sort_by, tasks).selectExpr("*", folder)
-            written = self._write_apart(rows.sortWithinPartitions("_folder", *sort_by))
+            ranges = key_ranges or min(worthwhile_tasks(self.spark, self.size()), _KEY_RANGES)
+            written = self._write_ranges(self.read(), sort_by, ranges, self.size())
             self._publish(current, written, None)
 
     def clear(self) -> None:
@@ -281,12 +291,19 @@ class Table:
         rows = reader.option("basePath", f"{self.path}/data").parquet(*map(files.verbatim, paths))
         return rows.selectExpr(*map(quote, version.schema.names))
 
+    def _size_of(self, paths: Sequence[str]) -> int:
+        return sum(files.size(self.spark, path) for path in paths)
+
     def _is_small(self, version: Version) -> bool:
         sizes = accumulate(files.size(self.spark, path) for path in version.paths)
         return all(total <= self._small_bytes for total in sizes)
 
     def _rewrite(
-        self, version: Version, affected_rows: Transform, other_rows: Transform
+        self,
+        version: Version,
+        affected_rows: Transform,
+        other_rows: Transform,
+        sort_by: Sequence[str] = (),
     ) -> list[str]:
         """The table's folders once those with affected rows are written anew without them."""
         if not version.paths:
@@ -314,9 +331,22 @@ class Table:
         rows = self._open(version, rewritten)
         if version.partition_by:
             return [*staying, self._write(version, other_rows(rows))]
+        size = self._size_of(rewritten)
+        ranges = size // max(self._range_bytes, self._size_of(version.paths) // _KEY_RANGES)
+        if sort_by and ranges >= 2 * len(rewritten):
+            return [*staying, *self._write_ranges(other_rows(rows), sort_by, ranges, size)]
         tagged = rows.selectExpr("*", _FOLDER).withColumn("_folder", F.xxhash64("_folder"))
         return [*staying, *self._write_apart(other_rows(tagged))]
 
+    def _write_ranges(
+        self, df: DataFrame, sort_by: Sequence[str], ranges: int, stored_bytes: int
+    ) -> list[str]:
+        """Sort rows of about ``stored_bytes`` into that many folders of even size."""
+        tasks = max(worthwhile_tasks(self.spark, stored_bytes), ranges)
+        folder = f"bigint(spark_partition_id()) * {ranges} DIV {tasks} AS _folder"
+        rows = sort_into_ranges(df, sort_by, tasks).selectExpr("*", folder)
+        return self._write_apart(rows.sortWithinPartitions("_folder", *sort_by))
+
     def _write_apart(self, df: DataFrame) -> list[str]:
         """Write the rows of each ``_folder`` to a folder that is listed on its own."""
         parent = self._write(Version(partition_by=["_folder"]), df)
