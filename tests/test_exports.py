@@ -187,6 +187,24 @@ def test_both_loads_store_a_file_as_it_was_written(spark, tmp_path, export, name
         assert tuples(read_table(spark, root, "syslog").select(LOG_LINE.names)) == [typed]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize(("last", "shared"), [("plain", True), ("two\r\n1,2\nlines", False)])
+def test_tasks_share_a_csv_file_unless_a_cell_spans_lines(
+    tuned_session, export, root, ending, last, shared
+):
+    session = tuned_session({"spark.sql.files.maxPartitionBytes": "8k"})
+    texts = [*(f' "{number}", é ' for number in range(300)), last]
+    rows = [[], *(line(number % 7, text) for number, text in enumerate(texts))]
+    path = export("a.csv", b"\xef\xbb\xbf" + csv_bytes(rows, ending=ending))
+    read = read_log_export(session, path)
+    assert (read.rdd.getNumPartitions() > 1) == shared
+    assert_same_rows(read, [(n % 7, *TYPED_LINE[1:-1], text) for n, text in enumerate(texts)])
+
+    ingest_syslog(session, export("first.csv", csv_bytes([line(0)])), root)
+    ingest_syslog(session, path, root)
+    assert dict(messages(session, root)) == {n % 7: text for n, text in enumerate(texts)}
+
+
 def test_the_key_may_be_given_by_its_raw_names(spark, export, root):
     for name, row in (("1.csv", line(1, "a")), ("2.csv", line(2, "b"))):
         ingest_syslog(spark, export(name, csv_bytes([row])), root, keys=["Computer", HEADER[1]])

@@ -29,6 +29,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A line that is empty or a row by itself: no quote is left open, and it holds no line break.
+_CELL = r"""(?:(?:"[^"\r\n]*+")++|[^",\r\n]*+)"""
+_WHOLE_ROW = rf"\A(?![\x00-\x20]++\z){_CELL}(?:,{_CELL})*+\z"
+
 # Formats that need a connector: the data source names to try, and the package that supplies one.
 CONNECTORS = {
     "avro": (("avro", "org.apache.spark.sql.avro.AvroFileFormat"), "org.apache.spark:spark-avro"),
@@ -53,12 +57,15 @@ def scan_csv(
 ) -> DataFrame:
     """Read CSV. A given schema is checked against each header; without one, types are inferred.
 
-    A row with more or fewer cells than the header is an error.
+    A row with more or fewer cells than the header is an error. Tasks share a large file unless
+    some cell spans lines, which a reader can tell from a new row only by starting at the top.
     """
     # Unless it is told the line end, Spark also rewrites those inside quotes.
     (first_line,) = spark.read.text(path, lineSep="\n").first() or [""]
     line_end = "\r\n" if first_line.endswith("\r") else "\n"
     defaults = {**CSV_OPTIONS, "header": header, "lineSep": line_end, "mode": "FAILFAST"}
+    if not options and _can_be_split(spark, path, line_end):
+        defaults["multiLine"] = False
     reader = spark.read.options(**{**defaults, **options})
     if schema is not None:
         return reader.csv(path, schema, enforceSchema=False)
@@ -192,6 +199,13 @@ def scan_as_written(spark: SparkSession, path: str, **options) -> DataFrame:
     return READERS[extension](spark, path, **options)
 
 
+def _can_be_split(spark: SparkSession, path: Paths, line_end: str) -> bool:
+    """Whether cutting CSV files between lines would busy more tasks and cut no row."""
+    lines, whole = spark.read.text(path, lineSep=line_end), spark.read.text(path, wholetext=True)
+    more_tasks = lines.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
+    return more_tasks and lines.where(~F.col("value").rlike(_WHOLE_ROW)).isEmpty()
+
+
 def _with_zone_free_times(read: Callable[..., DataFrame], inferred: StructType) -> DataFrame:
     """Read inferred timestamps as text, since Spark would place them in the session's zone.
 
