@@ -1,15 +1,14 @@
 """Load large, overlapping log exports into the keyed log table, one export after another."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from vigilake.errors import UnsupportedFormatError
 from vigilake.functions.names import clean_name
-from vigilake.functions.sqltext import exprs, literal, quote
-from vigilake.operators.keyed import conform, dedupe_by_key
+from vigilake.functions.sqltext import quote
+from vigilake.operators.keyed import conform, dedupe_by_key, with_keys
 from vigilake.operators.layout import rebalance
 from vigilake.operators.normalize import normalize_export
 from vigilake.schemas import EXPORT_HEADER, EXPORT_LINE, LOG_LINE
@@ -130,40 +129,19 @@ def load_and_report(exports: Mapping[int, DataFrame], table: Table, key: str) ->
     """Load numbered exports in ascending order, and count what each load did.
 
     Each export has a ``line_id`` that orders it. The counts come from the table's versions before
-    and after the load, so retried tasks cannot distort them.
+    and after the load, so retried tasks cannot distort them. Of the stored keys, only those in the
+    export's range are read.
     """
-    keys = []
+    report = []
     for number, lines in sorted(exports.items()):
-        before = table.read() if table.exists() else lines.limit(0)
+        before = (table.read() if table.exists() else lines.limit(0)).select(quote(key))
         action = save_or_merge(lines, table, [key], ["line_id"])
-        load = [f"{number} AS export_no", f"{literal(action)} AS load_action"]
-        keys += [
-            lines.selectExpr(*load, "'export' AS side", f"{quote(key)} AS key"),
-            before.selectExpr(*load, "'before'", quote(key)),
-            table.read().selectExpr(*load, "'after'", "NULL"),
-        ]
-    if not keys:
-        return table.spark.createDataFrame([], _REPORT_SCHEMA)
-    survivors = "sum(if(load_action = 'merge', least(incoming, 1), incoming))"
-    updated = "count_if(incoming > 0 AND known AND key IS NOT NULL)"
-    return (
-        reduce(DataFrame.union, keys)
-        .groupBy("export_no", "load_action", "key")
-        .agg(
-            *exprs(
-                "count_if(side = 'export') AS incoming",
-                "any(side = 'before') AS known",
-                "count_if(side = 'after') AS stored",
-            )
-        )
-        .groupBy("export_no", "load_action")
-        .agg(
-            *exprs(
-                "sum(incoming) AS lines",
-                f"sum(incoming) - {survivors} AS dropped",
-                f"{survivors} - {updated} AS inserted",
-                f"{updated} AS updated",
-                "sum(stored) AS rows_after",
-            )
-        )
-    )
+
+        incoming = conform(lines, before.schema)
+        per_key = incoming.toDF("key").groupBy("key").count()
+        n_lines, n_keys = per_key.selectExpr("zeroifnull(sum(count))", "count(*)").first()
+        kept = n_keys if action == "merge" else n_lines
+        updated = with_keys(before, incoming, [key]).distinct().count()
+        changes = n_lines - kept, kept - updated, updated
+        report.append((number, action, n_lines, *changes, table.read().count()))
+    return table.spark.createDataFrame(report, _REPORT_SCHEMA)
