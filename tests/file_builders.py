@@ -24,9 +24,9 @@ def csv_bytes(rows, header=HEADER, ending="\n") -> bytes:
     return text.getvalue().encode()
 
 
-def columnar_bytes(extension: str, columns: dict) -> bytes:
+def columnar_bytes(extension: str, columns: dict, **options) -> bytes:
     sink = io.BytesIO()
-    (orc if extension == "orc" else parquet).write_table(pa.table(columns), sink)
+    (orc if extension == "orc" else parquet).write_table(pa.table(columns), sink, **options)
     return sink.getvalue()
 
 

@@ -24,6 +24,7 @@ from vigilake.logs.landed_files import archive_landed_files, upsert_landed_files
 from vigilake.logs.text_files import append_text_logs
 from vigilake.schemas import LOG_LINE
 from vigilake.sources import queries as sources
+from vigilake.sources.cells import FILE_ORDER
 from vigilake.sources.csv_schemas import describe_csv_columns
 from vigilake.sources.landed import file_status, parse_files, read_cells
 from vigilake.sources.landing import land_files, list_landed
@@ -53,6 +54,29 @@ def land(spark, tmp_path):
     return land
 
 
+def test_tasks_share_a_large_columnar_file_and_its_rows_keep_their_order(spark, land):
+    ids = random.Random(1).sample(range(10**9), 3000)
+    in_groups = columnar_bytes("parquet", {"Record Id": ids}, row_group_size=700)
+    in_stripes = columnar_bytes("orc", {"Record Id": ids}, stripe_size=1024, batch_size=500)
+    # The damage, in the first row group alone, is made up for this test.
+    damaged = in_groups[:4] + b"\xff" * 64 + in_groups[68:]
+    folder = land({"a.parquet": in_groups, "b.orc": in_stripes, "c.parquet": damaged})
+
+    parsed = parse_files(list_landed(spark, folder), read_cells(spark, folder, part_bytes=3000))
+    assert_same_rows(
+        parsed.files.selectExpr("file_name", "status", "good_rows", "header"),
+        [
+            ("a.parquet", "ok", 3000, ["record_id"]),
+            ("b.orc", "ok", 3000, ["record_id"]),
+            ("c.parquet", "unreadable", None, ["record_id"]),
+        ],
+    )
+    for name in ("a.parquet", "b.orc"):
+        rows = parsed.rows.where(f"stored_name = '{name}'").orderBy(*FILE_ORDER)
+        found, parts = zip(*tuples(rows.select("record_id", "block_start")))
+        assert list(found) == ids and len(set(parts)) > 2
+
+
 def test_sample_files_upsert_like_one_load_after_another(spark, data_dir, sheets):
     table = [tuple(row.values()) for row in read_rows(data_dir, "syslog_stored")]
     for _, _, sheet in sheets:

@@ -14,6 +14,7 @@ from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType
 
@@ -38,8 +39,26 @@ def file_paths(
         spark.read.option("pathGlobFilter", extension_glob(extensions))
         .load(path, format="binaryFile")
         .where(where)
-        .selectExpr(STORED_NAME, f"{file_extension('path')} AS extension", "path")
+        .selectExpr(
+            STORED_NAME,
+            f"{file_extension('path')} AS extension",
+            "path",
+            "_metadata.file_size AS bytes",
+            "0L AS part",
+            "1L AS parts",
+        )
+    )
+
+
+def deal_files(paths: DataFrame, tasks: int, part_bytes: int) -> DataFrame:
+    """Deal listed files to tasks. A Parquet or ORC file is shared in parts of ``part_bytes``."""
+    large = F.expr(f"bytes > {part_bytes:d} AND extension IN ('parquet', 'orc')")
+    shared = (
+        paths.where(large)
+        .withColumn("parts", F.ceil(F.col("bytes") / part_bytes))
+        .withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
     )
+    return paths.where(~large).coalesce(tasks).unionByName(shared.repartition(tasks))
 
 
 def file_lines(
@@ -89,7 +108,7 @@ def decoded_cells(paths: DataFrame, time_columns: Collection[str]) -> DataFrame:
     decode = partial(decode_files, lambda name: clean_name(name).lower() in time_columns)
     return (
         paths.mapInArrow(decode, from_arrow_schema(CHUNK_SCHEMA))
-        .selectExpr("*", KEYS, "0L AS block_start", "0 AS item_no")
+        .selectExpr("*", KEYS, "0 AS item_no")
         .selectExpr("*", "inline_outer(rows)")
         .selectExpr(*CELL_COLUMNS)
     )

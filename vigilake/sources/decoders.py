@@ -28,6 +28,7 @@ _ROW = pa.struct([("row_no", pa.int64()), ("cells", pa.list_(pa.string())), ("ra
 CHUNK_SCHEMA = pa.schema(
     [
         ("stored_name", pa.string()),
+        ("block_start", pa.int64()),
         ("kind", pa.string()),
         ("names", pa.list_(pa.string())),
         ("rows", pa.list_(_ROW)),
@@ -41,11 +42,11 @@ _BYTES_PER_BATCH = 4 << 20
 def decode_files(
     is_time_column: Callable[[str], bool], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (stored name, extension, path) into a header and chunks of rows per file."""
+    """Turn listed files, or a ``part`` of each, into a header and chunks of rows per file."""
     chunks, size = [], 0
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        for chunk in _file_chunks(file["path"], file["extension"], is_time_column):
-            chunks.append((file["stored_name"], *chunk))
+    for listed in (listed for batch in batches for listed in batch.to_pylist()):
+        for chunk in _file_chunks(listed, is_time_column):
+            chunks.append((listed["stored_name"], listed["part"], *chunk))
             if (size := size + chunk[2].nbytes) >= _BYTES_PER_BATCH:
                 yield _as_batch(chunks)
                 chunks, size = [], 0
@@ -60,9 +61,10 @@ def _as_batch(chunks: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([*map(list, labels), lists], schema=CHUNK_SCHEMA)
 
 
-def _file_chunks(path: str, extension: str, is_time: Callable[[str], bool]) -> Iterator[Chunk]:
+def _file_chunks(listed: dict, is_time: Callable[[str], bool]) -> Iterator[Chunk]:
+    extension = listed["extension"]
     try:
-        with open_in_task(path) as file:
+        with open_in_task(listed["path"]) as file:
             if extension == "csv":
                 yield from _chunked(_csv_rows(file))
             elif extension == "xml":
@@ -70,7 +72,7 @@ def _file_chunks(path: str, extension: str, is_time: Callable[[str], bool]) -> I
             elif extension == "xlsx":
                 yield from _chunked(_sheet_rows(file, is_time))
             else:
-                yield from _columnar_chunks(file, extension)
+                yield from _columnar_chunks(file, extension, listed["part"], listed["parts"])
     except DamagedFile:
         yield "unreadable", None, pa.array([], _ROW)
 
@@ -127,15 +129,24 @@ def _sheet_rows(file: BinaryIO, is_time: Callable[[str], bool]) -> Iterator[Row]
     yield from ((("row", names), (row_no, cells, None)) for row_no, cells in rows)
 
 
-def _columnar_chunks(file: BinaryIO, extension: str) -> Iterator[Chunk]:
-    """Whole columns are cast and interleaved, so no cell becomes a Python object."""
+def _columnar_chunks(file: BinaryIO, extension: str, part: int, parts: int) -> Iterator[Chunk]:
+    """One of ``parts`` even shares of a file's stripes or row groups; the first has the header.
+
+    Whole columns are cast and interleaved, so no cell becomes a Python object.
+    """
+
+    def share(groups: int) -> range:
+        return range(groups * part // parts, groups * (part + 1) // parts)
+
     if extension == "orc":
         reader = orc.ORCFile(file)
-        names, batches = reader.schema.names, map(reader.read_stripe, range(reader.nstripes))
+        names, batches = reader.schema.names, map(reader.read_stripe, share(reader.nstripes))
     else:
         reader = parquet.ParquetFile(file)
-        names, batches = reader.schema_arrow.names, reader.iter_batches(use_threads=False)
-    yield "header", names, pa.array([], _ROW)
+        names = reader.schema_arrow.names
+        batches = reader.iter_batches(row_groups=share(reader.num_row_groups), use_threads=False)
+    if part == 0:
+        yield "header", names, pa.array([], _ROW)
     done, width = 0, len(names)
     for batch in (b for whole in batches for b in pa.table(whole).to_batches(_ROWS_PER_CHUNK)):
         count = batch.num_rows

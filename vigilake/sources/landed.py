@@ -10,7 +10,14 @@ from pyspark.sql.types import StructType
 from vigilake.functions.sqltext import exprs, literals
 from vigilake.operators.layout import worthwhile_tasks
 from vigilake.schemas import LOG_LINE
-from vigilake.sources.cells import FILE_ORDER, decoded_cells, file_lines, file_paths, json_cells
+from vigilake.sources.cells import (
+    FILE_ORDER,
+    deal_files,
+    decoded_cells,
+    file_lines,
+    file_paths,
+    json_cells,
+)
 from vigilake.sources.landing import list_landed
 from vigilake.sources.readers import CONNECTORS
 from vigilake.sources.typed_cells import select_typed, time_columns
@@ -42,8 +49,12 @@ def read_cells(
     extensions: Sequence[str] = TABULAR_EXTENSIONS,
     schema: StructType = LOG_LINE,
     where: str = "true",
+    part_bytes: int = 128 << 20,
 ) -> DataFrame:
-    """Rows of text cells from the files whose ``_metadata`` satisfies ``where``."""
+    """Rows of text cells from the files whose ``_metadata`` satisfies ``where``.
+
+    ``part_bytes`` of a Parquet or ORC file go to one task, which changes neither rows nor order.
+    """
     path = files.verbatim(folder)
 
     def among(*formats: str) -> list[str]:
@@ -55,7 +66,7 @@ def read_cells(
     if formats := among("json", "jsonl"):
         parts.append(json_cells(file_lines(spark, path, formats, where)).coalesce(tasks))
     if formats := among("csv", "xml", "xlsx", "parquet", "orc"):
-        listed = file_paths(spark, path, formats, where).coalesce(tasks)
+        listed = deal_files(file_paths(spark, path, formats, where), tasks, part_bytes)
         parts.append(decoded_cells(listed, time_columns(schema)))
     return reduce(DataFrame.unionByName, parts)
 
