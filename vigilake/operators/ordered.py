@@ -22,9 +22,9 @@ _MOMENT_BUCKET_SECONDS = 5
 
 
 def moment_bucket(time: str) -> str:
-    """The bucket for rows that have been reduced to one per key and time.
+    """The bucket for rows that have been reduced to one or two per key and time.
 
-    Times count microseconds, so a bucket has room for five million rows, and a day makes 17,280.
+    Times count microseconds, so a bucket holds five million at most. A day makes 17,280 buckets.
     """
     return time_slot(time, _MOMENT_BUCKET_SECONDS)
 
