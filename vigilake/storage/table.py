@@ -27,12 +27,19 @@ from vigilake.errors import ConcurrentWriteError, SchemaMismatchError, TableNotF
 from vigilake.functions.sqltext import quote
 from vigilake.operators.keyed import conform, widen, with_keys, without_keys
 from vigilake.operators.layout import rebalance, sort_into_ranges, worthwhile_tasks
+from vigilake.session import session_settings
 from vigilake.storage import files
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _FOLDER = "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS _folder"
 _KEY_RANGES = 256
+# By default a task sorts all its rows by folder before it writes any. With a file open per folder
+# it holds one small row group for each instead, and sorts only once it meets more folders.
+_UNSORTED_WRITE = {
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    "parquet.block.size": str(16 << 20),
+}
 
 
 class Mark(NamedTuple):
@@ -151,7 +158,8 @@ class Table:
         if not current.number:
             current = replace(current, partition_by=list(partition_by))
         current, df = self._fit(current, df, merge_schema)
-        written = self._write(current, df)
+        with session_settings(df.sparkSession, _UNSORTED_WRITE if current.partition_by else {}):
+            written = self._write(current, df)
         self._publish(current, [*current.paths, written], mark)
         return self._open(current, [written])
 
