@@ -5,8 +5,10 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import assert_same_rows, at, frame
+from tests.support import assert_same_rows, at, frame, tuples
+from vigilake.operators import layout
 from vigilake.schemas import ENVELOPE
+from vigilake.storage.table import Table
 from vigilake.streaming.inputs import Inbox
 from vigilake.streaming.messages import ingest_stream
 
@@ -67,3 +69,16 @@ def test_streamed_records_are_not_gathered_before_writing(spark, tmp_path, root,
     assert peak_memory_of_writers(tasks) == 0
     counts = tables.read().groupBy("table_name").count()
     assert_same_rows(counts, [("A", 100), ("B", 50), ("C", 50)])
+
+
+@pytest.mark.parametrize("count", [2000, 6000])
+def test_a_larger_merge_sorts_no_more_rows_per_task(
+    spark, root, recorded_tasks, monkeypatch, count
+):
+    monkeypatch.setattr(layout, "_MAX_SORT_BYTES", 20_000, raising=False)
+    table = Table(spark, root, "t", small_bytes=0, range_bytes=count * 15)
+    stored = table.append(spark.range(0, count, 1, 2).selectExpr("id AS k", "md5(string(id)) AS v"))
+    with recorded_tasks() as tasks:
+        table.upsert(spark.range(1).selectExpr("5L AS k", "'new' AS v"), ["k"])
+    assert max(map(rows_written, tasks)) < 800
+    assert_same_rows(table.read(), list((dict(tuples(stored)) | {5: "new"}).items()))

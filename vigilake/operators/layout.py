@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # file has several row groups and is split by the scan itself.
 _MIN_TASK_BYTES = 1 << 20
 _MAX_TASK_BYTES = 128 << 20
+# Rows that wait to be sorted take about ten times their stored size.
+_MAX_SORT_BYTES = 16 << 20
 # Stored JSON is about this many times smaller than the text that has to be parsed.
 _DOCUMENT_COMPRESSION = 8
 
@@ -25,15 +27,21 @@ def rebalance(df: DataFrame, partitions: int | None = None, by: Sequence[str] =
 def sort_into_ranges(
     df: DataFrame, order_by: Sequence[Column | str], partitions: int | None = None
 ) -> DataFrame:
-    """Sort rows into consecutive partitions of even size.
+    """Sort rows into consecutive partitions of even size."""
+    return cut_into_ranges(df, order_by, partitions).sortWithinPartitions(*order_by)
+
+
+def cut_into_ranges(
+    df: DataFrame, order_by: Sequence[Column | str], partitions: int | None = None
+) -> DataFrame:
+    """Deal rows into consecutive partitions of even size, in no order within each.
 
     A plain sort keeps tied rows together, however many there are. Here the input partition breaks
     ties, so a mass of equal rows is split too.
     """
     count = [partitions] if partitions else []
     tagged = df.withColumn("_origin", F.spark_partition_id())
-    ranges = tagged.repartitionByRange(*count, *order_by, "_origin")
-    return ranges.drop("_origin").sortWithinPartitions(*order_by)
+    return tagged.repartitionByRange(*count, *order_by, "_origin").drop("_origin")
 
 
 def worthwhile_tasks(spark: SparkSession, stored_bytes: int, documents: bool = False) -> int:
@@ -43,6 +51,11 @@ def worthwhile_tasks(spark: SparkSession, stored_bytes: int, documents: bool = F
     return max(1, busy_cores, stored_bytes // _MAX_TASK_BYTES)
 
 
+def sorting_tasks(spark: SparkSession, stored_bytes: int) -> int:
+    """How many tasks should share a sort, in which each holds all its rows at once."""
+    return max(worthwhile_tasks(spark, stored_bytes), stored_bytes // _MAX_SORT_BYTES + 1)
+
+
 def spread(documents: DataFrame, stored_bytes: int) -> DataFrame:
     """Let all cores share the parsing of a table too small to be scanned in parallel."""
     tasks = worthwhile_tasks(documents.sparkSession, stored_bytes, documents=True)

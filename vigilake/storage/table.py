@@ -26,7 +26,13 @@ from pyspark.sql.types import StructType
 from vigilake.errors import ConcurrentWriteError, SchemaMismatchError, TableNotFoundError
 from vigilake.functions.sqltext import quote
 from vigilake.operators.keyed import conform, widen, with_keys, without_keys
-from vigilake.operators.layout import rebalance, sort_into_ranges, worthwhile_tasks
+from vigilake.operators.layout import (
+    cut_into_ranges,
+    rebalance,
+    sort_into_ranges,
+    sorting_tasks,
+    worthwhile_tasks,
+)
 from vigilake.session import session_settings
 from vigilake.storage import files
 
@@ -350,9 +356,9 @@ class Table:
         self, df: DataFrame, sort_by: Sequence[str], ranges: int, stored_bytes: int
     ) -> list[str]:
         """Sort rows of about ``stored_bytes`` into that many folders of even size."""
-        tasks = max(worthwhile_tasks(self.spark, stored_bytes), ranges)
+        tasks = max(sorting_tasks(self.spark, stored_bytes), ranges)
         folder = f"bigint(spark_partition_id()) * {ranges} DIV {tasks} AS _folder"
-        rows = sort_into_ranges(df, sort_by, tasks).selectExpr("*", folder)
+        rows = cut_into_ranges(df, sort_by, tasks).selectExpr("*", folder)
         return self._write_apart(rows.sortWithinPartitions("_folder", *sort_by))
 
     def _write_apart(self, df: DataFrame) -> list[str]:
