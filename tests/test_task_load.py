@@ -82,3 +82,15 @@ def test_a_larger_merge_sorts_no_more_rows_per_task(
         table.upsert(spark.range(1).selectExpr("5L AS k", "'new' AS v"), ["k"])
     assert max(map(rows_written, tasks)) < 800
     assert_same_rows(table.read(), list((dict(tuples(stored)) | {5: "new"}).items()))
+
+
+def test_key_ranges_are_not_gathered_when_merged_again(spark, root, recorded_tasks):
+    count, width = 8000, 2000
+    table = Table(spark, root, "t", small_bytes=0)
+    table.append(spark.range(count).selectExpr("int(id) AS k", f"repeat('x', {width}) AS v"))
+    table.compact(sort_by=["k"], key_ranges=2)
+    with recorded_tasks() as tasks:
+        table.upsert(spark.range(0, count, 1000).selectExpr("int(id) AS k", "'new' AS v"), ["k"])
+    assert peak_memory_of_writers(tasks) < count * width / 4
+    lengths = table.read().selectExpr("k", "length(v)")
+    assert_same_rows(lengths, [(k, width if k % 1000 else 3) for k in range(count)])

@@ -350,7 +350,8 @@ class Table:
         if sort_by and ranges >= 2 * len(rewritten):
             return [*staying, *self._write_ranges(other_rows(rows), sort_by, ranges, size)]
         tagged = rows.selectExpr("*", _FOLDER).withColumn("_folder", F.xxhash64("_folder"))
-        return [*staying, *self._write_apart(other_rows(tagged))]
+        with session_settings(self.spark, _UNSORTED_WRITE):
+            return [*staying, *self._write_apart(other_rows(tagged))]
 
     def _write_ranges(
         self, df: DataFrame, sort_by: Sequence[str], ranges: int, stored_bytes: int
