@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from tests.support import assert_same_rows, at, frame, tuples
-from vigilake.operators import layout
+from vigilake.operators import keyed, layout
 from vigilake.schemas import ENVELOPE
 from vigilake.storage.table import Table
 from vigilake.streaming.inputs import Inbox
@@ -94,3 +94,46 @@ def test_key_ranges_are_not_gathered_when_merged_again(spark, root, recorded_tas
     assert peak_memory_of_writers(tasks) < count * width / 4
     lengths = table.read().selectExpr("k", "length(v)")
     assert_same_rows(lengths, [(k, width if k % 1000 else 3) for k in range(count)])
+
+
+@pytest.fixture
+def unbroadcast(tuned_session, monkeypatch):
+    """A session in which every input counts as too large to broadcast."""
+    monkeypatch.setattr("vigilake.storage.table._FEW_KEY_BYTES", 0, raising=False)
+    return tuned_session({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def shuffled(tasks: list[dict], unit: str) -> int:
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
+
+
+def test_a_merge_by_wide_keys_joins_only_likely_matches(unbroadcast, root, recorded_tasks):
+    def lines(start: int, end: int, state: str):
+        columns = "nullif(id % 7, 0) AS host", "sha2(string(id), 512) AS text", f"'{state}' AS v"
+        return unbroadcast.range(start, end, 1, 2).selectExpr(*columns)
+
+    table = Table(unbroadcast, root, "t", small_bytes=0)
+    table.append(lines(0, 10_000, "old"))
+    with recorded_tasks() as tasks:
+        table.upsert(lines(9900, 12_000, "new"), ["host", "text"], null_safe=True)
+    assert shuffled(tasks, "Bytes") < table.size() / 3
+    assert_same_rows(table.read(), lines(0, 9900, "old").union(lines(9900, 12_000, "new")))
+
+
+@pytest.mark.parametrize(
+    "null_safe, filter_bits, keys",
+    [(True, 9, "ab"), (False, 9, "ab"), (True, 0, "ab"), (True, 9, "av")],
+)
+def test_a_merge_by_digests_is_exact(unbroadcast, root, monkeypatch, null_safe, filter_bits, keys):
+    def rows(state: str, *pairs):
+        data = [(*pair, state) for pair in pairs]
+        return unbroadcast.createDataFrame(data, "a string, b string, v string").coalesce(1)
+
+    monkeypatch.setattr(keyed, "_MAX_FILTER_BITS", filter_bits)
+    table = Table(unbroadcast, root, "t", small_bytes=0)
+    # Hashes skip nulls, so that ("x", None) and (None, "x") have the same digest.
+    pairs = ("x", None), (None, "x"), (None, None), ("x", "y"), ("y", "y")
+    stored = table.append(rows("old", *pairs, *pairs))
+    incoming = rows("new", ("x", None), (None, None), ("x", "y"), ("a", "a"))
+    table.upsert(incoming, list(keys), null_safe)
+    assert_same_rows(table.read(), keyed.upsert(stored, incoming, list(keys), null_safe))

@@ -9,9 +9,14 @@ from pyspark.sql.types import StructType
 from vigilake.errors import SchemaMismatchError
 from vigilake.functions.sqltext import exprs, literal, quote, quote_all
 from vigilake.operators.joins import skew_safe_join
+from vigilake.operators.membership import BITS_PER_VALUE, build_filter, separate
+from vigilake.storage.scratch import materialize
 
 # The key types whose comparisons Spark hands to Parquet. Zone-free timestamps are not among them.
 _PUSHED_TYPES = ("int", "bigint", "string", "date")
+# The largest Bloom filter to broadcast, and the bits per key below which it lets most rows pass.
+_MAX_FILTER_BITS = 1 << 26
+_MIN_BITS_PER_KEY = 3
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
@@ -81,6 +86,45 @@ def without_keys(
     return skew_safe_join(target, source.select(*map(quote, keys)), keys, "left_anti", null_safe)
 
 
+def with_key_digests(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
+) -> DataFrame:
+    """Like :func:`with_keys`, but only a ``_digest`` of each key is shuffled and compared.
+
+    No row is missed; on rare occasions one with another key is found too.
+    """
+    wanted = source.select(*map(quote, keys))
+    if not null_safe:
+        wanted = wanted.where(" AND ".join(f"{quote(key)} IS NOT NULL" for key in keys))
+    candidates = _digested(within_ranges(target, wanted), keys)
+    digests = _digested(wanted, keys).select("_digest")
+    return skew_safe_join(candidates, digests, ["_digest"], "left_semi")
+
+
+def without_found_keys(
+    target: DataFrame,
+    source: DataFrame,
+    found: DataFrame,
+    keys: Sequence[str],
+    null_safe: bool = False,
+) -> DataFrame:
+    """Exactly the rows of :func:`without_keys`, given what :func:`with_key_digests` has ``found``.
+
+    A Bloom filter of those digests keeps the rows that cannot match out of the join.
+    """
+    bits_per_key = min(BITS_PER_VALUE, _MAX_FILTER_BITS // max(found.count(), 1))
+    if bits_per_key < _MIN_BITS_PER_KEY:
+        return without_keys(target, source, keys, null_safe)
+    bloom = materialize(build_filter(found, "_digest", bits_per_key))
+    doubtful, untouched = separate(_digested(target, keys), "_digest", bloom)
+    rivals, _ = separate(_digested(source, keys), "_digest", bloom)
+    return untouched.union(without_keys(doubtful, rivals, keys, null_safe)).drop("_digest")
+
+
+def _digested(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.selectExpr("*", f"xxhash64({quote_all(keys)}) AS _digest")
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,

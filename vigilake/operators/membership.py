@@ -5,6 +5,7 @@ equi-join, and the filter never has to fit on a single machine.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vigilake.functions.sqltext import exprs, quote
 from vigilake.operators.joins import skew_safe_join
@@ -37,6 +38,16 @@ def screen(df: DataFrame, column: str, bloom: DataFrame) -> DataFrame:
     )
 
 
+def separate(df: DataFrame, column: str, bloom: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a filter small enough to broadcast, and all others. None is shuffled."""
+    some_word = bloom.first()
+    word_no = _word_no(column, some_word.words if some_word else 1)
+    stored = bloom.selectExpr("word_no AS _word_no", "bits AS _bits")
+    probes = df.join(F.broadcast(stored), F.expr(f"{word_no} = _word_no"), "left")
+    passes = F.expr(f"({_mask(column)} & ~coalesce(_bits, 0L)) = 0")
+    return probes.where(passes).drop(*stored.columns), probes.where(~passes).drop(*stored.columns)
+
+
 def _word_no(column: str, words: int) -> str:
     return f"pmod(xxhash64({quote(column)}), {words}L)"
 

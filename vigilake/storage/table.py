@@ -25,7 +25,14 @@ from pyspark.sql.types import StructType
 
 from vigilake.errors import ConcurrentWriteError, SchemaMismatchError, TableNotFoundError
 from vigilake.functions.sqltext import quote
-from vigilake.operators.keyed import conform, widen, with_keys, without_keys
+from vigilake.operators.keyed import (
+    conform,
+    widen,
+    with_key_digests,
+    with_keys,
+    without_found_keys,
+    without_keys,
+)
 from vigilake.operators.layout import (
     cut_into_ranges,
     rebalance,
@@ -35,11 +42,14 @@ from vigilake.operators.layout import (
 )
 from vigilake.session import session_settings
 from vigilake.storage import files
+from vigilake.storage.scratch import materialize, scratch_scope
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _FOLDER = "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS _folder"
 _KEY_RANGES = 256
+# Spark broadcasts keys of about this stored size by itself, so that no stored row is shuffled.
+_FEW_KEY_BYTES = 8 << 20
 # By default a task sorts all its rows by folder before it writes any. With a file open per folder
 # it holds one small row group for each instead, and sorts only once it meets more folders.
 _UNSORTED_WRITE = {
@@ -209,12 +219,16 @@ class Table:
         current, df = self._fit(current, df, merge_schema)
         written = self._write(current, df)
         incoming = self._open(current, [written])
-        paths = self._rewrite(
-            current,
-            affected_rows=lambda rows: with_keys(rows, incoming, keys, null_safe),
-            other_rows=lambda rows: without_keys(rows, incoming, keys, null_safe),
-            sort_by=list(map(quote, keys)),
-        )
+        key_bytes = self._size_of([written]) * len(keys) // len(current.schema)
+        if key_bytes > _FEW_KEY_BYTES and not self._is_small(current):
+            paths = self._rewrite_without_many_keys(current, incoming, keys, null_safe)
+        else:
+            paths = self._rewrite(
+                current,
+                affected_rows=lambda rows: with_keys(rows, incoming, keys, null_safe),
+                other_rows=lambda rows: without_keys(rows, incoming, keys, null_safe),
+                sort_by=list(map(quote, keys)),
+            )
         self._publish(current, [*paths, written], mark)
 
     def delete(self, condition: str, mark: Mark | None = None) -> None:
@@ -312,6 +326,21 @@ class Table:
         sizes = accumulate(files.size(self.spark, path) for path in version.paths)
         return all(total <= self._small_bytes for total in sizes)
 
+    @scratch_scope()
+    def _rewrite_without_many_keys(
+        self, version: Version, incoming: DataFrame, keys: Sequence[str], null_safe: bool
+    ) -> list[str]:
+        """Search the table by digests of the keys, and join just the rows that may be replaced."""
+        stored = self._open(version, version.paths).selectExpr("*", _FOLDER)
+        matches = with_key_digests(stored, incoming, keys, null_safe)
+        found = materialize(matches.select("_folder", "_digest").distinct())
+        return self._rewrite(
+            version,
+            affected_rows=lambda rows: found,
+            other_rows=lambda rows: without_found_keys(rows, incoming, found, keys, null_safe),
+            sort_by=list(map(quote, keys)),
+        )
+
     def _rewrite(
         self,
         version: Version,
