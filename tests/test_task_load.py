@@ -2,12 +2,14 @@
 
 import json
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from tests.support import assert_same_rows, at, frame, tuples
+from vigilake.logs import landed_files
 from vigilake.operators import keyed, layout
-from vigilake.schemas import ENVELOPE
+from vigilake.schemas import ENVELOPE, LOG_LINE
 from vigilake.storage.table import Table
 from vigilake.streaming.inputs import Inbox
 from vigilake.streaming.messages import ingest_stream
@@ -137,3 +139,20 @@ def test_a_merge_by_digests_is_exact(unbroadcast, root, monkeypatch, null_safe,
     incoming = rows("new", ("x", None), (None, None), ("x", "y"), ("a", "a"))
     table.upsert(incoming, list(keys), null_safe)
     assert_same_rows(table.read(), keyed.upsert(stored, incoming, list(keys), null_safe))
+
+
+def test_landed_files_are_merged_in_small_sorts(spark, tmp_path, root, recorded_tasks, monkeypatch):
+    large_table = partial(Table, small_bytes=0, range_bytes=60_000)
+    monkeypatch.setattr(landed_files, "Table", large_table)
+    monkeypatch.setattr(layout, "_MAX_SORT_BYTES", 20_000, raising=False)
+    ids = spark.range(0, 4000, 1, 2)
+    lines = ids.selectExpr("id AS record_id", "md5(string(id)) AS syslogmessage")
+    large_table(spark, root, "syslog").append(keyed.conform(lines, LOG_LINE, fill_missing=True))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.json").write_text(json.dumps({"record_id": 5, "syslogmessage": "new"}))
+    with recorded_tasks() as tasks:
+        table = landed_files.upsert_landed_files(spark, str(landing), root)
+    assert max(map(rows_written, tasks)) < 800
+    expected = dict(tuples(lines)) | {5: "new"}
+    assert_same_rows(table.read().select(lines.columns), list(expected.items()))
