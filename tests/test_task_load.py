@@ -6,9 +6,10 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_same_rows, at, frame, tuples
+from tests.support import assert_same_rows, at, frame, tuples, write_dataset
 from vigilake.logs import landed_files
 from vigilake.operators import keyed, layout
+from vigilake.plans.queries import query_record_tables
 from vigilake.schemas import ENVELOPE, LOG_LINE
 from vigilake.storage.table import Table
 from vigilake.streaming.inputs import Inbox
@@ -156,3 +157,11 @@ def test_landed_files_are_merged_in_small_sorts(spark, tmp_path, root, recorded_
     assert max(map(rows_written, tasks)) < 800
     expected = dict(tuples(lines)) | {5: "new"}
     assert_same_rows(table.read().select(lines.columns), list(expected.items()))
+
+
+def test_records_stored_for_sql_are_not_gathered(spark, tmp_path, root, recorded_tasks):
+    dataset = write_dataset(tmp_path / "dataset", hub_messages=MESSAGES)
+    with recorded_tasks() as tasks:
+        report = query_record_tables(spark, dataset, root)
+    assert peak_memory_of_writers(tasks) == 0
+    assert_same_rows(report.select("table_name", "records"), [("A", 100), ("B", 50), ("C", 50)])
