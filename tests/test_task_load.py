@@ -8,9 +8,11 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame, tuples, write_dataset
 from vigilake.logs import landed_files
+from vigilake.models import classifier
 from vigilake.operators import keyed, layout
 from vigilake.plans.queries import query_record_tables
 from vigilake.schemas import ENVELOPE, LOG_LINE
+from vigilake.storage.scratch import materialize
 from vigilake.storage.table import Table
 from vigilake.streaming.inputs import Inbox
 from vigilake.streaming.messages import ingest_stream
@@ -165,3 +167,15 @@ def test_records_stored_for_sql_are_not_gathered(spark, tmp_path, root, recorded
         report = query_record_tables(spark, dataset, root)
     assert peak_memory_of_writers(tasks) == 0
     assert_same_rows(report.select("table_name", "records"), [("A", 100), ("B", 50), ("C", 50)])
+
+
+def test_common_terms_are_scored_without_a_shuffle(unbroadcast, recorded_tasks, monkeypatch):
+    monkeypatch.setattr(classifier, "_BROADCAST_WEIGHTS", 400, raising=False)
+    count, common = 1000, 100
+    terms = f"array_append(transform(sequence(1, {common}), n -> string(n)), 'own' || id) AS terms"
+    rows = unbroadcast.range(0, count, 1, 2).selectExpr("id", terms, "string(id % 2) AS label")
+    model = materialize(classifier.train_classifier(rows))
+    with recorded_tasks() as tasks:
+        scores = tuples(classifier.classify(rows, model).select("id", "predicted", "probability"))
+    assert shuffled(tasks, "Records") < count * common / 2
+    assert_same_rows(scores, [(n, str(n % 2), 2 / 3) for n in range(count)])

@@ -14,6 +14,8 @@ from vigilake.storage.scratch import materialize
 # Every row also has the empty term. It counts a label's examples and lets each row meet each label.
 _ALL_TERMS = "array_sort(array_union(terms, array('')))"
 _BAG = f"unhex(md5(to_json({_ALL_TERMS}))) AS _bag"
+_ROWS_PER_TASK = 50_000
+_BROADCAST_WEIGHTS = 100_000
 
 
 def train_classifier(examples: DataFrame) -> DataFrame:
@@ -36,19 +38,49 @@ def classify(rows: DataFrame, model: DataFrame) -> DataFrame:
     total = f"sum(if(term = '', 0, uses)) + {vocabulary.count()} AS total"
     totals = model.groupBy("label").agg(F.expr(total))
     # A known term costs each label the same, less what its uses under that label give back.
-    weights = skew_safe_join(model, totals, ["label"]).selectExpr(
-        "label", "term", "ln(uses + int(term != '')) AS gain", "ln(total) AS cost"
+    weights = materialize(
+        skew_safe_join(model, totals, ["label"]).selectExpr(
+            "label",
+            "term",
+            "uses",
+            "ln(uses + int(term != '')) AS gain",
+            "ln(total) AS cost",
+            "term != '' AND row_number() OVER (PARTITION BY term ORDER BY label) = 1 AS counted",
+        )
     )
-    terms = rows.selectExpr("_bag", f"explode({_ALL_TERMS}) AS term").distinct()
-    known = skew_safe_join(terms, vocabulary, ["term"], "left_semi").selectExpr(
-        "*", "count(*) OVER (PARTITION BY _bag) - 1 AS known"
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_TASK)
+    terms = (
+        rows.selectExpr("_bag", f"{_ALL_TERMS} AS terms")
+        .distinct()
+        .repartition(tasks, "_bag")
+        .selectExpr("_bag", "explode(terms) AS term")
     )
     verdicts = (
-        skew_safe_join(known, weights, ["term"])
+        _with_weights(terms, weights)
         .groupBy("_bag", "label")
-        .agg(F.expr("sum(gain) - max(known * cost) AS belief"))
+        .agg(*exprs("sum(gain) AS gain", "max(cost) AS cost", "count_if(counted) AS known"))
+        .selectExpr("_bag", "label", "gain - sum(known) OVER (PARTITION BY _bag) * cost AS belief")
         .selectExpr("*", "exp(belief - max(belief) OVER (PARTITION BY _bag)) AS odds")
         .groupBy("_bag")
         .agg(*exprs("max(struct(odds, label)).label AS predicted", "1 / sum(odds) AS probability"))
     )
     return skew_safe_join(rows, verdicts, ["_bag"], "left").drop("_bag")
+
+
+def _with_weights(terms: DataFrame, weights: DataFrame) -> DataFrame:
+    """Join terms to all their weights, shuffling only those that are not among the commonest.
+
+    A common term is in most rows, and the task that it was sent to would hold a sum for each.
+    """
+    labels = weights.select("label").distinct().count()
+    common = (
+        weights.groupBy("term")
+        .agg(F.expr("sum(uses) AS uses"))
+        .orderBy(F.desc("uses"), "term")
+        .limit(_BROADCAST_WEIGHTS // max(labels, 1))
+        .select("term")
+        .hint("broadcast")
+    )
+    in_place = terms.join(F.broadcast(weights.join(common, "term")), "term")
+    rare = terms.join(common, "term", "left_anti")
+    return in_place.unionByName(skew_safe_join(rare, weights, ["term"]))
