@@ -1,5 +1,6 @@
 """What a task holds in memory and what a job shuffles, as Spark's event log reports them."""
 
+import hashlib
 import json
 from contextlib import contextmanager
 from functools import partial
@@ -12,6 +13,7 @@ from vigilake.models import classifier
 from vigilake.operators import keyed, layout
 from vigilake.plans.queries import query_record_tables
 from vigilake.schemas import ENVELOPE, LOG_LINE
+from vigilake.sources.cells import deal_files, file_paths
 from vigilake.storage.scratch import materialize
 from vigilake.storage.table import Table
 from vigilake.streaming.inputs import Inbox
@@ -179,3 +181,41 @@ def test_common_terms_are_scored_without_a_shuffle(unbroadcast, recorded_tasks,
         scores = tuples(classifier.classify(rows, model).select("id", "predicted", "probability"))
     assert shuffled(tasks, "Records") < count * common / 2
     assert_same_rows(scores, [(n, str(n % 2), 2 / 3) for n in range(count)])
+
+
+@pytest.mark.parametrize("count", [4000, 12_000])
+def test_landed_rows_are_deduplicated_in_small_sorts(
+    spark, tmp_path, root, recorded_tasks, monkeypatch, count
+):
+    monkeypatch.setattr(layout, "_MAX_SORT_BYTES", 200_000)
+    ids = count * 3 // 4
+    lines = [(n % ids, hashlib.sha256(str(n).encode()).hexdigest()) for n in range(count)]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    objects = (json.dumps({"record_id": key, "syslogmessage": text}) for key, text in lines)
+    (landing / "a.jsonl").write_text("\n".join(objects))
+    settings = spark.conf.getAll
+    with recorded_tasks() as tasks:
+        table = landed_files.upsert_landed_files(spark, str(landing), root)
+    assert max(shuffled([task], "Records") for task in tasks) < 2000
+    assert_same_rows(table.read().select("record_id", "syslogmessage"), list(dict(lines).items()))
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("own, used", [("1g", 8 << 20), ("2MB", 2 << 20), ("4096", 4096)])
+def test_small_scans_keep_a_smaller_size_of_the_session(tuned_session, own, used):
+    session = tuned_session({"spark.sql.files.maxPartitionBytes": own})
+    with layout.small_scans(session):
+        assert session.conf.get("spark.sql.files.maxPartitionBytes") == str(used)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == own
+
+
+def test_the_largest_landed_files_go_to_different_tasks(spark, tmp_path):
+    sizes = {f"{number}.csv": 1000 if number < 50 else 1 for number in range(200)}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("x" * size)
+    dealt = deal_files(file_paths(spark, str(tmp_path), ["csv"]), tasks=4, part_bytes=1 << 20)
+    rows = tuples(dealt.selectExpr("stored_name", "bytes", "spark_partition_id()"))
+    loads = [sum(size for _, size, task in rows if task == number) for number in range(4)]
+    assert max(loads) < 0.6 * sum(loads)
+    assert sorted(row[:2] for row in rows) == sorted(sizes.items())

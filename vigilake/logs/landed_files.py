@@ -14,6 +14,7 @@ from vigilake.logs.exports import LOG_TABLE, merge_survivors
 from vigilake.operators.documents import compute_once
 from vigilake.operators.joins import skew_safe_join
 from vigilake.operators.keyed import without_keys
+from vigilake.operators.layout import small_row_groups, small_scans
 from vigilake.schemas import LOG_LINE
 from vigilake.sources.cells import FILE_ORDER
 from vigilake.sources.landed import ParsedFiles, parse_files, read_cells
@@ -44,11 +45,14 @@ def upsert_landed_files(
     mark = table.next_mark("landed files")
     absent = f"array_except(array({literals(LOG_LINE.names)}), header)"
     rejection = f"coalesce({_UNUSABLE}, if(size({absent}) > 0, 'missing_columns', NULL))"
-    admitted = _admit_new_files(spark, folder, root, name, mark, rejection)
+    with small_row_groups(spark):
+        admitted = _admit_new_files(spark, folder, root, name, mark, rejection)
     if admitted:
         rows = skew_safe_join(admitted.rows, admitted.files, ["stored_name"])
         survivors = merge_survivors(rows, "stored_name", _ROW_ORDER)
-        table.upsert(survivors.selectExpr(*LOG_LINE.names), ["record_id"], mark=mark)
+        # To find the survivors, each task sorts all the parsed rows that it reads.
+        with small_scans(spark):
+            table.upsert(survivors.selectExpr(*LOG_LINE.names), ["record_id"], mark=mark)
     return table
 
 

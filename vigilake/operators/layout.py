@@ -1,10 +1,14 @@
 """How rows are spread over tasks and output files."""
 
+import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.session import session_settings
+
 # Stored input per task. With less, starting a task costs more than it gains; with more, a Parquet
 # file has several row groups and is split by the scan itself.
 _MIN_TASK_BYTES = 1 << 20
@@ -56,6 +60,22 @@ def sorting_tasks(spark: SparkSession, stored_bytes: int) -> int:
     return max(worthwhile_tasks(spark, stored_bytes), stored_bytes // _MAX_SORT_BYTES + 1)
 
 
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, let each task of a scan read no more rows than it can sort at once.
+
+    A row group is never split, so half of a sort's bytes are left for one that reaches further.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
+    own_bytes = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return session_settings(spark, {setting: str(min(own_bytes, _MAX_SORT_BYTES // 2))})
+
+
+def small_row_groups(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, write Parquet files that :func:`small_scans` can split evenly."""
+    return session_settings(spark, {"parquet.block.size": str(_MAX_SORT_BYTES // 8)})
+
+
 def spread(documents: DataFrame, stored_bytes: int) -> DataFrame:
     """Let all cores share the parsing of a table too small to be scanned in parallel."""
     tasks = worthwhile_tasks(documents.sparkSession, stored_bytes, documents=True)

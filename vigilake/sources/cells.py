@@ -58,7 +58,8 @@ def deal_files(paths: DataFrame, tasks: int, part_bytes: int) -> DataFrame:
         .withColumn("parts", F.ceil(F.col("bytes") / part_bytes))
         .withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
     )
-    return paths.where(~large).coalesce(tasks).unionByName(shared.repartition(tasks))
+    # Spark lists files by size, so coalescing alone would give all the largest to one task.
+    return paths.where(~large).coalesce(tasks).unionByName(shared).repartition(tasks)
 
 
 def file_lines(
