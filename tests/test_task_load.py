@@ -219,3 +219,23 @@ def test_the_largest_landed_files_go_to_different_tasks(spark, tmp_path):
     loads = [sum(size for _, size, task in rows if task == number) for number in range(4)]
     assert max(loads) < 0.6 * sum(loads)
     assert sorted(row[:2] for row in rows) == sorted(sizes.items())
+
+
+@pytest.mark.parametrize("streamed, types", [(False, 64), (True, 150)])
+def test_records_of_many_types_are_not_gathered(
+    spark, tmp_path, root, recorded_tasks, streamed, types
+):
+    names = [f"T{number}" for number in range(types - 1)]
+    body = json.dumps({"records": [{"Type": name} for name in names + [None] * types]})
+    messages = [message | {"body": body} for message in MESSAGES[:3]]
+    with recorded_tasks() as tasks:
+        if streamed:
+            inbox = Inbox(spark, str(tmp_path / "inbox"), ENVELOPE)
+            inbox.deliver("first", frame(spark, "hub_messages", messages).coalesce(1))
+            ingest_stream(inbox.stream(), root)
+        else:
+            query_record_tables(spark, write_dataset(tmp_path / "in", hub_messages=messages), root)
+    # A sort that the writer itself falls back on shows only in this metric.
+    assert max(task["Peak On Heap Execution Memory"] for task in tasks if rows_written(task)) == 0
+    counts = Table(spark, root, "records").read().groupBy("table_name", "body").count()
+    assert_same_rows(counts, [("unknown", body, 3 * types), *((name, body, 3) for name in names)])

@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.functions.sqltext import quote
 from vigilake.session import session_settings
 
 # Stored input per task. With less, starting a task costs more than it gains; with more, a Parquet
@@ -17,6 +18,8 @@ _MAX_TASK_BYTES = 128 << 20
 _MAX_SORT_BYTES = 16 << 20
 # Stored JSON is about this many times smaller than the text that has to be parsed.
 _DOCUMENT_COMPRESSION = 8
+# A writing task that has opened files in this many folders sorts all its remaining rows.
+OPEN_FOLDERS = 64
 
 
 def rebalance(df: DataFrame, partitions: int | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -28,6 +31,23 @@ def rebalance(df: DataFrame, partitions: int | None = None, by: Sequence[str] =
     return df.repartition(partitions) if partitions else df.hint("rebalance", *by)
 
 
+def deal_folders(df: DataFrame, folder: str, outline: DataFrame) -> DataFrame:
+    """Give each task so few values of the ``folder`` column that it can write without a sort.
+
+    The values are counted in ``outline``: the same rows, with whichever columns are cheapest. If
+    there are few, nothing is shuffled. Otherwise tasks share each in proportion to its rows.
+    """
+    counts = outline.groupBy(folder).agg(F.expr("count(*) AS _rows"))
+    folders, rows = counts.selectExpr("count(*)", "sum(_rows)").first()
+    if folders < OPEN_FOLDERS:
+        return df
+    # Hashing deals unevenly, so aim at a quarter of the limit, in pieces of a quarter of a task.
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, 4 * folders // OPEN_FOLDERS + 1)
+    piece = f"spark_partition_id() % ceil(_rows / {rows} * {4 * tasks}) AS _piece"
+    pieces = df.join(F.broadcast(counts), folder, "left").selectExpr("*", piece)
+    return pieces.repartition(tasks, folder, "_piece").select(*map(quote, df.columns))
+
+
 def sort_into_ranges(
     df: DataFrame, order_by: Sequence[Column | str], partitions: int | None = None
 ) -> DataFrame:

@@ -54,8 +54,9 @@ def query_stored_tables(
 def query_record_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the records by type, and relate each table's tenants to their incidents in SQL."""
     root = output_root(spark, root)
-    records = decode_records(load_documents(spark, data_dir, "hub_messages"))
-    route_by_type(records, Table(spark, root, RECORD_TABLES), Mark("delivered messages"))
+    messages = load_documents(spark, data_dir, "hub_messages")
+    records, types = decode_records(messages), decode_records(messages, ["Type"])
+    route_by_type(records, Table(spark, root, RECORD_TABLES), Mark("delivered messages"), types)
     selects = [
         f"SELECT {literal(name)} AS table_name, TenantId, TimeGenerated"
         f" FROM {quote(f'{RECORD_TABLES}/{name}')}"

@@ -34,6 +34,7 @@ from vigilake.operators.keyed import (
     without_keys,
 )
 from vigilake.operators.layout import (
+    OPEN_FOLDERS,
     cut_into_ranges,
     rebalance,
     sort_into_ranges,
@@ -53,7 +54,7 @@ _FEW_KEY_BYTES = 8 << 20
 # By default a task sorts all its rows by folder before it writes any. With a file open per folder
 # it holds one small row group for each instead, and sorts only once it meets more folders.
 _UNSORTED_WRITE = {
-    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FOLDERS),
     "parquet.block.size": str(16 << 20),
 }
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from vigilake.functions.names import table_folder, table_name_for
 from vigilake.operators.keyed import dedupe_by_key, with_keys
+from vigilake.operators.layout import deal_folders
 from vigilake.records.decode import MESSAGE_KEY, decode_payload, flatten_records
 from vigilake.schemas import RECORD, only
 from vigilake.session import run_together
@@ -22,11 +23,25 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return decoded.where("reject_reason IS NOT NULL").drop("records")
 
 
-def route_by_type(records: DataFrame, tables: Table, mark: Mark | None = None) -> None:
-    """Append each record to the table of its type, all types in one write and without a shuffle."""
-    routed = records.selectExpr("*", f"{table_name_for('Type')} AS table_name")
-    routed = routed.selectExpr("*", f"{table_folder('table_name')} AS table_folder")
-    tables.append(routed, mark=mark, partition_by=["table_folder"])
+def route_by_type(
+    records: DataFrame, tables: Table, mark: Mark | None = None, types: DataFrame | None = None
+) -> None:
+    """Append each record to the table of its type, all types in one write and without a sort.
+
+    The types are counted first, and the records are shuffled only if there are many. ``types``,
+    the same records with just their ``Type``, spares that count the decoding of all other fields.
+    """
+    if tables.version().has_reached(mark):
+        return
+    routed = _with_tables(records)
+    outline = routed if types is None else _with_tables(types)
+    dealt = deal_folders(routed, "table_folder", outline)
+    tables.append(dealt, mark=mark, partition_by=["table_folder"])
+
+
+def _with_tables(records: DataFrame) -> DataFrame:
+    named = records.selectExpr("*", f"{table_name_for('Type')} AS table_name")
+    return named.selectExpr("*", f"{table_folder('table_name')} AS table_folder")
 
 
 def ingest_stream(messages: DataFrame, root: str, seconds: float | None = None) -> Table:
