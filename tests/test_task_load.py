@@ -14,6 +14,8 @@ from vigilake.operators import keyed, layout
 from vigilake.plans.queries import query_record_tables
 from vigilake.schemas import ENVELOPE, LOG_LINE
 from vigilake.sources.cells import deal_files, file_paths
+from vigilake.storage import files
+from vigilake.storage.publishing import publish_table
 from vigilake.storage.scratch import materialize
 from vigilake.storage.table import Table
 from vigilake.streaming.inputs import Inbox
@@ -64,6 +66,10 @@ def rows_written(task: dict) -> int:
     return task["Output Metrics"]["Records Written"]
 
 
+def rows_read(tasks: list[dict]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def peak_memory_of_writers(tasks: list[dict]) -> int:
     return max(task["Peak Execution Memory"] for task in tasks if rows_written(task))
 
@@ -239,3 +245,16 @@ def test_records_of_many_types_are_not_gathered(
     assert max(task["Peak On Heap Execution Memory"] for task in tasks if rows_written(task)) == 0
     counts = Table(spark, root, "records").read().groupBy("table_name", "body").count()
     assert_same_rows(counts, [("unknown", body, 3 * types), *((name, body, 3) for name in names)])
+
+
+def test_publishing_decodes_no_rows(spark, root, recorded_tasks):
+    table = Table(spark, root, "t [100%]", small_bytes=0)
+    columns = "nullif(id % 500, 0) AS k", "nullif(string(id % 3), '0') AS v"
+    table.append(spark.range(3000).selectExpr(*columns))
+    table.compact(sort_by=["k"], key_ranges=20)
+    # A task that rewrites several key ranges gives its files the same name in each.
+    table.upsert(spark.range(0, 500, 5, 1).selectExpr(*columns), ["k"])
+    with recorded_tasks() as tasks:
+        path = publish_table(spark, root, table.name)
+    assert rows_read(tasks) == len(table.read().inputFiles())
+    assert_same_rows(spark.read.parquet(files.verbatim(path)), table.read())

Publish a table by copying its files instead of rewriting its rows

Symptom: publish_table_by_path read the whole log table three times per export: to merge, to publish and to count.
Evidence: On 1.5 million stored lines, the five publications decoded and encoded 8.4 million of the 26.6 million rows read, only to write the same rows again.
Fix: Tasks copy the Parquet files when all hold the table's columns. Partitioned tables, files with differing columns and stores that PyArrow cannot reach are still rewritten by Spark.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1638 -> 1331 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 11.26 -> 7.47 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 11734 -> 9298 s, shuffle 27.53 -> 27.53 GB, spill 8.52 -> 8.37 GB, read 85.82 -> 63.00 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 1192 -> 1192 MB; with hot keys, at 1 GB of input CPU 1874 -> 1336 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 7.47 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,12 +1,24 @@
 """A plain copy of a table at a fixed path, for tools that know nothing of its versions."""
 
+import json
+import operator
 import uuid
+from collections.abc import Sequence
 
+import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSelector
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from vigilake.sources.task_files import locate
 from vigilake.storage import files
 from vigilake.storage.table import Table
 
+# The entry of a Parquet footer in which Spark notes the columns that it wrote.
+_WRITTEN_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+_FILE_ERRORS = (OSError, pa.ArrowException)
+
 
 def publish_table(spark: SparkSession, root: str, name: str) -> str:
     """Make ``<table>/current`` hold exactly the table's rows as Parquet, and return that path.
@@ -18,10 +30,75 @@ def publish_table(spark: SparkSession, root: str, name: str) -> str:
     table = Table(spark, root, name)
     path, stamp = f"{table.path}/current", f"_VERSION_{table.version().number}"
     if not files.exists(spark, f"{path}/{stamp}"):
-        draft = f"{table.path}/data/copy-{uuid.uuid4().hex}"
-        table.read().write.parquet(draft)
+        draft = _write_draft(table)
         files.publish_text(spark, f"{draft}/{stamp}", "")
         if files.exists(spark, path):
             files.rename(spark, path, f"{draft}-superseded")
         files.rename(spark, draft, path)
     return path
+
+
+def _write_draft(table: Table) -> str:
+    """Put the table's rows into a new folder, decoding them only if its files will not do."""
+
+    def new_folder() -> str:
+        return f"{table.path}/data/copy-{uuid.uuid4().hex}"
+
+    rows, folders = table.read(), table.version().paths
+    if _files_stand_alone(table, folders, rows.schema):
+        draft = new_folder()
+        if _copy_files(table.spark, folders, draft):
+            return draft
+    draft = new_folder()
+    rows.write.parquet(draft)
+    return draft
+
+
+def _files_stand_alone(table: Table, folders: Sequence[str], schema: StructType) -> bool:
+    """Whether PyArrow can reach the files, and all hold the columns of ``schema``, stored alike.
+
+    Each of the table's own folders comes from a single write, so one footer speaks for it.
+    """
+    if table.version().partition_by or not all(f.startswith(f"{table.path}/") for f in folders):
+        return False
+    first = None
+    try:
+        for footer in map(_any_footer, folders):
+            first = first or footer
+            written = json.loads((footer.metadata or {}).get(_WRITTEN_SCHEMA, "null"))
+            if written != schema.jsonValue() or not footer.schema.equals(first.schema):
+                return False
+    except _FILE_ERRORS:
+        return False
+    return first is not None
+
+
+def _any_footer(folder: str) -> parquet.FileMetaData:
+    file_system, location = locate(folder)
+    for entry in file_system.get_file_info(FileSelector(location)):
+        if entry.extension == "parquet":
+            return parquet.read_metadata(entry.path, filesystem=file_system)
+    raise FileNotFoundError(f"there is no Parquet file in {folder}")
+
+
+def _copy_files(spark: SparkSession, folders: Sequence[str], target: str) -> bool:
+    """Have tasks copy the data files of ``folders`` into ``target``, and tell if all arrived."""
+    files.make_folder(spark, target)
+    paths = spark.read.format("binaryFile").load(list(map(files.verbatim, folders))).select("path")
+    copied = paths.rdd.mapPartitions(lambda own: [all(_copy_file(path, target) for (path,) in own)])
+    return copied.fold(True, operator.and_)
+
+
+def _copy_file(path: str, target: str) -> bool:
+    """Copy a whole Parquet file under a name that is its own, however often a task is retried."""
+    try:
+        file_system, source = locate(path)
+        _, folder = locate(target)
+        hidden = f"{folder}/.{uuid.uuid4().hex}.draft"
+        file_system.copy_file(source, hidden)
+        # A file that was cut short has no footer, and must not replace good rows.
+        parquet.read_metadata(hidden, filesystem=file_system)
+        file_system.move(hidden, f"{folder}/part-{uuid.uuid5(uuid.NAMESPACE_URL, path)}.parquet")
+    except _FILE_ERRORS:
+        return False
+    return True
