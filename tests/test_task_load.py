@@ -12,12 +12,14 @@ from vigilake.logs import landed_files
 from vigilake.models import classifier
 from vigilake.operators import keyed, layout
 from vigilake.plans.queries import query_record_tables
-from vigilake.schemas import ENVELOPE, LOG_LINE
+from vigilake.schemas import ENVELOPE, EXPORT_LINE, LOG_LINE
+from vigilake.session import run_together
 from vigilake.sources.cells import deal_files, file_paths
 from vigilake.storage import files
 from vigilake.storage.publishing import publish_table
 from vigilake.storage.scratch import materialize
 from vigilake.storage.table import Table
+from vigilake.streaming.exports import merge_export_stream
 from vigilake.streaming.inputs import Inbox
 from vigilake.streaming.messages import ingest_stream
 
@@ -258,3 +260,31 @@ def test_publishing_decodes_no_rows(spark, root, recorded_tasks):
         path = publish_table(spark, root, table.name)
     assert rows_read(tasks) == len(table.read().inputFiles())
     assert_same_rows(spark.read.parquet(files.verbatim(path)), table.read())
+
+
+def test_the_writes_of_an_export_batch_share_one_read(
+    spark, tmp_path, root, recorded_tasks, monkeypatch
+):
+    def recorded(session, writes):
+        with recorded_tasks() as tasks:
+            run_together(session, writes)
+        read_by_writes.append(rows_read(tasks))
+
+    read_by_writes = []
+    monkeypatch.setattr("vigilake.streaming.exports.run_together", recorded)
+    stored = [{"record_id": key, "syslogmessage": "old"} for key in (1, 1, 9, 9, None)]
+    Table(spark, root, "syslog").append(frame(spark, "syslog_stored", stored))
+    lines = [{"line_id": n, "export_no": 1, "record_id": n % 3 or None} for n in range(600)]
+    inbox = Inbox(spark, str(tmp_path / "inbox"), EXPORT_LINE)
+    for name, delivery in (("full", lines), ("empty", [])):
+        inbox.deliver(name, frame(spark, "syslog_exports", delivery).coalesce(1))
+        table = merge_export_stream(inbox.stream(), root)
+
+    # A cached block of rows counts as one record.
+    assert read_by_writes == [2, 0]
+    assert_same_rows(
+        table.read().select("record_id", "line_id", "syslogmessage"),
+        [(1, 598, None), (2, 599, None), *((key, None, "old") for key in (9, 9, None))],
+    )
+    unkeyed = Table(spark, root, "syslog_unkeyed_lines").read()
+    assert_same_rows(unkeyed.select("line_id"), [(n,) for n in range(0, 600, 3)])

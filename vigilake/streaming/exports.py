@@ -33,6 +33,8 @@ def merge_export_stream(
 
     @computed_once
     def store(batch: DataFrame, mark: Mark) -> None:
+        # Fill the cache first: on different executors, both writes would read and parse the batch.
+        batch.select().write.format("noop").mode("append").save()
         writes = {
             table.name: lambda: backlog.add(batch.where("record_id IS NOT NULL"), mark),
             quarantine.name: lambda: quarantine.append(batch.where("record_id IS NULL"), mark=mark),
