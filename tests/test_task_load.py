@@ -154,6 +154,41 @@ def test_a_merge_by_digests_is_exact(unbroadcast, root, monkeypatch, null_safe,
     assert_same_rows(table.read(), keyed.upsert(stored, incoming, list(keys), null_safe))
 
 
+def test_a_merge_by_digests_sums_up_its_matches_in_one_pass(unbroadcast, root, recorded_tasks):
+    def lines(state: str):
+        columns = "nullif(id % 7, 0) AS host", "md5(string(id)) AS text", f"'{state}' AS v"
+        return unbroadcast.range(0, count, 1, 2).selectExpr(*columns)
+
+    count, table = 2000, Table(unbroadcast, root, "t", small_bytes=0)
+    table.append(lines("old"))
+    with recorded_tasks() as tasks:
+        table.upsert(lines("new"), ["host", "text"], null_safe=True)
+    # Incoming rows are read to be written, for their ranges and digests, and for the exact join.
+    passes = {"incoming": 4, "stored": 3, "matches": 2, "filter": 0.5}
+    assert rows_read(tasks) <= count * sum(passes.values())
+    assert_same_rows(table.read(), lines("new"))
+
+
+@pytest.mark.parametrize("null_safe", [True, False])
+@pytest.mark.parametrize("new_keys", [(), (None,), (7,), (1, None, 7)], ids=str)
+def test_a_merge_by_digests_rewrites_just_the_folders_of_its_keys(
+    unbroadcast, root, new_keys, null_safe
+):
+    def rows(state: str, keys):
+        data = [(key, state) for key in keys]
+        return unbroadcast.createDataFrame(data, "k int, v string").coalesce(1)
+
+    table = Table(unbroadcast, root, "t", small_bytes=0)
+    loads = {keys: table.append(rows("old", keys)) for keys in [(1, 1, 2), (1, 3), (None, None)]}
+    stored, incoming = table.read(), rows("new", new_keys)
+    table.upsert(incoming, ["k"], null_safe)
+    assert_same_rows(table.read(), keyed.upsert(stored, incoming, ["k"], null_safe))
+    matching = {key for key in new_keys if null_safe or key is not None}
+    for keys, load in loads.items():
+        stays = set(load.inputFiles()) <= set(table.read().inputFiles())
+        assert stays == matching.isdisjoint(keys)
+
+
 def test_landed_files_are_merged_in_small_sorts(spark, tmp_path, root, recorded_tasks, monkeypatch):
     large_table = partial(Table, small_bytes=0, range_bytes=60_000)
     monkeypatch.setattr(landed_files, "Table", large_table)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from vigilake.errors import SchemaMismatchError
 from vigilake.functions.sqltext import exprs, literal, quote, quote_all
 from vigilake.operators.joins import skew_safe_join
-from vigilake.operators.membership import BITS_PER_VALUE, build_filter, separate
+from vigilake.operators.membership import BITS_PER_VALUE, build_filter, filter_words, separate
 from vigilake.storage.scratch import materialize
 
 # The key types whose comparisons Spark hands to Parquet. Zone-free timestamps are not among them.
@@ -105,19 +105,21 @@ def without_found_keys(
     target: DataFrame,
     source: DataFrame,
     found: DataFrame,
+    digests: int,
     keys: Sequence[str],
     null_safe: bool = False,
 ) -> DataFrame:
     """Exactly the rows of :func:`without_keys`, given what :func:`with_key_digests` has ``found``.
 
-    A Bloom filter of those digests keeps the rows that cannot match out of the join.
+    A Bloom filter for about that many ``digests`` keeps the rows that cannot match out of the join.
     """
-    bits_per_key = min(BITS_PER_VALUE, _MAX_FILTER_BITS // max(found.count(), 1))
+    bits_per_key = min(BITS_PER_VALUE, _MAX_FILTER_BITS // max(digests, 1))
     if bits_per_key < _MIN_BITS_PER_KEY:
         return without_keys(target, source, keys, null_safe)
-    bloom = materialize(build_filter(found, "_digest", bits_per_key))
-    doubtful, untouched = separate(_digested(target, keys), "_digest", bloom)
-    rivals, _ = separate(_digested(source, keys), "_digest", bloom)
+    words = filter_words(digests, bits_per_key)
+    bloom = materialize(build_filter(found, "_digest", words=words))
+    doubtful, untouched = separate(_digested(target, keys), "_digest", bloom, words)
+    rivals, _ = separate(_digested(source, keys), "_digest", bloom, words)
     return untouched.union(without_keys(doubtful, rivals, keys, null_safe)).drop("_digest")
 
 

@@ -15,11 +15,22 @@ BITS_PER_VALUE = 24
 _BITS_SET = 6
 
 
-def build_filter(df: DataFrame, column: str, bits_per_value: int = BITS_PER_VALUE) -> DataFrame:
-    """Summarise a column as rows of ``word_no``, ``bits`` and the filter's size in ``words``."""
+def filter_words(distinct: int, bits_per_value: int = BITS_PER_VALUE) -> int:
+    """The size of a filter for about that many distinct values."""
+    return distinct * bits_per_value // 64 + 1
+
+
+def build_filter(
+    df: DataFrame, column: str, bits_per_value: int = BITS_PER_VALUE, words: int | None = None
+) -> DataFrame:
+    """Summarise a column as rows of ``word_no``, ``bits`` and the filter's size in ``words``.
+
+    Unless that size is given, the column is read once more to find it.
+    """
     values = df.where(f"{quote(column)} IS NOT NULL")
-    (distinct,) = values.selectExpr(f"approx_count_distinct({quote(column)})").first()
-    words = distinct * bits_per_value // 64 + 1
+    if words is None:
+        (distinct,) = values.selectExpr(f"approx_count_distinct({quote(column)})").first()
+        words = filter_words(distinct, bits_per_value)
     return values.groupBy(*exprs(f"{_word_no(column, words)} AS word_no")).agg(
         *exprs(f"bit_or({_mask(column)}) AS bits", f"{words}L AS words")
     )
@@ -38,10 +49,14 @@ def screen(df: DataFrame, column: str, bloom: DataFrame) -> DataFrame:
     )
 
 
-def separate(df: DataFrame, column: str, bloom: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that pass a filter small enough to broadcast, and all others. None is shuffled."""
-    some_word = bloom.first()
-    word_no = _word_no(column, some_word.words if some_word else 1)
+def separate(
+    df: DataFrame, column: str, bloom: DataFrame, words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a filter small enough to broadcast, and all others. None is shuffled.
+
+    ``words`` is the size with which the filter was built.
+    """
+    word_no = _word_no(column, words)
     stored = bloom.selectExpr("word_no AS _word_no", "bits AS _bits")
     probes = df.join(F.broadcast(stored), F.expr(f"{word_no} = _word_no"), "left")
     passes = F.expr(f"({_mask(column)} & ~coalesce(_bits, 0L)) = 0")

@@ -226,7 +226,7 @@ class Table:
         else:
             paths = self._rewrite(
                 current,
-                affected_rows=lambda rows: with_keys(rows, incoming, keys, null_safe),
+                search=lambda rows: _folders_of(with_keys(rows, incoming, keys, null_safe)),
                 other_rows=lambda rows: without_keys(rows, incoming, keys, null_safe),
                 sort_by=list(map(quote, keys)),
             )
@@ -239,7 +239,7 @@ class Table:
             return
         paths = self._rewrite(
             current,
-            affected_rows=lambda rows: rows.where(condition),
+            search=lambda rows: _folders_of(rows.where(condition)),
             other_rows=lambda rows: rows.where(f"({condition}) IS NOT TRUE"),
         )
         self._publish(current, paths, mark)
@@ -335,28 +335,32 @@ class Table:
         stored = self._open(version, version.paths).selectExpr("*", _FOLDER)
         matches = with_key_digests(stored, incoming, keys, null_safe)
         found = materialize(matches.select("_folder", "_digest").distinct())
+        summary = found.selectExpr("collect_set(_folder)", "approx_count_distinct(_digest)")
+        folders, digests = summary.first()
         return self._rewrite(
             version,
-            affected_rows=lambda rows: found,
-            other_rows=lambda rows: without_found_keys(rows, incoming, found, keys, null_safe),
+            search=lambda rows: set(map(files.plain_path, folders)),
+            other_rows=lambda rows: without_found_keys(
+                rows, incoming, found, digests, keys, null_safe
+            ),
             sort_by=list(map(quote, keys)),
         )
 
     def _rewrite(
         self,
         version: Version,
-        affected_rows: Transform,
+        search: Callable[[DataFrame], set[str]],
         other_rows: Transform,
         sort_by: Sequence[str] = (),
     ) -> list[str]:
-        """The table's folders once those with affected rows are written anew without them."""
+        """The table's folders once those that ``search`` names hold just their ``other_rows``."""
         if not version.paths:
             return []
         stored = self._open(version, version.paths)
         if self._is_small(version):
             return [self._write(version, other_rows(stored))]
 
-        affected = _folders_of(affected_rows(stored.selectExpr("*", _FOLDER)))
+        affected = search(stored.selectExpr("*", _FOLDER))
         holders = {path for folder in affected for path in _with_parents(folder)}
         staying, rewritten = [], []
         for path in version.paths:
